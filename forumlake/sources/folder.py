@@ -1,0 +1,58 @@
+"""Small-file access to a folder on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through the Hadoop file system that Spark would use for its path."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def names(self) -> list[str]:
+        """List the files and folders directly inside, or nothing if the folder is absent."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._to_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. It must not exist yet."""
+        draft = self._to_path(self._path, f".draft-{uuid4().hex}")
+        target = self._to_path(self._path, name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{target.toString()} was written by someone else")
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder under ``parent``, gone at the latest when Spark exits.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/forumlake-scratch-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
