@@ -50,13 +50,15 @@ def bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     raw = read_feed(spark, data_dir, RAW_REPLIES)
     with writing_to(spark, out_dir) as store:
         replies = stored_copies(store, Forum.read(spark, data_dir), [REPLIES])[REPLIES]
-        lines, closed, mark_as_seen = _unseen(store, "seen_raw_replies", raw)
-        load = loads.bulk_load(replies, lines, REPLIES, RAW_REPLY_NAMES, closed)
-        store.commit(
-            Append(REPLIES.name, load.accepted),
-            Append("rejected_raw_replies", load.rejected),
-            mark_as_seen,
-        )
+        lines = not_yet_in(store, "seen_raw_replies", raw, ["seq"])
+        if lines is not None:
+            closed = _closed_batches(store, "seen_raw_replies")
+            load = loads.bulk_load(replies, lines, REPLIES, RAW_REPLY_NAMES, closed)
+            store.commit(
+                Append(REPLIES.name, load.accepted),
+                Append("rejected_raw_replies", load.rejected),
+                Append("seen_raw_replies", load.seen),
+            )
     return store.read(REPLIES.name)
 
 
@@ -71,21 +73,18 @@ def insert_with_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = rows.where(rows["table_name"] == QUESTIONS.name)
     with writing_to(spark, out_dir) as store:
         questions = stored_copies(store, forum, [QUESTIONS])[QUESTIONS]
-        drafts, closed, mark_as_seen = _unseen(store, "seen_drafts", rows)
-        load = loads.insert_with_lookup(forum.users, questions, drafts, closed)
-        store.commit(
-            Append(QUESTIONS.name, load.accepted.select(QUESTIONS.columns)),
-            Append("inserted_questions", load.accepted),
-            Append("rejected_drafts", load.rejected),
-            mark_as_seen,
-        )
+        drafts = not_yet_in(store, "seen_drafts", rows, ["seq"])
+        if drafts is not None:
+            closed = _closed_batches(store, "seen_drafts")
+            load = loads.insert_with_lookup(forum.users, questions, drafts, closed)
+            store.commit(
+                Append(QUESTIONS.name, load.accepted.select(QUESTIONS.columns)),
+                Append("inserted_questions", load.accepted),
+                Append("rejected_drafts", load.rejected),
+                Append("seen_drafts", load.seen),
+            )
     return store.read("inserted_questions")
 
 
-def _unseen(
-    store: Store, ledger: str, rows: DataFrame
-) -> tuple[DataFrame, DataFrame | None, Append]:
-    """Return the rows new to ``ledger``, the batches it has closed, and the entry for the new rows."""
-    unseen = not_yet_in(store, ledger, rows, ["seq"])
-    closed = store.read(ledger) if ledger in store else None
-    return unseen, closed, Append(ledger, unseen.select("seq", "batch_no").distinct())
+def _closed_batches(store: Store, ledger: str) -> DataFrame | None:
+    return store.read(ledger).select("batch_no") if ledger in store else None

@@ -8,9 +8,10 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlake.plans.joins import skew_join
-from forumlake.plans.staging import shared_folder, staging_scope
+from forumlake.plans.staging import shared_folder, stage_and_measure, staging_scope
 from forumlake.schema import Table
 from forumlake.sources.forum import Forum
 from forumlake.sources.store import Replace, Store
@@ -42,8 +43,11 @@ def stored_copies(store: Store, forum: Forum, tables: Iterable[Table]) -> dict[T
     return {table: store.read(table.name) for table in tables}
 
 
-def not_yet_in(store: Store, ledger: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the rows that an earlier run has recorded in the table ``ledger``."""
+def not_yet_in(store: Store, ledger: str, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """Drop the rows that earlier runs recorded in the table ``ledger``; ``None`` if that is all."""
     if ledger not in store:
         return rows
-    return skew_join(rows, store.read(ledger).select(*key), key, "left_anti")
+    pending = skew_join(rows, store.read(ledger).select(*key), key, "left_anti")
+    pending, counts = stage_and_measure(pending, rows=F.count("*"))
+    logger.info("%d rows are not in %s yet", counts["rows"], ledger)
+    return pending if counts["rows"] else None

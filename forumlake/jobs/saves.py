@@ -75,13 +75,15 @@ def insert_with_ids(spark: SparkSession, data_dir: str, out_dir: str | None = No
     new_likes = calls.where(is_new_like).select(*saves.CALL, *LIKES.value_columns)
     with writing_to(spark, out_dir) as store:
         likes = stored_copies(store, Forum.read(spark, data_dir), [LIKES])[LIKES]
-        inserted = saves.insert_with_ids(likes, not_yet_in(store, RECEIPTS, new_likes, saves.CALL))
-        receipts = inserted.withColumn("outcome", F.lit("inserted"))
-        store.commit(
-            Append(LIKES.name, inserted.select(LIKES.columns)),
-            Append(RECEIPTS, receipts.select(RECEIPT_COLUMNS)),
-            Append("inserted_likes", inserted.drop("feed")),
-        )
+        pending = not_yet_in(store, RECEIPTS, new_likes, saves.CALL)
+        if pending is not None:
+            inserted = saves.insert_with_ids(likes, pending)
+            receipts = inserted.withColumn("outcome", F.lit("inserted"))
+            store.commit(
+                Append(LIKES.name, inserted.select(LIKES.columns)),
+                Append(RECEIPTS, receipts.select(RECEIPT_COLUMNS)),
+                Append("inserted_likes", inserted.drop("feed")),
+            )
     return store.read("inserted_likes")
 
 
@@ -119,14 +121,15 @@ def refresh_like_counts(
             publish(store, "like_counts", counts.withColumn("likes_after", F.col("likes_before")))
         likes = upsert(likes, store.read_or_empty("counted_likes", like=likes), ["id"])
         pending = not_yet_in(store, "counted_calls", calls, ["seq"])
-        resolved = saves.resolve_saves({LIKES: likes}, pending)
-        saved = stage(saves.saved_rows(resolved, LIKES))
-        recounted = saves.recount_likes(store.read("like_counts"), likes, saved)
-        store.commit(
-            Merge("like_counts", recounted, ["question_id"]),
-            Merge("counted_likes", saved, ["id"]),
-            Append("counted_calls", pending.select("seq").distinct()),
-        )
+        if pending is not None:
+            resolved = saves.resolve_saves({LIKES: likes}, pending)
+            saved = stage(saves.saved_rows(resolved, LIKES))
+            recounted = saves.recount_likes(store.read("like_counts"), likes, saved)
+            store.commit(
+                Merge("like_counts", recounted, ["question_id"]),
+                Merge("counted_likes", saved, ["id"]),
+                Append("counted_calls", resolved.select("seq")),
+            )
     return store.read("like_counts")
 
 
@@ -137,12 +140,14 @@ def _apply_logs(
     calls = feeds.read_save_calls(spark, data_dir, logs)
     with writing_to(spark, out_dir) as store:
         stored = stored_copies(store, Forum.read(spark, data_dir), tables)
-        resolved = saves.resolve_saves(stored, not_yet_in(store, RECEIPTS, calls, saves.CALL))
-        store.commit(
-            *(Merge(table.name, saves.saved_rows(resolved, table), ["id"]) for table in tables),
-            *(Append(f"rejected_{log.name}", _rejected_calls(resolved, log)) for log in logs),
-            Append(RECEIPTS, resolved.select(RECEIPT_COLUMNS)),
-        )
+        pending = not_yet_in(store, RECEIPTS, calls, saves.CALL)
+        if pending is not None:
+            resolved = saves.resolve_saves(stored, pending)
+            store.commit(
+                *(Merge(table.name, saves.saved_rows(resolved, table), ["id"]) for table in tables),
+                *(Append(f"rejected_{log.name}", _rejected_calls(resolved, log)) for log in logs),
+                Append(RECEIPTS, resolved.select(RECEIPT_COLUMNS)),
+            )
     return Forum.read(spark, store.path)
 
 

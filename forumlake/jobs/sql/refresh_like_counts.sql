@@ -17,7 +17,7 @@ WITH calls AS (
     SELECT question_id, 'before' AS moment FROM question_likes
     UNION ALL
     SELECT question_id, 'after' FROM versions
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq IS NULL, seq DESC) = 1
 )
 SELECT question_id, count(*) FILTER (moment = 'before') AS likes_before,
        count(*) FILTER (moment = 'after') AS likes_after

@@ -82,4 +82,4 @@ FROM (
     UNION ALL BY NAME SELECT 'question_followers' AS table_name, * FROM follow_versions
     UNION ALL BY NAME SELECT 'question_likes' AS table_name, * FROM like_versions
 )
-QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY seq DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY seq IS NULL, seq DESC) = 1

@@ -8,7 +8,7 @@ WITH calls AS (
     SELECT * FROM calls WHERE id IN (SELECT id FROM replies)
 )
 SELECT 'stored' AS origin, id AS origin_key, id, body, parent_id, question_id, user_id
-FROM versions QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) = 1
+FROM versions QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq IS NULL, seq DESC) = 1
 UNION ALL
 SELECT 'inserted', seq,
        (SELECT coalesce(max(id), 0) FROM replies) + row_number() OVER (ORDER BY seq),

@@ -30,10 +30,14 @@ _AUTHOR = QUESTIONS.field("author_id")
 
 @dataclass(frozen=True)
 class Load:
-    """The rows to store, with their ids, and the rows of rejected batches as they came."""
+    """The rows to store, with their ids, and the rows of rejected batches as they came.
+
+    ``seen`` has the ``seq`` and ``batch_no`` of both kinds, for a later load to skip.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    seen: DataFrame
 
 
 @dataclass(frozen=True)
@@ -89,6 +93,7 @@ def bulk_load(
     return Load(
         accepted=numbered.where(accepted).select(final_id.alias("id"), *values),
         rejected=numbered.where(~accepted).select(*raw.columns, "fault", "reason"),
+        seen=numbered.select("seq", "batch_no"),
     )
 
 
@@ -112,6 +117,7 @@ def insert_with_lookup(
             new_id.alias("id"), "seq", *_typed(_import_texts(QUESTIONS)), "author_id"
         ),
         rejected=numbered.where("not accepted").select(*import_rows.columns, "fault", "reason"),
+        seen=numbered.select("seq", "batch_no"),
     )
 
 

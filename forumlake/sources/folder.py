@@ -11,6 +11,7 @@ class Folder:
     """A folder, reached through the Hadoop file system that Spark would use for its path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -48,8 +49,7 @@ class ScratchFolder(Folder):
     """
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/forumlake-scratch-{uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent}/forumlake-scratch-{uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
