@@ -128,7 +128,7 @@ def refresh_like_counts(
             store.commit(
                 Merge("like_counts", recounted, ["question_id"]),
                 Merge("counted_likes", saved, ["id"]),
-                Append("counted_calls", resolved.select("seq")),
+                Append("counted_calls", pending.select("seq").distinct()),
             )
     return store.read("like_counts")
 
@@ -142,7 +142,7 @@ def _apply_logs(
         stored = stored_copies(store, Forum.read(spark, data_dir), tables)
         pending = not_yet_in(store, RECEIPTS, calls, saves.CALL)
         if pending is not None:
-            resolved = saves.resolve_saves(stored, pending)
+            resolved = stage(saves.resolve_saves(stored, pending))
             store.commit(
                 *(Merge(table.name, saves.saved_rows(resolved, table), ["id"]) for table in tables),
                 *(Append(f"rejected_{log.name}", _rejected_calls(resolved, log)) for log in logs),

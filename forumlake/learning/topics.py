@@ -5,81 +5,91 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.text import words
-from forumlake.plans.staging import stage
+from forumlake.plans.joins import spread
+from forumlake.plans.staging import stage_and_measure
 
 NUM_TOPICS = 12
-# The model knows at most this many words, the most widespread ones. It bounds the centres' size.
+# The model knows at most this many words, the most frequent ones. It bounds the centres' size.
 MAX_VOCABULARY = 50_000
 NUM_TELLING_WORDS = 10
 
-# Every vector has this tiny extra feature, since a vector of zeros has no direction.
-_ANCHOR = 1e-6
-
 
 @dataclass(frozen=True)
-class TopicModel:
-    """A fitted model. ``stages`` is ``None`` if there was no word to learn from."""
-
-    vocabulary: list[str]
-    stages: PipelineModel | None
-
-    def assign(self, questions: DataFrame) -> DataFrame:
-        """Add ``num_words`` and ``topic``, which is null for a question without words."""
-        worded = _worded(questions)
-        placed = self.stages.transform(worded) if self.stages else worded.selectExpr("*", "0 topic")
-        num_words = F.size("words").cast("bigint")
-        return placed.select(
-            *questions.columns,
-            num_words.alias("num_words"),
-            F.when(num_words > 0, F.col("topic")).alias("topic"),
-        )
+class Topics:
+    """``assigned`` has ``question_id``, ``author_id``, ``num_words`` and ``topic``.
+
+    The topic is null for a question without words, and 0 if none of its words tells anything.
+    """
 
-    def describe(self, assigned: DataFrame) -> DataFrame:
-        """Give each topic of ``assigned`` its size and the words that set it apart most."""
-        telling = [[]]
-        if self.stages:
-            centres = np.array(self.stages.stages[-1].clusterCenters())[:, : len(self.vocabulary)]
-            ranks = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")
-            telling = [[self.vocabulary[at] for at in best] for best in ranks[:, :NUM_TELLING_WORDS]]
-        per_topic = F.lit(telling).cast("array<array<string>>")
+    assigned: DataFrame
+    telling_words: list[list[str]]
+
+    def describe(self) -> DataFrame:
+        """Give each topic its size and the words that set it apart most."""
+        per_topic = F.lit(self.telling_words).cast("array<array<string>>")
         return (
-            assigned.dropna(subset="topic")
+            self.assigned.dropna(subset="topic")
             .groupBy("topic")
             .agg(F.count("*").alias("num_questions"))
             .withColumn("telling_words", F.get(per_topic, "topic"))
         )
 
 
-def fit_topics(questions: DataFrame, num_topics: int = NUM_TOPICS, seed: int = 1) -> TopicModel:
-    """Learn up to ``num_topics`` topics from the whole ``title`` and ``body`` of all questions."""
-    worded = stage(_worded(questions).select("words", "anchor"))
-    widespread = (
-        worded.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
+def find_topics(
+    questions: DataFrame,
+    learn_from: Column | None = None,
+    num_topics: int = NUM_TOPICS,
+    seed: int = 1,
+) -> Topics:
+    """Sort all questions into topics, learned from all of them or from those in ``learn_from``."""
+    worded = spread(questions, ["id"]).select(
+        F.col("id").alias("question_id"),
+        "author_id",
+        words("title", "body").alias("words"),
+        (F.lit(True) if learn_from is None else learn_from).alias("teaches"),
+    )
+    num_words = F.size("words").cast("bigint")
+    worded, counts = stage_and_measure(
+        worded.withColumn("num_words", num_words), usable=F.expr("any(teaches AND num_words > 0)")
     )
-    vocabulary = [row.word for row in widespread.take(MAX_VOCABULARY)]
-    if not vocabulary:
-        return TopicModel(vocabulary, None)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    counted = counter.transform(worded.where(F.size("words") > 0))
-    weigher = IDF(inputCol="counts", outputCol="weights").fit(counted)
-    assembler = VectorAssembler(inputCols=["weights", "anchor"], outputCol="features")
+    if not counts["usable"]:
+        return Topics(_without_signal(worded), [[]])
+
+    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MAX_VOCABULARY)
+    counter = counter.fit(worded.where("teaches"))
+    counted = counter.transform(worded)
+    weighed = IDF(inputCol="counts", outputCol="features").fit(counted.where("teaches"))
+    has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
+    vectors, counts = stage_and_measure(
+        weighed.transform(counted)
+        .drop("words", "counts")
+        .withColumn("has_direction", has_direction.eqNullSafe(True)),
+        usable=F.expr("any(teaches AND has_direction)"),
+    )
+    if not counts["usable"]:
+        return Topics(_without_signal(worded), [[]])
+
     clustering = KMeans(
-        k=num_topics, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="topic"
+        k=num_topics, distanceMeasure="cosine", maxIter=15, tol=1e-3, seed=seed, predictionCol="topic"
     )
-    centres = clustering.fit(assembler.transform(weigher.transform(counted)))
-    return TopicModel(vocabulary, PipelineModel([counter, weigher, assembler, centres]))
+    model = clustering.fit(vectors.where("teaches AND has_direction"))
+    unplaced = _without_signal(vectors.where("NOT has_direction"))
+    placed = model.transform(vectors.where("has_direction")).select(unplaced.columns)
+    return Topics(placed.union(unplaced), _telling_words(model.clusterCenters(), counter.vocabulary))
+
+
+def _without_signal(questions: DataFrame) -> DataFrame:
+    topic = F.when(F.col("num_words") > 0, 0).alias("topic")
+    return questions.select("question_id", "author_id", "num_words", topic)
 
 
-def _worded(questions: DataFrame) -> DataFrame:
-    return questions.withColumns({"words": words("title", "body"), "anchor": F.lit(_ANCHOR)})
+def _telling_words(centres: list[np.ndarray], vocabulary: list[str]) -> list[list[str]]:
+    """List for each centre the words in which it most exceeds the average centre."""
+    ranks = np.argsort(np.mean(centres, axis=0) - centres, axis=1, kind="stable")
+    return [[vocabulary[at] for at in best] for best in ranks[:, :NUM_TELLING_WORDS]]

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.text import words
+from forumlake.plans.joins import spread
 from forumlake.plans.staging import stage_and_measure
 
-NUM_WORD_FEATURES = 2**15
+NUM_FEATURES = 2**15
 # The weight of the L2 penalty, in training questions. It matters less the more there are.
-PENALTY = 3.0
+PENALTY = 100
 # Probabilities are grouped into this many steps for the ROC curve.
 ROC_STEPS = 10_000
 
 
-def fit_unanswered(labelled: DataFrame, model_dir: str) -> PipelineModel:
+def fit_unanswered(labelled: DataFrame, model_dir: str) -> LogisticRegressionModel:
     """Learn ``unanswered`` from the words, lengths and question marks of ``title`` and ``body``.
 
     The model is saved in the new folder ``model_dir`` and returned as loaded from there. Unlike the
@@ -27,33 +27,25 @@ def fit_unanswered(labelled: DataFrame, model_dir: str) -> PipelineModel:
     """
     # One blank question of each outcome keeps the fit defined when an outcome never occurs.
     prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("''", "''", "id = 1")
-    examples = labelled.select("title", "body", "unanswered").union(prior)
-    inputs = _inputs()
+    examples = spread(labelled, ["id"]).select("title", "body", "unanswered").union(prior)
     label = F.col("unanswered").cast("double").alias("label")
     examples, counts = stage_and_measure(
-        examples.withColumns(inputs).select(*inputs, label), rows=F.count("*")
+        _with_features(examples).select("features", label), rows=F.count("*")
     )
-    shape = [name for name in inputs if name != "words"]
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=NUM_WORD_FEATURES),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="wording"),
-        VectorAssembler(inputCols=["wording", *shape], outputCol="features"),
-        LogisticRegression(
-            regParam=PENALTY / counts["rows"],
-            standardization=False,
-            maxIter=40,
-            tol=1e-4,
-            probabilityCol="chances",
-        ),
-    ]
-    Pipeline(stages=stages).fit(examples).save(model_dir)
-    return PipelineModel.load(model_dir)
+    regression = LogisticRegression(
+        regParam=PENALTY / counts["rows"],
+        standardization=False,
+        maxIter=60,
+        tol=1e-4,
+        probabilityCol="chances",
+    )
+    regression.fit(examples).save(model_dir)
+    return LogisticRegressionModel.load(model_dir)
 
 
-def score_unanswered(model: PipelineModel, questions: DataFrame) -> DataFrame:
+def score_unanswered(model: LogisticRegressionModel, questions: DataFrame) -> DataFrame:
     """Add ``probability`` to rows of ``title`` and ``body``, which may be new to the model."""
-    scored = model.transform(questions.withColumns(_inputs()))
+    scored = model.transform(_with_features(questions))
     return scored.select(*questions.columns, vector_to_array("chances")[1].alias("probability"))
 
 
@@ -75,9 +67,14 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _inputs() -> dict[str, Column]:
-    inputs = {"words": words("title", "body")}
-    for text in ("title", "body"):
-        inputs[f"{text}_length"] = F.log1p(F.length(text))
-        inputs[f"{text}_asks"] = F.col(text).contains("?")
-    return inputs
+def _with_features(questions: DataFrame) -> DataFrame:
+    tokens = F.concat(words("title", "body"), _shape_tokens("title"), _shape_tokens("body"))
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
+    return hasher.transform(questions.withColumn("tokens", tokens))
+
+
+def _shape_tokens(text: str) -> Column:
+    """Say whether a text has a question mark, and list the steps of length that it reaches."""
+    steps = F.sequence(F.lit(0), F.floor(4 * F.log1p(F.length(text))))
+    lengths = F.transform(steps, lambda step: F.format_string(f"{text} length %d", step))
+    return F.array_append(lengths, F.format_string(f"{text} asks %b", F.col(text).contains("?")))

@@ -11,10 +11,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.values import by_table, from_text, parse_integer
+from forumlake.functions.values import from_text, parse_integer
 from forumlake.plans.combining import union_all, union_labelled
 from forumlake.plans.joins import skew_join
-from forumlake.schema import INTEGER, MIXED_COLUMNS, Table
+from forumlake.schema import ID, INTEGER, MIXED_COLUMNS, Table
 from forumlake.sources.forum import Forum
 
 Ids = int | Iterable[int] | DataFrame
@@ -98,22 +98,25 @@ def answer_column_requests(forum: Forum, requests: DataFrame) -> DataFrame:
 
     Returns one row per request and match. Each stored row is offered under each of its columns,
     so one scan per table and a single join serve all requests, whichever columns they name.
+    Text joins on its hash and is compared afterwards.
     """
     request = ["table_name", "column_name", "arg"]
-    on_integer = by_table({table: _names_integer_column(table) for table in forum})
-    sought = F.when(on_integer, parse_integer(F.col("arg")).cast("string")).otherwise(F.col("arg"))
-    wanted = requests.select(request).distinct().withColumn("value", sought)
-    cells = union_all(_cells(forum[table], table) for table in forum)
-    matches = skew_join(cells, wanted, ["table_name", "column_name", "value"])
+    slots = [(table, field) for table in forum for field in table.fields]
+    named = F.array(*(F.lit([table.name, field.name]) for table, field in slots))
+    slot = (F.array_position(named, F.array("table_name", "column_name")) - 1).cast("int")
+    is_integer = F.get(F.lit([field.is_integer for _, field in slots]), "slot")
+    sought = F.when(is_integer, parse_integer(F.col("arg"))).otherwise(F.xxhash64("arg"))
+    wanted = requests.select(request).distinct().withColumn("slot", slot).withColumn("key", sought)
+
+    cells = union_all(_cells(forum[table], table, slots.index((table, ID))) for table in forum)
+    texts = dict.fromkeys(field.name for _, field in slots if not field.is_integer)
+    text = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name)) for name in texts))
+    matches = skew_join(cells, wanted, ["slot", "key"]).where(is_integer | (text == F.col("arg")))
     return matches.select(*request, *MIXED_COLUMNS)
 
 
-def _names_integer_column(table: Table) -> Column:
-    return F.col("column_name").isin([field.name for field in table.fields if field.is_integer])
-
-
-def _cells(rows: DataFrame, table: Table) -> DataFrame:
-    """Repeat each row per column, with that column's name and its value as text."""
-    pairs = [it for name in table.columns for it in (F.lit(name), F.col(name).cast("string"))]
-    cell = F.stack(F.lit(len(table.columns)), *pairs).alias("column_name", "value")
-    return rows.select(F.lit(table.name).alias("table_name"), cell, "*")
+def _cells(rows: DataFrame, table: Table, first_slot: int) -> DataFrame:
+    """Repeat each row per column, with that column's ``slot`` and its value or hash as ``key``."""
+    keys = [it.name if it.is_integer else f"xxhash64({it.name})" for it in table.fields]
+    cells = ", ".join(f"{slot}, {key}" for slot, key in enumerate(keys, first_slot))
+    return rows.selectExpr(f"stack({len(keys)}, {cells}) AS (slot, key)", "*")

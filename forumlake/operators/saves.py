@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.values import by_table, is_complete
 from forumlake.operators.constraints import check_not_null, require_none
-from forumlake.plans.combining import DELETED, latest_per_key, union_all, union_labelled, upsert
+from forumlake.plans.combining import DELETED, latest_per_key, union_labelled, upsert
 from forumlake.plans.joins import skew_join
 from forumlake.plans.ordering import number_rows, running_totals
 from forumlake.schema import Table
@@ -64,36 +64,27 @@ def resolve_saves(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFr
     Calls are not replayed. New ids are consecutive, so all that a call needs to know of the past
     is the number of inserts up to it, which is a running total.
     """
-    stored_ids = union_labelled(
-        {table.name: rows.select("id") for table, rows in stored.items()}, "table_name"
-    ).withColumn("_is_stored", F.lit(True))
-    without_id = calls.where(F.col("id").isNull()).dropDuplicates(CALL)
-    with_id = calls.where(F.col("id").isNotNull()).dropDuplicates(CALL)
-    looked_up = union_all([without_id, skew_join(with_id, stored_ids, ["table_name", "id"], "left")])
-
     complete = by_table({table: is_complete(table) for table in stored})
-    checked = looked_up.withColumns(
-        {
-            "reason": F.when(complete.isNull(), "unknown_table").when(~complete, "null_value"),
-            "_base": by_table({table: highest_id(rows) for table, rows in stored.items()}),
-        }
-    )
+    reason = F.when(complete.isNull(), "unknown_table").when(~complete, "null_value")
+    checked = calls.dropDuplicates(CALL).withColumn("reason", reason)
     inserts = F.col("reason").isNull() & F.col("id").isNull()
     counted = running_totals(
         checked, {"_inserts": inserts.cast("bigint")}, ["seq", "feed"], ["table_name"]
+    ).withColumn("_base", by_table({table: highest_id(rows) for table, rows in stored.items()}))
+    highest = F.col("_base") + F.col("_inserts")
+    numbered = counted.withColumns(
+        {"_is_new": inserts, "id": F.when(inserts, highest).otherwise(F.col("id"))}
     )
 
-    highest = F.col("_base") + F.col("_inserts")
     inserted_earlier = (F.col("id") > F.col("_base")) & (F.col("id") <= highest)
     outcome = (
         F.when(F.col("reason").isNotNull(), "rejected")
-        .when(inserts, "inserted")
+        .when(F.col("_is_new"), "inserted")
         .when(F.col("_is_stored") | inserted_earlier, "updated")
         .otherwise("ignored")
     )
-    final_id = F.when(inserts, highest).otherwise(F.col("id"))
-    resolved = counted.withColumns({"outcome": outcome, "id": final_id})
-    return resolved.select(*calls.columns, "outcome", "reason")
+    resolved = skew_join(numbered, _stored_targets(stored, calls), ["table_name", "id"], "left")
+    return resolved.select(*calls.columns, outcome.alias("outcome"), "reason")
 
 
 def saved_rows(resolved: DataFrame, table: Table) -> DataFrame:
@@ -136,3 +127,11 @@ def recount_likes(counts: DataFrame, likes: DataFrame, saved_likes: DataFrame) -
             (before + after == 0).alias(DELETED),
         )
     )
+
+
+def _stored_targets(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFrame:
+    """Find the stored ids that calls name. Few calls filter the tables without shuffling them."""
+    key = ["table_name", "id"]
+    ids = union_labelled({it.name: rows.select("id") for it, rows in stored.items()}, "table_name")
+    named = ids.join(calls.select(key).distinct(), key)
+    return named.withColumn("_is_stored", F.lit(True))

@@ -9,6 +9,7 @@ from forumlake.operators.lookups import with_existing
 from forumlake.operators.metrics import count_by, question_authors
 from forumlake.plans import graph
 from forumlake.plans.joins import skew_join
+from forumlake.plans.pagerank import pagerank
 from forumlake.plans.staging import stage
 from forumlake.schema import USERS
 from forumlake.sources.forum import Forum
@@ -82,7 +83,7 @@ def user_reputation(forum: Forum, damping: float = 0.85, iterations: int = 20) -
         .agg(F.count_distinct("question_id").alias("weight"))
     )
     edges = with_existing(weights, "source", forum, USERS)
-    scores = graph.pagerank(forum.ids(USERS, "node"), edges, damping, iterations)
+    scores = pagerank(forum.ids(USERS, "node"), edges, damping, iterations)
     return scores.withColumnRenamed("node", "user_id")
 
 

@@ -1,4 +1,4 @@
-"""Graph algorithms as loops of joins and aggregates, staged after every step.
+"""Grouping the nodes of a graph by contracting it, level after level.
 
 Undirected ``links`` have the columns ``a`` and ``b``, one row per pair. No step gathers a node's
 neighbours, so a hub is no more than a hot join key.
@@ -15,10 +15,6 @@ from forumlake.plans.staging import stage, stage_and_measure
 # Communities stop merging once a level adds less modularity than this.
 MIN_MODULARITY_GAIN = 0.01
 
-# PageRank salts the edges of a source into slices, and caches them in partitions, of these sizes.
-EDGES_PER_SLICE = 100_000
-EDGES_PER_PARTITION = 2_000_000
-
 
 def both_ways(links: DataFrame) -> DataFrame:
     """List each link from both of its ends, as ``node`` and ``other``."""
@@ -51,88 +47,22 @@ def communities(links: DataFrame) -> DataFrame:
     """
     links, counts = stage_and_measure(_unit_weights(links), links=F.count("*"))
     ends = 2 * counts["links"]
-    levels = [both_ways(links).select("node", F.col("node").alias("into")).distinct()]
-    modularity_before = -1.0
+    unmerged = both_ways(links).select("node", F.col("node").alias("into")).distinct()
+    volume = F.col("volume").cast("decimal(18, 0)")
+    levels, modularity_before = [], -1.0
     while ends:
-        volume = F.col("volume").cast("decimal(18, 0)")
-        merges, sums = stage_and_measure(
-            _profitable_merges(links, ends), inside=F.sum("inside"), squares=F.sum(volume * volume)
+        picks, sums = stage_and_measure(
+            _best_partners(links, ends), inside=F.sum("inside"), squares=F.sum(volume * volume)
         )
         modularity = sums["inside"] / ends - int(sums["squares"]) / ends**2
         if modularity < modularity_before:
             levels.pop()
         if modularity < modularity_before + MIN_MODULARITY_GAIN:
             break
-        levels.append(merges.select("node", "into"))
+        levels.append(stage(_agreed_merges(picks.select("node", "pick"))))
         links = stage(_contract(links, levels[-1]))
         modularity_before = modularity
-    return _final_groups(levels[1:] or levels)
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int) -> DataFrame:
-    """Give each ``node`` its ``score`` from edges of ``source``, ``target`` and ``weight``.
-
-    Scores start equal and always sum to 1; a node without outgoing edges shares with all nodes.
-
-    A score is a ``base`` common to all nodes plus a ``bonus`` that only targets have. So the loop
-    needs only the edges that leave a target. They are partitioned once, and each iteration moves
-    nothing but the bonuses.
-    """
-    num_nodes = nodes.count()
-    edges = stage(edges)
-    senders = edges.groupBy("source").agg(
-        F.sum("weight").alias("sent"), F.ceil(F.count("*") / EDGES_PER_SLICE).alias("slices")
-    )
-    shares = skew_join(edges, senders, "source").select(
-        "source",
-        F.pmod(F.xxhash64("target"), F.col("slices")).alias("slice"),
-        F.col("target").alias("node"),
-        (F.col("weight") / F.col("sent")).alias("share"),
-    )
-    targets = stage(
-        shares.groupBy("node")
-        .agg(F.sum("share").alias("inflow"))
-        .join(senders.select(F.col("source").alias("node"), "slices"), "node", "left")
-    )
-    onward, counts = stage_and_measure(
-        skew_join(shares, targets.select(F.col("node").alias("source")), "source", "left_semi"),
-        edges=F.count("*"),
-    )
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    onward = (
-        onward.repartition(max(cores, counts["edges"] // EDGES_PER_PARTITION), "source", "slice")
-        .sortWithinPartitions("source", "slice")
-        .persist()
-    )
-    base = 1 / max(num_nodes, 1)
-    bonuses = targets.withColumn("bonus", F.lit(0.0))
-    try:
-        for _ in range(iterations):
-            bonuses, sums = stage_and_measure(
-                _next_bonuses(onward, targets, bonuses, base, damping), bonus=F.sum("bonus")
-            )
-            base = (1 - (sums["bonus"] or 0)) / max(num_nodes, 1)
-    finally:
-        onward.unpersist()
-    score = base + F.zeroifnull("bonus")
-    return nodes.join(bonuses, "node", "left").select("node", score.alias("score"))
-
-
-def _next_bonuses(
-    onward: DataFrame, targets: DataFrame, bonuses: DataFrame, base: float, damping: float
-) -> DataFrame:
-    per_slice = bonuses.selectExpr(
-        "node AS source", "explode(sequence(0, slices - 1)) AS slice", "bonus"
-    )
-    from_bonus = onward.join(per_slice, ["source", "slice"]).selectExpr(
-        "node", "share * bonus AS received", "NULL AS slices"
-    )
-    from_base = targets.select("node", F.col("inflow") * base, "slices")
-    return (
-        from_bonus.union(from_base)
-        .groupBy("node")
-        .agg((damping * F.sum("received")).alias("bonus"), F.max("slices").alias("slices"))
-    )
+    return _final_groups(levels or [unmerged])
 
 
 def _unit_weights(links: DataFrame) -> DataFrame:
@@ -149,39 +79,41 @@ def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _profitable_merges(links: DataFrame, ends: int) -> DataFrame:
-    """Return each community's ``volume``, its link ends ``inside``, and what it merges ``into``.
+def _best_partners(links: DataFrame, ends: int) -> DataFrame:
+    """Give each community its ``volume`` of link ends, those ``inside`` it, and its ``pick``.
 
-    Each picks the neighbour with which it would gain most. Two that pick each other merge, and one
-    that nobody picked joins its pick. The others wait, which keeps chains from fusing.
+    The pick is the neighbour with which it would gain most modularity, or else the community itself.
     """
     arcs = both_ways(links)
+    volumes = arcs.groupBy("node").agg(F.sum("weight").cast("double"))
+    for end in ("node", "other"):
+        arcs = skew_join(arcs, volumes.toDF(end, f"{end}_volume"), end)
     is_loop = F.col("node") == F.col("other")
-    volumes = arcs.groupBy("node").agg(
+    gain = F.col("weight") - F.col("node_volume") * F.col("other_volume") / ends
+    appeal = F.when(~is_loop & (gain > 0), F.struct(gain, F.xxhash64("other")))
+    return arcs.groupBy("node").agg(
         F.sum("weight").alias("volume"),
         F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inside"),
+        F.coalesce(F.max_by("other", appeal), "node").alias("pick"),
     )
-    sized = skew_join(arcs.where(~is_loop), volumes, "node")
-    sized = skew_join(sized, volumes.toDF("other", "other_volume", "other_inside"), "other")
-    gain = F.col("weight") - F.col("volume").cast("double") * F.col("other_volume") / ends
-    picks = stage(
-        sized.where(gain > 0)
-        .groupBy("node")
-        .agg(F.max_by("other", F.struct(gain, F.xxhash64("other"))).alias("pick"))
-    )
 
+
+def _agreed_merges(picks: DataFrame) -> DataFrame:
+    """Decide what each community merges ``into``.
+
+    Two that pick each other merge, and one that nobody picked joins its pick. The others wait for
+    the next level, which keeps long chains from fusing at once.
+    """
     picked = picks.select(F.col("pick").alias("node"), F.lit(True).alias("is_picked")).distinct()
-    chains = skew_join(picks, picks.toDF("pick", "second"), "pick")
+    chains = picks.join(picked, "node", "left")
+    chains = skew_join(chains, picks.toDF("pick", "second"), "pick")
     chains = skew_join(chains, picks.toDF("second", "third"), "second")
-    pick_is_paired = F.col("third") == F.col("pick")
-    waits = F.col("is_picked") & (F.col("second") != F.col("node"))
     into = (
-        F.when(F.col("pick").isNull() | waits, F.col("node"))
-        .when(pick_is_paired, F.least("pick", "second"))
+        F.when(F.col("is_picked") & (F.col("second") != F.col("node")), F.col("node"))
+        .when(F.col("third") == F.col("pick"), F.least("pick", "second"))
         .otherwise(F.col("pick"))
     )
-    decided = volumes.join(chains, "node", "left").join(picked, "node", "left")
-    return decided.select("node", into.alias("into"), "volume", "inside")
+    return chains.select("node", into.alias("into"))
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     # Joins on hot keys are split at run time; see forumlake.plans.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Partitions are compared by compressed size, and the rows of one hot key compress very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Iterative jobs come back to the same generated code after more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression slows the planning of iterative jobs.

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumlake.operators import threads
-from forumlake.plans import forest, graph, joins, ordering, overlap
+from forumlake.plans import forest, graph, joins, ordering, overlap, pagerank
 from tests.support import frame, rows_of
 
 NODES = "id BIGINT, parent_id BIGINT"
@@ -160,7 +160,8 @@ def test_communities_recover_loosely_joined_cliques(spark, rng):
 
 
 def test_pagerank_with_salted_sources(cluster_like, rng, monkeypatch):
-    monkeypatch.setattr(graph, "EDGES_PER_SLICE", 3)
+    monkeypatch.setattr(pagerank, "EDGES_PER_SLICE", 3)
+    monkeypatch.setattr(pagerank, "ITERATIONS_PER_STAGE", 2)
     weights = {(rng.choice([9, rng.randrange(15)]), rng.randrange(8, 25)): n for n in range(1, 80)}
     sent = Counter()
     for (source, _), weight in weights.items():
@@ -174,7 +175,7 @@ def test_pagerank_with_salted_sources(cluster_like, rng, monkeypatch):
 
     edges = [(*ends, weight) for ends, weight in weights.items()]
     edges = frame(cluster_like, "source BIGINT, target BIGINT, weight BIGINT", edges)
-    ranked = graph.pagerank(cluster_like.range(30).toDF("node"), edges, 0.85, 3)
+    ranked = pagerank.pagerank(cluster_like.range(30).toDF("node"), edges, 0.85, 3)
     assert [score for _, score in rows_of(ranked)] == pytest.approx(scores, rel=1e-12)
 
 
