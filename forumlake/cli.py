@@ -43,7 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    listing = [f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()]
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+    listing = [f"  {name}\n      {purpose}" for name, purpose in purposes.items()]
     parser = argparse.ArgumentParser(
         prog="forumlake",
         description="Run one job over a folder of forum tables.",
@@ -54,8 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder to read")
     parser.add_argument("--out", help="the folder to write to; the same one continues a past run")
     parser.add_argument("-n", type=int, help="the length of a top list")
-    parser.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
-    parser.add_argument("--files-per-batch", type=int, metavar="N", help="the size of a micro-batch")
+    parser.add_argument("--every", metavar="TIME", help="keep a stream running, e.g. '1 minute'")
+    parser.add_argument("--files-per-batch", type=int, metavar="N", help="files in a micro-batch")
     parser.add_argument("--show", type=int, default=10, metavar="N", help="result rows to print")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser

@@ -64,7 +64,7 @@ def collapse_repeated_edges(
     with writing_to(spark, out_dir) as store:
         pairs = stage_all({table.name: collapse_repeats(forum[table]) for table in EDGE_TABLES})
         store.commit(
-            *(Replace(table.name, pairs[table.name].select(table.columns)) for table in EDGE_TABLES),
+            *(Replace(it.name, pairs[it.name].select(it.columns)) for it in EDGE_TABLES),
             Replace("edge_repeats", union_labelled(pairs, "table_name")),
         )
     return store.read("edge_repeats")

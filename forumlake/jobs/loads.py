@@ -63,7 +63,7 @@ def bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def insert_with_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the questions of ``import_rows`` to a copy of the stored ones, and return the new ones.
+    """Append the questions of ``import_rows`` to a copy of the stored ones, and return them.
 
     Authors are looked up by first name among the stored users. The new rows are also listed in
     ``inserted_questions``, and bad batches in ``rejected_drafts``. A rerun adds only new batches.

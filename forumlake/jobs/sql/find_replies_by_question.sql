@@ -1,2 +1,4 @@
 SELECT * FROM replies
-WHERE question_id IN (SELECT question_id FROM lookup_calls WHERE finder = 'find_replies_by_question')
+WHERE question_id IN (
+    SELECT question_id FROM lookup_calls WHERE finder = 'find_replies_by_question'
+)

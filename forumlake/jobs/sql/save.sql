@@ -12,7 +12,8 @@ WITH user_calls AS (
     SELECT * FROM user_created
     UNION ALL
     SELECT c.seq, c.id, c.fname, c.lname
-    FROM user_calls c JOIN user_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
+    FROM user_calls c
+    JOIN user_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
 ), question_calls AS (
     SELECT DISTINCT * FROM question_saves
     WHERE title IS NOT NULL AND body IS NOT NULL AND author_id IS NOT NULL
@@ -27,7 +28,8 @@ WITH user_calls AS (
     SELECT * FROM question_created
     UNION ALL
     SELECT c.seq, c.id, c.title, c.body, c.author_id
-    FROM question_calls c JOIN question_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
+    FROM question_calls c
+    JOIN question_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
 ), reply_calls AS (
     SELECT DISTINCT * FROM reply_saves
     WHERE body IS NOT NULL AND question_id IS NOT NULL AND user_id IS NOT NULL
@@ -42,7 +44,8 @@ WITH user_calls AS (
     SELECT * FROM reply_created
     UNION ALL
     SELECT c.seq, c.id, c.body, c.parent_id, c.question_id, c.user_id
-    FROM reply_calls c JOIN reply_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
+    FROM reply_calls c
+    JOIN reply_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
 ), follow_calls AS (
     SELECT DISTINCT * FROM edge_saves
     WHERE table_name = 'question_followers' AND question_id IS NOT NULL AND user_id IS NOT NULL
@@ -57,7 +60,8 @@ WITH user_calls AS (
     SELECT * FROM follow_created
     UNION ALL
     SELECT c.seq, c.id, c.question_id, c.user_id
-    FROM follow_calls c JOIN follow_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
+    FROM follow_calls c
+    JOIN follow_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
 ), like_calls AS (
     SELECT DISTINCT * FROM edge_saves
     WHERE table_name = 'question_likes' AND user_id IS NOT NULL AND question_id IS NOT NULL
@@ -72,7 +76,8 @@ WITH user_calls AS (
     SELECT * FROM like_created
     UNION ALL
     SELECT c.seq, c.id, c.user_id, c.question_id
-    FROM like_calls c JOIN like_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
+    FROM like_calls c
+    JOIN like_created r ON r.id = c.id AND (r.seq IS NULL OR r.seq < c.seq)
 )
 SELECT table_name, id, fname, lname, title, body, author_id, parent_id, question_id, user_id
 FROM (

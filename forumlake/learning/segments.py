@@ -25,7 +25,9 @@ def user_activity(forum: Forum) -> DataFrame:
     return users.fillna(0, ACTIVITIES)
 
 
-def segment_users(activity: DataFrame, num_segments: int = NUM_SEGMENTS, seed: int = 1) -> DataFrame:
+def segment_users(
+    activity: DataFrame, num_segments: int = NUM_SEGMENTS, seed: int = 1
+) -> DataFrame:
     """Add a ``segment`` to each row of :func:`user_activity`, clustering ``ln(1 + count)``.
 
     Most users share their counts with many others, so the fit runs on weighted distinct points.

@@ -75,13 +75,12 @@ def find_topics(
     if not counts["usable"]:
         return Topics(_without_signal(worded), [[]])
 
-    clustering = KMeans(
-        k=num_topics, distanceMeasure="cosine", maxIter=15, tol=1e-3, seed=seed, predictionCol="topic"
-    )
-    model = clustering.fit(vectors.where("teaches AND has_direction"))
+    clustering = KMeans(k=num_topics, distanceMeasure="cosine", maxIter=15, tol=1e-3, seed=seed)
+    model = clustering.fit(vectors.where("teaches AND has_direction")).setPredictionCol("topic")
     unplaced = _without_signal(vectors.where("NOT has_direction"))
     placed = model.transform(vectors.where("has_direction")).select(unplaced.columns)
-    return Topics(placed.union(unplaced), _telling_words(model.clusterCenters(), counter.vocabulary))
+    telling_words = _telling_words(model.clusterCenters(), counter.vocabulary)
+    return Topics(placed.union(unplaced), telling_words)
 
 
 def _without_signal(questions: DataFrame) -> DataFrame:

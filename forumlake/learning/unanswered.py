@@ -69,8 +69,8 @@ def quality(scored: DataFrame) -> DataFrame:
 
 def _with_features(questions: DataFrame) -> DataFrame:
     tokens = F.concat(words("title", "body"), _shape_tokens("title"), _shape_tokens("body"))
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
-    return hasher.transform(questions.withColumn("tokens", tokens))
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
+    return hasher.setBinary(True).transform(questions.withColumn("tokens", tokens))
 
 
 def _shape_tokens(text: str) -> Column:

@@ -76,7 +76,9 @@ def measure_subtrees(nodes: DataFrame) -> DataFrame:
         sums = _hand_upward(active, reach)
         reach *= STRIDE
         is_growing = F.col("height") == reach - 1
-        sums, counts = stage_and_measure(sums, active=F.count("next"), growing=F.count_if(is_growing))
+        sums, counts = stage_and_measure(
+            sums, active=F.count("next"), growing=F.count_if(is_growing)
+        )
         settled.append(sums.where(F.col("next").isNull()))
         active = sums.where(F.col("next").isNotNull())
         # Each pass exhausts some of the finite subtrees that are left. The rest are cycles.

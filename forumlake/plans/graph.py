@@ -82,7 +82,7 @@ def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
 def _best_partners(links: DataFrame, ends: int) -> DataFrame:
     """Give each community its ``volume`` of link ends, those ``inside`` it, and its ``pick``.
 
-    The pick is the neighbour with which it would gain most modularity, or else the community itself.
+    The pick is the neighbour with which it would gain most modularity, or else itself.
     """
     arcs = both_ways(links)
     volumes = arcs.groupBy("node").agg(F.sum("weight").cast("double"))

@@ -25,7 +25,7 @@ class NearCopies:
     """Similar sets, with identical ones reduced to one ``original``: the lowest item among them.
 
     ``copies`` has ``item``, ``original``, ``size`` and ``num_copies`` for every set.
-    ``pairs`` has ``item``, ``other``, ``shared`` and ``similarity``, once per two similar originals.
+    ``pairs`` has ``item``, ``other``, ``shared`` and ``similarity``, once per pair of originals.
     """
 
     copies: DataFrame
@@ -158,7 +158,8 @@ def _add_heavy_overlaps(
 
     item, other = F.col("item"), F.col("other")
     is_smaller = F.array("heavy", item) < F.array("other_heavy", other)
-    smaller_first = _with_sizes(candidates, sizes).where(F.least("heavy", "other_heavy") > 0).select(
+    both_heavy = _with_sizes(candidates, sizes).where(F.least("heavy", "other_heavy") > 0)
+    smaller_first = both_heavy.select(
         F.when(is_smaller, item).otherwise(other).alias("item"),
         F.when(is_smaller, other).otherwise(item).alias("other"),
     )
@@ -207,7 +208,8 @@ def _prefix_candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     needed = least_overlap("other_size", threshold)
     return (
         tiled_join(larger, smaller, "member")
-        .where((F.array("size", "item") < F.array("other_size", "other")) & (F.col("size") >= needed))
+        .where(F.array("size", "item") < F.array("other_size", "other"))
+        .where(F.col("size") >= needed)
         .groupBy("item", "other", "other_size")
         .agg(F.count("*").alias("meetings"))
         .where(F.col("meetings") >= F.least(needed, F.lit(2)))

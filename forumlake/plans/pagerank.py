@@ -102,13 +102,15 @@ def _matrix_and_start(
 
 
 def _with_sender_key(rows: DataFrame) -> DataFrame:
-    """Turn ``source`` and ``slice`` into a key without nulls: the base takes the negative slices."""
+    """Turn ``source`` and ``slice`` into a key without nulls: the base gets negative slices."""
     key = {"sender": "coalesce(source, 0)", "slice": "if(source IS NULL, -1 - slice, slice)"}
     return rows.withColumns({name: F.expr(it) for name, it in key.items()}).drop("source")
 
 
 def _multiply(matrix: DataFrame, vector: DataFrame) -> DataFrame:
-    per_slice = vector.selectExpr("node AS source", "explode(sequence(0, slices - 1)) slice", "value")
+    per_slice = vector.selectExpr(
+        "node AS source", "explode(sequence(0, slices - 1)) AS slice", "value"
+    )
     return (
         matrix.join(_with_sender_key(per_slice), ["sender", "slice"])
         .groupBy("node", "slices")

@@ -51,7 +51,8 @@ class _Maker(random.Random):
     def spelled(self, number: int | None, unreadable: float = 0.02) -> str | None:
         if self.random() < unreadable:
             return self.choice(UNREADABLE)
-        return None if number is None else self.choice(["{}", " {} ", "{:+}", "{:03}"]).format(number)
+        spelling = self.choice(["{}", " {} ", "{:+}", "{:03}"])
+        return None if number is None else spelling.format(number)
 
     def delivered(self, rows: list[tuple]) -> list[tuple]:
         """Give rows sparse positions, repeat some, and shuffle them."""
@@ -68,9 +69,7 @@ class _Maker(random.Random):
             likes += [(member, question) for question in self.question_ids[: 12 + max(at - 1, 0)]]
         return {
             "users": [(it, self.choice(NAMES), self.choice(NAMES)) for it in self.user_ids],
-            "questions": [
-                (it, self.choice(TEXTS), self.choice(TEXTS), self.user()) for it in self.question_ids
-            ],
+            "questions": [(it, *self.choices(TEXTS, k=2), self.user()) for it in self.question_ids],
             "question_followers": [(it, self.question(), self.user()) for it in self.ids(150)],
             "replies": self.replies(),
             "question_likes": [(it, *like) for it, like in zip(self.ids(len(likes)), likes)],

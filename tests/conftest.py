@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from forumlake import build_session
 from tests import awkward_forum
-from tests.support import write_folder
+from tests.support import as_on_a_cluster, write_folder
 
 # Each example runs Spark jobs, so there are few of them and failures are not shrunk.
 settings.register_profile(
@@ -32,7 +32,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # Tests plan much and compute little, which the quick compiler alone serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -42,12 +44,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def cluster_like(spark):
-    """A session that treats small data as large: nothing is broadcast or coalesced by itself."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "4")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+    return as_on_a_cluster(spark)
 
 
 @pytest.fixture(scope="session")

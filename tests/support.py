@@ -61,6 +61,16 @@ GARDEN = {
 }
 
 
+def as_on_a_cluster(spark):
+    """Return a session that treats small data as large, and that is not on UTC either."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    return session
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     fields = [column.split() for column in SCHEMAS.get(schema, schema).split(", ")]
     typed = pa.schema([(name, ARROW_TYPES[kind.lower()]) for name, kind in fields])
@@ -123,20 +133,17 @@ def run_ahead(request, work):
     Small Spark jobs mostly wait, so running several at once shortens the suite a good deal. Yields
     a function that takes a test's parameters and waits for its result.
     """
-    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    cases = {frozenset(it.callspec.params.items()): None for it in tests if it.module is request.module}
+    cases = dict.fromkeys(
+        frozenset(test.callspec.params.items())
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    )
     with ThreadPoolExecutor(max_workers=6) as pool:
         running = {case: pool.submit(work, **dict(case)) for case in cases}
         yield lambda **parameters: running[frozenset(parameters.items())].result()
         pool.shutdown(cancel_futures=True)
 
 
-def final_plan(result) -> str:
-    """Run a DataFrame and return the plan that adaptive execution ended up with."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def _roughly(value):
     return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 

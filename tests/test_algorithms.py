@@ -106,7 +106,8 @@ def test_climb(spark, parents):
         status = "rooted" if parents[path[-1]] is None else "dangling"
         finite = (node, status, path[-1], len(path) - 1, sum(path))
         expected.append((node, "cyclic", None, None, None) if endless else finite)
-    assert rows_of(forest.climb(frame(spark, NODES, parents.items()), F.col("id"))) == sorted(expected)
+    climbed = forest.climb(frame(spark, NODES, parents.items()), weight=F.col("id"))
+    assert rows_of(climbed) == sorted(expected)
 
 
 def test_subtrees(spark, parents):
@@ -180,7 +181,7 @@ def test_pagerank_with_salted_sources(cluster_like, rng, monkeypatch):
 
 
 def memberships_of(spark, sets):
-    return frame(spark, MEMBERSHIPS, [(item, it) for item, members in sets.items() for it in members])
+    return frame(spark, MEMBERSHIPS, [(item, member) for item in sets for member in sets[item]])
 
 
 @pytest.mark.parametrize("max_light_degree", [1, 6, 40, 1000])

@@ -74,7 +74,7 @@ def test_frequent_likes(spark, data, activity):
     total = len(activity["likes"])
     counts = Counter(it for pair in activity["likes"] for it in zip(("user", "question"), pair))
     rows = rows_of(estimates.approx_frequent_likes(spark, data))
-    assert {row[:2] for row in rows} >= {it for it, count in counts.items() if count >= total / 1000}
+    assert {row[:2] for row in rows} >= {it for it in counts if counts[it] >= total / 1000}
     for entity, entity_id, estimate, total_likes in rows:
         assert total_likes == total
         assert counts[entity, entity_id] >= total / 2000

@@ -6,7 +6,7 @@ import pytest
 
 from forumlake.jobs import sql
 from forumlake.jobs.catalog import JOBS
-from tests.support import assert_matches_sql, run_ahead
+from tests.support import as_on_a_cluster, assert_matches_sql, run_ahead
 
 STATED = sorted(sql.statements())
 OPEN_ENDED = sorted(set(JOBS) - set(STATED))
@@ -20,7 +20,8 @@ def folders(sample_dir, awkward_dir, empty_dir):
 @pytest.fixture(scope="module")
 def result_of(request, spark, folders):
     def run(name, data):
-        return JOBS[name](spark.newSession(), folders[data]).toArrow()
+        session = as_on_a_cluster(spark) if data == "awkward" else spark.newSession()
+        return JOBS[name](session, folders[data]).toArrow()
 
     yield from run_ahead(request, run)
 

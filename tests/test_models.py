@@ -212,7 +212,8 @@ def test_communities_are_connected_and_modular(run_of, name, data):
            WHERE r.user_id IN (SELECT id FROM users) AND p.user_id IN (SELECT id FROM users)"""
     )
     degrees = Counter(end for link in links for end in link)
-    assert [row[:2] for row in rows] == [(it, degrees[it]) for (it,) in select("SELECT id FROM users")]
+    users = select("SELECT id FROM users")
+    assert [row[:2] for row in rows] == [(user, degrees[user]) for (user,) in users]
 
     community = {user: community_id for user, _, community_id in rows}
     inside = [(a, b) for a, b in links if community[a] == community[b]]

@@ -67,4 +67,5 @@ def test_an_author_neither_answers_nor_waits_for_their_own_question(spark):
         replies=[(4, "Anyone?", None, 3, 1)],
         question_followers=[(8, 3, 1), (9, 3, 2), (10, 3, 99)],
     )
-    assert rows_of(summaries.unanswered_questions(forum)) == [(3, "Which soil suits basil?", 1, 1, 2)]
+    unanswered = summaries.unanswered_questions(forum)
+    assert rows_of(unanswered) == [(3, "Which soil suits basil?", 1, 1, 2)]

@@ -55,8 +55,8 @@ def test_a_strict_save_refuses_a_missing_value(spark):
 def test_a_table_of_ones_own_can_be_saved(spark):
     tags = Table("tags", (Field("label", TEXT),))
     stored = frame(spark, "id BIGINT, label STRING", [(7, "rose")])
-    calls = frame(spark, "seq BIGINT, id BIGINT, label STRING", [(1, None, "soil"), (2, 7, "roses")])
-    assert rows_of(saves.save(stored, calls, tags)) == [(7, "roses"), (8, "soil")]
+    calls = frame(spark, "seq BIGINT, id BIGINT, label STRING", [(1, None, "soil"), (2, 7, "fern")])
+    assert rows_of(saves.save(stored, calls, tags)) == [(7, "fern"), (8, "soil")]
 
 
 def test_an_update_takes_the_latest_complete_edit_and_may_clear_a_parent(spark):
@@ -77,7 +77,8 @@ def test_an_update_takes_the_latest_complete_edit_and_may_clear_a_parent(spark):
         (2, None, 2, True),
         (3, None, 4, False),
     ]
-    assert saves.update_by_id(once.select(REPLIES.columns), edits, REPLIES).where("changed").isEmpty()
+    twice = saves.update_by_id(once.select(REPLIES.columns), edits, REPLIES)
+    assert twice.where("changed").isEmpty()
 
 
 def test_conform_renames_and_names_an_absent_column(spark):
