@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The only other characters that turn into ASCII letters when lower-cased.
+_LOWERED_TO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+
 
 def words(*texts: Column | str) -> Column:
     """List the runs of ASCII letters in the texts, in lower case and with repeats."""
-    # Other characters go first, because a few of them turn into ASCII letters when lower-cased.
-    letters = F.regexp_replace(F.concat_ws(" ", *texts), "[^A-Za-z]+", " ")
-    return F.array_remove(F.split(F.lower(letters), " "), "")
+    text = F.concat_ws(" ", *texts)
+    for character in _LOWERED_TO_ASCII:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)

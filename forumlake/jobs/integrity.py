@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forumlake.jobs.output import writing_to
+from forumlake.jobs.output import stored_copies, writing_to
 from forumlake.operators import constraints
 from forumlake.operators.loads import conform
 from forumlake.operators.metrics import collapse_repeats
 from forumlake.operators.orphans import mark_orphans
+from forumlake.operators.threads import broken_links
 from forumlake.plans.combining import union_labelled
 from forumlake.plans.staging import stage, stage_all
-from forumlake.schema import EDGE_TABLES, MIXED_COLUMNS, REPLIES, TABLES
+from forumlake.schema import EDGE_TABLES, MIXED_COLUMNS, QUESTIONS, REPLIES, TABLES
 from forumlake.sources import feeds
 from forumlake.sources.forum import Forum
-from forumlake.sources.store import Replace
+from forumlake.sources.store import Append, Merge, Replace
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,13 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_lengths(Forum.read(spark, data_dir))
 
 
+def double_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the questions and replies that their author had already posted in the same place."""
+    forum = Forum.read(spark, data_dir)
+    found = {it.name: constraints.double_posts(forum[it], it) for it in (QUESTIONS, REPLIES)}
+    return union_labelled(found, "table_name")
+
+
 def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit the rules that writes do not enforce, and return the count of violations per rule.
 
@@ -70,6 +79,23 @@ def collapse_repeated_edges(
     return store.read("edge_repeats")
 
 
+def repair_threads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn every thread into a tree without losing a reply, and list the links that were cut.
+
+    In a copy of ``replies``, a reply with a broken link moves to the top level of its question.
+    ``cut_links`` keeps its old parent and the reason.
+    """
+    with writing_to(spark, out_dir) as store:
+        replies = stored_copies(store, Forum.read(spark, data_dir), [REPLIES])[REPLIES]
+        broken = stage(broken_links(replies))
+        mended = broken.withColumn("parent_id", F.lit(None).cast("bigint"))
+        store.commit(
+            Merge(REPLIES.name, mended.select(REPLIES.columns), ["id"]),
+            Append("cut_links", broken.select("id", "question_id", "parent_id", "reason")),
+        )
+    return store.read("cut_links")
+
+
 def purge_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the forum without orphans and all that depends on them, and list what was removed.
 

@@ -38,6 +38,11 @@ def like_ring_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.like_ring_pairs(Forum.read(spark, data_dir))
 
 
+def like_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the accounts with nearly the same likes into rings, for a moderator to take as one."""
+    return similarity.like_rings(Forum.read(spark, data_dir))
+
+
 def suspicious_liker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every liker for repeated, self-directed and coordinated likes, with the evidence."""
     return similarity.suspicious_liker_scores(Forum.read(spark, data_dir))

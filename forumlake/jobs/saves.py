@@ -65,6 +65,14 @@ def save_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None
         return publish(store, "save_outcomes", resolved.select(RECEIPT_COLUMNS))
 
 
+def question_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every version that ``question_saves`` takes a question through, to review or undo it."""
+    questions = Forum.read(spark, data_dir).questions
+    calls = feeds.read_save_calls(spark, data_dir, [feeds.QUESTION_SAVES])
+    resolved = saves.resolve_saves({QUESTIONS: questions}, calls)
+    return saves.row_history(questions, resolved, QUESTIONS)
+
+
 def insert_with_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append just the new likes of ``edge_saves``, and return them with their ids.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -75,12 +76,21 @@ def find_topics(
     if not counts["usable"]:
         return Topics(_without_signal(worded), [[]])
 
-    clustering = KMeans(k=num_topics, distanceMeasure="cosine", maxIter=15, tol=1e-3, seed=seed)
-    model = clustering.fit(vectors.where("teaches AND has_direction")).setPredictionCol("topic")
+    # K-means tends to put two topics in one cluster and split another. With twice the clusters it
+    # only splits, and that is easy to undo.
+    clustering = KMeans(k=2 * num_topics, distanceMeasure="cosine", maxIter=6, seed=seed)
+    model = clustering.fit(vectors.where("teaches AND has_direction"))
+    sums = np.array(model.clusterCenters())
+    sums *= np.array(model.summary.clusterSizes[: len(sums)])[:, None]
+    topic_of = _merge_clusters(sums, num_topics)
+
     unplaced = _without_signal(vectors.where("NOT has_direction"))
-    placed = model.transform(vectors.where("has_direction")).select(unplaced.columns)
-    telling_words = _telling_words(model.clusterCenters(), counter.vocabulary)
-    return Topics(placed.union(unplaced), telling_words)
+    placed = model.transform(vectors.where("has_direction")).withColumn(
+        "topic", F.get(F.lit(topic_of.tolist()), "prediction")
+    )
+    topic_sums = np.array([sums[topic_of == topic].sum(axis=0) for topic in np.unique(topic_of)])
+    assigned = placed.select(unplaced.columns).union(unplaced)
+    return Topics(assigned, _telling_words(topic_sums, counter.vocabulary))
 
 
 def _without_signal(questions: DataFrame) -> DataFrame:
@@ -88,7 +98,32 @@ def _without_signal(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", "author_id", "num_words", topic)
 
 
-def _telling_words(centres: list[np.ndarray], vocabulary: list[str]) -> list[list[str]]:
-    """List for each centre the words in which it most exceeds the average centre."""
-    ranks = np.argsort(np.mean(centres, axis=0) - centres, axis=1, kind="stable")
+def _merge_clusters(sums: np.ndarray, count: int) -> np.ndarray:
+    """Map clusters, given as sums of their vectors, to ``count`` topics.
+
+    Always merges the two whose joint sum falls least short of their separate lengths.
+    """
+    products = sums @ sums.T
+
+    def length(group: list[int]) -> float:
+        return np.sqrt(products[np.ix_(group, group)].sum())
+
+    groups = [[cluster] for cluster in range(len(sums))]
+    while len(groups) > count:
+        one, other = min(
+            combinations(groups, 2),
+            key=lambda pair: length(pair[0]) + length(pair[1]) - length(pair[0] + pair[1]),
+        )
+        groups.remove(other)
+        one.extend(other)
+    topic_of = np.empty(len(sums), dtype=int)
+    for topic, group in enumerate(groups):
+        topic_of[group] = topic
+    return topic_of
+
+
+def _telling_words(sums: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+    """List for each topic the words in which its direction most exceeds the average one."""
+    centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    ranks = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")
     return [[vocabulary[at] for at in best] for best in ranks[:, :NUM_TELLING_WORDS]]

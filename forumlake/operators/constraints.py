@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.values import by_table, missing_columns
 from forumlake.plans.combining import union_all, union_labelled
 from forumlake.plans.joins import skew_join
+from forumlake.plans.staging import stage
 from forumlake.schema import REPLIES, TABLES_BY_NAME, Field, Table
 from forumlake.sources.forum import Forum
 
@@ -81,6 +82,22 @@ def check_same_question(forum: Forum) -> DataFrame:
     return found.select("table_name", "column_name", "id")
 
 
+def double_posts(rows: DataFrame, table: Table) -> DataFrame:
+    """List the rows that equal an earlier one in all but their ``id``, with that ``original_id``.
+
+    Rows are compared by a SHA-256 digest, so that no text is shuffled.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*table.value_columns)), 256))
+    digests = stage(rows.select("id", digest.alias("digest")))
+    originals = (
+        digests.groupBy("digest")
+        .agg(F.min("id").alias("original_id"), F.count("*").alias("num_rows"))
+        .where(F.col("num_rows") > 1)
+    )
+    repeats = skew_join(digests, originals, "digest").where(F.col("id") != F.col("original_id"))
+    return repeats.select("id", "original_id")
+
+
 def violations(forum: Forum) -> DataFrame:
     """List the ``id`` of every row that breaks a rule which writes do not enforce."""
     checks = {

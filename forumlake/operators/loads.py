@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.values import any_of, by_table, from_text
 from forumlake.operators.constraints import check_primary_key
 from forumlake.operators.saves import highest_id
-from forumlake.plans.combining import union_all
+from forumlake.plans.combining import union_all, upsert
 from forumlake.plans.joins import skew_join
 from forumlake.plans.ordering import number_rows
 from forumlake.schema import ID, QUESTIONS, TABLES, USERS, Field, Table, require_columns
@@ -228,12 +228,11 @@ def _with_reason(
     checked: DataFrame, batch: list[str], closed_batches: DataFrame | None = None
 ) -> DataFrame:
     """Add the ``reason`` for which each row's batch is rejected; null if it is accepted."""
-    if closed_batches is not None:
-        closed = closed_batches.select(*batch, F.lit("batch_closed").alias("_late")).distinct()
-        marked = skew_join(checked, closed, batch, "left")
-        checked = marked.withColumn("fault", F.coalesce("_late", "fault")).drop("_late")
     faulty = checked.where(F.col("fault").isNotNull())
     reasons = faulty.groupBy(batch).agg(F.min_by("fault", "seq").alias("reason"))
+    if closed_batches is not None:
+        closed = closed_batches.select(*batch, F.lit("batch_closed").alias("reason")).distinct()
+        reasons = upsert(reasons, closed, batch)
     return skew_join(checked, reasons, batch, "left")
 
 

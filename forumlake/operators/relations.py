@@ -94,7 +94,7 @@ def reply_children(forum: Forum, ids: Ids | None = None) -> DataFrame:
 def _to_many(sources: DataFrame, ids: Ids | None, targets: DataFrame, key: str) -> DataFrame:
     """Keep the targets whose ``key`` names a source. Of the sources only the ids are read."""
     source_ids = narrowed(sources, "id", ids).select(F.col("id").alias(key))
-    linked = skew_join(targets, source_ids, key, "left_semi")
+    linked = skew_join(narrowed(targets, key, ids), source_ids, key, "left_semi")
     return linked.select(F.col(key).alias("source_id"), "*")
 
 

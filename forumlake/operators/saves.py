@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.values import by_table, is_complete
 from forumlake.operators.constraints import check_not_null, require_none
-from forumlake.plans.combining import DELETED, latest_per_key, union_labelled, upsert
+from forumlake.plans.combining import DELETED, latest_per_key, union_all, union_labelled, upsert
 from forumlake.plans.joins import skew_join
 from forumlake.plans.ordering import number_rows, running_totals
 from forumlake.schema import Table
@@ -89,10 +89,23 @@ def resolve_saves(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFr
 
 def saved_rows(resolved: DataFrame, table: Table) -> DataFrame:
     """Return the final state of each row of ``table`` that resolved calls inserted or updated."""
-    applied = resolved.where(
-        (F.col("table_name") == table.name) & F.col("outcome").isin("inserted", "updated")
+    return latest_per_key(_applied(resolved, table), ["id"], "seq").drop("seq")
+
+
+def row_history(stored: DataFrame, resolved: DataFrame, table: Table) -> DataFrame:
+    """List every state of every row, numbered from 1 in ``version``.
+
+    A state lasts from the call ``from_seq``, null if it was stored, to the call ``to_seq``, null if
+    it is current. Successors are found by number, so a row edited very often is no hot window.
+    """
+    states = union_all([stored, _applied(resolved, table)]).withColumnRenamed("seq", "from_seq")
+    versions = number_rows(states, [F.asc_nulls_first("from_seq")], "version", ["id"])
+    successors = versions.dropna(subset="from_seq").select(
+        "id", (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq")
+    )
+    return versions.join(successors, ["id", "version"], "left").select(
+        "id", "version", "from_seq", "to_seq", *table.value_columns
     )
-    return latest_per_key(applied.select(*table.columns, "seq"), ["id"], "seq").drop("seq")
 
 
 def save(stored: DataFrame, calls: DataFrame, table: Table, strict: bool = False) -> DataFrame:
@@ -129,6 +142,11 @@ def recount_likes(counts: DataFrame, likes: DataFrame, saved_likes: DataFrame) -
     )
 
 
+def _applied(resolved: DataFrame, table: Table) -> DataFrame:
+    took_effect = (F.col("table_name") == table.name) & F.col("outcome").isin("inserted", "updated")
+    return resolved.where(took_effect).select(*table.columns, "seq")
+
+
 def _stored_targets(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFrame:
     """Find the stored ids that calls name. Few calls filter the tables without shuffling them."""
     key = ["table_name", "id"]

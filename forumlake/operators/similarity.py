@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.lookups import with_existing
-from forumlake.operators.metrics import collapse_repeats, question_authors
+from forumlake.operators.metrics import collapse_repeats, count_by, question_authors
+from forumlake.plans.graph import connected_components
 from forumlake.plans.joins import skew_join, tiled_join
 from forumlake.plans.overlap import NearCopies, near_copies, nearest_sets
 from forumlake.schema import QUESTIONS, USERS
@@ -51,6 +52,22 @@ def like_ring_pairs(forum: Forum) -> DataFrame:
     )
 
 
+def like_rings(forum: Forum) -> DataFrame:
+    """Give each user in :func:`like_ring_pairs` the lowest id and the size of their whole ring.
+
+    A ring is all the accounts that such pairs connect. Unlike the pairs, the result has one row per
+    account, however many of them are identical.
+    """
+    found = _rings(forum)
+    linked = connected_components(found.pairs.select("item", "other").toDF("a", "b"))
+    members = (
+        skew_join(found.copies, linked.selectExpr("node AS original", "lowest"), "original", "left")
+        .where(F.col("lowest").isNotNull() | (F.col("num_copies") > 1))
+        .select(F.col("item").alias("user_id"), F.coalesce("lowest", "original").alias("ring_id"))
+    )
+    return skew_join(members, count_by(members, "ring_id", "ring_size"), "ring_id")
+
+
 def suspicious_liker_scores(forum: Forum) -> DataFrame:
     """Score every user who liked something from 0 to 1 for inflating karma and rankings.
 

@@ -51,7 +51,7 @@ def display_order(replies: DataFrame) -> DataFrame:
     A reply comes one place after its parent, plus the subtrees of its earlier siblings. Its place
     is therefore the sum of those offsets on the way to the top, and no thread has to be walked.
     """
-    nodes = stage(_within_questions(replies))
+    nodes = stage(_within_questions(replies).drop("reason"))
     measured = measure_subtrees(nodes).where(F.col("size").isNotNull())
     siblings = measured.withColumns(
         {"is_top": F.col("parent_id").isNull(), "under": F.coalesce("parent_id", "question_id")}
@@ -65,11 +65,27 @@ def display_order(replies: DataFrame) -> DataFrame:
     )
 
 
+def broken_links(replies: DataFrame) -> DataFrame:
+    """Return the replies that must lose their parent for every thread to become a proper tree.
+
+    Adds the ``reason``: ``missing_parent``, ``other_question``, or ``cycle`` for the oldest reply
+    of each loop that remains after those.
+    """
+    nodes = stage(_within_questions(replies))
+    oldest = find_cycles(nodes).where(F.col("id") == F.col("cycle_id"))
+    cuts = nodes.dropna(subset="reason").select("id", "reason")
+    return replies.join(cuts.union(oldest.select("id", F.lit("cycle"))), "id")
+
+
 def _within_questions(replies: DataFrame) -> DataFrame:
-    """Clear each ``parent_id`` that does not name a reply on the same question."""
-    link = ["parent_id", "question_id"]
-    parents = replies.select(
-        F.col("id").alias("parent_id"), "question_id", F.col("id").alias("found_id")
+    """Clear each ``parent_id`` that names no reply on the same question, giving the ``reason``."""
+    parents = replies.select("id", "question_id").toDF("parent_id", "parent_question_id")
+    stays = F.col("question_id") == F.col("parent_question_id")
+    is_missing = F.col("parent_id").isNotNull() & stays.isNull()
+    reason = F.when(is_missing, "missing_parent").when(~stays, "other_question")
+    return skew_join(replies, parents, "parent_id", "left").select(
+        "id",
+        F.when(stays, F.col("parent_id")).alias("parent_id"),
+        "question_id",
+        reason.alias("reason"),
     )
-    joined = skew_join(replies.select("id", *link), parents, link, "left")
-    return joined.select("id", F.col("found_id").alias("parent_id"), "question_id")

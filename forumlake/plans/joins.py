@@ -18,19 +18,19 @@ def skew_join(
 
     Adaptive execution broadcasts ``lookup`` if it measures small, and otherwise splits a hot
     partition of ``rows`` over many tasks. But it silently declines to split a join that shares its
-    shuffle with a neighbouring aggregate, window or join on the same key. Joining on the hash of
-    the key as well gives this join a shuffle of its own, so it can always be split.
+    shuffle with a neighbouring aggregate or window on the same key. Joining on an expression that
+    merely repeats the key gives the join a shuffle of its own, which can be split.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The keys must have the same
-    types on both sides. The columns of ``rows`` come first, in their order.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` come
+    first, in their order.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if rows.schema[key].dataType != lookup.schema[key].dataType:
-            raise TypeError(f"{key} has a different type on each side of the join")
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    terms = [f"{key} = {theirs[key]}" for key in keys]
-    terms.append(f"hash({', '.join(keys)}) = hash({', '.join(theirs.values())})")
+    first, *others = [on] if isinstance(on, str) else on
+    theirs = {key: f"_lookup_{key}" for key in (first, *others)}
+    terms = [
+        f"{first} IS NOT NULL",
+        f"greatest({first}, {first}) = greatest({theirs[first]}, {theirs[first]})",
+        *(f"{key} = {theirs[key]}" for key in others),
+    ]
     joined = rows.join(lookup.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), how)
     return joined.drop(*theirs.values()) if how in ("inner", "left") else joined
 

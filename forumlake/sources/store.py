@@ -26,6 +26,9 @@ from forumlake.sources.folder import Folder
 
 # Merges are kept beside a table and applied when it is read. One more than this rewrites it.
 MAX_PENDING_MERGES = 16
+# Every so many appends become one folder, every so many of those again, and so on. A table that a
+# stream appends to thus keeps few folders, and a row is rewritten only a few times.
+APPENDS_PER_FOLD = 32
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,7 @@ class _Layout:
 
     types: dict[str, str]
     parts: list[str]
+    num_appends: int = 1
     merges: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
@@ -150,12 +154,21 @@ class Store:
         if types != layout.types:
             raise ValueError(f"{table} has the columns {layout.types}, not {types}")
         if isinstance(change, Append):
-            return replace(layout, parts=[*layout.parts, self._write_part(table, rows)])
+            return self._append(table, layout, rows)
         key = list(change.key)
         if len(layout.merges) < MAX_PENDING_MERGES and layout.key in ([], key):
             return replace(layout, merges=[*layout.merges, self._write_part(table, rows)], key=key)
         return _Layout(layout.types, [self._write_part(table, upsert(self.read(table), rows, key))])
 
+    def _append(self, table: str, layout: _Layout, rows: DataFrame) -> _Layout:
+        kept, count = len(layout.parts), layout.num_appends + 1
+        while count % APPENDS_PER_FOLD == 0:
+            kept, count = kept - (APPENDS_PER_FOLD - 1), count // APPENDS_PER_FOLD
+        if layout.parts[kept:]:
+            rows = self._scan(table, layout.parts[kept:], layout.types).unionByName(rows)
+        parts = [*layout.parts[:kept], self._write_part(table, rows)]
+        return replace(layout, parts=parts, num_appends=layout.num_appends + 1)
+
     def _write_part(self, table: str, rows: DataFrame) -> str:
         part = _part_prefix(self.version + 1) + uuid4().hex[:12]
         rows.write.parquet(f"{self.path}/{table}/{part}")

@@ -57,9 +57,12 @@ def test_tiles_neither_lose_nor_repeat_pairs(cluster_like, grouped_rows, monkeyp
     assert rows_of(joins.tiled_join(left, right, "key")) == rows_of(left.join(right, "key"))
 
 
-def test_keys_of_different_types_are_refused(spark):
-    with pytest.raises(TypeError):
-        joins.skew_join(frame(spark, "key INT", []), frame(spark, "key BIGINT", []), "key")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_skew_join_is_a_plain_join_even_with_nulls_and_mixed_types(spark, how):
+    left = frame(spark, "a INT, b STRING", [(1, "x"), (1, "x"), (1, None), (None, "x"), (2, "x")])
+    right = frame(spark, "a BIGINT, b STRING, c INT", [(1, "x", 5), (1, None, 6), (None, "x", 7)])
+    key = ["a", "b"]
+    assert rows_of(joins.skew_join(left, right, key, how)) == rows_of(left.join(right, key, how))
 
 
 @pytest.fixture

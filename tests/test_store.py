@@ -52,6 +52,16 @@ def test_merges_read_the_same_before_and_after_they_are_folded_in(spark, store,
     assert len({file.parent for file in files_of(store.read("words"))}) == 1
 
 
+def test_appends_are_folded_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_FOLD", 2)
+    folders = []
+    for row_id in range(3, 8):
+        store.commit(Append("words", frame(spark, ROW, [(row_id, "more")])))
+        folders.append(len({file.parent for file in files_of(store.read("words"))}))
+    assert folders == [1, 2, 1, 2, 2]
+    assert rows_of(Store(spark, store.path).read("words"), "id") == [(it,) for it in range(1, 8)]
+
+
 def test_a_failed_commit_changes_no_table(spark, store):
     failing = spark.range(2).selectExpr("CAST(raise_error('stopped') AS INT) AS id")
     with pytest.raises(PySparkException, match="stopped"):

@@ -145,7 +145,7 @@ def test_a_bulk_load_sets_whole_batches_aside_and_closes_them(spark, tmp_path, o
         (4, "not_integer", "not_integer"),
         (5, "duplicate_id", "duplicate_id"),
         (6, "null_value", "null_value"),
-        (7, "batch_closed", "batch_closed"),
+        (7, None, "batch_closed"),
     ]
 
 
