@@ -2,12 +2,13 @@
 
 The first run copies the tables into the output folder. Each run then commits, as one version, the
 changed rows, a receipt per call in ``save_receipts``, and the bad calls in ``rejected_<log>``.
-Calls that have a receipt are skipped, so a log can be run again, or after it has grown.
+Calls that have a receipt are skipped, so a log can be run again, or after it has grown. A call that
+comes late then takes the next free id, and never overwrites what a newer call has written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,13 @@ from forumlake.operators.lookups import all_rows
 from forumlake.operators.metrics import count_by
 from forumlake.plans.combining import union_labelled, upsert
 from forumlake.plans.staging import stage
-from forumlake.schema import EDGE_TABLES, LIKES, QUESTIONS
+from forumlake.schema import EDGE_TABLES, LIKES, QUESTIONS, Table
 from forumlake.sources import feeds
 from forumlake.sources.forum import Forum
-from forumlake.sources.store import Append, Merge, Replace
+from forumlake.sources.store import Append, Merge, Replace, Store
 
 RECEIPTS = "save_receipts"
-RECEIPT_COLUMNS = ["feed", "seq", "outcome", "id"]
+RECEIPT_COLUMNS = ["feed", "seq", "outcome", "table_name", "id"]
 
 
 def save(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +63,7 @@ def save_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     calls = feeds.read_save_calls(spark, data_dir, feeds.SAVE_LOGS)
     with writing_to(spark, out_dir) as store:
         resolved = saves.resolve_saves(Forum.read(spark, data_dir), calls)
-        return publish(store, "save_outcomes", resolved.select(RECEIPT_COLUMNS))
+        return publish(store, "save_outcomes", resolved.select("feed", "seq", "outcome", "id"))
 
 
 def question_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def insert_with_ids(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     calls = feeds.read_save_calls(spark, data_dir, [feeds.EDGE_SAVES])
     is_new_like = (F.col("table_name") == LIKES.name) & F.col("id").isNull() & is_complete(LIKES)
-    new_likes = calls.where(is_new_like).select(*saves.CALL, *LIKES.value_columns)
+    new_likes = calls.where(is_new_like).select(*saves.CALL, "table_name", *LIKES.value_columns)
     with writing_to(spark, out_dir) as store:
         likes = stored_copies(store, Forum.read(spark, data_dir), [LIKES])[LIKES]
         pending = not_yet_in(store, RECEIPTS, new_likes, saves.CALL)
@@ -90,7 +91,7 @@ def insert_with_ids(spark: SparkSession, data_dir: str, out_dir: str | None = No
             store.commit(
                 Append(LIKES.name, inserted.select(LIKES.columns)),
                 Append(RECEIPTS, receipts.select(RECEIPT_COLUMNS)),
-                Append("inserted_likes", inserted.drop("feed")),
+                Append("inserted_likes", inserted.drop("feed", "table_name")),
             )
     return store.read("inserted_likes")
 
@@ -128,15 +129,14 @@ def refresh_like_counts(
             counts = count_by(likes, "question_id", "likes_before")
             publish(store, "like_counts", counts.withColumn("likes_after", F.col("likes_before")))
         likes = upsert(likes, store.read_or_empty("counted_likes", like=likes), ["id"])
-        pending = not_yet_in(store, "counted_calls", calls, ["seq"])
-        if pending is not None:
-            resolved = saves.resolve_saves({LIKES: likes}, pending)
+        resolved = _resolve_new_calls(store, "counted_calls", {LIKES: likes}, calls)
+        if resolved is not None:
             saved = stage(saves.saved_rows(resolved, LIKES))
             recounted = saves.recount_likes(store.read("like_counts"), likes, saved)
             store.commit(
                 Merge("like_counts", recounted, ["question_id"]),
                 Merge("counted_likes", saved, ["id"]),
-                Append("counted_calls", pending.select("seq").distinct()),
+                Append("counted_calls", resolved.select(RECEIPT_COLUMNS)),
             )
     return store.read("like_counts")
 
@@ -148,9 +148,8 @@ def _apply_logs(
     calls = feeds.read_save_calls(spark, data_dir, logs)
     with writing_to(spark, out_dir) as store:
         stored = stored_copies(store, Forum.read(spark, data_dir), tables)
-        pending = not_yet_in(store, RECEIPTS, calls, saves.CALL)
-        if pending is not None:
-            resolved = stage(saves.resolve_saves(stored, pending))
+        resolved = _resolve_new_calls(store, RECEIPTS, stored, calls)
+        if resolved is not None:
             store.commit(
                 *(Merge(table.name, saves.saved_rows(resolved, table), ["id"]) for table in tables),
                 *(Append(f"rejected_{log.name}", _rejected_calls(resolved, log)) for log in logs),
@@ -159,6 +158,19 @@ def _apply_logs(
     return Forum.read(spark, store.path)
 
 
+def _resolve_new_calls(
+    store: Store, ledger: str, stored: Mapping[Table, DataFrame], calls: DataFrame
+) -> DataFrame | None:
+    """Resolve the calls that have no receipt in ``ledger``; ``None`` if a rerun finds none."""
+    pending = not_yet_in(store, ledger, calls, saves.CALL)
+    if pending is None:
+        return None
+    resolved = stage(saves.resolve_saves(stored, pending))
+    if ledger not in store:
+        return resolved
+    return stage(saves.mark_superseded(resolved, store.read(ledger)))
+
+
 def _rejected_calls(resolved: DataFrame, log: feeds.SaveLog) -> DataFrame:
     """Return a log's rejected calls as they came, so that they can be mended and sent again."""
     rejected = resolved.where((F.col("feed") == log.name) & (F.col("outcome") == "rejected"))

@@ -87,6 +87,19 @@ def resolve_saves(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFr
     return resolved.select(*calls.columns, outcome.alias("outcome"), "reason")
 
 
+def mark_superseded(resolved: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Keep a late update from undoing a newer call that an earlier run has already applied.
+
+    ``receipts`` are the resolved calls of earlier runs. Such an update becomes ``superseded``.
+    """
+    row = ["id", "table_name"]
+    last_writes = receipts.where(_took_effect()).groupBy(row).agg(F.max("seq").alias("_last_seq"))
+    is_stale = (F.col("outcome") == "updated") & (F.col("seq") < F.col("_last_seq"))
+    outcome = F.when(is_stale, "superseded").otherwise(F.col("outcome"))
+    compared = skew_join(resolved, last_writes, row, "left")
+    return compared.withColumn("outcome", outcome).select(resolved.columns)
+
+
 def saved_rows(resolved: DataFrame, table: Table) -> DataFrame:
     """Return the final state of each row of ``table`` that resolved calls inserted or updated."""
     return latest_per_key(_applied(resolved, table), ["id"], "seq").drop("seq")
@@ -142,9 +155,13 @@ def recount_likes(counts: DataFrame, likes: DataFrame, saved_likes: DataFrame) -
     )
 
 
+def _took_effect() -> Column:
+    return F.col("outcome").isin("inserted", "updated")
+
+
 def _applied(resolved: DataFrame, table: Table) -> DataFrame:
-    took_effect = (F.col("table_name") == table.name) & F.col("outcome").isin("inserted", "updated")
-    return resolved.where(took_effect).select(*table.columns, "seq")
+    applied = resolved.where((F.col("table_name") == table.name) & _took_effect())
+    return applied.select(*table.columns, "seq")
 
 
 def _stored_targets(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def near_copies(memberships: DataFrame, threshold: Fraction, min_size: int) -> N
     """Find all sets of at least ``min_size`` members whose similarity reaches ``threshold``.
 
     With members ordered from rare to common, two such sets must already meet within their first
-    few members (prefix filtering), so common members bring no candidates.
+    few members (prefix filtering), so common members bring no candidates. Identical sets are
+    recognised by their size and a 128-bit fingerprint, and searched once.
     """
     memberships = stage(memberships)
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)))
@@ -81,10 +82,10 @@ def near_copies(memberships: DataFrame, threshold: Fraction, min_size: int) -> N
     kept = skew_join(memberships, sizes, "item")
     degrees = kept.groupBy("member").agg(F.count("*").alias("degree"))
     ranked = number_rows(skew_join(kept, degrees, "member"), ["degree", "member"], "rank", ["item"])
-    shared = _count_shared(_prefix_candidates(ranked, threshold), ranked)
+    shared = _count_shared(stage(_prefix_candidates(ranked, threshold)), memberships)
     pairs = _with_sizes(shared, sizes).withColumn("similarity", _jaccard(F.col("shared")))
     similar = pairs.where(F.col("similarity") >= float(threshold))
-    return NearCopies(copies, similar.select("item", "other", "shared", "similarity"))
+    return NearCopies(copies, stage(similar.select("item", "other", "shared", "similarity")))
 
 
 def _jaccard(shared: Column) -> Column:
@@ -199,12 +200,13 @@ def _prefix_candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     def least_overlap(size: str, share: Fraction) -> Column:
         return F.ceil(F.col(size) * share.numerator / share.denominator)
 
-    def prefixes(share: Fraction) -> DataFrame:
-        in_prefix = F.col("rank") <= F.col("size") - least_overlap("size", share) + 2
-        return ranked.where(in_prefix & (F.col("degree") > 1)).select("member", "item", "size")
+    def in_prefix(share: Fraction) -> Column:
+        return F.col("rank") <= F.col("size") - least_overlap("size", share) + 2
 
+    prefixes = stage(ranked.where(in_prefix(threshold) & (F.col("degree") > 1)).drop("degree"))
+    larger = _as_other(prefixes.drop("rank"))
     # A set shares more of itself with a larger partner than it must with a smaller one.
-    smaller, larger = prefixes(2 * threshold / (1 + threshold)), _as_other(prefixes(threshold))
+    smaller = prefixes.where(in_prefix(2 * threshold / (1 + threshold))).drop("rank")
     needed = least_overlap("other_size", threshold)
     return (
         tiled_join(larger, smaller, "member")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.plans.staging import stage, staging_scope
+from forumlake.sources.folder import Folder
 from forumlake.sources.store import Change, Store
 
 # State is never evicted, so it belongs on disk rather than on the heap. A session may override it.
@@ -17,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -46,10 +48,12 @@ def run_stream(
     Spark repeats a batch that was cut short. The store records the batch id in the same version as
     the changes, so a batch that was already committed is recognised and not applied again.
     """
+    checkpoint = f"{store.path}/_checkpoint"
+    planned_batches = Folder(store.spark, f"{checkpoint}/offsets").names()
+    if store.batch_id is not None and str(store.batch_id) not in planned_batches:
+        raise RuntimeError(f"{checkpoint} does not know batch {store.batch_id} of its tables")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if store.batch_id is not None and batch_id < store.batch_id:
-            raise RuntimeError(f"the checkpoint in {store.path} is older than its tables")
         with staging_scope(store.spark):
             # Staging runs the stateful operators once, which even a repeated batch needs. It also
             # leaves the stream's own session, where adaptive execution is off.
@@ -60,7 +64,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.path}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(on_batch)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from forumlake import FOLLOWS, LIKES, TABLES, USERS, Forum, Store
 from forumlake.jobs import integrity
-from forumlake.operators import constraints
+from forumlake.operators import constraints, threads
 from tests.support import GARDEN, frame, garden, rows_of, write_folder
 
 
@@ -44,6 +44,14 @@ def test_collapsed_edges_keep_their_own_column_order(spark, tmp_path):
     assert rows_of(store.read(LIKES.name)) == [*GARDEN[LIKES.name][:6], (14, 3, 3)]
 
 
+def test_repaired_threads_are_trees_within_their_questions(spark, awkward_dir, tmp_path):
+    integrity.repair_threads(spark, awkward_dir, str(tmp_path))
+    before, after = Forum.read(spark, awkward_dir), Forum.read(spark, str(tmp_path))
+    assert rows_of(after.replies.drop("parent_id")) == rows_of(before.replies.drop("parent_id"))
+    assert constraints.check_same_question(after).isEmpty()
+    assert set(rows_of(threads.roots_and_depths(after.replies), "status")) == {("rooted",)}
+
+
 def test_a_purge_loses_no_row_and_leaves_nothing_to_purge(spark, awkward_dir, tmp_path):
     out = str(tmp_path)
     integrity.purge_orphans(spark, awkward_dir, out)

@@ -102,6 +102,18 @@ def test_a_grown_log_is_continued_without_changing_the_ids_given(spark, tmp_path
     assert rows_of(Store(spark, out, version=1).read("users")) == GARDEN["users"]
 
 
+def test_a_late_edit_does_not_undo_a_newer_one_from_an_earlier_run(spark, tmp_path, out):
+    data = write_folder(tmp_path, GARDEN | {"user_saves": [(20, None, 1, "Ari", "Newer")]})
+    save_jobs.save_users(spark, data, out)
+    write_folder(tmp_path, {"user_saves": [(10, None, 1, "Ari", "Older"), (11, None, 2, "Bo", "")]})
+
+    users = save_jobs.save_users(spark, data, out)
+
+    assert rows_of(users)[:2] == [(1, "Ari", "Newer"), (2, "Bo", "")]
+    receipts = rows_of(Store(spark, out).read("save_receipts"), "seq", "outcome")
+    assert receipts == [(10, "superseded"), (11, "updated"), (20, "updated")]
+
+
 def test_likes_inserted_by_one_job_are_not_inserted_again_by_another(spark, tmp_path, out):
     calls = [(1, None, "question_likes", None, 2, 3), (2, None, "users", None, 2, 3)]
     data = write_folder(tmp_path, {**GARDEN, "edge_saves": calls})
