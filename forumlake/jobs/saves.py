@@ -97,7 +97,7 @@ def insert_with_ids(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def update_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply just the edits of stored questions, and return all questions with what befell them.
+    """Apply just the edits of stored questions, and return all questions with the edit applied.
 
     The edits that won are also listed in ``question_edits``.
     """
@@ -172,7 +172,7 @@ def _resolve_new_calls(
 
 
 def _rejected_calls(resolved: DataFrame, log: feeds.SaveLog) -> DataFrame:
-    """Return a log's rejected calls as they came, so that they can be mended and sent again."""
+    """Return a log's rejected calls as they came, to be mended and sent under a new ``seq``."""
     rejected = resolved.where((F.col("feed") == log.name) & (F.col("outcome") == "rejected"))
     as_sent = rejected.withColumn("table_name", F.col("requested_table"))
     return as_sent.select(*log.columns, "reason")

@@ -53,7 +53,7 @@ def suggest_repliers(
     both taken from :func:`expertise`. A ``topic_weight`` of 0 suggests the busiest users.
     """
     topic_sizes = experts.groupBy("topic").agg(F.sum("num_answers").alias("topic_answers"))
-    in_topic = skew_join(experts, topic_sizes, "topic").select(
+    in_topic = experts.join(F.broadcast(topic_sizes), "topic").select(
         "topic", "user_id", (F.col("num_answers") / F.col("topic_answers")).alias("topic_share")
     )
     all_answers = experts.agg(F.sum("num_answers")).scalar()

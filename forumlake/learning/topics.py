@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.text import words
-from forumlake.plans.joins import spread
 from forumlake.plans.staging import stage_and_measure
 
 NUM_TOPICS = 12
@@ -49,7 +48,7 @@ def find_topics(
     seed: int = 1,
 ) -> Topics:
     """Sort all questions into topics, learned from all of them or from those in ``learn_from``."""
-    worded = spread(questions, ["id"]).select(
+    worded = questions.repartition("id").select(
         F.col("id").alias("question_id"),
         "author_id",
         words("title", "body").alias("words"),

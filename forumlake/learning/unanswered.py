@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.text import words
-from forumlake.plans.joins import spread
 from forumlake.plans.staging import stage_and_measure
 
 NUM_FEATURES = 2**15
@@ -27,7 +26,7 @@ def fit_unanswered(labelled: DataFrame, model_dir: str) -> LogisticRegressionMod
     """
     # One blank question of each outcome keeps the fit defined when an outcome never occurs.
     prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("''", "''", "id = 1")
-    examples = spread(labelled, ["id"]).select("title", "body", "unanswered").union(prior)
+    examples = labelled.repartition("id").select("title", "body", "unanswered").union(prior)
     label = F.col("unanswered").cast("double").alias("label")
     examples, counts = stage_and_measure(
         _with_features(examples).select("features", label), rows=F.count("*")

@@ -9,7 +9,7 @@ from forumlake.functions.values import by_table, missing_columns
 from forumlake.plans.combining import union_all, union_labelled
 from forumlake.plans.joins import skew_join
 from forumlake.plans.staging import stage
-from forumlake.schema import REPLIES, TABLES_BY_NAME, Field, Table
+from forumlake.schema import REPLIES, Field, Table
 from forumlake.sources.forum import Forum
 
 RULE = ["rule", "table_name", "column_name"]
@@ -49,7 +49,7 @@ def check_foreign_keys(forum: Forum) -> DataFrame:
         keys = _findings(forum[table], table, field).select(
             "table_name", "column_name", "id", F.col(field.name).alias("missing_id")
         )
-        targets = forum.ids(TABLES_BY_NAME[field.refers_to], "missing_id")
+        targets = forum.ids(forum.table(field.refers_to), "missing_id")
         return skew_join(keys.dropna(subset="missing_id"), targets, "missing_id", "left_anti")
 
     return union_all(

@@ -23,6 +23,12 @@ def collapse_repeats(edges: DataFrame) -> DataFrame:
     )
 
 
+def liked_pairs(forum: Forum) -> DataFrame:
+    """Return the :func:`collapse_repeats` of the likes whose user and question both exist."""
+    pairs = with_existing(collapse_repeats(forum.likes), "user_id", forum, USERS)
+    return with_existing(pairs, "question_id", forum, QUESTIONS)
+
+
 def question_authors(forum: Forum) -> DataFrame:
     """Return ``question_id`` and ``author_id`` of every question."""
     return forum.questions.select(F.col("id").alias("question_id"), "author_id")

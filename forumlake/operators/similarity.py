@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.lookups import with_existing
-from forumlake.operators.metrics import collapse_repeats, count_by, question_authors
+from forumlake.operators.metrics import collapse_repeats, count_by, liked_pairs, question_authors
 from forumlake.plans.graph import connected_components
 from forumlake.plans.joins import skew_join, tiled_join
 from forumlake.plans.overlap import NearCopies, near_copies, nearest_sets
-from forumlake.schema import QUESTIONS, USERS
+from forumlake.schema import USERS
 from forumlake.sources.forum import Forum
 
 # Two accounts look like a ring if each liked this many questions and their likes are this similar.
@@ -28,9 +28,7 @@ def related_questions(forum: Forum, count: int = 5, min_shared: int = 2) -> Data
 
     ``similarity`` is the Jaccard index of the two sets of existing likers. The result is exact.
     """
-    likes = with_existing(forum.likes, "user_id", forum, USERS)
-    likes = with_existing(likes, "question_id", forum, QUESTIONS)
-    likers = likes.select("question_id", "user_id").toDF("item", "member").distinct()
+    likers = liked_pairs(forum).select("question_id", "user_id").toDF("item", "member")
     return nearest_sets(likers, count, min_shared).withColumnsRenamed(
         {"item": "question_id", "other": "related_id", "shared": "num_shared"}
     )
@@ -110,8 +108,8 @@ def suspicious_liker_scores(forum: Forum) -> DataFrame:
 
 
 def _rings(forum: Forum) -> NearCopies:
-    likes = with_existing(forum.likes, "user_id", forum, USERS)
-    liked = likes.select("user_id", "question_id").toDF("item", "member").distinct()
+    pairs = with_existing(collapse_repeats(forum.likes), "user_id", forum, USERS)
+    liked = pairs.select("user_id", "question_id").toDF("item", "member")
     return near_copies(liked, RING_SIMILARITY, RING_MIN_QUESTIONS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.operators.lookups import with_existing
-from forumlake.operators.metrics import count_by, question_authors
+from forumlake.operators.metrics import collapse_repeats, count_by, question_authors
 from forumlake.plans import graph
 from forumlake.plans.joins import skew_join
 from forumlake.plans.pagerank import pagerank
@@ -77,10 +77,10 @@ def user_reputation(forum: Forum, damping: float = 0.85, iterations: int = 20) -
     """
     authors = with_existing(question_authors(forum), "author_id", forum, USERS)
     weights = (
-        skew_join(forum.likes, authors, "question_id")
+        skew_join(collapse_repeats(forum.likes), authors, "question_id")
         .where(F.col("user_id") != F.col("author_id"))
         .groupBy(F.col("user_id").alias("source"), F.col("author_id").alias("target"))
-        .agg(F.count_distinct("question_id").alias("weight"))
+        .agg(F.count("*").alias("weight"))
     )
     edges = with_existing(weights, "source", forum, USERS)
     scores = pagerank(forum.ids(USERS, "node"), edges, damping, iterations)

@@ -21,9 +21,9 @@ def question_summary(forum: Forum) -> DataFrame:
     authors = forum.users.toDF("author_id", "author_fname", "author_lname")
     questions = forum.questions.select(F.col("id").alias("question_id"), "title", "author_id")
     likes = (
-        with_existing(forum.likes, "user_id", forum, USERS)
+        with_existing(collapse_repeats(forum.likes), "user_id", forum, USERS)
         .groupBy("question_id")
-        .agg(F.count("*").alias("num_likes"), F.count_distinct("user_id").alias("num_likers"))
+        .agg(F.sum("num_rows").alias("num_likes"), F.count("*").alias("num_likers"))
     )
     follows = with_existing(forum.follows, "user_id", forum, USERS)
     replies = forum.replies.groupBy("question_id").agg(
@@ -123,7 +123,7 @@ def follower_feed(forum: Forum, length: int = 10) -> DataFrame:
         .drop("place")
         .join(forum.ids(QUESTIONS, "question_id"), "question_id")
     )
-    follows = with_existing(forum.follows.drop("id"), "user_id", forum, USERS).distinct()
+    follows = with_existing(forum.follows.drop("id").distinct(), "user_id", forum, USERS)
     offered = skew_join(follows, shortlist, "question_id")
     by_others = offered.where(F.col("replier_id") != F.col("user_id"))
     return top_per_group(by_others, ["user_id"], newest, length).select(

@@ -55,7 +55,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, group: Sequence[str] =
         F.count("*").alias("_size"), F.min("_at").alias("_start")
     )
     shift = F.coalesce(F.sum("_size").over(_earlier_slices(group)), F.lit(0)) - F.col("_start") + 1
-    shifts = pieces.select("_slice", *group, shift.alias("_shift"))
+    # Once staged, the shifts of a few groups are seen to be small, and the rows stay in place.
+    shifts = stage(pieces.select("_slice", *group, shift.alias("_shift")))
     numbered = sliced.join(shifts, ["_slice", *group])
     return numbered.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))
 

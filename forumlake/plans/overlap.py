@@ -122,7 +122,10 @@ def _count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
 
 
 def _light_overlaps(light: DataFrame) -> DataFrame:
-    """Count the light members that two sets share, once per pair with ``item`` below ``other``."""
+    """Count the light members that two sets share, once per pair with ``item`` below ``other``.
+
+    A basket lists the sets of one light member, so its length is bounded.
+    """
     baskets = (
         spread(light.select("member", "item"), ["member"])
         .groupBy("member")

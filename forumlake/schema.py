@@ -106,7 +106,6 @@ LIKES = Table(
 
 TABLES = (USERS, QUESTIONS, FOLLOWS, REPLIES, LIKES)
 EDGE_TABLES = (FOLLOWS, LIKES)
-TABLES_BY_NAME = {table.name: table for table in TABLES}
 
 # Column order of results that mix rows from all five tables.
 MIXED_COLUMNS = (

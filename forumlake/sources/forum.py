@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,9 @@ from forumlake.sources.store import Store
 class Forum(Mapping[Table, DataFrame]):
     """Maps each table to its rows. ``load`` opens a table the first time it is needed."""
 
-    def __init__(self, load: Callable[[Table], DataFrame]) -> None:
+    def __init__(self, load: Callable[[Table], DataFrame], tables: Iterable[Table] = TABLES):
         self._load = cache(load)
+        self._tables = {table.name: table for table in tables}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Forum:
@@ -32,17 +33,17 @@ class Forum(Mapping[Table, DataFrame]):
 
     @classmethod
     def of(cls, tables: Mapping[Table, DataFrame]) -> Forum:
-        """Wrap frames from any source that already have the declared columns."""
-        return cls(lambda table: tables[table].select(table.columns))
+        """Wrap frames from any source that have the declared columns, for any set of tables."""
+        return cls(lambda table: tables[table].select(table.columns), tables)
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._load(table)
 
     def __iter__(self) -> Iterator[Table]:
-        return iter(TABLES)
+        return iter(self._tables.values())
 
     def __len__(self) -> int:
-        return len(TABLES)
+        return len(self._tables)
 
     @property
     def users(self) -> DataFrame:
@@ -64,6 +65,9 @@ class Forum(Mapping[Table, DataFrame]):
     def likes(self) -> DataFrame:
         return self[LIKES]
 
+    def table(self, name: str) -> Table:
+        return self._tables[name]
+
     def ids(self, table: Table, name: str) -> DataFrame:
         """Return the primary keys of a table as a single column called ``name``."""
         return self[table].select(F.col("id").alias(name))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from forumlake import FOLLOWS, LIKES, TABLES, USERS, Forum, Store
+from forumlake import FOLLOWS, LIKES, TABLES, USERS, Field, Forum, Store, Table
 from forumlake.jobs import integrity
 from forumlake.operators import constraints, threads
+from forumlake.schema import INTEGER, TEXT
 from tests.support import GARDEN, frame, garden, rows_of, write_folder
 
 
@@ -20,6 +21,15 @@ def test_null_values_and_repeated_ids_are_found(spark):
     assert rows_of(clashes) == [(1, 2, True), (7, 2, False)]
 
 
+def test_a_table_of_ones_own_is_checked_like_the_others(spark):
+    label, owner = Field("label", TEXT, width=4), Field("owner_id", INTEGER, refers_to="users")
+    tags = Table("tags", (label, owner))
+    rows = frame(spark, "id BIGINT, label STRING, owner_id BIGINT", [(1, "roses", 1), (2, "", 9)])
+    forum = Forum.of({USERS: garden(spark).users, tags: rows})
+    assert rows_of(constraints.check_lengths(forum)) == [("tags", "label", 1, 5)]
+    assert rows_of(constraints.check_foreign_keys(forum)) == [("tags", "owner_id", 2, 9)]
+
+
 def test_the_audit_writes_each_planted_fault(spark, tmp_path):
     write_folder(tmp_path, GARDEN)
     planted = {

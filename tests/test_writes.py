@@ -6,7 +6,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from forumlake import REPLIES, TABLES, USERS, Field, Forum, Store, Table
+from forumlake import LIKES, REPLIES, TABLES, USERS, Field, Forum, Store, Table
 from forumlake.jobs import loads as load_jobs
 from forumlake.jobs import saves as save_jobs
 from forumlake.operators import constraints, loads, saves
@@ -88,6 +88,17 @@ def test_conform_renames_and_names_an_absent_column(spark):
         loads.conform(raw, USERS)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
+def test_an_export_in_another_format_can_be_loaded(spark, tmp_path, file_format):
+    lines = [(10 * like_id, 1, None, *pair) for like_id, *pair in GARDEN["question_likes"]]
+    export = frame(spark, "seq INT, batch_no INT, id INT, user INT, question INT", lines)
+    export.write.save(str(tmp_path / "export"), file_format)
+    raw = spark.read.load(str(tmp_path / "export"), file_format, export.schema)
+    names = {"user_id": "user", "question_id": "question"}
+    load = loads.bulk_load(frame(spark, "question_likes", []), raw, LIKES, names)
+    assert rows_of(load.accepted) == GARDEN["question_likes"]
+
+
 def test_a_grown_log_is_continued_without_changing_the_ids_given(spark, tmp_path, out):
     first = [(20, None, None, "Dee", "Lake"), (30, None, 2, None, "Rivers")]
     data = write_folder(tmp_path, {"users": GARDEN["users"], "user_saves": first})
