@@ -3,5 +3,5 @@
 Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that writes also
 takes ``out_dir``, which it keeps as a :class:`forumlake.Store`, and returns what it has written.
 Give it the same ``out_dir`` to resume or continue; without one it writes to a new folder under
-``spark.checkpoint.dir``. The data folder is only ever read.
+``spark.checkpoint.dir``.
 """

@@ -1,4 +1,4 @@
-"""Loading text rows in batches. A batch is stored whole, or set aside whole with its reason."""
+"""Getting data into a forum. A batch is stored whole, or set aside whole with its reason."""
 
 from __future__ import annotations
 
@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlake.jobs.output import not_yet_in, stored_copies, writing_to
 from forumlake.operators import loads
 from forumlake.operators.lookups import all_rows
-from forumlake.schema import QUESTIONS, REPLIES
+from forumlake.schema import FOLLOWS, LIKES, QUESTIONS, REPLIES, USERS
 from forumlake.sources.feeds import IMPORT_ROWS, RAW_REPLIES, RAW_REPLY_NAMES, read_feed
 from forumlake.sources.forum import Forum
 from forumlake.sources.store import Append, Replace, Store
 
+# The columns by which each table is looked up most.
+LOOKUP_ORDER = {
+    USERS: ["id"],
+    QUESTIONS: ["id"],
+    FOLLOWS: ["question_id", "id"],
+    REPLIES: ["question_id", "id"],
+    LIKES: ["question_id", "id"],
+}
+
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``raw_replies`` as typed replies, flagging the lines with an unreadable number."""
@@ -86,5 +95,22 @@ def insert_with_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read("inserted_questions")
 
 
+def cluster_forum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the five tables in lookup order, and return their rows.
+
+    This stands in for an index: a lookup by the leading column then skips nearly every file by its
+    Parquet statistics. ``id`` comes last in each order so that a hot question spans many files.
+    ``out_dir`` may be ``data_dir`` if that is the output folder of earlier loads and saves.
+    """
+    forum = Forum.read(spark, data_dir)
+    ordered = {
+        table.name: forum[table].repartitionByRange(*order).sortWithinPartitions(*order)
+        for table, order in LOOKUP_ORDER.items()
+    }
+    with writing_to(spark, out_dir) as store:
+        store.commit(*(Replace(name, rows) for name, rows in ordered.items()))
+    return all_rows(Forum.read(spark, store.path))
+
+
 def _closed_batches(store: Store, ledger: str) -> DataFrame | None:
     return store.read(ledger).select("batch_no") if ledger in store else None

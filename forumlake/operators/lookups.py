@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.values import from_text, parse_integer
+from forumlake.functions.values import any_of, from_text, parse_integer
 from forumlake.plans.combining import union_all, union_labelled
 from forumlake.plans.joins import skew_join
 from forumlake.schema import ID, INTEGER, MIXED_COLUMNS, Table
@@ -97,26 +97,32 @@ def answer_column_requests(forum: Forum, requests: DataFrame) -> DataFrame:
     """Answer each distinct ``(table_name, column_name, arg)`` as :func:`find_by_column` would.
 
     Returns one row per request and match. Each stored row is offered under each of its columns,
-    so one scan per table and a single join serve all requests, whichever columns they name.
-    Text joins on its hash and is compared afterwards.
+    so one scan and one join per table serve all requests, whichever columns they name. The join
+    is on two numbers: the column's ``slot``, and as ``key`` an integer's value or a text's hash.
     """
     request = ["table_name", "column_name", "arg"]
     slots = [(table, field) for table in forum for field in table.fields]
-    named = F.array(*(F.lit([table.name, field.name]) for table, field in slots))
-    slot = (F.array_position(named, F.array("table_name", "column_name")) - 1).cast("int")
+    names = F.lit([[table.name, field.name] for table, field in slots])
+    slot = (F.array_position(names, F.array("table_name", "column_name")) - 1).cast("int")
     is_integer = F.get(F.lit([field.is_integer for _, field in slots]), "slot")
     sought = F.when(is_integer, parse_integer(F.col("arg"))).otherwise(F.xxhash64("arg"))
-    wanted = requests.select(request).distinct().withColumn("slot", slot).withColumn("key", sought)
+    wanted = requests.select(request).dropna().distinct()
+    wanted = wanted.withColumn("slot", slot).withColumn("key", sought)
 
-    cells = union_all(_cells(forum[table], table, slots.index((table, ID))) for table in forum)
-    texts = dict.fromkeys(field.name for _, field in slots if not field.is_integer)
-    text = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name)) for name in texts))
-    matches = skew_join(cells, wanted, ["slot", "key"]).where(is_integer | (text == F.col("arg")))
-    return matches.select(*request, *MIXED_COLUMNS)
+    def matches(table: Table) -> DataFrame:
+        cells = _cells(forum[table], table, first_slot=slots.index((table, ID)))
+        only_hash_agrees = any_of(
+            (F.col("column_name") == field.name) & ~F.col(field.name).eqNullSafe(F.col("arg"))
+            for field in table.fields
+            if not field.is_integer
+        )
+        return skew_join(cells, wanted, ["key", "slot"]).where(~only_hash_agrees)
+
+    return union_all(matches(table) for table in forum).select(*request, *MIXED_COLUMNS)
 
 
 def _cells(rows: DataFrame, table: Table, first_slot: int) -> DataFrame:
-    """Repeat each row per column, with that column's ``slot`` and its value or hash as ``key``."""
+    """Repeat each row per column, with that column's ``slot`` and ``key``."""
     keys = [it.name if it.is_integer else f"xxhash64({it.name})" for it in table.fields]
     cells = ", ".join(f"{slot}, {key}" for slot, key in enumerate(keys, first_slot))
     return rows.selectExpr(f"stack({len(keys)}, {cells}) AS (slot, key)", "*")

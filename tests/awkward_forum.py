@@ -32,7 +32,7 @@ class _Maker(random.Random):
         self.question_ids = self.ids(50)
 
     def ids(self, count: int) -> list[int]:
-        large = self.sample(range(2**40, 2**40 + 9), 3)
+        large = self.sample(range(2**60, 2**60 + 9), 3)
         return self.sample(range(-3, 2 * count), count - 3) + large
 
     def key(self, ids: list[int]) -> int:
@@ -122,7 +122,7 @@ class _Maker(random.Random):
 
         def raw_reply(at: int) -> tuple:
             stored_id, body, *keys = self.choice(tables["replies"])
-            own_id = self.choices([None, 2**41 + self.randrange(900), stored_id], [10, 10, 1])[0]
+            own_id = self.choices([None, 2**61 + self.randrange(900), stored_id], [10, 10, 1])[0]
             texts = [self.or_null(self.spelled(key), 0.01) for key in keys]
             return at // 3, self.spelled(own_id), self.or_null(body, 0.02), *texts
 

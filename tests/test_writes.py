@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -202,3 +205,11 @@ def test_an_import_refuses_a_folder_that_holds_a_forum(spark, tmp_path, out):
     save_jobs.save_users(spark, data, out)
     with pytest.raises(FileExistsError):
         load_jobs.import_forum(spark, data, out)
+
+
+def test_clustered_files_are_sorted_disjoint_and_even(cluster_like, awkward_dir, out):
+    load_jobs.cluster_forum(cluster_like, awkward_dir, out)
+    files = [pq.read_table(it).to_pydict() for it in sorted(Path(out).glob("replies/*/*.parquet"))]
+    keys = [key for file in files for key in zip(file["question_id"], file["id"])]
+    assert keys == sorted(keys)
+    assert max(len(file["id"]) for file in files) < len(keys) / 3
