@@ -2,6 +2,8 @@
 
 No set is ever gathered into an array, and no popular member pairs up all the sets that hold it.
 Bounds rule most pairs out, and those that remain are counted exactly by joins.
+
+A pair of sets is ``item`` and ``other``. A set has ``size`` members, of which ``heavy`` are heavy.
 """
 
 from __future__ import annotations
@@ -49,13 +51,11 @@ def nearest_sets(
         rated.groupBy("item").agg(F.count("*").alias("size"), F.count_if(is_heavy).alias("heavy")),
         heavy=F.sum("heavy"),
     )
-    overlaps = _light_overlaps(rated.where(~is_heavy & (F.col("degree") > 1)))
+    pairs = _with_sizes(_light_overlaps(rated.where(~is_heavy & (F.col("degree") > 1))), sizes)
     if totals["heavy"]:
-        heavy = skew_join(rated.where(is_heavy), sizes.drop("heavy"), "item")
-        overlaps = _add_heavy_overlaps(overlaps, heavy, sizes, count, min_shared)
-    else:
-        overlaps = _mirrored(overlaps)
-    best = _best(_with_sizes(overlaps, sizes), count, min_shared)
+        heavy = skew_join(rated.where(is_heavy), sizes, "item")
+        pairs = _add_heavy_overlaps(pairs, heavy, count, min_shared)
+    best = _best(_both_ways(pairs), count, min_shared)
     return best.select("item", "place", "other", "shared", "similarity")
 
 
@@ -102,9 +102,18 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     return skew_join(skew_join(pairs, sizes, "item"), _as_other(sizes), "other")
 
 
-def _mirrored(overlaps: DataFrame) -> DataFrame:
-    ends = F.stack(F.lit(2), "item", "other", "other", "item")
-    return overlaps.select(ends.alias("item", "other"), "shared")
+def _swapped_if(pairs: DataFrame, condition: Column) -> DataFrame:
+    """Exchange the two sides of the sized pairs that meet ``condition``."""
+    twins = {"item": "other", "size": "other_size", "heavy": "other_heavy"}
+    twins |= {twin: name for name, twin in twins.items()}
+    return pairs.withColumns(
+        {it: F.when(condition, F.col(twin)).otherwise(F.col(it)) for it, twin in twins.items()}
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    doubled = pairs.withColumn("_back", F.explode(F.lit([False, True])))
+    return _swapped_if(doubled, F.col("_back")).drop("_back")
 
 
 def _best(sized: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -138,38 +147,33 @@ def _light_overlaps(light: DataFrame) -> DataFrame:
 
 
 def _add_heavy_overlaps(
-    light: DataFrame, heavy: DataFrame, sizes: DataFrame, count: int, min_shared: int
+    light: DataFrame, heavy: DataFrame, count: int, min_shared: int
 ) -> DataFrame:
-    """Return the whole overlap of every ordered pair that could make its ``item``'s list."""
+    """Return, once and with its whole overlap, every pair that could make the list of either set.
+
+    ``light`` has the pairs that share light members, ``heavy`` the memberships of the heavy ones.
+    """
     most_shared = F.col("shared") + F.least("heavy", "other_heavy")
-    possible = _with_sizes(light, sizes).where(most_shared >= min_shared)
-    light = _with_sizes(_mirrored(stage(possible.select(light.columns))), sizes)
+    light = _both_ways(stage(light.where(most_shared >= min_shared)))
     last_place = _best(light, count, min_shared).where(F.col("place") == count)
     floors = stage(last_place.select("item", F.col("similarity").alias("floor")))
-
-    tail = {"tail_size": F.lit(1), "tail_hash": F.xxhash64("member").cast("decimal(20, 0)")}
-    tails = stage(running_totals(heavy, tail, [F.desc("degree"), "member"], ["item"]))
     through_light = skew_join(light, floors, "item", "left").where(
         _jaccard(most_shared) >= F.zeroifnull("floor")
     )
+
+    tail = {"tail_size": F.lit(1), "tail_hash": F.xxhash64("member").cast("decimal(20, 0)")}
+    tails = stage(running_totals(heavy, tail, [F.desc("degree"), "member"], ["item"]))
     through_heavy = _heavy_candidates(tails.where(F.col("tail_size") >= min_shared), floors, count)
-    candidates = stage(
-        through_light.select("item", "other", "shared")
-        .union(through_heavy.select("item", "other", F.lit(0)))
-        .groupBy("item", "other")
-        .agg(F.max("shared").alias("light_shared"))
-    )
 
-    item, other = F.col("item"), F.col("other")
-    is_smaller = F.array("heavy", item) < F.array("other_heavy", other)
-    both_heavy = _with_sizes(candidates, sizes).where(F.least("heavy", "other_heavy") > 0)
-    smaller_first = both_heavy.select(
-        F.when(is_smaller, item).otherwise(other).alias("item"),
-        F.when(is_smaller, other).otherwise(item).alias("other"),
+    sides = ["item", "size", "heavy", "other", "other_size", "other_heavy"]
+    proposed = through_light.select(*sides, "shared").union(through_heavy.select(*sides, F.lit(0)))
+    has_more = F.array("heavy", "item") > F.array("other_heavy", "other")
+    candidates = stage(
+        _swapped_if(proposed, has_more).groupBy(sides).agg(F.max("shared").alias("light_shared"))
     )
-    heavy_shared = _mirrored(_count_shared(smaller_first.distinct(), tails))
+    heavy_shared = _count_shared(candidates.where(F.col("heavy") > 0), tails)
     return candidates.join(heavy_shared, ["item", "other"], "left").select(
-        "item", "other", (F.col("light_shared") + F.zeroifnull("shared")).alias("shared")
+        *sides, (F.col("light_shared") + F.zeroifnull("shared")).alias("shared")
     )
 
 
@@ -181,7 +185,7 @@ def _heavy_candidates(tails: DataFrame, floors: DataFrame, count: int) -> DataFr
     with the same tail the smallest are the most similar, so ``count + 1`` of them are enough.
     Members that belong to every set thus cost a few pairs per set, not all pairs.
     """
-    columns = ["member", "item", "size", "tail_size"]
+    columns = ["member", "item", "size", "heavy", "tail_size"]
     alike = ["member", "tail_size", "tail_hash"]
     offered = top_per_group(tails, alike, ["size", "item"], count + 1).select(columns)
     floor = F.zeroifnull("floor")
