@@ -64,7 +64,7 @@ def karma_received(forum: Forum) -> DataFrame:
     authors = question_authors(forum)
     likes = with_existing(forum.likes, "user_id", forum, USERS)
     received = (
-        skew_join(likes, authors, "question_id")
+        skew_join(likes, authors, "question_id", row_id="id")
         .groupBy("author_id")
         .agg(
             F.count("*").alias("likes_received"),

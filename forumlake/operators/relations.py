@@ -106,4 +106,5 @@ def _to_one(sources: DataFrame, ids: Ids | None, key: str, targets: DataFrame) -
 
 def _across(edges: DataFrame, near: str, far: str, targets: DataFrame) -> DataFrame:
     """Replace the ``far`` end of each edge by the row it names."""
-    return skew_join(edges.select(near, F.col(far).alias("id")), targets, "id")
+    links = edges.select(near, far, "id").toDF(near, "id", "edge_id")
+    return skew_join(links, targets, "id", row_id="edge_id").drop("edge_id")

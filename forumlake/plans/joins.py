@@ -12,7 +12,11 @@ TILE_ROWS = 500
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``lookup``, which has few rows per key.
 
@@ -21,6 +25,9 @@ def skew_join(
     shuffle with a neighbouring aggregate or window on the same key. Joining on an expression that
     merely repeats the key gives the join a shuffle of its own, which can be split.
 
+    Partitions are judged by compressed size, and a run of equal rows has next to none. Where those
+    may abound, ``row_id`` names a unique column to take through the shuffle even if it is not used.
+
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` come
     first, in their order.
     """
@@ -31,6 +38,9 @@ def skew_join(
         f"greatest({first}, {first}) = greatest({theirs[first]}, {theirs[first]})",
         *(f"{key} = {theirs[key]}" for key in others),
     ]
+    if row_id:
+        # Always true, but it takes both sides to tell, so the column cannot be pruned earlier.
+        terms.append(f"hash({row_id}, {theirs[first]}) % 2 < 2")
     joined = rows.join(lookup.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), how)
     return joined.drop(*theirs.values()) if how in ("inner", "left") else joined
 

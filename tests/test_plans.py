@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from forumlake import QUESTIONS, REPLIES, Forum
+from forumlake import LIKES, QUESTIONS, REPLIES, USERS, Forum
 from forumlake.operators import lookups, metrics, rankings, relations, summaries
 from forumlake.plans.joins import skew_join
 
@@ -60,12 +60,25 @@ def test_feeds_trim_every_group_before_its_shuffle_and_force_no_broadcast(forum)
     assert "Broadcast" not in plan
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_between_aggregates(cluster_like, how):
+@pytest.fixture
+def numbers(cluster_like):
+    """Ids in a session that deems a partition of a few kilobytes worth splitting."""
     cluster_like.conf.set("spark.sql.shuffle.partitions", "16")
     cluster_like.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     cluster_like.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    numbers = cluster_like.range(30_000, numPartitions=4)
+    return cluster_like.range(30_000, numPartitions=4)
+
+
+def test_one_edge_repeated_in_a_third_of_the_rows_is_split(numbers):
+    ends = [f"if(id % 3 = 0, 7, id) AS {end}" for end in ("user_id", "question_id")]
+    users = numbers.selectExpr("id", "'' AS fname", "'' AS lname")
+    forum = Forum.of({USERS: users, LIKES: numbers.selectExpr("xxhash64(id) AS id", *ends)})
+    plan = final_plan(relations.likers_of_question(forum, numbers))
+    assert plan.count("skew=true") == 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_even_between_aggregates(numbers, how):
     rows = numbers.selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS payload")
     lookup = numbers.selectExpr("id % 500 AS key").groupBy("key").count()
 
