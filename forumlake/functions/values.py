@@ -45,3 +45,8 @@ def by_table(choices: Mapping[Table, Column]) -> Column:
     """Pick the expression for the table in a row's ``table_name``; null for any other name."""
     table_name = F.col("table_name")
     return F.coalesce(*(F.when(table_name == table.name, it) for table, it in choices.items()))
+
+
+def varies(value: Column) -> Column:
+    """Aggregate to true if ``value`` takes at least two values other than null."""
+    return F.min(value) != F.max(value)

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.functions.values import varies
 from forumlake.operators.metrics import count_by
 from forumlake.plans.staging import stage_and_measure
 from forumlake.schema import USERS
@@ -32,8 +33,8 @@ def segment_users(
 
     Most users share their counts with many others, so the fit runs on weighted distinct points.
     """
-    activity, counts = stage_and_measure(activity, users=F.count("*"))
-    if not counts["users"]:
+    activity, found = stage_and_measure(activity, two_points=varies(F.xxhash64(*ACTIVITIES)))
+    if not found["two_points"]:
         return activity.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*(F.log1p(name) for name in ACTIVITIES))).alias("features")
     points = activity.groupBy(ACTIVITIES).count().select(point, "count")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.text import words
+from forumlake.functions.values import varies
 from forumlake.plans.staging import stage_and_measure
 
 NUM_TOPICS = 12
@@ -55,30 +56,31 @@ def find_topics(
         (F.lit(True) if learn_from is None else learn_from).alias("teaches"),
     )
     num_words = F.size("words").cast("bigint")
-    worded, counts = stage_and_measure(
+    worded, found = stage_and_measure(
         worded.withColumn("num_words", num_words), usable=F.expr("any(teaches AND num_words > 0)")
     )
-    if not counts["usable"]:
+    if not found["usable"]:
         return Topics(_without_signal(worded), [[]])
 
     counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MAX_VOCABULARY)
     counter = counter.fit(worded.where("teaches"))
     counted = counter.transform(worded)
-    weighed = IDF(inputCol="counts", outputCol="features").fit(counted.where("teaches"))
-    has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
-    vectors, counts = stage_and_measure(
-        weighed.transform(counted)
-        .drop("words", "counts")
-        .withColumn("has_direction", has_direction.eqNullSafe(True)),
-        usable=F.expr("any(teaches AND has_direction)"),
+    weigher = IDF(inputCol="counts", outputCol="features").fit(counted.where("teaches"))
+    vector = F.unwrap_udt("features")
+    has_direction = (F.array_max(vector["values"]) > 0).eqNullSafe(True)
+    trains = F.col("teaches") & F.col("has_direction")
+    weighed = weigher.transform(counted).drop("words", "counts")
+    vectors, found = stage_and_measure(
+        weighed.withColumn("has_direction", has_direction),
+        two_points=varies(F.when(trains, F.xxhash64(vector))),
     )
-    if not counts["usable"]:
+    if not found["two_points"]:
         return Topics(_without_signal(worded), [[]])
 
     # K-means tends to put two topics in one cluster and split another. With twice the clusters it
     # only splits, and that is easy to undo.
     clustering = KMeans(k=2 * num_topics, distanceMeasure="cosine", maxIter=6, seed=seed)
-    model = clustering.fit(vectors.where("teaches AND has_direction"))
+    model = clustering.fit(vectors.where(trains))
     sums = np.array(model.clusterCenters())
     sums *= np.array(model.summary.clusterSizes[: len(sums)])[:, None]
     topic_of = _merge_clusters(sums, num_topics)

@@ -13,6 +13,8 @@ from forumlake import Store
 from forumlake.jobs.catalog import JOBS, takes
 from forumlake.jobs.models import load_unanswered_model
 from forumlake.learning import recommendations
+from forumlake.learning.segments import ACTIVITIES, segment_users
+from forumlake.learning.topics import find_topics
 from forumlake.learning.unanswered import score_unanswered
 from tests.support import frame, query, rows_of, run_ahead
 
@@ -202,6 +204,13 @@ def test_segments_are_tight_and_users_sit_in_the_nearest(run_of, name, data):
     assert rows_of(store.read("segments")) == [pytest.approx(row) for row in described]
 
 
+def test_a_single_point_is_one_cluster(spark):
+    questions = frame(spark, "questions", [(1, "Hi", "", 1), (2, "hi!", "", 1), (3, "", "?", 1)])
+    assert rows_of(find_topics(questions).assigned, "topic") == [(None,), (0,), (0,)]
+    idle = spark.range(2).selectExpr("id AS user_id", *(f"0 AS {it}" for it in ACTIVITIES))
+    assert rows_of(segment_users(idle), "segment") == [(0,), (0,)]
+
+
 @BOTH
 @pytest.mark.parametrize("name", ["user_communities"])
 def test_communities_are_connected_and_modular(run_of, name, data):
