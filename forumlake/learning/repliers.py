@@ -22,13 +22,11 @@ _NO_TOPIC = -1
 
 def answers(forum: Forum) -> DataFrame:
     """List once each existing user who replied on an existing question of someone else."""
-    replies = with_existing(forum.replies, "user_id", forum, USERS)
-    return (
-        skew_join(replies, question_authors(forum), "question_id")
-        .where(F.col("user_id") != F.col("author_id"))
-        .select("question_id", "user_id")
-        .distinct()
+    pairs = forum.replies.select("question_id", "user_id").distinct()
+    by_others = skew_join(pairs, question_authors(forum), "question_id").where(
+        F.col("user_id") != F.col("author_id")
     )
+    return with_existing(by_others.drop("author_id"), "user_id", forum, USERS)
 
 
 def expertise(known_answers: DataFrame, questions: DataFrame) -> DataFrame:

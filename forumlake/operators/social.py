@@ -37,8 +37,8 @@ def reply_interactions(forum: Forum) -> DataFrame:
 
 def conversation_links(forum: Forum) -> DataFrame:
     """Link, once, every two users of whom one has replied directly to a reply of the other."""
-    pairs = _between_users(_replies_to_repliers(forum), forum)
-    return pairs.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b")).distinct()
+    pairs = _replies_to_repliers(forum).select(F.least(*_ENDS), F.greatest(*_ENDS)).distinct()
+    return _between_users(pairs.toDF(*_ENDS), forum).toDF("a", "b")
 
 
 def conversation_groups(forum: Forum) -> DataFrame:

@@ -24,6 +24,7 @@ def climb(nodes: DataFrame, weight: Column | None = None) -> DataFrame:
     last node reached; ``depth``, the steps to it; and ``total``, the sum of ``weight`` over the
     path with both ends. The last three are null for a walk that never ends.
     """
+    # A path runs from ``id`` up to ``top`` over ``length`` nodes, and ``next`` is the top's parent.
     paths = nodes.select(
         "id",
         F.col("id").alias("top"),
@@ -44,6 +45,7 @@ def climb(nodes: DataFrame, weight: Column | None = None) -> DataFrame:
         if counts["open"] in (0, counts["rows"]):
             break
 
+    # Deepest first, finish each path with the shallower one that it points into.
     complete = ended.pop()
     for shallower in reversed(ended):
         complete = shallower.union(_extend(complete, shallower))

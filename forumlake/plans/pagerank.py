@@ -89,6 +89,7 @@ def _matrix_and_start(
         )
         .agg(F.sum(damping * F.col("weight") / F.col("sent")).alias("factor"))
     )
+    # What a node does not send along edges is shared by all, which makes it part of the base.
     not_sent = F.when(F.col("sent").isNull(), 1.0).otherwise(1 - damping)
     bonus_to_base = roles.where("is_target").select(
         F.col("node").alias("source"), *to_base, (not_sent / num_nodes).alias("factor")

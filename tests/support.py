@@ -138,7 +138,7 @@ def run_ahead(request, work):
         for test in request.session.items
         if test.module is request.module and request.fixturename in test.fixturenames
     )
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         running = {case: pool.submit(work, **dict(case)) for case in cases}
         yield lambda **parameters: running[frozenset(parameters.items())].result()
         pool.shutdown(cancel_futures=True)

@@ -31,6 +31,7 @@ STREAM_SOURCES = {
     "stream_reply_notifications": "replies",
     "stream_save_replies": "reply_saves",
 }
+ORDER_FREE_STREAMS = [name for name in STREAM_SOURCES if name != "stream_save_replies"]
 
 
 class Stopped(Exception):
@@ -87,7 +88,7 @@ def outcome_of(request, spark, awkward_dir, tmp_path_factory, unreliable_commits
     yield from run_ahead(request, run)
 
 
-@pytest.mark.parametrize("name", [*BATCH_JOBS, *list(STREAM_SOURCES)[:-1]])
+@pytest.mark.parametrize("name", BATCH_JOBS + ORDER_FREE_STREAMS)
 def test_stops_and_batches_do_not_change_the_result(outcome_of, awkward_dir, name):
     result, store = outcome_of(name=name)
     assert_matches_sql(result, name, awkward_dir)
