@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.values import by_table, is_complete
-from forumlake.operators.lookups import with_existing
+from forumlake.plans.joins import skew_join
 from forumlake.schema import EDGE_TABLES, QUESTIONS, USERS
 from forumlake.sources.forum import Forum
 from forumlake.sources.store import Change, Merge, Store
@@ -24,7 +24,8 @@ def zero_like_counts(forum: Forum) -> DataFrame:
 
 def update_like_counts(store: Store, forum: Forum, likes: DataFrame) -> list[Change]:
     """Add a batch of likes to their questions, if both the user and the question exist."""
-    gains = with_existing(likes, "user_id", forum, USERS).selectExpr("question_id", "1 num_likes")
+    by_users = skew_join(likes, forum.ids(USERS, "user_id"), "user_id")
+    gains = by_users.selectExpr("question_id", "1 AS num_likes")
     totals = add_to_totals(store, LIKE_COUNTS, gains, ["question_id"])
     known = totals.join(forum.ids(QUESTIONS, "question_id"), "question_id")
     return [Merge(LIKE_COUNTS, known, ["question_id"])]

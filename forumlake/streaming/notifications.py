@@ -29,9 +29,11 @@ def notify(store: Store, forum: Forum, replies: DataFrame) -> list[Change]:
     authors = store.read_or_empty(REPLY_AUTHORS, like=new_authors).union(new_authors)
     children = replies.dropna(subset="parent_id")
     children = children.unionByName(store.read_or_empty(AWAITING_PARENT, like=children))
-    to_parent = stage(
-        skew_join(children, authors.toDF("parent_id", "recipient_id"), "parent_id", "left")
+    # A small batch picks its parents out of all replies so far without shuffling those.
+    parents = authors.toDF("parent_id", "recipient_id").join(
+        children.select("parent_id").distinct(), "parent_id", "left_semi"
     )
+    to_parent = stage(skew_join(children, parents, "parent_id", "left"))
     askers = question_authors(forum).withColumnRenamed("author_id", "recipient_id")
     to_asker = skew_join(replies, askers, "question_id")
 
