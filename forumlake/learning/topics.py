@@ -76,11 +76,17 @@ def find_topics(
     )
     if not found["two_points"]:
         return Topics(_without_signal(worded), [[]])
+    return _cluster(vectors, counter.vocabulary, num_topics, seed)
 
-    # K-means tends to put two topics in one cluster and split another. With twice the clusters it
-    # only splits, and that is easy to undo.
+
+def _cluster(vectors: DataFrame, vocabulary: list[str], num_topics: int, seed: int) -> Topics:
+    """Fit twice as many clusters as topics, and merge the closest.
+
+    K-means tends to put two topics in one cluster and split another. Given spare clusters it mostly
+    just splits, and that is easy to undo.
+    """
     clustering = KMeans(k=2 * num_topics, distanceMeasure="cosine", maxIter=6, seed=seed)
-    model = clustering.fit(vectors.where(trains))
+    model = clustering.fit(vectors.where("teaches AND has_direction"))
     sums = np.array(model.clusterCenters())
     sums *= np.array(model.summary.clusterSizes[: len(sums)])[:, None]
     topic_of = _merge_clusters(sums, num_topics)
@@ -91,7 +97,7 @@ def find_topics(
     )
     topic_sums = np.array([sums[topic_of == topic].sum(axis=0) for topic in np.unique(topic_of)])
     assigned = placed.select(unplaced.columns).union(unplaced)
-    return Topics(assigned, _telling_words(topic_sums, counter.vocabulary))
+    return Topics(assigned, _telling_words(topic_sums, vocabulary))
 
 
 def _without_signal(questions: DataFrame) -> DataFrame:
@@ -100,7 +106,7 @@ def _without_signal(questions: DataFrame) -> DataFrame:
 
 
 def _merge_clusters(sums: np.ndarray, count: int) -> np.ndarray:
-    """Map clusters, given as sums of their vectors, to ``count`` topics.
+    """Map clusters, given as sums of their vectors, to ``count`` topics, the weightiest first.
 
     Always merges the two whose joint sum falls least short of their separate lengths.
     """
@@ -118,7 +124,7 @@ def _merge_clusters(sums: np.ndarray, count: int) -> np.ndarray:
         groups.remove(other)
         one.extend(other)
     topic_of = np.empty(len(sums), dtype=int)
-    for topic, group in enumerate(groups):
+    for topic, group in enumerate(sorted(groups, key=length, reverse=True)):
         topic_of[group] = topic
     return topic_of
 

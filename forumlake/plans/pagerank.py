@@ -3,7 +3,7 @@
 A score is a base common to all nodes plus a bonus that only the targets of edges have. The vector
 holds the bonuses, and the base under a null id. Teleporting and nodes without edges both feed the
 base, so no iteration needs a global sum first. And all edges out of nodes that have only the base
-fold into one entry per target, which on a forum is most of them.
+fold into one entry per target.
 """
 
 from __future__ import annotations

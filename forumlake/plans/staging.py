@@ -16,8 +16,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from forumlake.folder import ScratchFolder
 from forumlake.plans.concurrency import side_by_side
-from forumlake.sources.folder import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

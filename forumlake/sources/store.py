@@ -20,9 +20,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlake.folder import Folder
 from forumlake.plans.combining import DELETED, latest_per_key, union_all, upsert
 from forumlake.plans.concurrency import side_by_side
-from forumlake.sources.folder import Folder
 
 # Merges are kept beside a table and applied when it is read. One more than this rewrites it.
 MAX_PENDING_MERGES = 16

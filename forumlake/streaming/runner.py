@@ -8,8 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumlake.folder import Folder
 from forumlake.plans.staging import stage, staging_scope
-from forumlake.sources.folder import Folder
 from forumlake.sources.store import Change, Store
 
 # State is never evicted, so it belongs on disk rather than on the heap. A session may override it.

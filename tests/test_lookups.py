@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from forumlake import LIKES, REPLIES, USERS
-from forumlake.operators import lookups, relations
+from forumlake import LIKES, REPLIES, USERS, Forum
+from forumlake.operators import lookups, metrics, relations
 from tests.support import frame, garden, rows_of
 
 
@@ -103,3 +105,21 @@ def test_id_zero_narrows_a_link_like_any_other(spark):
 def test_a_missing_target_gives_nulls_even_for_its_id(spark):
     forum = garden(spark, replies=[(4, "Hello?", 99, 1, 1)])
     assert rows_of(relations.reply_parent(forum, 4)) == [(4, None, None, None, None, None)]
+
+
+some_id = st.integers(-2, 8)
+
+
+@given(parents=st.dictionaries(some_id, st.none() | some_id, min_size=4))
+def test_parents_and_children_are_inverses(spark, parents):
+    replies = frame(spark, "replies", [(it, "", up, 1, 1) for it, up in parents.items()])
+    forum = Forum.of({REPLIES: replies})
+    upward = rows_of(relations.reply_parent(forum).dropna(subset="id"), "id", "source_id")
+    assert upward == rows_of(relations.reply_children(forum), "source_id", "id")
+
+
+@given(pairs=st.lists(st.tuples(some_id, some_id), min_size=10))
+def test_a_like_count_is_the_length_of_the_list_of_likers(spark, pairs):
+    forum = garden(spark, question_likes=[(100 + at, *pair) for at, pair in enumerate(pairs)])
+    likers = relations.likers_of_question(forum, forum.questions.select("id"))
+    assert rows_of(likers.groupBy("question_id").count()) == rows_of(metrics.num_likes(forum))

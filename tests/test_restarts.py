@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forumlake import Store
+from forumlake.folder import Folder
 from forumlake.jobs import sql
 from forumlake.jobs.catalog import JOBS, takes
-from forumlake.sources.folder import Folder
 from forumlake.streaming.runner import Pace
 from tests import awkward_forum
 from tests.support import assert_matches_sql, query, rows_of, run_ahead, write_folder
