@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,15 +30,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. It must not exist yet."""
-        draft = self._to_path(self._path, f".draft-{uuid4().hex}")
-        target = self._to_path(self._path, name)
-        stream = self._files.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file. It must not exist yet."""
+        stream = self._files.create(self._to_path(self._path, name), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. It must not exist yet."""
+        draft_name = f".draft-{uuid4().hex}"
+        self.write_bytes(draft_name, text.encode())
+        draft, target = self._to_path(self._path, draft_name), self._to_path(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by someone else")
 
@@ -53,6 +58,13 @@ class ScratchFolder(Folder):
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def new_child(self) -> tuple[str, Callable[[], object]]:
+        """Name a folder inside that does not exist yet. Returns its path and a way to remove it."""
+        name = uuid4().hex
+        return f"{self.path}/{name}", lambda: self._files.delete(
+            self._to_path(self._path, name), True
+        )
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)

@@ -7,12 +7,12 @@ A staged table cuts the lineage, outlives any executor, and tells the optimizer
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache, partial
 from typing import Any, TypeVar
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -24,6 +24,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Key = TypeVar("Key")
 
 _scope: ContextVar[ScratchFolder | None] = ContextVar("staging_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,13 +45,26 @@ def shared_folder(spark: SparkSession) -> str:
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to a new scratch table and read it back, in the session ``reader`` if given.
 
-    The table lasts until the enclosing :func:`staging_scope` ends, or else until Spark exits.
+    The table lasts until it is released or the enclosing :func:`staging_scope` ends, or else until
+    Spark exits.
     """
     spark = reader or rows.sparkSession
-    scratch = _scope.get() or _session_scratch(spark, shared_folder(spark))
-    path = f"{scratch.path}/{uuid4().hex}"
+    path, remove = scratch_folder(spark).new_child()
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _removers[staged] = remove
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Free tables that :func:`stage` returned. Nothing that is still to run may read them."""
+    for rows in staged:
+        _removers.pop(rows)()
+
+
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """Return the folder of the enclosing :func:`staging_scope`, or else that of the session."""
+    return _scope.get() or _session_scratch(spark, shared_folder(spark))
 
 
 def stage_all(frames: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
