@@ -37,7 +37,9 @@ def remove_boilerplate(
     # Rows with the same key lose the same lines. Unlike a bare id, it is never null.
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
-    numbered = docs.select(key, site_hash, F.posexplode(_lines()).alias("position", "line"))
+    # Beside the explode, the key would hash the whole text again for every line.
+    keyed = docs.select(key, site_hash, "text")
+    numbered = keyed.select("key", "site", F.posexplode(_lines()).alias("position", "line"))
     trimmed = numbered.withColumn("line", F.btrim("line", F.lit(_PADDING))).where("line != ''")
     lines = stage(trimmed.withColumn("line", F.unhex(F.md5("line"))))
 
