@@ -17,9 +17,7 @@ from forumlake.llm import arrays
 MODULUS = 2**61 - 1
 
 
-def sort_suffixes(
-    suffixes: np.ndarray, groups: np.ndarray, modulus: int = MODULUS
-) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(suffixes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort the rows of a matrix of symbols within ``groups``, the bounds of runs of rows.
 
     Returns the rows in order, and for each the length of the prefix that it has in common with the
@@ -28,8 +26,8 @@ def sort_suffixes(
     width = suffixes.shape[1]
     bases = random.Random(0)
     while True:
-        base = bases.randrange(1, modulus)
-        hashes = suffixes * np.array([pow(base, it + 1, modulus) for it in range(width)], np.uint64)
+        base = bases.randrange(1, MODULUS)
+        hashes = suffixes * np.array([pow(base, it + 1, MODULUS) for it in range(width)], np.uint64)
         np.cumsum(hashes, axis=1, out=hashes)
         order = _mergesort(suffixes, hashes, groups)
         common = _verified_prefixes(suffixes[order], groups)
@@ -53,7 +51,8 @@ def _mergesort(suffixes: np.ndarray, hashes: np.ndarray, groups: np.ndarray) ->
             low[open_[goes_after]] = middle[goes_after] + 1
             high[open_[~goes_after]] = middle[~goes_after]
         merged = np.full(len(order), -1)
-        merged[low + within] = order[movers]
+        # The places found ascend anyway, unless a collision has misled a search.
+        merged[np.maximum.accumulate(low) + within] = order[movers]
         merged[merged < 0] = np.delete(order, movers)
         order, run = merged, 2 * run
     return order
