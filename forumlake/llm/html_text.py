@@ -30,6 +30,7 @@ _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table")
 _ON_OWN_LINE = BLOCKS | tags("caption option textarea tr")
 _INDENTED = tags("blockquote dd")
 
+_IS_VISIBLE = {"visible": True, "hidden": False, "collapse": False}
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
@@ -220,7 +221,7 @@ class _Layout:
         visibility, spacing = declared.get("visibility"), declared.get("white-space")
         return _Style(
             declared.get("display", ""),
-            visibility == "visible" or inherited.visible and visibility not in ("hidden", "collapse"),
+            _IS_VISIBLE.get(visibility, inherited.visible),
             spacing.startswith("pre") if spacing else inherited.preformatted,
             inherited.in_list,
         )

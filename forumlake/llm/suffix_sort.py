@@ -11,8 +11,6 @@ import random
 
 import numpy as np
 
-from forumlake.llm import arrays
-
 # A prime for the powers of the base. Their weighted sums are left to wrap around.
 MODULUS = 2**61 - 1
 

@@ -7,7 +7,8 @@ from tests.support import frame, rows_of
 
 
 def test_job_matches_its_sql(spark, sample_dir):
-    assert rows_of(jobs.line_dedup(spark, sample_dir)) == rows_of(stated(sql.LINE_DEDUP, sample_dir))
+    expected = stated(sql.LINE_DEDUP, sample_dir)
+    assert rows_of(jobs.line_dedup(spark, sample_dir)) == rows_of(expected)
 
 
 def test_spread_over_sites_decides_and_odd_rows_come_back(cluster_like):

@@ -61,10 +61,11 @@ def test_only_visible_text_is_rendered(html):
 
 def test_tag_soup_keeps_every_word_once():
     names = "p div b a ul ol li dl dd table tr td th tbody caption pre h1 h2 br select option body"
+    soup = [f"<{slash}{name}>" for name in names.split() for slash in ("", "", "/")]
     pick = random.Random(0)
     for _ in range(300):
         words = [f"w{number}" for number in range(40)]
-        html = "".join(f"<{pick.choice(['', '', '/'])}{pick.choice(names.split())}> {it} " for it in words)
+        html = "".join(f"{pick.choice(soup)} {word} " for word in words)
         assert sorted(it for it in render(html)[1].split() if it[0] == "w") == sorted(words)
 
 

@@ -74,7 +74,7 @@ def test_tree_descent_loses_no_pair(percent):
 
 def test_long_texts_are_compared_to_their_ends(spark):
     start = prose(1, 60_000)
-    texts = [f"{start} {prose(2, 5000)}", f"{start} {prose(3, 5000)}", f"{start} {prose(4, 40_000)}"]
+    texts = [f"{start} {prose(words, words)}" for words in (5000, 5001, 40_000)]
     assert rows_of(jaccard_classes(documents(spark, texts))) == classes_by_hand(texts)
 
 

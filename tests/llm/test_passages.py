@@ -35,7 +35,7 @@ def corpus() -> list[str | None]:
     passage, letters = prose(1, 70), prose(2, 400).encode("ascii", "ignore").decode()
     return [
         *ODD_TEXTS,
-        *(f"{prose(seed, seed % 30)} {passage} {prose(seed + 99, seed % 7)}" for seed in range(3, 60)),
+        *(f"{prose(it, it % 30)} {passage} {prose(it + 99, it % 7)}" for it in range(3, 60)),
         *(edited(prose(200, 150), seed, 4) for seed in range(30)),
         *(f"{mark}{letters[:199]}{mark}{letters[300:500]}{mark}" for mark in "12"),
         *(letters[600:700], letters[700:800], letters[600:800]),

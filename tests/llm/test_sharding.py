@@ -58,8 +58,8 @@ def test_propagation_gathers_communities(spark):
 
 
 def test_odd_rows_and_clashing_columns(cluster_like):
-    rows = [(None, "é", None), (None, "é", "a"), *[(1, "é", "a")] * 2, (2, "é", "b"), (3, None, "c")]
-    rows += [(4, "", "c"), (5, "x" * 2_000_000, "c")]
+    rows = [(None, "é", None), (None, "é", "a"), *[(1, "é", "a")] * 2, (2, "é", "b")]
+    rows += [(3, None, "c"), (4, "", "c"), (5, "x" * 2_000_000, "c")]
     docs = with_clutter(frame(cluster_like, DOCUMENTS, rows), "size shard slot digest node")
     placed = assign_shards(docs, 3).toArrow()
     assert_even_and_gapless(placed.to_pylist(), 3)
