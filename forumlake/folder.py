@@ -15,7 +15,8 @@ class Folder:
         self.path = path
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path.getFileSystem(self._settings)
 
     def names(self) -> list[str]:
         """List the files and folders directly inside, or nothing if the folder is absent."""
@@ -23,6 +24,25 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def parquet_columns(self) -> list[str] | None:
+        """List the columns of a Parquet file, or of the first in a folder; ``None`` without any.
+
+        Only a footer is read. Letting Spark infer the schema would cost a job.
+        """
+        if not self._files.exists(self._path):
+            return None
+        top = self._files.makeQualified(self._path).toString()
+        files = self._files.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next()
+            steps = file.getPath().toString().removeprefix(top).split("/")
+            if not any(step.startswith(("_", ".")) for step in steps):
+                footers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                schema = footers.readFooter(self._settings, file).getFileMetaData().getSchema()
+                partitions = [step.partition("=")[0] for step in steps if "=" in step]
+                return [*map(schema.getFieldName, range(schema.getFieldCount())), *partitions]
+        return None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))
         try:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forumlake.folder import Folder
 from forumlake.plans.combining import union_all
 from forumlake.schema import EDGE_TABLES, QUESTIONS, REPLIES, USERS, Table, require_columns
 
@@ -84,15 +85,21 @@ RAW_REPLY_NAMES = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Read all of a feed with its declared schema, failing if its files lack a column.
+def checked_path(spark: SparkSession, folder: str, source: Feed | Table) -> str:
+    """Return where an input lies, or raise ``ValueError`` if its files lack a declared column.
 
     Spark would fill an absent column with nulls, and so turn every update into an insert.
     """
-    path = f"{folder}/{feed.name}.parquet"
-    rows = spark.read.schema(feed.schema).parquet(path)
-    require_columns(spark.read.parquet(path).columns, rows.columns, path)
-    return rows
+    path = f"{folder}/{source.name}.parquet"
+    present = Folder(spark, path).parquet_columns()
+    if present is not None:
+        require_columns([name.lower() for name in present], source.columns, path)
+    return path
+
+
+def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Read all of a feed with its declared schema."""
+    return spark.read.schema(feed.schema).parquet(checked_path(spark, folder, feed))
 
 
 def read_save_calls(spark: SparkSession, folder: str, logs: Iterable[SaveLog]) -> DataFrame:
@@ -119,6 +126,7 @@ def read_stream(
     spark: SparkSession, folder: str, source: Feed | Table, files_per_batch: int
 ) -> DataFrame:
     """Follow the files of a feed, or of a table that only grows, as they appear."""
+    checked_path(spark, folder, source)
     # A file stream insists on a folder unless its path is a pattern; this one fits a file too.
     pattern = f"{folder}/{{{source.name}.parquet}}"
     reader = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch)
