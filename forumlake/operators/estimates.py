@@ -30,10 +30,11 @@ _CHANNELS = ("likes", "follows", "replies")
 def author_reach(forum: Forum) -> DataFrame:
     """Estimate the distinct users who engaged with each author's questions, per ``channel``.
 
-    The channel ``any`` is the union of the sketches of the other three, not another pass.
+    The channel ``any`` is the union of the sketches of the other three, not another pass. Repeats
+    are dropped before the join, which could not split the equal rows of a hot pair over tasks.
     """
     sketches = (
-        skew_join(_engagement(forum), question_authors(forum), "question_id")
+        skew_join(_engagement(forum).distinct(), question_authors(forum), "question_id")
         .groupBy("author_id", "channel")
         .agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"))
     )

@@ -23,6 +23,15 @@ def collapse_repeats(edges: DataFrame) -> DataFrame:
     )
 
 
+def count_per_question(edges: DataFrame, forum: Forum, name: str) -> DataFrame:
+    """Count each question's follows or likes by users that exist, in a column ``name``.
+
+    Repeats are reduced first: a join could not split the equal rows of a hot pair over tasks.
+    """
+    pairs = with_existing(collapse_repeats(edges), "user_id", forum, USERS)
+    return pairs.groupBy("question_id").agg(F.sum("num_rows").alias(name))
+
+
 def liked_pairs(forum: Forum) -> DataFrame:
     """Return the :func:`collapse_repeats` of the likes whose user and question both exist."""
     pairs = with_existing(collapse_repeats(forum.likes), "user_id", forum, USERS)
@@ -37,7 +46,7 @@ def question_authors(forum: Forum) -> DataFrame:
 def num_likes(forum: Forum, question_ids: Ids | None = None) -> DataFrame:
     """Count each question's likes from users that exist; 0 if it has none."""
     likes = narrowed(forum.likes, "question_id", question_ids)
-    counts = count_by(with_existing(likes, "user_id", forum, USERS), "question_id", "num_likes")
+    counts = count_per_question(likes, forum, "num_likes")
     questions = narrowed(forum.ids(QUESTIONS, "question_id"), "question_id", question_ids)
     return questions.join(counts, "question_id", "left").fillna(0, ["num_likes"])
 

@@ -37,7 +37,8 @@ def top_question_ids(forum: Forum, edges: Table, n: int) -> DataFrame:
     if 0 <= n <= MAX_MERGED_TOP_LIST:
         return top_rows(counts, order, n)
     ranked = number_rows(counts, order, "place")
-    return ranked if n < 0 else ranked.where(F.col("place") <= n)
+    listed = ranked if n < 0 else ranked.where(F.col("place") <= n)
+    return listed.withColumn("place", F.col("place").cast("int"))
 
 
 def full_question_ranking(forum: Forum) -> DataFrame:

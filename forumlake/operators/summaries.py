@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.lookups import with_existing
-from forumlake.operators.metrics import collapse_repeats, count_by
+from forumlake.operators.metrics import collapse_repeats, count_by, count_per_question
 from forumlake.plans.joins import skew_join
 from forumlake.plans.ordering import top_per_group
 from forumlake.schema import QUESTIONS, USERS
@@ -25,7 +25,6 @@ def question_summary(forum: Forum) -> DataFrame:
         .groupBy("question_id")
         .agg(F.sum("num_rows").alias("num_likes"), F.count("*").alias("num_likers"))
     )
-    follows = with_existing(forum.follows, "user_id", forum, USERS)
     replies = forum.replies.groupBy("question_id").agg(
         F.count("*").alias("num_replies"),
         F.count_if(F.col("parent_id").isNull()).alias("num_root_replies"),
@@ -34,7 +33,7 @@ def question_summary(forum: Forum) -> DataFrame:
     return (
         skew_join(questions, authors, "author_id", "left")
         .join(likes, "question_id", "left")
-        .join(count_by(follows, "question_id", "num_followers"), "question_id", "left")
+        .join(count_per_question(forum.follows, forum, "num_followers"), "question_id", "left")
         .join(replies, "question_id", "left")
         .fillna(0, ["num_likes", "num_likers", "num_followers", "num_replies", "num_root_replies"])
     )
@@ -55,12 +54,16 @@ def user_summary(forum: Forum) -> DataFrame:
         )
     )
     asked = forum.questions.select(F.col("author_id").alias("user_id"))
-    follows = with_existing(forum.follows, "question_id", forum, QUESTIONS)
+    follows = (
+        with_existing(collapse_repeats(forum.follows), "question_id", forum, QUESTIONS)
+        .groupBy("user_id")
+        .agg(F.sum("num_rows").alias("num_followed"))
+    )
     return (
         forum.users.withColumnRenamed("id", "user_id")
         .join(count_by(asked, "user_id", "num_questions"), "user_id", "left")
         .join(count_by(forum.replies, "user_id", "num_replies"), "user_id", "left")
-        .join(count_by(follows, "user_id", "num_followed"), "user_id", "left")
+        .join(follows, "user_id", "left")
         .join(likes, "user_id", "left")
         .fillna(0, ["num_questions", "num_replies", "num_followed", "num_liked"])
     )
@@ -92,13 +95,10 @@ def unanswered_questions(forum: Forum) -> DataFrame:
         .where("unanswered")
         .withColumnsRenamed({"id": "question_id", "num_replies": "num_own_replies"})
     )
-    follows = skew_join(forum.follows, unanswered.select("question_id", "author_id"), "question_id")
-    by_others = follows.where(F.col("user_id") != F.col("author_id"))
-    waiting = (
-        with_existing(by_others, "user_id", forum, USERS)
-        .groupBy("question_id")
-        .agg(F.count_distinct("user_id").alias("num_waiting"))
-    )
+    askers = unanswered.select("question_id", "author_id")
+    follows = skew_join(collapse_repeats(forum.follows), askers, "question_id")
+    by_others = with_existing(follows.where("user_id != author_id"), "user_id", forum, USERS)
+    waiting = count_by(by_others, "question_id", "num_waiting")
     return (
         unanswered.select("question_id", "title", "author_id", "num_own_replies")
         .join(waiting, "question_id", "left")
