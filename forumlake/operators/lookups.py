@@ -6,19 +6,24 @@ become filters on the Parquet scan; a DataFrame becomes a join and may be of any
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.values import any_of, from_text, parse_integer
 from forumlake.plans.combining import union_all, union_labelled
 from forumlake.plans.joins import skew_join
-from forumlake.schema import ID, INTEGER, MIXED_COLUMNS, Table
+from forumlake.plans.staging import stage_and_measure
+from forumlake.schema import INTEGER, MIXED_COLUMNS, Field, Table
 from forumlake.sources.forum import Forum
 
 Ids = int | Iterable[int] | DataFrame
 
+# Distinct requests that measure up to this are broadcast, so that no stored row is shuffled.
+MAX_BROADCAST_REQUEST_BYTES = 64 << 20
+_BYTES_PER_REQUEST = 64
+
 
 def with_ids(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
     """Keep the rows whose ``column`` is among ``ids``, once each. ``None`` matches nothing."""
@@ -89,40 +94,69 @@ def answer_name_requests(forum: Forum, requests: DataFrame) -> DataFrame:
 
 def answer_id_requests(forum: Forum, requests: DataFrame) -> DataFrame:
     """Find, once each, the rows that requests name by ``table_name`` and an id as text, ``arg``."""
-    wanted = requests.select("table_name", parse_integer(F.col("arg")).alias("id")).distinct()
-    return all_rows(forum).join(wanted, ["table_name", "id"])
+    tables = list(forum)
+    slot = _slot([table.name for table in tables], F.col("table_name"))
+    wanted = requests.select(slot, "table_name", parse_integer(F.col("arg")).alias("id"))
+    wanted, asked = _measured(wanted, F.lit(0))
+    is_asked = F.col("table_name").isin([tables[slot].name for slot in asked])
+    return all_rows(forum).where(is_asked).join(wanted, ["table_name", "id"], "left_semi")
 
 
 def answer_column_requests(forum: Forum, requests: DataFrame) -> DataFrame:
     """Answer each distinct ``(table_name, column_name, arg)`` as :func:`find_by_column` would.
 
-    Returns one row per request and match. Each stored row is offered under each of its columns,
-    so one scan and one join per table serve all requests, whichever columns they name. The join
-    is on two numbers: the column's ``slot``, and as ``key`` an integer's value or a text's hash.
+    Returns one row per request and match. A stored row is offered under each column that is asked
+    for, so one scan and one join per table serve all requests. The join is on two numbers: the
+    column's ``slot``, and as ``key`` an integer's value or a text's hash.
     """
     request = ["table_name", "column_name", "arg"]
     slots = [(table, field) for table in forum for field in table.fields]
-    names = F.lit([[table.name, field.name] for table, field in slots])
-    slot = (F.array_position(names, F.array("table_name", "column_name")) - 1).cast("int")
+    names = [[table.name, field.name] for table, field in slots]
     is_integer = F.get(F.lit([field.is_integer for _, field in slots]), "slot")
     sought = F.when(is_integer, parse_integer(F.col("arg"))).otherwise(F.xxhash64("arg"))
-    wanted = requests.select(request).dropna().distinct()
-    wanted = wanted.withColumn("slot", slot).withColumn("key", sought)
+    wanted = requests.select(*request, _slot(names, F.array("table_name", "column_name")))
+    wanted, asked = _measured(wanted.withColumn("key", sought), F.octet_length("arg"))
 
     def matches(table: Table) -> DataFrame:
-        cells = _cells(forum[table], table, first_slot=slots.index((table, ID)))
+        fields = {slot: slots[slot][1] for slot in asked if slots[slot][0] == table}
         only_hash_agrees = any_of(
             (F.col("column_name") == field.name) & ~F.col(field.name).eqNullSafe(F.col("arg"))
-            for field in table.fields
+            for field in fields.values()
             if not field.is_integer
         )
-        return skew_join(cells, wanted, ["key", "slot"]).where(~only_hash_agrees)
+        found = skew_join(_cells(forum[table], fields), wanted, ["key", "slot"])
+        return found.where(~only_hash_agrees)
 
     return union_all(matches(table) for table in forum).select(*request, *MIXED_COLUMNS)
 
 
-def _cells(rows: DataFrame, table: Table, first_slot: int) -> DataFrame:
-    """Repeat each row per column, with that column's ``slot`` and ``key``."""
-    keys = [it.name if it.is_integer else f"xxhash64({it.name})" for it in table.fields]
-    cells = ", ".join(f"{slot}, {key}" for slot, key in enumerate(keys, first_slot))
-    return rows.selectExpr(f"stack({len(keys)}, {cells}) AS (slot, key)", "*")
+def _slot(choices: Sequence, named: Column) -> Column:
+    """Number what a request names by its place among ``choices``; null if it is unknown."""
+    place = F.nullifzero(F.array_position(F.lit(choices), named))
+    return (place - 1).cast("int").alias("slot")
+
+
+def _measured(requests: DataFrame, text_bytes: Column) -> tuple[DataFrame, list[int]]:
+    """Reduce requests to the distinct readable ones, and list the slots that they ask for.
+
+    Spark judges a log of calls by its files, and would start to shuffle the tables before it learns
+    how few different requests it holds. Measured first, they are broadcast if they are small.
+    """
+    distinct, totals = stage_and_measure(
+        requests.dropna().distinct(),
+        size=F.zeroifnull(F.sum(text_bytes + _BYTES_PER_REQUEST)),
+        slots=F.collect_set("slot"),
+    )
+    is_small = totals["size"] <= MAX_BROADCAST_REQUEST_BYTES
+    return F.broadcast(distinct) if is_small else distinct, sorted(totals["slots"])
+
+
+def _cells(rows: DataFrame, fields: Mapping[int, Field]) -> DataFrame:
+    """Repeat each row for each of the fields, with that one's ``slot`` and ``key``."""
+    if not fields:
+        return rows.limit(0).selectExpr("0 AS slot", "0L AS key", "*")
+    cells = ", ".join(
+        f"{slot}, {it.name if it.is_integer else f'xxhash64({it.name})'}"
+        for slot, it in fields.items()
+    )
+    return rows.selectExpr(f"stack({len(fields)}, {cells}) AS (slot, key)", "*")
