@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlake.jobs.output import not_yet_in, stored_copies, writing_to
 from forumlake.operators import loads
 from forumlake.operators.lookups import all_rows
-from forumlake.schema import FOLLOWS, LIKES, QUESTIONS, REPLIES, USERS
+from forumlake.schema import FOLLOWS, LIKES, QUESTIONS, REPLIES, TABLES, USERS
 from forumlake.sources.feeds import IMPORT_ROWS, RAW_REPLIES, RAW_REPLY_NAMES, read_feed
 from forumlake.sources.forum import Forum
 from forumlake.sources.store import Append, Replace, Store
@@ -36,17 +36,23 @@ def validate_import_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_forum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a new forum from ``import_rows``, and return the rows of its five tables.
 
-    The tables and ``rejected_import_rows`` appear in one commit. A folder takes one import: a
-    rerun leaves it as it is, and a folder that got forum tables in another way is refused.
+    The tables and ``rejected_import_rows`` appear in one commit. A folder takes one import, since
+    its rows refer to the ids that it gives. A rerun leaves the folder as it is, but raises
+    ``FileExistsError`` if the input has grown, as does a folder that got tables in another way.
     """
+    rows = read_feed(spark, data_dir, IMPORT_ROWS)
     with writing_to(spark, out_dir) as store:
-        if "rejected_import_rows" not in store:
-            imported = loads.import_forum(read_feed(spark, data_dir, IMPORT_ROWS))
-            if any(table.name in store for table in imported.forum):
-                raise FileExistsError(f"{store.path} already holds forum tables")
+        if not_yet_in(store, "seen_import_rows", rows.select("seq"), ["seq"]) is not None:
+            if any(table.name in store for table in TABLES):
+                raise FileExistsError(
+                    f"{store.path} already holds forum tables, and {data_dir} has rows that they "
+                    "were not imported from; import into a new folder"
+                )
+            imported = loads.import_forum(rows)
             store.commit(
-                *(Replace(table.name, rows) for table, rows in imported.forum.items()),
+                *(Replace(table.name, accepted) for table, accepted in imported.forum.items()),
                 Replace("rejected_import_rows", imported.rejected),
+                Replace("seen_import_rows", rows.select("seq")),
             )
     return all_rows(Forum.read(spark, store.path))
 

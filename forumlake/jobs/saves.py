@@ -23,7 +23,7 @@ from forumlake.plans.staging import stage
 from forumlake.schema import EDGE_TABLES, LIKES, QUESTIONS, Table
 from forumlake.sources import feeds
 from forumlake.sources.forum import Forum
-from forumlake.sources.store import Append, Merge, Replace, Store
+from forumlake.sources.store import Append, Merge, Store
 
 RECEIPTS = "save_receipts"
 RECEIPT_COLUMNS = ["feed", "seq", "outcome", "table_name", "id"]
@@ -77,7 +77,7 @@ def question_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_with_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append just the new likes of ``edge_saves``, and return them with their ids.
 
-    They are also listed in ``inserted_likes``.
+    The ids come from the receipts, so likes that a save has already inserted are listed too.
     """
     calls = feeds.read_save_calls(spark, data_dir, [feeds.EDGE_SAVES])
     is_new_like = (F.col("table_name") == LIKES.name) & F.col("id").isNull() & is_complete(LIKES)
@@ -91,26 +91,43 @@ def insert_with_ids(spark: SparkSession, data_dir: str, out_dir: str | None = No
             store.commit(
                 Append(LIKES.name, inserted.select(LIKES.columns)),
                 Append(RECEIPTS, receipts.select(RECEIPT_COLUMNS)),
-                Append("inserted_likes", inserted.drop("feed", "table_name")),
             )
-    return store.read("inserted_likes")
+    given = store.read(RECEIPTS).where(F.col("feed") == feeds.EDGE_SAVES.name).select("seq", "id")
+    listed = new_likes.dropDuplicates(["seq"]).join(given, "seq")
+    return listed.select("id", "seq", *LIKES.value_columns)
 
 
 def update_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply just the edits of stored questions, and return all questions with the edit applied.
+    """Apply just the edits of stored questions, and return those questions with the edit applied.
 
-    The edits that won are also listed in ``question_edits``.
+    ``question_edits`` lists the edits that won, and whether they differ from the question in
+    ``data_dir``. An edit is reported once, and written only if no receipt for its row is as new.
     """
+    forum = Forum.read(spark, data_dir)
     edits = feeds.read_feed(spark, data_dir, feeds.QUESTION_SAVES)
+    winners = saves.update_by_id(forum.questions, edits, QUESTIONS).dropna(subset="applied_seq")
     with writing_to(spark, out_dir) as store:
-        questions = stored_copies(store, Forum.read(spark, data_dir), [QUESTIONS])[QUESTIONS]
-        edited = stage(saves.update_by_id(questions, edits, QUESTIONS).dropna(subset="applied_seq"))
-        store.commit(
-            Merge(QUESTIONS.name, edited.where("changed").select(QUESTIONS.columns), ["id"]),
-            Replace("question_edits", edited.select("id", "applied_seq", "changed")),
-        )
-    reported = store.read(QUESTIONS.name).join(store.read("question_edits"), "id", "left")
-    return reported.fillna(False, ["changed"])
+        stored_copies(store, forum, [QUESTIONS])
+        unreported = not_yet_in(store, "question_edits", stage(winners), ["id", "applied_seq"])
+        if unreported is not None:
+            due = unreported.withColumns(
+                {
+                    "feed": F.lit(feeds.QUESTION_SAVES.name),
+                    "seq": F.col("applied_seq"),
+                    "outcome": F.lit("updated"),
+                    "table_name": F.lit(QUESTIONS.name),
+                }
+            )
+            if RECEIPTS in store:
+                due = due.join(store.read(RECEIPTS), saves.CALL, "left_anti")
+                due = stage(saves.mark_superseded(due, store.read(RECEIPTS)))
+            store.commit(
+                Merge(QUESTIONS.name, saves.saved_rows(due, QUESTIONS), ["id"]),
+                Merge("question_edits", unreported.select("id", "applied_seq", "changed"), ["id"]),
+                Append(RECEIPTS, due.select(RECEIPT_COLUMNS)),
+            )
+    questions = store.read(QUESTIONS.name).join(forum.ids(QUESTIONS, "id"), "id", "left_semi")
+    return questions.join(store.read("question_edits"), "id", "left").fillna(False, ["changed"])
 
 
 def refresh_like_counts(

@@ -18,6 +18,7 @@ BATCH_JOBS = [
     "bulk_load",
     "insert_with_lookup",
     "insert_with_ids",
+    "update_by_id",
     "save",
     "refresh_like_counts",
 ]

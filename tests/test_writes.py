@@ -213,3 +213,41 @@ def test_clustered_files_are_sorted_disjoint_and_even(cluster_like, awkward_dir,
     keys = [key for file in files for key in zip(file["question_id"], file["id"])]
     assert keys == sorted(keys)
     assert max(len(file["id"]) for file in files) < len(keys) / 3
+
+
+def test_an_import_refuses_an_input_that_has_grown(spark, tmp_path, out):
+    data = write_folder(tmp_path, {"import_rows": [(1, 1, "users", ["Ari", "Stone"])]})
+    load_jobs.import_forum(spark, data, out)
+    write_folder(tmp_path, {"import_rows": [(2, 2, "users", ["Bo", "Rivers"])]})
+    with pytest.raises(FileExistsError, match="import into a new folder"):
+        load_jobs.import_forum(spark, data, out)
+
+
+def test_new_likes_are_listed_with_the_ids_that_a_save_gave_them(spark, awkward_dir, out):
+    saved = rows_of(save_jobs.save_follows_and_likes(spark, awkward_dir, out))
+    listed = save_jobs.insert_with_ids(spark, awkward_dir, out)
+    assert_matches_sql(listed, "insert_with_ids", awkward_dir)
+    assert rows_of(save_jobs.save_follows_and_likes(spark, awkward_dir, out)) == saved
+
+
+@pytest.mark.parametrize("first", ["update_by_id", "save_questions"])
+def test_edits_and_saves_share_a_folder_in_any_order(spark, awkward_dir, out, first):
+    second = "save_questions" if first == "update_by_id" else "update_by_id"
+    for name in (first, second, first):
+        assert_matches_sql(getattr(save_jobs, name)(spark, awkward_dir, out), name, awkward_dir)
+
+
+def test_an_edit_never_undoes_a_newer_save(spark, tmp_path, out):
+    def folder(seq, title):
+        calls = {"question_saves": [(seq, None, 1, title, "", 2)]}
+        return write_folder(tmp_path / title, GARDEN | calls)
+
+    save_jobs.save_questions(spark, folder(9, "Newer"), out)
+    assert rows_of(save_jobs.update_by_id(spark, folder(5, "Older"), out))[0][1] == "Newer"
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
+    renamed = garden(spark).replies.withColumnRenamed("user_id", "user")
+    renamed.write.partitionBy("question_id").parquet(str(tmp_path / "replies.parquet"))
+    with pytest.raises(ValueError, match="lacks user_id;"):
+        Forum.read(spark, str(tmp_path))[REPLIES]
