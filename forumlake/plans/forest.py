@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlake.plans.combining import union_all
 from forumlake.plans.joins import skew_join
-from forumlake.plans.staging import stage_and_measure
+from forumlake.plans.staging import release, stage_and_measure
 
 STRIDE = 4
 
@@ -104,7 +104,7 @@ def find_cycles(nodes: DataFrame) -> DataFrame:
     over which ``lowest`` is known. A pass that changes nothing leaves exactly the cycles.
     """
     paths = nodes.select("id", F.col("parent_id").alias("next"), F.col("id").alias("lowest"))
-    rows_before = None
+    rows_before, spent = None, []
     while True:
         pointed_at = paths.select(F.col("next").alias("id")).distinct()
         longer = paths.join(pointed_at, "id").withColumn("lowest_before", F.col("lowest"))
@@ -119,7 +119,8 @@ def find_cycles(nodes: DataFrame) -> DataFrame:
         longer, counts = stage_and_measure(
             longer, rows=F.count("*"), lowered=F.count_if(F.col("lowest") < F.col("lowest_before"))
         )
-        paths = longer.drop("lowest_before")
+        release(*spent)
+        paths, spent = longer.drop("lowest_before"), [longer]
         if counts["rows"] in (0, rows_before) and counts["lowered"] == 0:
             return paths.select("id", F.col("lowest").alias("cycle_id"))
         rows_before = counts["rows"]

@@ -6,14 +6,13 @@ neighbours, so a hub is no more than a hot join key.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.plans.joins import skew_join
-from forumlake.plans.staging import stage, stage_and_measure
-
-# Communities stop merging once a level adds less modularity than this.
-MIN_MODULARITY_GAIN = 0.01
+from forumlake.plans.staging import release, stage, stage_and_measure
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -34,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while counts["links"] or not levels:
         levels.append(stage(_nearby_leaders(links, seed=len(levels))))
         between = _contract(links, levels[-1]).where(F.col("a") != F.col("b"))
-        links, counts = stage_and_measure(between, links=F.count("*"))
+        spent, (links, counts) = links, stage_and_measure(between, links=F.count("*"))
+        release(spent)
     return _final_groups(levels)
 
 
@@ -42,27 +42,46 @@ def communities(links: DataFrame) -> DataFrame:
     """Give each linked ``node`` the ``lowest`` node and the ``size`` of its community.
 
     Greedy modularity clustering, many merges at a time: each level merges neighbouring communities
-    and contracts the graph, for as long as that pays. Only integers are summed and ties are broken
-    by a hash, so the result does not depend on the partitioning.
+    and contracts the graph, until no merge of two would gain anything. Only integers are summed and
+    ties are broken by a hash, so the result does not depend on the partitioning.
     """
     links, counts = stage_and_measure(_unit_weights(links), links=F.count("*"))
-    ends = 2 * counts["links"]
-    unmerged = both_ways(links).select("node", F.col("node").alias("into")).distinct()
-    volume = F.col("volume").cast("decimal(18, 0)")
-    levels, modularity_before = [], -1.0
-    while ends:
-        picks, sums = stage_and_measure(
-            _best_partners(links, ends), inside=F.sum("inside"), squares=F.sum(volume * volume)
-        )
-        modularity = sums["inside"] / ends - int(sums["squares"]) / ends**2
-        if modularity < modularity_before:
-            levels.pop()
-        if modularity < modularity_before + MIN_MODULARITY_GAIN:
+    division, levels = _rate(links, 2 * counts["links"]), []
+    while division.can_gain:
+        # Merges that each gain may lose together. Those of two that pick each other never do.
+        for choose in (_agreed_merges, _mutual_merges):
+            merges = stage(choose(division.picks.select("node", "pick")))
+            merged = _rate(stage(_contract(division.links, merges)), 2 * counts["links"])
+            if merged.score > division.score:
+                break
+            release(merges, merged.links, merged.picks)
+        else:
             break
-        levels.append(stage(_agreed_merges(picks.select("node", "pick"))))
-        links = stage(_contract(links, levels[-1]))
-        modularity_before = modularity
-    return _final_groups(levels or [unmerged])
+        release(division.links, division.picks)
+        division = merged
+        levels.append(merges)
+    return _final_groups(levels or [stage(division.picks.selectExpr("node", "node AS into"))])
+
+
+class _Division(NamedTuple):
+    """A contracted graph. ``score`` is its modularity times the squared number of link ends."""
+
+    links: DataFrame
+    picks: DataFrame
+    score: int
+    can_gain: bool
+
+
+def _rate(links: DataFrame, ends: int) -> _Division:
+    volume = F.col("volume").cast("decimal(18, 0)")
+    picks, sums = stage_and_measure(
+        _best_partners(links, ends),
+        inside=F.zeroifnull(F.sum("inside")),
+        squares=F.zeroifnull(F.sum(volume * volume)),
+        picking=F.count_if(F.col("pick") != F.col("node")),
+    )
+    score = sums["inside"] * ends - int(sums["squares"])
+    return _Division(links, picks, score, sums["picking"] > 0)
 
 
 def _unit_weights(links: DataFrame) -> DataFrame:
@@ -116,6 +135,12 @@ def _agreed_merges(picks: DataFrame) -> DataFrame:
     return chains.select("node", into.alias("into"))
 
 
+def _mutual_merges(picks: DataFrame) -> DataFrame:
+    """Merge only the communities that pick each other."""
+    chains = skew_join(picks, picks.toDF("pick", "second"), "pick")
+    return chains.selectExpr("node", "if(second = node, least(node, pick), node) AS into")
+
+
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     """Move both ends of each link ``into`` their new nodes, adding up parallel links."""
     for end in ("a", "b"):
@@ -126,11 +151,12 @@ def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _final_groups(levels: list[DataFrame]) -> DataFrame:
-    """Follow the merges of all levels, the smallest table first, and name the resulting groups."""
+    """Follow the staged merges of all levels, the smallest first, and name the resulting groups."""
     members = levels[-1]
     for merges in reversed(levels[:-1]):
         followed = skew_join(merges, members.toDF("into", "final"), "into", "left")
         members = followed.select("node", F.coalesce("final", "into").alias("into"))
     members = stage(members)
+    release(*levels)
     groups = members.groupBy("into").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return skew_join(members, groups, "into").drop("into")

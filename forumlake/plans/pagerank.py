@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forumlake.plans.combining import union_all
 from forumlake.plans.joins import skew_join
-from forumlake.plans.staging import stage, stage_and_measure
+from forumlake.plans.staging import release, stage, stage_and_measure
 
 # The entries of one source are salted into slices, and cached in partitions, of about these sizes.
 EDGES_PER_SLICE = 100_000
@@ -44,9 +44,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int
     )
     try:
         for done in range(0, iterations, ITERATIONS_PER_STAGE):
+            start = vector
             for _ in range(min(ITERATIONS_PER_STAGE, iterations - done)):
                 vector = _multiply(matrix, vector)
             vector = stage(vector)
+            if done:
+                release(start)
     finally:
         matrix.unpersist()
 
