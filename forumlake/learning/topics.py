@@ -3,43 +3,50 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.text import words
-from forumlake.functions.values import varies
+from forumlake.learning.directions import cluster_directions
+from forumlake.plans.ordering import top_per_group
 from forumlake.plans.staging import stage_and_measure
 
 NUM_TOPICS = 12
-# The model knows at most this many words, the most frequent ones. It bounds the centres' size.
-MAX_VOCABULARY = 50_000
+# Every word is hashed to one of this many dimensions, which bounds the size of the centres.
+NUM_FEATURES = 2**14
 NUM_TELLING_WORDS = 10
 
 
 @dataclass(frozen=True)
 class Topics:
-    """``assigned`` has ``question_id``, ``author_id``, ``num_words`` and ``topic``.
+    """Questions with their distinct ``words`` and their ``topic``.
 
     The topic is null for a question without words, and 0 if none of its words tells anything.
     """
 
-    assigned: DataFrame
-    telling_words: list[list[str]]
+    worded: DataFrame
+
+    @property
+    def assigned(self) -> DataFrame:
+        return self.worded.select("question_id", "author_id", "num_words", "topic")
 
     def describe(self) -> DataFrame:
-        """Give each topic its size and the words that set it apart most."""
-        per_topic = F.lit(self.telling_words).cast("array<array<string>>")
-        return (
-            self.assigned.dropna(subset="topic")
+        """Give each topic its size and its most telling words: common in it, and rare elsewhere."""
+        # A null word in every question counts the questions in the same pass.
+        word = F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word")
+        uses = self.worded.where("num_words > 0").select("topic", word).groupBy("topic", "word")
+        counts = uses.agg(F.count("*").alias("num_questions"))
+        own_share = F.col("num_questions") / F.sum("num_questions").over(Window.partitionBy("word"))
+        scored = counts.dropna().withColumn("score", F.col("num_questions") * own_share**2)
+        telling = (
+            top_per_group(scored, ["topic"], [F.desc("score"), "word"], NUM_TELLING_WORDS)
             .groupBy("topic")
-            .agg(F.count("*").alias("num_questions"))
-            .withColumn("telling_words", F.get(per_topic, "topic"))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"])
         )
+        sizes = counts.where(F.isnull("word")).drop("word")
+        return sizes.join(telling.toDF("topic", "telling_words"), "topic")
 
 
 def find_topics(
@@ -48,89 +55,25 @@ def find_topics(
     num_topics: int = NUM_TOPICS,
     seed: int = 1,
 ) -> Topics:
-    """Sort all questions into topics, learned from all of them or from those in ``learn_from``."""
-    worded = questions.repartition("id").select(
+    """Sort all questions into topics, learned from all of them or from those in ``learn_from``.
+
+    Every word counts, however many there are, and no text is shuffled.
+    """
+    worded = questions.select(
         F.col("id").alias("question_id"),
         "author_id",
         words("title", "body").alias("words"),
         (F.lit(True) if learn_from is None else learn_from).alias("teaches"),
     )
-    num_words = F.size("words").cast("bigint")
-    worded, found = stage_and_measure(
-        worded.withColumn("num_words", num_words), usable=F.expr("any(teaches AND num_words > 0)")
-    )
-    if not found["usable"]:
-        return Topics(_without_signal(worded), [[]])
-
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MAX_VOCABULARY)
-    counter = counter.fit(worded.where("teaches"))
-    counted = counter.transform(worded)
-    weigher = IDF(inputCol="counts", outputCol="features").fit(counted.where("teaches"))
-    vector = F.unwrap_udt("features")
-    has_direction = (F.array_max(vector["values"]) > 0).eqNullSafe(True)
-    trains = F.col("teaches") & F.col("has_direction")
-    weighed = weigher.transform(counted).drop("words", "counts")
-    vectors, found = stage_and_measure(
-        weighed.withColumn("has_direction", has_direction),
-        two_points=varies(F.when(trains, F.xxhash64(vector))),
-    )
-    if not found["two_points"]:
-        return Topics(_without_signal(worded), [[]])
-    return _cluster(vectors, counter.vocabulary, num_topics, seed)
-
-
-def _cluster(vectors: DataFrame, vocabulary: list[str], num_topics: int, seed: int) -> Topics:
-    """Fit twice as many clusters as topics, and merge the closest.
-
-    K-means tends to put two topics in one cluster and split another. Given spare clusters it mostly
-    just splits, and that is easy to undo.
-    """
-    clustering = KMeans(k=2 * num_topics, distanceMeasure="cosine", maxIter=6, seed=seed)
-    model = clustering.fit(vectors.where("teaches AND has_direction"))
-    sums = np.array(model.clusterCenters())
-    sums *= np.array(model.summary.clusterSizes[: len(sums)])[:, None]
-    topic_of = _merge_clusters(sums, num_topics)
-
-    unplaced = _without_signal(vectors.where("NOT has_direction"))
-    placed = model.transform(vectors.where("has_direction")).withColumn(
-        "topic", F.get(F.lit(topic_of.tolist()), "prediction")
+    hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=NUM_FEATURES)
+    summed_up = {"num_words": F.size("words").cast("bigint"), "words": F.array_distinct("words")}
+    counted, found = stage_and_measure(
+        hasher.transform(worded).withColumns(summed_up), teachers=F.count_if("teaches")
     )
-    topic_sums = np.array([sums[topic_of == topic].sum(axis=0) for topic in np.unique(topic_of)])
-    assigned = placed.select(unplaced.columns).union(unplaced)
-    return Topics(assigned, _telling_words(topic_sums, vocabulary))
-
-
-def _without_signal(questions: DataFrame) -> DataFrame:
-    topic = F.when(F.col("num_words") > 0, 0).alias("topic")
-    return questions.select("question_id", "author_id", "num_words", topic)
-
-
-def _merge_clusters(sums: np.ndarray, count: int) -> np.ndarray:
-    """Map clusters, given as sums of their vectors, to ``count`` topics, the weightiest first.
-
-    Always merges the two whose joint sum falls least short of their separate lengths.
-    """
-    products = sums @ sums.T
-
-    def length(group: list[int]) -> float:
-        return np.sqrt(products[np.ix_(group, group)].sum())
-
-    groups = [[cluster] for cluster in range(len(sums))]
-    while len(groups) > count:
-        one, other = min(
-            combinations(groups, 2),
-            key=lambda pair: length(pair[0]) + length(pair[1]) - length(pair[0] + pair[1]),
-        )
-        groups.remove(other)
-        one.extend(other)
-    topic_of = np.empty(len(sums), dtype=int)
-    for topic, group in enumerate(sorted(groups, key=length, reverse=True)):
-        topic_of[group] = topic
-    return topic_of
-
-
-def _telling_words(sums: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
-    """List for each topic the words in which its direction most exceeds the average one."""
-    centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
-    ranks = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")
-    return [[vocabulary[at] for at in best] for best in ranks[:, :NUM_TELLING_WORDS]]
+    if found["teachers"]:
+        weigher = IDF(inputCol="counts", outputCol="features").fit(counted.where("teaches"))
+        vectors = weigher.transform(counted)
+        clustered = cluster_directions(vectors, "question_id", num_topics, seed, F.col("teaches"))
+    else:
+        clustered = counted.withColumn("cluster", F.lit(0))
+    return Topics(clustered.withColumn("topic", F.when(F.col("num_words") > 0, F.col("cluster"))))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -16,7 +19,7 @@ from forumlake.learning import recommendations
 from forumlake.learning.segments import ACTIVITIES, segment_users
 from forumlake.learning.topics import find_topics
 from forumlake.learning.unanswered import score_unanswered
-from tests.support import frame, query, rows_of, run_ahead
+from tests.support import frame, query, rows_of, run_ahead, write_folder
 
 BOTH = pytest.mark.parametrize("data", ["sample", "awkward"])
 
@@ -80,6 +83,20 @@ def test_recommendations_are_new_to_the_user_and_beat_popularity(run_of, name, d
     assert data == "awkward" or hits["model"] > 1.5 * hits["baseline"]
 
 
+def test_recommendations_beat_popularity_whatever_the_texts_say(spark, sample_dir, tmp_path):
+    tables = {
+        name: rows_of(query(sample_dir, f"FROM {name}"))
+        for name in ("users", "questions", "question_likes")
+    }
+    texts = [row[1:3] for row in tables["questions"]]
+    random.Random(0).shuffle(texts)
+    tables["questions"] = [(row[0], *text, row[3]) for row, text in zip(tables["questions"], texts)]
+    JOBS["recommend_questions"](spark, write_folder(tmp_path, tables), str(tmp_path / "out"))
+    report = Store(spark, str(tmp_path / "out")).read("recommendation_hits")
+    hits = dict(rows_of(report, "method", "num_hits"))
+    assert hits["model"] > 1.5 * hits["baseline"]
+
+
 def test_recommendations_are_the_true_top_of_the_model(spark):
     rng = np.random.default_rng(2)
     topic_of = {question: [0, 1, 2, None][question % 4] for question in range(40)}
@@ -204,6 +221,20 @@ def test_segments_are_tight_and_users_sit_in_the_nearest(run_of, name, data):
     assert rows_of(store.read("segments")) == [pytest.approx(row) for row in described]
 
 
+def test_topics_survive_a_flood_of_junk_words_and_any_partitioning(spark):
+    rng, spellings = random.Random(0), map("".join, product(ascii_lowercase, repeat=4))
+    vocabularies = [list(islice(spellings, 30)) for _ in range(12)]
+    rows = [(it, "", " ".join(rng.choices(vocabularies[it % 12], k=9)), 1) for it in range(1200)]
+    junk = " ".join(list(islice(spellings, 50_000)) * 4)
+    questions = frame(spark, "questions", rows + [(it, "", junk, 1) for it in range(1200, 1210)])
+
+    assigned = rows_of(find_topics(questions).assigned, "question_id", "topic")
+    assert len({topic for _, topic in assigned[:1200]}) == 12
+    assert len({(question % 12, topic) for question, topic in assigned[:1200]}) == 12
+    dealt_anew = find_topics(questions.repartition(5)).assigned
+    assert rows_of(dealt_anew, "question_id", "topic") == assigned
+
+
 def test_a_single_point_is_one_cluster(spark):
     questions = frame(spark, "questions", [(1, "Hi", "", 1), (2, "hi!", "", 1), (3, "", "?", 1)])
     assert rows_of(find_topics(questions).assigned, "topic") == [(None,), (0,), (0,)]
