@@ -25,7 +25,7 @@ def stream_num_likes(
 ) -> DataFrame:
     """Keep every question's count of likes from existing users current, in ``num_likes``."""
     forum = Forum.read(spark, data_dir)
-    likes = read_stream(spark, data_dir, LIKES, pace.files_per_batch).drop("id")
+    likes = read_stream(spark, data_dir, LIKES, pace.files_per_batch)
     with writing_to(spark, out_dir) as store:
         if counters.LIKE_COUNTS not in store:
             publish(store, counters.LIKE_COUNTS, counters.zero_like_counts(forum))
@@ -38,11 +38,11 @@ def stream_average_karma(
 ) -> DataFrame:
     """Keep every user's likes given per question liked current, in ``average_karma``."""
     forum = Forum.read(spark, data_dir)
-    gains = counters.karma_gains(read_stream(spark, data_dir, LIKES, pace.files_per_batch))
+    likes = counters.tallied_likes(read_stream(spark, data_dir, LIKES, pace.files_per_batch))
     with writing_to(spark, out_dir) as store:
         if counters.KARMA not in store:
             publish(store, counters.KARMA, counters.zero_karma(forum))
-        run_stream(gains, store, partial(counters.update_karma, store, forum), pace)
+        run_stream(likes, store, partial(counters.update_karma, store, forum), pace)
     return store.read(counters.KARMA)
 
 
@@ -64,7 +64,7 @@ def stream_trending_questions(
     """Publish each day-long window's five questions with most likers, in ``trending_questions``."""
     forum = Forum.read(spark, data_dir)
     calls = read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch)
-    likers = leaderboards.new_window_likers(calls)
+    likers = leaderboards.window_likers(calls)
     with writing_to(spark, out_dir) as store:
         run_stream(likers, store, partial(leaderboards.update_trending, store, forum), pace)
     return store.read(leaderboards.TRENDING)
@@ -74,9 +74,9 @@ def stream_save_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count the hourly inserts, updates, rejects and repeats of edge saves, in ``save_health``."""
-    gains = counters.health_gains(read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch))
+    calls = counters.tallied_calls(read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch))
     with writing_to(spark, out_dir) as store:
-        run_stream(gains, store, partial(counters.update_health, store), pace)
+        run_stream(calls, store, partial(counters.update_health, store), pace)
     return store.read(counters.SAVE_HEALTH)
 
 
@@ -95,9 +95,9 @@ def stream_reply_notifications(
 ) -> DataFrame:
     """Tell authors about replies to their questions and replies, in ``notifications``."""
     forum = Forum.read(spark, data_dir)
-    new_replies = read_stream(spark, data_dir, REPLIES, pace.files_per_batch).drop("body")
+    posts = notifications.with_parents(read_stream(spark, data_dir, REPLIES, pace.files_per_batch))
     with writing_to(spark, out_dir) as store:
-        run_stream(new_replies, store, partial(notifications.notify, store, forum), pace)
+        run_stream(posts, store, partial(notifications.notify, store, forum), pace)
     return store.read(notifications.NOTIFICATIONS)
 
 
@@ -105,10 +105,9 @@ def stream_save_replies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge ``reply_saves`` into a copy of ``replies``, bad calls into ``rejected_reply_saves``."""
-    calls = read_stream(spark, data_dir, REPLY_SAVES, pace.files_per_batch)
+    calls = replies.with_history(read_stream(spark, data_dir, REPLY_SAVES, pace.files_per_batch))
     with writing_to(spark, out_dir) as store:
         if REPLIES.name not in store:
-            stored = Forum.read(spark, data_dir).replies
-            publish(store, REPLIES.name, replies.tracked_replies(stored))
+            store.commit(*replies.starting_tables(Forum.read(spark, data_dir).replies))
         run_stream(calls, store, partial(replies.merge_reply_saves, store), pace)
-    return store.read(REPLIES.name).drop("applied_seq")
+    return store.read(REPLIES.name)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.functions.values import by_table, is_complete
-from forumlake.plans.joins import skew_join
+from forumlake.operators.metrics import count_per_question
 from forumlake.schema import EDGE_TABLES, QUESTIONS, USERS
 from forumlake.sources.forum import Forum
 from forumlake.sources.store import Change, Merge, Store
-from forumlake.streaming.state import add_to_totals, first_arrivals
+from forumlake.streaming.state import add_to_totals, arrivals, with_tallies
 
 LIKE_COUNTS = "num_likes"
 KARMA = "average_karma"
@@ -24,8 +24,7 @@ def zero_like_counts(forum: Forum) -> DataFrame:
 
 def update_like_counts(store: Store, forum: Forum, likes: DataFrame) -> list[Change]:
     """Add a batch of likes to their questions, if both the user and the question exist."""
-    by_users = skew_join(likes, forum.ids(USERS, "user_id"), "user_id")
-    gains = by_users.selectExpr("question_id", "1 AS num_likes")
+    gains = count_per_question(likes, forum, "num_likes")
     totals = add_to_totals(store, LIKE_COUNTS, gains, ["question_id"])
     known = totals.join(forum.ids(QUESTIONS, "question_id"), "question_id")
     return [Merge(LIKE_COUNTS, known, ["question_id"])]
@@ -37,46 +36,38 @@ def zero_karma(forum: Forum) -> DataFrame:
     return _with_karma(users.selectExpr("*", "0L AS num_likes", "0L AS num_questions"))
 
 
-def karma_gains(likes: DataFrame) -> DataFrame:
-    """Credit a user with every like of a stream, and with a question when they first like it."""
-    pairs = likes.select("user_id", "question_id")
-    every = pairs.selectExpr("user_id", "1 AS num_likes", "0 AS num_questions")
-    first = first_arrivals(pairs).selectExpr("user_id", "0 AS num_likes", "1 AS num_questions")
-    return every.union(first)
+def tallied_likes(likes: DataFrame) -> DataFrame:
+    """Keep count of a stream's liked pairs, to tell when a user first likes a question."""
+    return with_tallies(likes.select("user_id", "question_id"))
 
 
-def update_karma(store: Store, forum: Forum, gains: DataFrame) -> list[Change]:
-    """Add a batch of :func:`karma_gains` to the users that exist."""
+def update_karma(store: Store, forum: Forum, batch: DataFrame) -> list[Change]:
+    """Credit the users that exist with a batch of :func:`tallied_likes`."""
+    gains = arrivals(batch).selectExpr(
+        "user_id", "deliveries AS num_likes", "int(is_new) AS num_questions"
+    )
     totals = add_to_totals(store, KARMA, gains, ["user_id"])
     known = totals.join(forum.ids(USERS, "user_id"), "user_id")
     return [Merge(KARMA, _with_karma(known), ["user_id"])]
 
 
-def health_gains(edge_saves: DataFrame) -> DataFrame:
-    """Count each timed call of a stream under its UTC hour and table.
-
-    Every delivery is booked as a repeat. The first one takes that back and books the call instead.
-    """
+def tallied_calls(edge_saves: DataFrame) -> DataFrame:
+    """File each timed call of a stream under its UTC hour, table and kind, and keep count of it."""
     is_valid = by_table({table: is_complete(table) for table in EDGE_TABLES}).eqNullSafe(True)
-    kinds = {
-        "num_inserts": is_valid & F.col("id").isNull(),
-        "num_updates": is_valid & F.col("id").isNotNull(),
-        "num_rejected": ~is_valid,
-    }
-    calls = edge_saves.dropna(subset="saved_at").select(
-        "seq",
-        F.window("saved_at", "1 hour")["start"].alias("hour_start"),
-        "table_name",
-        F.lit(1).alias("num_calls"),
-        *(is_kind.cast("int").alias(name) for name, is_kind in kinds.items()),
+    kind = F.when(~is_valid, "rejected").when(F.isnull("id"), "inserts").otherwise("updates")
+    hour_start = F.window("saved_at", "1 hour")["start"].alias("hour_start")
+    timed = edge_saves.dropna(subset="saved_at")
+    return with_tallies(timed.select("seq", hour_start, "table_name", kind.alias("kind")))
+
+
+def update_health(store: Store, batch: DataFrame) -> list[Change]:
+    """Add a batch of :func:`tallied_calls` to the hourly counts."""
+    kinds = ("inserts", "updates", "rejected")
+    gains = arrivals(batch).selectExpr(
+        *("hour_start", "table_name", "int(is_new) AS num_calls"),
+        *(f"int(is_new AND kind = '{it}') AS num_{it}" for it in kinds),
+        "deliveries - int(is_new) AS num_repeats",
     )
-    first = first_arrivals(calls).withColumn("num_repeats", F.lit(-1))
-    every = calls.withColumns({name: F.lit(0) for name in ("num_calls", *kinds)})
-    return first.union(every.withColumn("num_repeats", F.lit(1))).drop("seq")
-
-
-def update_health(store: Store, gains: DataFrame) -> list[Change]:
-    """Add a batch of :func:`health_gains` to the hourly counts."""
     key = ["hour_start", "table_name"]
     return [Merge(SAVE_HEALTH, add_to_totals(store, SAVE_HEALTH, gains, key), key)]
 

@@ -14,7 +14,7 @@ from forumlake.plans.staging import stage
 from forumlake.schema import LIKES, QUESTIONS
 from forumlake.sources.forum import Forum
 from forumlake.sources.store import Change, Merge, Replace, Store
-from forumlake.streaming.state import add_to_totals, first_arrivals
+from forumlake.streaming.state import add_to_totals, arrivals, with_tallies
 
 MOST_FOLLOWED = "most_followed"
 TRENDING = "trending_questions"
@@ -39,21 +39,22 @@ def update_most_followed(
     return [Replace(MOST_FOLLOWED, titled.select("place", "question_id", "title", "num_followers"))]
 
 
-def new_window_likers(edge_saves: DataFrame) -> DataFrame:
-    """Emit a row whenever a user likes a question for the first time within a sliding window."""
+def window_likers(edge_saves: DataFrame) -> DataFrame:
+    """Keep count of who likes which question within each sliding window."""
     new_likes = edge_saves.where((F.col("table_name") == LIKES.name) & F.col("id").isNull())
     windowed = new_likes.dropna(subset=["saved_at", "user_id", "question_id"]).select(
         F.window("saved_at", TREND_WINDOW, TREND_SLIDE)["start"].alias("window_start"),
         "question_id",
         "user_id",
     )
-    return first_arrivals(windowed).selectExpr("window_start", "question_id", "1 AS num_likers")
+    return with_tallies(windowed)
 
 
 def update_trending(store: Store, forum: Forum, likers: DataFrame, length: int = 5) -> list[Change]:
-    """Count a batch of :func:`new_window_likers` and rank the windows that it touches again."""
+    """Count the new ones in a batch of :func:`window_likers`, and rank their windows again."""
     key = ["window_start", "question_id"]
-    totals = add_to_totals(store, WINDOW_LIKERS, likers, key)
+    gains = arrivals(likers).where("is_new").selectExpr(*key, "1 AS num_likers")
+    totals = add_to_totals(store, WINDOW_LIKERS, gains, key)
     known = totals.join(forum.ids(QUESTIONS, "question_id"), "question_id")
     counts = stage(known.select(totals.columns))
     leaders = store.read_or_empty(TRENDING, like=counts).select(counts.columns)

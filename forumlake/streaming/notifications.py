@@ -7,33 +7,57 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.lookups import with_existing
 from forumlake.operators.metrics import question_authors
-from forumlake.plans.combining import union_labelled
+from forumlake.plans.combining import union_all, union_labelled
 from forumlake.plans.joins import skew_join
 from forumlake.plans.staging import stage
 from forumlake.schema import USERS
 from forumlake.sources.forum import Forum
-from forumlake.sources.store import Append, Change, Replace, Store
+from forumlake.sources.store import Append, Change, Store
+from forumlake.streaming.state import near_any
 
 NOTIFICATIONS = "notifications"
-REPLY_AUTHORS = "reply_authors"
-AWAITING_PARENT = "awaiting_parent"
+# The replies that came before their parent. A parent comes only once, so none has to be removed.
+EARLY_REPLIES = "early_replies"
 
 
-def notify(store: Store, forum: Forum, replies: DataFrame) -> list[Change]:
-    """Append the notifications that a batch of replies makes due.
+def with_parents(replies: DataFrame) -> DataFrame:
+    """Pass a stream of replies on, with a row for each reply that a batch brings or answers.
+
+    Those rows have no ``id``. They come from Spark's keyed state, so that a batch costs a lookup
+    per reply: the author of ``parent_id`` as ``recipient_id``, if it has come, and the range of
+    the ids of its children.
+    """
+    mentions = replies.selectExpr(
+        "stack(2, id, user_id, NULL, parent_id, NULL, id) AS (parent_id, author_id, child_id)"
+    )
+    parents = (
+        mentions.dropna(subset="parent_id")
+        .groupBy("parent_id")
+        .agg(
+            F.max("author_id").alias("recipient_id"),
+            F.min("child_id").alias("first_child"),
+            F.max("child_id").alias("last_child"),
+        )
+    )
+    return union_all([replies.drop("body"), parents])
+
+
+def notify(store: Store, forum: Forum, batch: DataFrame) -> list[Change]:
+    """Append the notifications that a batch of :func:`with_parents` makes due.
 
     A reply may arrive before its parent. It then waits, and the batch that brings the parent
     sends its notification. Nobody hears of their own reply, and neither does a missing user.
     """
-    new_authors = replies.select("id", "user_id")
-    authors = store.read_or_empty(REPLY_AUTHORS, like=new_authors).union(new_authors)
+    replies = batch.dropna(subset="id").select("id", "parent_id", "question_id", "user_id")
+    parents = batch.where("id IS NULL AND first_child IS NOT NULL")
     children = replies.dropna(subset="parent_id")
-    children = children.unionByName(store.read_or_empty(AWAITING_PARENT, like=children))
-    # A small batch picks its parents out of all replies so far without shuffling those.
-    parents = authors.toDF("parent_id", "recipient_id").join(
-        children.select("parent_id").distinct(), "parent_id", "left_semi"
-    )
-    to_parent = stage(skew_join(children, parents, "parent_id", "left"))
+    if EARLY_REPLIES in store:
+        arrived = stage(parents.join(replies.selectExpr("id AS parent_id"), "parent_id"))
+        near = near_any(arrived.select("first_child", "last_child"), "id", "id")
+        early = store.read(EARLY_REPLIES).where(near)
+        children = children.union(skew_join(early, arrived, "parent_id", "left_semi"))
+    authors = parents.select("parent_id", "recipient_id")
+    to_parent = stage(skew_join(children, authors, "parent_id", "left"))
     askers = question_authors(forum).withColumnRenamed("author_id", "recipient_id")
     to_asker = skew_join(replies, askers, "question_id")
 
@@ -45,6 +69,5 @@ def notify(store: Store, forum: Forum, replies: DataFrame) -> list[Change]:
     waiting = to_parent.where(F.col("recipient_id").isNull()).drop("recipient_id")
     return [
         Append(NOTIFICATIONS, with_existing(due, "recipient_id", forum, USERS)),
-        Append(REPLY_AUTHORS, new_authors),
-        Replace(AWAITING_PARENT, waiting),
+        Append(EARLY_REPLIES, waiting.sortWithinPartitions("id")),
     ]

@@ -7,51 +7,73 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.values import is_complete
 from forumlake.operators.saves import insert_with_ids
-from forumlake.plans.combining import latest_per_key
+from forumlake.plans.combining import union_all
+from forumlake.plans.staging import stage
 from forumlake.schema import REPLIES
-from forumlake.sources.store import Append, Change, Merge, Store
+from forumlake.sources.store import Append, Change, Merge, Replace, Store
+from forumlake.streaming.state import near_any
 
 REJECTED = "rejected_reply_saves"
+# The ids that were stored at the start, sorted for lookups, and the highest id given so far.
+EDITABLE_IDS = "editable_reply_ids"
+HIGHEST_ID = "highest_reply_id"
 
 
-def tracked_replies(replies: DataFrame) -> DataFrame:
-    """Prepare stored replies for the stream: no call has been applied to them yet."""
-    return _tracked(replies.withColumn("seq", F.lit(None).cast("bigint")), "stored", "id")
+def starting_tables(replies: DataFrame) -> list[Change]:
+    """Copy the stored replies for the stream to work on."""
+    ids = replies.select("id")
+    return [
+        Replace(REPLIES.name, _with_origin(replies, "stored", "id")),
+        Replace(EDITABLE_IDS, ids.repartitionByRange("id").sortWithinPartitions("id")),
+        Replace(HIGHEST_ID, _highest(ids)),
+    ]
 
 
-def merge_reply_saves(store: Store, calls: DataFrame) -> list[Change]:
-    """Merge a batch of calls into the tracked replies.
+def with_history(calls: DataFrame) -> DataFrame:
+    """Pass a stream of calls on, with a row from Spark's keyed state per ``subject`` in a batch.
 
-    A row remembers the call that last wrote it. So an edit that is late or repeated never undoes
-    a newer one, and an insert that is repeated is not given a second id. Only replies that were
-    stored at the start can be edited, since the id of a new one depends on the order of arrival.
+    The subject of a valid edit is its reply, and that of any other call is the call itself. Its row
+    has the ``newest`` call about it and the ``deliveries`` so far.
     """
-    replies = store.read(REPLIES.name)
-    valid = calls.where(is_complete(REPLIES)).select("seq", *REPLIES.columns)
-    was_stored = F.col("origin") == "stored"
-
-    inserted_before = replies.where(~was_stored).select(F.col("origin_key").alias("seq"))
-    inserts = valid.where(F.col("id").isNull()).dropDuplicates(["seq"])
-    new_rows = insert_with_ids(replies, inserts.join(inserted_before, "seq", "left_anti"))
-    edits = (
-        latest_per_key(valid.dropna(subset="id"), ["id"], "seq")
-        .join(replies.where(was_stored).select("id", "applied_seq"), "id")
-        .where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq")))
+    is_edit = is_complete(REPLIES) & F.isnotnull("id")
+    subject = F.when(is_edit, F.col("id")).otherwise(F.col("seq"))
+    calls = calls.withColumns({"is_edit": is_edit, "subject": subject})
+    history = calls.groupBy("is_edit", "subject").agg(
+        F.max("seq").alias("newest"), F.count("*").alias("deliveries")
     )
-    changes = _tracked(new_rows, "inserted", "seq").union(_tracked(edits, "stored", "id"))
+    return union_all([calls, history])
+
+
+def merge_reply_saves(store: Store, batch: DataFrame) -> list[Change]:
+    """Merge a batch of :func:`with_history` into the replies, without reading those.
 
-    rejected = calls.where(~is_complete(REPLIES)).dropDuplicates(["seq"])
-    rejected = rejected.join(store.read_or_empty(REJECTED, like=rejected), "seq", "left_anti")
+    An edit that is late never undoes a newer one, and an insert that is repeated is not given a
+    second id. Only replies that were stored at the start can be edited, since the id of a new one
+    depends on the order of arrival.
+    """
+    calls = batch.dropna(subset="seq").drop("newest", "deliveries", "subject")
+    history = batch.dropna(subset="newest").selectExpr("newest AS seq", "deliveries")
+    counted = calls.groupBy(calls.columns).count().join(history, "seq")
+    due = stage(counted.where("is_edit OR count = deliveries").select(calls.columns))
+
+    edits, others = due.where("is_edit"), due.where("NOT is_edit").drop("is_edit")
+    editable = store.read(EDITABLE_IDS).where(near_any(edits.select("id", "id"), "id", "id"))
+    edited = _with_origin(edits.join(editable, "id"), "stored", "id")
+    highest = store.read(HIGHEST_ID)
+    new_rows = insert_with_ids(highest, others.where(is_complete(REPLIES)))
+    rejected = others.where(~is_complete(REPLIES)).withColumn("reason", F.lit("null_value"))
     return [
-        Merge(REPLIES.name, changes, ["id"]),
-        Append(REJECTED, rejected.withColumn("reason", F.lit("null_value"))),
+        Merge(REPLIES.name, edited.union(_with_origin(new_rows, "inserted", "seq")), ["id"]),
+        Replace(HIGHEST_ID, _highest(highest.union(new_rows.select("id")))),
+        Append(REJECTED, rejected),
     ]
 
 
-def _tracked(rows: DataFrame, origin: str, origin_key: str) -> DataFrame:
+def _highest(ids: DataFrame) -> DataFrame:
+    return ids.agg(F.max("id").alias("id"))
+
+
+def _with_origin(rows: DataFrame, origin: str, origin_key: str) -> DataFrame:
     return rows.select(
-        F.lit(origin).alias("origin"),
-        F.col(origin_key).alias("origin_key"),
-        *REPLIES.columns,
-        F.col("seq").alias("applied_seq"),
+        F.lit(origin).alias("origin"), F.col(origin_key).alias("origin_key"), *REPLIES.columns
     )

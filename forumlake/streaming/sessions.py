@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from forumlake.plans.combining import DELETED
 from forumlake.plans.joins import skew_join
+from forumlake.plans.staging import stage
 from forumlake.schema import LIKES
 from forumlake.sources.store import Append, Change, Merge, Store
+from forumlake.streaming.state import near_any
 
 SESSIONS = "user_sessions"
+# The history. Both tables are only appended to, so each of their files covers a stretch of time.
 SESSION_CALLS = "session_calls"
+SESSION_SPANS = "session_spans"
 
 # A longer gap than this starts a new session.
 MAX_GAP = timedelta(minutes=30)
 
+_GAP_MICROS = MAX_GAP // timedelta(microseconds=1)
 _KEY = ["user_id", "started_at"]
 
 
@@ -41,7 +46,7 @@ def sessionize(calls: DataFrame) -> DataFrame:
     )
     timeline = Window.partitionBy("user_id").orderBy("slot")
     gap = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(timeline))
-    opens = gap.isNull() | (gap > MAX_GAP // timedelta(microseconds=1))
+    opens = gap.isNull() | (gap > _GAP_MICROS)
     starts = slots.withColumn("opened_at", F.when(opens, F.col("first_at"))).select(
         "user_id", "slot", F.max("opened_at").over(timeline).alias("started_at")
     )
@@ -60,22 +65,38 @@ def sessionize(calls: DataFrame) -> DataFrame:
 def update_sessions(store: Store, calls: DataFrame) -> list[Change]:
     """Work a batch of :func:`timed_calls` into the stored sessions.
 
-    Only the sessions from a user's earliest new call onward are opened again. A late call may move
-    a session's start or join two sessions; the rows of those that no longer exist are deleted.
+    Only the sessions that a new call touches are opened again, and only their stretch of the
+    history is read. A late call may move a session's start or join two sessions; the rows of those
+    that no longer exist are deleted.
     """
-    if SESSIONS not in store:
-        return [Append(SESSION_CALLS, calls), Merge(SESSIONS, sessionize(calls), _KEY)]
-    earliest = calls.groupBy("user_id").agg(F.min("saved_at").alias("earliest"))
-    reopened = skew_join(store.read(SESSIONS), earliest, "user_id").where(
-        F.col("ended_at") >= F.col("earliest") - F.lit(MAX_GAP)
-    )
-    horizons = reopened.groupBy("user_id").agg(F.min("started_at").alias("horizon"))
-    earlier_calls = skew_join(store.read(SESSION_CALLS), horizons, "user_id").where(
-        F.col("saved_at") >= F.col("horizon")
-    )
-    sessions = sessionize(calls.union(earlier_calls.select(calls.columns)))
-    changes = sessions.join(reopened.select(_KEY), _KEY, "full")
+    if SESSIONS in store:
+        reopened = stage(_touched_spans(store, calls))
+        history = store.read(SESSION_CALLS).where(near_any(reopened.drop("user_id"), "at", "at"))
+        earlier = skew_join(history, reopened, "user_id").where("at BETWEEN start AND end")
+        sessions = stage(sessionize(calls.union(earlier.select(calls.columns))))
+        former = reopened.select("user_id", F.timestamp_micros("start").alias("started_at"))
+        changes = sessions.join(former, _KEY, "full").withColumn(DELETED, F.isnull("ended_at"))
+    else:
+        changes = sessions = stage(sessionize(calls))
+    timed = calls.withColumn("at", F.unix_micros("saved_at"))
+    spans = sessions.select("user_id", F.unix_micros("started_at"), F.unix_micros("ended_at"))
     return [
-        Append(SESSION_CALLS, calls),
-        Merge(SESSIONS, changes.withColumn(DELETED, F.col("ended_at").isNull()), _KEY),
+        Append(SESSION_CALLS, timed.sortWithinPartitions("at")),
+        Append(SESSION_SPANS, spans.toDF("user_id", "start", "end").sortWithinPartitions("start")),
+        Merge(SESSIONS, changes, _KEY),
     ]
+
+
+def _touched_spans(store: Store, calls: DataFrame) -> DataFrame:
+    """Find the ``start`` and ``end`` of the sessions that lie within the gap of a new call.
+
+    Former shapes of a session may be found too. They lie within its present one and do no harm.
+    """
+    at = F.unix_micros("saved_at")
+    reach = calls.groupBy("user_id", F.floor(at / _GAP_MICROS).alias("slot")).agg(
+        (F.min(at) - _GAP_MICROS).alias("low"), (F.max(at) + _GAP_MICROS).alias("high")
+    )
+    reach = stage(reach)
+    spans = store.read(SESSION_SPANS).where(near_any(reach.select("low", "high"), "start", "end"))
+    touched = skew_join(spans, reach, "user_id").where("end >= low AND start <= high")
+    return touched.groupBy("user_id", "start").agg(F.max("end").alias("end"))

@@ -4,27 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.functions.values import any_of
+from forumlake.plans.combining import union_all
 from forumlake.sources.store import Store
 
+# The most ranges in a filter on stored history.
+_MAX_RANGES = 32
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Emit each distinct row once, in the micro-batch that first delivers it.
 
-    ``dropDuplicates`` would send all copies of a hot row to one task. An aggregate combines them
-    before the shuffle, and a row is new if all its copies bear the time of the same batch.
+def with_tallies(stream: DataFrame) -> DataFrame:
+    """Pass a stream on, along with how often each of a batch's distinct rows has come so far.
+
+    ``dropDuplicates`` would send all copies of a hot row to one task, while a count combines them
+    before the shuffle. Use :func:`arrivals` on each micro-batch of the result.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+    tallies = stream.groupBy(stream.columns).agg(F.count("*").alias("_so_far"))
+    return union_all([stream, tallies])
+
+
+def arrivals(batch: DataFrame) -> DataFrame:
+    """Give each distinct row of a batch its ``deliveries``, and ``is_new`` if none came before."""
+    deliveries = F.count_if(F.isnull("_so_far"))
+    return batch.groupBy(batch.drop("_so_far").columns).agg(
+        deliveries.alias("deliveries"), (deliveries == F.max("_so_far")).alias("is_new")
     )
 
 
+def near_any(spans: DataFrame, low: str, high: str) -> Column:
+    """Build a filter for stored rows whose range ``low`` to ``high`` may meet one of the spans.
+
+    ``spans`` has two integer columns, the ends of each. They are merged into a few literal ranges,
+    so that the statistics of Parquet files skip the history that a micro-batch does not touch.
+    """
+    spans = spans.toDF("low", "high")
+    first, last = spans.agg(F.min("low"), F.max("low")).first()
+    if first is None:
+        return F.lit(False)
+    part = F.expr(f"low DIV {(last - first) // _MAX_RANGES + 1}")
+    ranges = spans.groupBy(part).agg(F.min("low"), F.max("high")).collect()
+    return any_of((F.col(high) >= start) & (F.col(low) <= end) for _, start, end in ranges)
+
+
 def add_to_totals(store: Store, table: str, gains: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return the new totals of the keys in ``gains``, whose other columns are amounts to add."""
     sums = [F.sum(name).alias(name) for name in gains.columns if name not in key]

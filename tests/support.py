@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -127,6 +129,27 @@ def assert_matches_sql(result, name: str, data_dir: str) -> None:
         assert (list(got - wanted)[:5], list(wanted - got)[:5]) == ([], [])
 
 
+@contextmanager
+def work_done(spark):
+    """Yield a dict that afterwards has the rows ``read`` and ``shuffled`` by the block's stages."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def next_stage() -> int:
+        spark.sparkContext.setJobGroup(marker := uuid4().hex, "")
+        spark.range(1).toArrow()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(marker)[0]).stageIds[0]
+
+    first = next_stage()
+    yield work
+    for stage_id in range(first + 1, next_stage()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            totals = context.statusStore().lastStageAttempt(stage_id)
+            work.update(read=totals.inputRecords(), shuffled=totals.shuffleWriteRecords())
+
+
 def run_ahead(request, work):
     """Start ``work(**parameters)`` for every selected test that uses the requesting fixture.
 

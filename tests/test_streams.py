@@ -10,7 +10,7 @@ from forumlake import Store
 from forumlake.jobs import streams
 from forumlake.sources.store import Replace
 from tests.awkward_forum import START
-from tests.support import GARDEN, rows_of, write_folder
+from tests.support import GARDEN, frame, rows_of, work_done, write_folder
 
 
 @pytest.fixture
@@ -68,3 +68,37 @@ def test_tables_without_their_checkpoint_are_not_counted_into_again(spark, deliv
     Store(spark, str(tmp_path / "out")).commit(Replace("num_likes", spark.range(1)), batch_id=0)
     with pytest.raises(RuntimeError, match="does not know batch 0"):
         deliver(streams.stream_num_likes, **GARDEN)
+
+
+def test_a_stream_without_a_declared_column_is_refused(spark, deliver, tmp_path):
+    calls = frame(spark, "reply_saves", [(1, None, 1, "Edited", None, 1, 1)])
+    calls.drop("id").write.parquet(str(tmp_path / "data" / "reply_saves.parquet"))
+    with pytest.raises(ValueError, match="lacks id;"):
+        deliver(streams.stream_save_replies, **GARDEN)
+
+
+def edge_call(number):
+    return (number, START + timedelta(minutes=number), "question_likes", None, number % 40, 1)
+
+
+def reply(number):
+    return (number, "", number - 1 if number % 2 else -number, 1, number % 3 + 1)
+
+
+def reply_call(number):
+    return (number, None, number % 3 or None, "Saved", None, 1, 1)
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "row"),
+    [
+        (streams.stream_user_sessions, "edge_saves", edge_call),
+        (streams.stream_reply_notifications, "replies", reply),
+        (streams.stream_save_replies, "reply_saves", reply_call),
+    ],
+)
+def test_a_small_batch_reads_little_of_a_long_history(spark, deliver, job, source, row):
+    deliver(job, **GARDEN | {source: [row(number) for number in range(1, 60_000)]})
+    with work_done(spark) as work:
+        deliver(job, **{source: [row(number) for number in range(60_100, 60_110)]})
+    assert 0 < work["read"] < 1000
