@@ -1,4 +1,4 @@
-WITH liked AS (
+WITH RECURSIVE liked AS (
     SELECT *, count(*) OVER (PARTITION BY user_id) AS size
     FROM (
         SELECT DISTINCT user_id, question_id FROM question_likes
@@ -11,11 +11,18 @@ WITH liked AS (
     FROM liked a JOIN liked b ON b.question_id = a.question_id AND a.user_id < b.user_id
     GROUP BY a.user_id, a.size, b.user_id, b.size
     HAVING similarity >= 0.8
+), links AS (
+    SELECT user_a, user_b FROM rings UNION ALL SELECT user_b, user_a FROM rings
+), reached AS (
+    SELECT user_a AS start_id, user_b AS member_id FROM links
+    UNION
+    SELECT start_id, user_b FROM reached JOIN links ON user_a = member_id
 ), evidence AS (
     SELECT u.id AS user_id, count(*) AS num_likes,
            count(*) - count(DISTINCT l.question_id) AS num_repeats,
            count(*) FILTER (q.author_id = u.id) AS num_self_likes,
-           (SELECT count(*) FROM rings WHERE u.id IN (user_a, user_b)) AS num_ring_partners
+           (SELECT count(*) FROM reached WHERE start_id = u.id AND member_id <> u.id)
+               AS num_ring_partners
     FROM users u
     JOIN question_likes l ON l.user_id = u.id
     LEFT JOIN questions q ON q.id = l.question_id

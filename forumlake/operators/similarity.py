@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.lookups import with_existing
 from forumlake.operators.metrics import collapse_repeats, count_by, liked_pairs, question_authors
-from forumlake.plans.graph import connected_components
 from forumlake.plans.joins import skew_join, tiled_join
-from forumlake.plans.overlap import NearCopies, near_copies, nearest_sets
+from forumlake.plans.near_copies import NearCopies
+from forumlake.plans.overlap import nearest_sets
 from forumlake.schema import USERS
 from forumlake.sources.forum import Forum
 
@@ -38,7 +38,7 @@ def like_ring_pairs(forum: Forum) -> DataFrame:
     """List every pair of users who liked nearly the same questions. No pair is missed."""
     rings = _rings(forum)
     identical = rings.copies.where((F.col("item") == F.col("original")) & (F.col("num_copies") > 1))
-    pairs = rings.pairs.union(identical.select("item", "original", "size", F.lit(1.0)))
+    pairs = rings.pairs().union(identical.select("item", "original", "size", F.lit(1.0)))
     accounts = rings.copies.select("original", "item")
     pairs = tiled_join(pairs, accounts.toDF("item", "one"), "item")
     pairs = tiled_join(pairs, accounts.toDF("other", "two"), "other")
@@ -53,17 +53,14 @@ def like_ring_pairs(forum: Forum) -> DataFrame:
 def like_rings(forum: Forum) -> DataFrame:
     """Give each user in :func:`like_ring_pairs` the lowest id and the size of their whole ring.
 
-    A ring is all the accounts that such pairs connect. Unlike the pairs, the result has one row per
-    account, however many of them are identical.
+    A ring is all the accounts that such pairs connect. It is found without listing those pairs, and
+    the result has one row per account.
     """
     found = _rings(forum)
-    linked = connected_components(found.pairs.select("item", "other").toDF("a", "b"))
-    members = (
-        skew_join(found.copies, linked.selectExpr("node AS original", "lowest"), "original", "left")
-        .where(F.col("lowest").isNotNull() | (F.col("num_copies") > 1))
-        .select(F.col("item").alias("user_id"), F.coalesce("lowest", "original").alias("ring_id"))
-    )
-    return skew_join(members, count_by(members, "ring_id", "ring_size"), "ring_id")
+    members = skew_join(found.copies, found.groups(), "original")
+    members = members.selectExpr("item AS user_id", "lowest AS ring_id")
+    rings = count_by(members, "ring_id", "ring_size").where("ring_size > 1")
+    return skew_join(members, rings, "ring_id")
 
 
 def suspicious_liker_scores(forum: Forum) -> DataFrame:
@@ -73,12 +70,13 @@ def suspicious_liker_scores(forum: Forum) -> DataFrame:
 
     * ``repeat_score``: the share of the account's likes that repeat an earlier one.
     * ``self_score``: the share that went to its own questions.
-    * ``ring_score``: 1/2 for one partner in :func:`like_ring_pairs`, 2/3 for two, and so on.
+    * ``ring_score``: 1/2 for one partner in its ring of :func:`like_rings`, 2/3 for two, and so on.
 
     ``main_signal`` names the strongest one, and is null for an account that shows none.
     """
     liked = skew_join(collapse_repeats(forum.likes), question_authors(forum), "question_id", "left")
     own_likes = F.when(F.col("author_id") == F.col("user_id"), F.col("num_rows")).otherwise(0)
+    partners = like_rings(forum).selectExpr("user_id", "ring_size - 1 AS num_ring_partners")
     evidence = (
         liked.groupBy("user_id")
         .agg(
@@ -87,7 +85,7 @@ def suspicious_liker_scores(forum: Forum) -> DataFrame:
             F.sum(own_likes).alias("num_self_likes"),
         )
         .join(forum.ids(USERS, "user_id"), "user_id")
-        .join(_ring_partner_counts(_rings(forum)), "user_id", "left")
+        .join(partners, "user_id", "left")
         .fillna(0, ["num_ring_partners"])
     )
     credited = F.col("num_likes") + BENEFIT_OF_DOUBT
@@ -110,19 +108,4 @@ def suspicious_liker_scores(forum: Forum) -> DataFrame:
 def _rings(forum: Forum) -> NearCopies:
     pairs = with_existing(collapse_repeats(forum.likes), "user_id", forum, USERS)
     liked = pairs.select("user_id", "question_id").toDF("item", "member")
-    return near_copies(liked, RING_SIMILARITY, RING_MIN_QUESTIONS)
-
-
-def _ring_partner_counts(rings: NearCopies) -> DataFrame:
-    """Count each account's partners from the sizes of identical groups, without listing them."""
-    group_sizes = rings.copies.select(F.col("item").alias("other"), "num_copies")
-    ends = F.stack(F.lit(2), "item", "other", "other", "item").alias("original", "other")
-    nearby = (
-        skew_join(rings.pairs.select(ends), group_sizes, "other")
-        .groupBy("original")
-        .agg(F.sum("num_copies").alias("num_nearby"))
-    )
-    partners = F.col("num_copies") - 1 + F.zeroifnull("num_nearby")
-    return skew_join(rings.copies, nearby, "original", "left").select(
-        F.col("item").alias("user_id"), partners.alias("num_ring_partners")
-    )
+    return NearCopies(liked, RING_SIMILARITY, RING_MIN_QUESTIONS)

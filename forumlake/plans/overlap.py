@@ -1,16 +1,14 @@
-"""Exact Jaccard searches among sets, given as distinct rows of ``item`` and ``member``.
+"""The most similar sets of each set, exactly, from distinct rows of ``item`` and ``member``.
 
-No set is ever gathered into an array, and no popular member pairs up all the sets that hold it.
-Bounds rule most pairs out, and those that remain are counted exactly by joins.
+No set is ever gathered into an array. Bounds rule pairs out, and those that remain are counted by
+joins. Where many heavy members each pick a different large share of the sets, no bound is sharp:
+the pairs looked at then grow almost with the square of the sets, though few are counted.
 
 A pair of sets is ``item`` and ``other``. A set has ``size`` members, of which ``heavy`` are heavy.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +19,10 @@ from forumlake.plans.staging import stage, stage_and_measure
 # A member of at most this many sets is light and pairs them directly. Only the cost depends on it.
 MAX_LIGHT_DEGREE = 500
 
+# Sets are lined up by their heavy members in this many ways, to find each some good partners early.
+_TRIAL_ORDERS = 8
 
-@dataclass(frozen=True)
-class NearCopies:
-    """Similar sets, with identical ones reduced to one ``original``: the lowest item among them.
-
-    ``copies`` has ``item``, ``original``, ``size`` and ``num_copies`` for every set.
-    ``pairs`` has ``item``, ``other``, ``shared`` and ``similarity``, once per pair of originals.
-    """
-
-    copies: DataFrame
-    pairs: DataFrame
+_SIDES = ["item", "size", "heavy", "other", "other_size", "other_heavy"]
 
 
 def nearest_sets(
@@ -59,33 +50,10 @@ def nearest_sets(
     return best.select("item", "place", "other", "shared", "similarity")
 
 
-def near_copies(memberships: DataFrame, threshold: Fraction, min_size: int) -> NearCopies:
-    """Find all sets of at least ``min_size`` members whose similarity reaches ``threshold``.
-
-    With members ordered from rare to common, two such sets must already meet within their first
-    few members (prefix filtering), so common members bring no candidates. Identical sets are
-    recognised by their size and a 128-bit fingerprint, and searched once.
-    """
-    memberships = stage(memberships)
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)))
-    sets = (
-        memberships.groupBy("item")
-        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
-        .where(F.col("size") >= min_size)
-    )
-    originals = sets.groupBy("size", "fingerprint").agg(
-        F.min("item").alias("original"), F.count("*").alias("num_copies")
-    )
-    copies = stage(skew_join(sets, originals, ["size", "fingerprint"]).drop("fingerprint"))
-
-    sizes = copies.where(F.col("item") == F.col("original")).select("item", "size")
-    kept = skew_join(memberships, sizes, "item")
-    degrees = kept.groupBy("member").agg(F.count("*").alias("degree"))
-    ranked = number_rows(skew_join(kept, degrees, "member"), ["degree", "member"], "rank", ["item"])
-    shared = _count_shared(stage(_prefix_candidates(ranked, threshold)), memberships)
-    pairs = _with_sizes(shared, sizes).withColumn("similarity", _jaccard(F.col("shared")))
-    similar = pairs.where(F.col("similarity") >= float(threshold))
-    return NearCopies(copies, stage(similar.select("item", "other", "shared", "similarity")))
+def similarities(pairs: DataFrame, memberships: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Give pairs their ``shared`` members and ``similarity``. Costs the size of ``item``."""
+    sized = _with_sizes(_count_shared(pairs, memberships), sizes)
+    return sized.select("item", "other", "shared", _jaccard(F.col("shared")).alias("similarity"))
 
 
 def _jaccard(shared: Column) -> Column:
@@ -155,28 +123,52 @@ def _add_heavy_overlaps(
     """
     most_shared = F.col("shared") + F.least("heavy", "other_heavy")
     light = _both_ways(stage(light.where(most_shared >= min_shared)))
-    last_place = _best(light, count, min_shared).where(F.col("place") == count)
+    tail = {"tail_size": F.lit(1), "tail_hash": F.xxhash64("member").cast("decimal(20, 0)")}
+    signatures = stage(_signatures(heavy))
+    tails = running_totals(heavy, tail, [F.desc("degree"), "member"], ["item"])
+    tails = stage(skew_join(tails, signatures.select("item", "signature"), "item"))
+
+    tried = _count_shared(stage(_trial_pairs(signatures)), tails)
+    tried = _both_ways(_with_sizes(tried, signatures.drop("signature")))
+    known = light.unionByName(tried).groupBy(_SIDES).agg(F.sum("shared").alias("shared"))
+    last_place = _best(known, count, min_shared).where(F.col("place") == count)
     floors = stage(last_place.select("item", F.col("similarity").alias("floor")))
+
     through_light = skew_join(light, floors, "item", "left").where(
         _jaccard(most_shared) >= F.zeroifnull("floor")
     )
-
-    tail = {"tail_size": F.lit(1), "tail_hash": F.xxhash64("member").cast("decimal(20, 0)")}
-    tails = stage(running_totals(heavy, tail, [F.desc("degree"), "member"], ["item"]))
     through_heavy = _heavy_candidates(tails.where(F.col("tail_size") >= min_shared), floors, count)
-
-    sides = ["item", "size", "heavy", "other", "other_size", "other_heavy"]
-    proposed = through_light.select(*sides, "shared").union(through_heavy.select(*sides, F.lit(0)))
+    proposed = through_light.select(*_SIDES, "shared")
+    proposed = proposed.union(through_heavy.select(*_SIDES, F.lit(0)))
     has_more = F.array("heavy", "item") > F.array("other_heavy", "other")
     candidates = stage(
-        _swapped_if(proposed, has_more).groupBy(sides).agg(F.max("shared").alias("light_shared"))
+        _swapped_if(proposed, has_more).groupBy(_SIDES).agg(F.max("shared").alias("light_shared"))
     )
     heavy_shared = _count_shared(candidates.where(F.col("heavy") > 0), tails)
     return candidates.join(heavy_shared, ["item", "other"], "left").select(
-        *sides, (F.col("light_shared") + F.zeroifnull("shared")).alias("shared")
+        *_SIDES, (F.col("light_shared") + F.zeroifnull("shared")).alias("shared")
     )
 
 
+def _signatures(heavy: DataFrame) -> DataFrame:
+    """Sum up the heavy members of each set in 64 bits. The heaviest 64 all get different bits."""
+    members = heavy.select("member", "degree").distinct()
+    bits = number_rows(members, [F.desc("degree"), "member"], "bit").drop("degree")
+    signature = F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS signature")
+    return skew_join(heavy, bits, "member").groupBy("item", "size", "heavy").agg(signature)
+
+
+def _trial_pairs(signatures: DataFrame) -> DataFrame:
+    """Pair each set with its neighbours when the sets are sorted by some of their bits first."""
+    turns = signatures.withColumn("turn", F.explode(F.lit(list(range(_TRIAL_ORDERS)))))
+    order = [F.col("signature").bitwiseAND(F.xxhash64("turn")), "signature", "size", "item"]
+    lined_up = number_rows(turns, order, "at", ["turn"])
+    ends = lined_up.select("turn", "at", F.struct("heavy", "item").alias("one"))
+    later = ends.selectExpr("turn", "explode(array(at - 1, at - 2)) AS at", "one AS two")
+    pair = ["least(one, two).item AS item", "greatest(one, two).item AS other"]
+    return ends.join(later, ["turn", "at"]).selectExpr(*pair).distinct()
+
+
 def _heavy_candidates(tails: DataFrame, floors: DataFrame, count: int) -> DataFrame:
     """Propose the pairs that could make a list although they share heavy members only.
 
@@ -184,42 +176,27 @@ def _heavy_candidates(tails: DataFrame, floors: DataFrame, count: int) -> DataFr
     outside the two tails at its lightest common member, which bounds its similarity. And among sets
     with the same tail the smallest are the most similar, so ``count + 1`` of them are enough.
     Members that belong to every set thus cost a few pairs per set, not all pairs.
+
+    The sets of a member are shelved by their sizes, and a set is joined only to the shelves that
+    could reach its floor. Every bit in which two signatures differ then costs the pair a member.
     """
-    columns = ["member", "item", "size", "heavy", "tail_size"]
+    columns = ["member", "item", "size", "heavy", "tail_size", "signature"]
     alike = ["member", "tail_size", "tail_hash"]
-    offered = top_per_group(tails, alike, ["size", "item"], count + 1).select(columns)
-    floor = F.zeroifnull("floor")
+    shelf = F.xxhash64("member", *(F.floor(12 * F.log(it)) for it in ("size", "tail_size")))
+    offered = top_per_group(tails, alike, ["size", "item"], count + 1)
+    offered = stage(_as_other(offered.select(*columns, shelf.alias("shelf"))))
+    shelves = offered.groupBy("member", "other_shelf").agg(
+        F.min("other_size").alias("other_size"), F.max("other_tail_size").alias("other_tail_size")
+    )
+
+    floor, in_tails = F.zeroifnull("floor"), F.least("tail_size", "other_tail_size")
     seeking = skew_join(tails.select(columns), floors, "item", "left").where(
         F.col("tail_size") / F.col("size") >= floor
     )
-    pairs = tiled_join(seeking, _as_other(offered), "member")
-    could_place = _jaccard(F.least("tail_size", "other_tail_size")) >= floor
+    least_union = F.col("size") + F.greatest(F.col("other_size") - in_tails, F.lit(0))
+    visits = skew_join(seeking, shelves, "member").where(in_tails / least_union >= floor)
+    visits = visits.drop("member", "other_size", "other_tail_size")
+    by_bits = F.expr("(heavy + other_heavy - bit_count(signature ^ other_signature)) DIV 2")
+    could_place = _jaccard(F.least(in_tails, by_bits)) >= floor
+    pairs = tiled_join(visits, offered, "other_shelf")
     return pairs.where((F.col("item") != F.col("other")) & could_place)
-
-
-def _prefix_candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each set with the sets at least as large whose prefix meets its own.
-
-    The prefixes are one member longer than it takes to meet once. Similar sets then meet twice,
-    which chance acquaintances rarely do.
-    """
-
-    def least_overlap(size: str, share: Fraction) -> Column:
-        return F.ceil(F.col(size) * share.numerator / share.denominator)
-
-    def in_prefix(share: Fraction) -> Column:
-        return F.col("rank") <= F.col("size") - least_overlap("size", share) + 2
-
-    prefixes = stage(ranked.where(in_prefix(threshold) & (F.col("degree") > 1)).drop("degree"))
-    larger = _as_other(prefixes.drop("rank"))
-    # A set shares more of itself with a larger partner than it must with a smaller one.
-    smaller = prefixes.where(in_prefix(2 * threshold / (1 + threshold))).drop("rank")
-    needed = least_overlap("other_size", threshold)
-    return (
-        tiled_join(larger, smaller, "member")
-        .where(F.array("size", "item") < F.array("other_size", "other"))
-        .where(F.col("size") >= needed)
-        .groupBy("item", "other", "other_size")
-        .agg(F.count("*").alias("meetings"))
-        .where(F.col("meetings") >= F.least(needed, F.lit(2)))
-    )

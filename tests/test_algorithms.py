@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators import threads
 from forumlake.plans import forest, graph, joins, ordering, overlap, pagerank
+from forumlake.plans.near_copies import NearCopies
 from tests.support import frame, rows_of
 
 NODES = "id BIGINT, parent_id BIGINT"
@@ -163,6 +164,14 @@ def test_communities_recover_loosely_joined_cliques(spark, rng):
     assert rows_of(graph.communities(frame(spark, LINKS, links))) == sorted(expected)
 
 
+def test_communities_go_on_after_a_level_that_gains_little(spark):
+    cliques = [range(start, start + 220) for start in range(0, 880, 220)]
+    links = [pair for clique in cliques for pair in combinations(clique, 2)]
+    links += [(user, user + 1000) for user in range(880)]
+    found = graph.communities(frame(spark, LINKS, links))
+    assert set(rows_of(found, "lowest", "size")) == {(clique[0], 440) for clique in cliques}
+
+
 def test_pagerank_with_salted_sources(cluster_like, rng, monkeypatch):
     monkeypatch.setattr(pagerank, "EDGES_PER_SLICE", 3)
     monkeypatch.setattr(pagerank, "ITERATIONS_PER_STAGE", 2)
@@ -210,7 +219,7 @@ def test_nearest_sets_are_exact_wherever_heavy_begins(spark, rng, max_light_degr
 
 def test_near_copies_miss_no_pair_at_the_threshold(spark, rng):
     sets = {}
-    for size in (9, 10, 12, 15, 16, 20, 25, 40):
+    for size in (9, 10, 12, 15, 16, 20, 25, 32, 40, 60):
         base = rng.sample(range(60), size)
         for _ in range(12):
             extras = rng.sample(range(90), rng.randrange(3))
@@ -223,9 +232,14 @@ def test_near_copies_miss_no_pair_at_the_threshold(spark, rng):
         if 5 * len(one & two) >= 4 * len(one | two)
     ]
 
-    found = overlap.near_copies(memberships_of(spark, sets), Fraction(4, 5), 10)
+    found = NearCopies(memberships_of(spark, sets), Fraction(4, 5), 10)
 
     assert any(pair[3] == 0.8 for pair in expected)
-    assert sorted((*sorted(row[:2]), *row[2:]) for row in rows_of(found.pairs)) == sorted(expected)
+    assert sorted((*sorted(it[:2]), *it[2:]) for it in rows_of(found.pairs())) == sorted(expected)
     copies = [(item, originals[members]) for item, members in large.items()]
     assert rows_of(found.copies, "item", "original") == copies
+    lowest = {item: item for item in originals.values()}
+    while apart := [(a, b) for a, b, *_ in expected if lowest[a] != lowest[b]]:
+        for a, b in apart:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    assert rows_of(found.groups()) == sorted(lowest.items())

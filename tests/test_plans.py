@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from fractions import Fraction
 
 import pytest
 
-from forumlake import LIKES, QUESTIONS, REPLIES, USERS, Forum
-from forumlake.operators import lookups, metrics, rankings, relations, summaries
+from forumlake import FOLLOWS, LIKES, QUESTIONS, REPLIES, USERS, Forum, Store
+from forumlake.operators import estimates, lookups, metrics, rankings, relations, summaries
 from forumlake.plans.joins import skew_join
+from forumlake.plans.near_copies import NearCopies
+from forumlake.streaming import counters
+from tests.support import rows_of, work_done
 
 
 @pytest.fixture
@@ -77,6 +81,83 @@ def test_one_edge_repeated_in_a_third_of_the_rows_is_split(numbers):
     assert plan.count("skew=true") == 2
 
 
+def largest_join_input(plan) -> int:
+    """The most rows that entered one side of a shuffled join in a plan that has run."""
+
+    def visit(node, feeds_join: bool) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return visit(node.executedPlan(), feeds_join)
+        if name.endswith("QueryStage"):
+            return visit(node.plan(), feeds_join)
+        if name == "ReusedExchange":
+            return visit(node.child(), feeds_join)
+        rows = 0
+        if name.endswith("Exchange") and feeds_join:
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+        feeds_join = "Join" in name or feeds_join and not name.endswith("Exchange")
+        children = (node.children().apply(at) for at in range(node.children().size()))
+        return max([rows, *(visit(child, feeds_join) for child in children)])
+
+    return visit(plan, False)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        metrics.num_likes,
+        summaries.question_summary,
+        summaries.user_summary,
+        summaries.unanswered_questions,
+        estimates.author_reach,
+        counters.update_like_counts,
+    ],
+)
+def test_one_edge_in_a_third_of_the_rows_is_reduced_before_joins(numbers, tmp_path, report):
+    ends = ["if(id % 3 = 0, 7, id % 500) AS user_id", "if(id % 3 = 0, 7, id % 499) AS question_id"]
+    edges, few = numbers.selectExpr("id", *ends), numbers.where("id < 500")
+    texts = [f"'' AS {name}" for name in ("fname", "lname", "title", "body")]
+    others = few.selectExpr("id", "id AS author_id", "id AS parent_id", *ends, *texts)
+    forum = Forum(lambda it: (edges if it in (LIKES, FOLLOWS) else others).select(it.columns))
+    if report is counters.update_like_counts:
+        result = report(Store(numbers.sparkSession, str(tmp_path)), forum, edges)[0].rows
+    else:
+        result = report(forum)
+    result.collect()
+    # Each table has 20,001 distinct pairs. The reach stacks both tables and the replies.
+    distinct_pairs = 2 * 20_001 + 500 if report is estimates.author_reach else 20_001
+    assert 0 < largest_join_input(result._jdf.queryExecution().executedPlan()) <= distinct_pairs
+
+
+@pytest.mark.parametrize("answer", [lookups.answer_id_requests, lookups.answer_column_requests])
+def test_few_requests_in_many_calls_shuffle_no_table(cluster_like, forum, monkeypatch, answer):
+    calls = cluster_like.range(200_000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0, 'replies', 'question_likes') AS table_name",
+        "'id' AS column_name",
+        "string(id % 50) AS arg",
+    )
+    with work_done(cluster_like) as work:
+        found = rows_of(answer(forum, calls))
+    assert found and work["shuffled"] <= 2 * 100
+
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_REQUEST_BYTES", 1000)
+    shuffled = answer(forum, calls)
+    assert "Broadcast" not in final_plan(shuffled) and rows_of(shuffled) == found
+
+
+def test_the_work_for_a_ring_follows_its_size(cluster_like):
+    def shuffled_for(accounts: int) -> int:
+        liked = cluster_like.range(accounts).selectExpr(
+            "id AS item", "explode(array_append(sequence(-20L, -1L), id)) AS member"
+        )
+        with work_done(cluster_like) as work:
+            groups = NearCopies(liked, Fraction(4, 5), 10).groups()
+            assert rows_of(groups, "lowest") == [(0,)] * accounts
+        return work["shuffled"]
+
+    assert shuffled_for(2000) < 2.2 * shuffled_for(1000)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_aggregates(numbers, how):
     rows = numbers.selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS payload")
