@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from forumlake.jobs import (
     estimates,
+    exports,
     integrity,
     loads,
     lookups,
@@ -28,6 +29,7 @@ _MODULES = (
     relations,
     reports,
     loads,
+    exports,
     saves,
     integrity,
     threads,

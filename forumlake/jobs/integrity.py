@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.jobs.output import stored_copies, writing_to
-from forumlake.operators import constraints
+from forumlake.operators import constraints, merging
 from forumlake.operators.loads import conform
 from forumlake.operators.metrics import collapse_repeats
 from forumlake.operators.orphans import mark_orphans
@@ -112,3 +112,25 @@ def purge_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None
             Replace("removed_rows", removed.select("table_name", *MIXED_COLUMNS, "direct")),
         )
     return store.read("removed_rows").select("table_name", "id", "direct")
+
+
+def merge_duplicate_questions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the forum with each repeated question folded into its first post, and list what moved.
+
+    Writes the five tables and ``question_replacements``, but only once the copy is seen to have all
+    follows, replies and likes and to refer to no removed question.
+    """
+    forum = Forum.read(spark, data_dir)
+    with writing_to(spark, out_dir) as store:
+        replacements = stage(merging.question_replacements(forum))
+        copy = Forum.of(stage_all(merging.merged_forum(forum, replacements)))
+        constraints.require_none(merging.tables_with_other_ids(forum, copy), "the copy lost rows")
+        left_behind = merging.affected_rows(copy, replacements)
+        constraints.require_none(left_behind, "the copy refers to removed questions")
+        store.commit(
+            *(Replace(table.name, rows) for table, rows in copy.items()),
+            Replace("question_replacements", replacements),
+        )
+    return merging.affected_rows(forum, store.read("question_replacements"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.jobs.output import publish, writing_to
-from forumlake.operators import metrics, rankings, summaries
+from forumlake.operators import metrics, rankings, retention, summaries
+from forumlake.sources import feeds
 from forumlake.sources.forum import Forum
 
 
@@ -70,3 +71,10 @@ def follower_feed(
     feeds = summaries.follower_feed(Forum.read(spark, data_dir), n)
     with writing_to(spark, out_dir) as store:
         return publish(store, "follower_feed", feeds)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group users by the day they first ask, reply, follow or like, and count who returns when."""
+    logs = [feeds.QUESTION_SAVES, feeds.REPLY_SAVES, feeds.EDGE_SAVES]
+    calls = feeds.read_save_calls(spark, data_dir, logs)
+    return retention.cohort_retention(retention.active_days(calls))

@@ -71,3 +71,24 @@ def test_a_purge_loses_no_row_and_leaves_nothing_to_purge(spark, awkward_dir, tm
         restored = store.read(table.name).union(removed.select(table.columns))
         assert rows_of(restored) == rows_of(before[table])
     assert integrity.purge_orphans(spark, out).isEmpty()
+
+
+def test_merging_moves_everything_to_the_first_post_and_is_final(spark, tmp_path):
+    again, shouted = (8, *GARDEN["questions"][0][1:]), (9, "WHEN?", *GARDEN["questions"][0][2:])
+    tables = GARDEN | {
+        "questions": [*GARDEN["questions"], again, shouted],
+        "replies": [(4, "Now.", None, 8, 99)],
+        "question_likes": [(1, 1, 1), (2, 1, 8), (3, 1, 77)],
+    }
+    merged = str(tmp_path / "merged")
+    moved = integrity.merge_duplicate_questions(spark, write_folder(tmp_path, tables), merged)
+    assert rows_of(moved) == [
+        ("question_likes", 2, 8, 1),
+        ("questions", 8, 8, 1),
+        ("replies", 4, 8, 1),
+    ]
+    copy = Forum.read(spark, merged)
+    assert rows_of(copy.questions, "id") == [(1,), (2,), (3,), (9,)]
+    assert rows_of(copy.likes) == [(1, 1, 1), (2, 1, 1), (3, 1, 77)]
+    assert rows_of(copy.replies) == [(4, "Now.", None, 1, 99)]
+    assert integrity.merge_duplicate_questions(spark, merged).isEmpty()
