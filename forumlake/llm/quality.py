@@ -35,7 +35,7 @@ class Rules:
     min_words: int = 10
     min_repeat_words: int = 5
     max_repeated_words_percent: int = 20
-    max_repeated_chars_percent: int = 20
+    max_repeated_chars_percent: int = 30
     max_longest_repeat: int = 200
 
 
