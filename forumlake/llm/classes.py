@@ -2,7 +2,8 @@
 
 Exact copies are reduced to one ``node``, named by their lowest id, before any search. A task then
 reports for each of its linked nodes only how many rows it is linked to and the ``leader`` of its
-group within that task. So a clique costs a row per node.
+group within that task. A large group that is provably all linked, a ``clique``, is not searched at
+all: its links are counted by its size.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from forumlake.plans.joins import skew_join
 from forumlake.plans.staging import release, stage
 
 FINDINGS = "node long, leader long, links long"
+NO_CLIQUE = -1
 
 
 def distinct_nodes(rows: DataFrame, *content: str) -> DataFrame:
@@ -53,6 +55,15 @@ def findings(nodes: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
     return pa.table({"node": ids[linked], "leader": ids[leader[linked]], "links": links[linked]})
 
 
+def clique_findings(members: DataFrame) -> DataFrame:
+    """Give the findings for nodes that are linked with all others of the same ``clique``."""
+    cliques = members.groupBy("clique").agg(
+        F.min("node").alias("leader"), F.sum("copies").alias("rows")
+    )
+    joined = skew_join(members, cliques, "clique")
+    return joined.selectExpr("node", "leader", "rows - copies AS links")
+
+
 def label_rows(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
     """Replace the ``digest`` of each row by its ``n_links`` and its ``component_id``, and stage it.
 

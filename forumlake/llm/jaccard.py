@@ -7,8 +7,9 @@
    the pairs of trees that must meet, and sends a set only to the meetings that concern it.
 4. At each meeting the two trees are descended together; see :mod:`.signature_tree`.
 
-A group of near copies too large for one tree is spread over several, which all meet each other. Its
-cost grows with the square of the number of those trees, but is spread evenly over tasks.
+A group of near copies too large for one tree is spread over several. Those of its sets that are
+close enough to the group's consensus must all be linked, so their trees need not meet. The looser
+ones do meet every tree of the group: that part is quadratic, but spread evenly over tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from forumlake.llm import arrays, classes
 from forumlake.llm.blocks import BLOCK_BYTES, Blocks, Census
 from forumlake.llm.signature_tree import similar_pairs, token_bitmaps
-from forumlake.llm.tasks import Columns
+from forumlake.llm.tasks import Columns, shuffles_freed
 from forumlake.llm.words import split_words
 from forumlake.plans.joins import skew_join
 from forumlake.plans.staging import release, stage
@@ -38,7 +39,7 @@ MIN_PERCENT = 80
 _SHINGLES_PER_LEAF = 256
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PROFILES = "id long, size long, digest binary, shared binary, rarest array<long>, home long"
+_PROFILES = "id long, size long, digest binary, shared array<long>, rarest array<long>, home long"
 
 
 def jaccard_classes(
@@ -65,20 +66,23 @@ def jaccard_classes(
     census = Census(blocks.count)
     answers = census.take(blocks, lambda rows: _shingle_sets(rows["text"], words)[0])
     profile = partial(_profile, census=census, words=words, percent=min_percent)
-    profiles = stage(blocks.apply(profile, _PROFILES, answers))
-    sets = stage(classes.distinct_nodes(profiles, "size", "shared", "rarest", "home"))
+    with shuffles_freed(docs.sparkSession):
+        profiles = stage(blocks.apply(profile, _PROFILES, answers))
+        sets = stage(classes.distinct_nodes(profiles, "size", "shared", "rarest", "home"))
+    cliques = stage(_cliques(sets, min_percent, crowd=tree_leaves // 4))
 
     def meet(guests: pa.Table) -> pa.Table:
         trees = guests["tree"].to_numpy()
-        bitmaps = token_bitmaps(*arrays.from_binary(guests["shared"], np.uint64))
+        bitmaps = token_bitmaps(*arrays.from_lists(guests["shared"]))
         left, right = np.flatnonzero(trees == trees.min()), np.flatnonzero(trees == trees.max())
         pairs = similar_pairs(bitmaps, guests["size"].to_numpy(), left, right, min_percent)
         return classes.findings(guests, *pairs)
 
-    guests = _invitations(sets, tree_leaves).join(sets.drop("rarest", "home"), "digest")
+    guests = _invitations(sets, cliques, tree_leaves).join(sets.drop("rarest", "home"), "digest")
     found = guests.drop("digest").groupBy("low", "high").applyInArrow(meet, classes.FINDINGS)
+    found = found.union(classes.clique_findings(cliques))
     labelled = classes.label_rows(profiles.select("id", "size", "digest"), sets, found)
-    release(profiles, sets)
+    release(profiles, sets, cliques)
     return labelled.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
 
 
@@ -95,16 +99,46 @@ def keep_one_per_class(docs: DataFrame, **settings: int) -> DataFrame:
     return kept.union(docs.where(F.isnull("doc_id")))
 
 
-def _invitations(sets: DataFrame, tree_leaves: int) -> DataFrame:
+def _cliques(sets: DataFrame, percent: int, crowd: int) -> DataFrame:
+    """Find the sets that are so close to the centre of a crowded home that any two of them link.
+
+    A centre has the shingles that most sets of its home have, so it is at most twice their size.
+    Two sets with ``a`` and ``b`` of its ``n`` shingles share at least ``a + b - n``.
+    """
+    crowded = sets.groupBy("home").agg(F.count("*").alias("sets")).where(F.col("sets") > crowd)
+    consensus = stage(
+        skew_join(sets, crowded, "home")
+        .select(F.col("home").alias("clique"), "sets", F.explode("shared").alias("home"))
+        .groupBy("clique", "sets", "home")
+        .count()
+        .where(f"2 * count > sets AND clique != {classes.NO_CLIQUE}")
+    )
+    centres = consensus.groupBy("clique").agg(F.collect_list("home").alias("centre"))
+    # A set that has lost the usual home shingle is still at home with another one of the centre.
+    largest = F.max_by("clique", F.struct("sets", "clique")).alias("clique")
+    near = skew_join(sets, consensus.groupBy("home").agg(largest), "home")
+    overlap = 2 * F.array_size(F.array_intersect("shared", "centre")) - F.array_size("centre")
+    is_close = (100 + percent) * overlap.cast("long") >= 2 * percent * F.col("size")
+    close = skew_join(near, centres, "clique").where(is_close)
+    return close.select("digest", "node", "copies", "clique")
+
+
+def _invitations(sets: DataFrame, cliques: DataFrame, tree_leaves: int) -> DataFrame:
     """Plant each set in a ``tree``, and list its meetings of the trees ``low`` and ``high``."""
+    sets = sets.drop("shared").join(cliques.select("digest", "clique"), "digest", "left")
+    sets, plot = sets.fillna(classes.NO_CLIQUE, ["clique"]), ["home", "clique"]
     room = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_LEAF))) / _SHINGLES_PER_LEAF
-    homes = sets.groupBy("home").agg(F.ceil(room / tree_leaves).alias("trees"))
-    tree = F.xxhash64("home", F.pmod(F.xxhash64("digest"), F.col("trees")))
-    planted = skew_join(sets.select("digest", "home", "rarest"), homes, "home")
-    postings = planted.select("digest", tree.alias("tree"), F.explode("rarest").alias("shingle"))
-    holders = postings.groupBy("shingle", F.col("tree").alias("host")).count()
+    plots = sets.groupBy(plot).agg(F.ceil(room / tree_leaves).alias("trees"))
+    tree = F.xxhash64(*plot, F.pmod(F.xxhash64("digest"), F.col("trees")))
+    planted = skew_join(sets, plots, plot).withColumn("tree", tree)
+    postings = planted.select("digest", "clique", "tree", F.explode("rarest").alias("shingle"))
+
+    holders = postings.groupBy("shingle", "clique", "tree").count()
+    holders = holders.toDF("shingle", "side", "host", "count")
+    calls = skew_join(postings, holders.select("shingle", "side").distinct(), "shingle")
+    calls = calls.where(f"clique != side OR clique = {classes.NO_CLIQUE}")
     return (
-        skew_join(postings, holders, "shingle")
+        skew_join(calls, holders, ["shingle", "side"])
         .where((F.col("host") != F.col("tree")) | (F.col("count") > 1))
         .selectExpr("digest", "tree", "least(tree, host) AS low", "greatest(tree, host) AS high")
         .distinct()
@@ -132,7 +166,7 @@ def _profile(
         usual = held[by_rarity[len(own) // 2]]
         typical = own[(2 * held > usual) & (held < 2 * usual)]
         details["digest"][row] = xxhash.xxh3_128_digest(own)
-        details["shared"][row] = own[held > 1].tobytes()
+        details["shared"][row] = own[held > 1].view(np.int64)
         details["rarest"][row] = own[prefix[held[prefix] > 1]].view(np.int64)
         details["home"][row] = typical.view(np.int64)[0]
     return {"id": rows["doc_id"], "size": sizes, **details}

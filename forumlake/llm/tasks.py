@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import lru_cache
 from importlib import resources
 from typing import Any
@@ -23,6 +24,8 @@ from forumlake.plans.staging import shared_folder
 
 Columns = Mapping[str, Any]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8 bytes, with null as the empty text."""
@@ -77,3 +80,14 @@ def ship_library(spark: SparkSession) -> None:
     scratch, name = ScratchFolder(spark, shared_folder(spark)), f"forumlake-{uuid4().hex}.zip"
     scratch.write_bytes(name, archive.getvalue())
     spark.sparkContext.addPyFile(f"{scratch.path}/{name}")
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -17,7 +17,6 @@ a lost task leaves no partial file behind.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from forumlake.llm import arrays, tokens
 from forumlake.llm.huffman import HuffmanCode, code_lengths
-from forumlake.llm.tasks import arrow_schema, ship_library, text_bytes
+from forumlake.llm.tasks import arrow_schema, ship_library, shuffles_freed, text_bytes
 from forumlake.plans.staging import scratch_folder
 
 _PLACE = "part int, part_offset long, doc_ids array<long>, doc_tokens array<long>"
@@ -44,7 +43,6 @@ _LARGE_ROWS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def write_token_files(
@@ -67,7 +65,7 @@ def write_token_files(
     spark = docs.sparkSession
     ship_library(spark)
     draft_path, remove_drafts = scratch_folder(spark).new_child()
-    with _shuffles_freed(spark):
+    with shuffles_freed(spark):
         drafts = _draft_frames(docs, tokenizer, end_id, frame_tokens)
         drafts.write.options(**_LARGE_ROWS).parquet(draft_path)
     drafts = spark.read.schema(_DRAFTS).parquet(draft_path)
@@ -181,14 +179,3 @@ def _coded_frames(drafts: DataFrame, code: HuffmanCode, block_tokens: int) -> Da
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     for batch in batches:
         yield from batch.to_struct_array()
-
-
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -11,7 +11,7 @@ from forumlake.llm.jaccard import jaccard_classes, keep_one_per_class
 from forumlake.llm.signature_tree import similar_pairs, token_bitmaps
 from tests.llm import support
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clutter
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, work_done
 
 
 def links_by_hand(sets: list[set], percent: int) -> list[tuple[int, int]]:
@@ -72,6 +72,15 @@ def test_tree_descent_loses_no_pair(percent):
     assert sorted(map(tuple, np.sort(found.T).tolist())) == links_by_hand(sets, percent)
 
 
+def test_close_copies_cost_linear_work(spark):
+    words = prose(1, 120).split()
+    texts = [" ".join([*words[: it % 120], str(it), *words[it % 120 + 1 :]]) for it in range(3000)]
+    with work_done(spark) as work:
+        found = rows_of(jaccard_classes(documents(spark, texts), tree_leaves=8))
+    assert found == [(it, 116, 0, 2999) for it in range(3000)]
+    assert work["shuffled"] < 50 * 3000
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     start = prose(1, 60_000)
     texts = [f"{start} {prose(words, words)}" for words in (5000, 5001, 40_000)]
