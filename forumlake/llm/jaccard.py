@@ -9,7 +9,8 @@
 
 A group of near copies too large for one tree is spread over several. Those of its sets that are
 close enough to the group's consensus must all be linked, so their trees need not meet. The looser
-ones do meet every tree of the group: that part is quadratic, but spread evenly over tasks.
+ones do meet every tree of the group: that part is quadratic, but spread evenly over tasks. Where
+links are not counted, it is enough for a set to link with the group's most central one.
 """
 
 from __future__ import annotations
@@ -46,14 +47,15 @@ def jaccard_classes(
     docs: DataFrame,
     words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
+    count_links: bool = True,
     tree_leaves: int = 1024,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link the documents whose shingles have a Jaccard similarity of ``min_percent`` or more.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable by
-    links) and ``n_links`` (the other rows linked directly). Other columns are left behind.
-    ``tree_leaves`` and ``block_bytes`` bound the work of a task and do not change the result.
+    links) and, with ``count_links``, ``n_links`` (the other rows linked directly). Other columns
+    are left behind. ``tree_leaves`` and ``block_bytes`` only bound the work of a task.
 
     A-Z are lower-cased, ASCII white space separates words, and shingles are compared by a 64-bit
     hash. A text of fewer than ``words`` words is one shingle; a long one is used whole. A text that
@@ -69,7 +71,9 @@ def jaccard_classes(
     with shuffles_freed(docs.sparkSession):
         profiles = stage(blocks.apply(profile, _PROFILES, answers))
         sets = stage(classes.distinct_nodes(profiles, "size", "shared", "rarest", "home"))
-    cliques = stage(_cliques(sets, min_percent, crowd=tree_leaves // 4))
+    crowds = _crowds(sets, tree_leaves // 4)
+    cliques = (_close_to_centre if count_links else _linked_to_pivot)(crowds, min_percent)
+    cliques = stage(cliques.select("digest", "node", "copies", "clique"))
 
     def meet(guests: pa.Table) -> pa.Table:
         trees = guests["tree"].to_numpy()
@@ -83,7 +87,8 @@ def jaccard_classes(
     found = found.union(classes.clique_findings(cliques))
     labelled = classes.label_rows(profiles.select("id", "size", "digest"), sets, found)
     release(profiles, sets, cliques)
-    return labelled.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    result = labelled.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def keep_one_per_class(docs: DataFrame, **settings: int) -> DataFrame:
@@ -92,18 +97,18 @@ def keep_one_per_class(docs: DataFrame, **settings: int) -> DataFrame:
     Rows keep exactly their columns. Of rows with the same ``doc_id``, the one whose text sorts last
     stays. Rows with a null id all stay.
     """
-    firsts = jaccard_classes(docs, **settings).where("doc_id = component_id").select("doc_id")
+    firsts = jaccard_classes(docs, count_links=False, **settings).where("doc_id = component_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     kept = rows.withColumn("copy", copy).where("copy = 1").select("row.*")
     return kept.union(docs.where(F.isnull("doc_id")))
 
 
-def _cliques(sets: DataFrame, percent: int, crowd: int) -> DataFrame:
-    """Find the sets that are so close to the centre of a crowded home that any two of them link.
+def _crowds(sets: DataFrame, crowd: int) -> DataFrame:
+    """Give the sets around a crowded home its name, as ``clique``, and compare them to its centre.
 
-    A centre has the shingles that most sets of its home have, so it is at most twice their size.
-    Two sets with ``a`` and ``b`` of its ``n`` shingles share at least ``a + b - n``.
+    The centre has the ``central`` shingles that most sets of the home have, so it is at most twice
+    their size. A set has ``inside`` of them.
     """
     crowded = sets.groupBy("home").agg(F.count("*").alias("sets")).where(F.col("sets") > crowd)
     consensus = stage(
@@ -117,10 +122,24 @@ def _cliques(sets: DataFrame, percent: int, crowd: int) -> DataFrame:
     # A set that has lost the usual home shingle is still at home with another one of the centre.
     largest = F.max_by("clique", F.struct("sets", "clique")).alias("clique")
     near = skew_join(sets, consensus.groupBy("home").agg(largest), "home")
-    overlap = 2 * F.array_size(F.array_intersect("shared", "centre")) - F.array_size("centre")
-    is_close = (100 + percent) * overlap.cast("long") >= 2 * percent * F.col("size")
-    close = skew_join(near, centres, "clique").where(is_close)
-    return close.select("digest", "node", "copies", "clique")
+    inside = F.array_size(F.array_intersect("shared", "centre")).cast("long")
+    compared = {"inside": inside, "central": F.array_size("centre")}
+    return skew_join(near, centres, "clique").withColumns(compared).drop("centre")
+
+
+def _close_to_centre(crowds: DataFrame, percent: int) -> DataFrame:
+    """Keep the sets of which any two link: together, they lack too little of the centre."""
+    overlap = 2 * F.col("inside") - F.col("central")
+    return crowds.where((100 + percent) * overlap >= percent * 2 * F.col("size"))
+
+
+def _linked_to_pivot(crowds: DataFrame, percent: int) -> DataFrame:
+    """Keep the sets that link with the most central one, and so are all of one class."""
+    centrality = F.struct(F.expr("inside / (size + central - inside)"), "digest")
+    pivot = F.max_by(F.struct("size", "shared"), centrality).alias("pivot")
+    overlap = F.array_size(F.array_intersect("shared", "pivot.shared")).cast("long")
+    compared = skew_join(crowds, crowds.groupBy("clique").agg(pivot), "clique")
+    return compared.where((100 + percent) * overlap >= percent * F.expr("size + pivot.size"))
 
 
 def _invitations(sets: DataFrame, cliques: DataFrame, tree_leaves: int) -> DataFrame:

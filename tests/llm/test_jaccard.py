@@ -60,6 +60,11 @@ def test_equals_all_pairs_when_groups_span_many_trees_and_blocks(cluster_like, w
     assert rows_of(found) == classes_by_hand(corpus(), words, percent)
 
 
+def test_classes_are_the_same_where_links_are_not_counted(spark):
+    found = jaccard_classes(documents(spark, corpus()), count_links=False, tree_leaves=16)
+    assert rows_of(found) == [row[:3] for row in classes_by_hand(corpus())]
+
+
 @pytest.mark.parametrize("percent", [30, 80, 100])
 def test_tree_descent_loses_no_pair(percent):
     pick = random.Random(percent)
