@@ -96,3 +96,20 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "repeat_chars", "longest_repeat"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        html_extraction,
+        quality_rules,
+        line_dedup,
+        jaccard_join,
+        embedding_dedup,
+        passage_dedup,
+        bpe_round_trip,
+        balanced_shards,
+        token_files,
+        sequence_packing,
+    )
+}
