@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.text import words
 from forumlake.learning.directions import cluster_directions
+from forumlake.plans.joins import widened
 from forumlake.plans.ordering import top_per_group
-from forumlake.plans.staging import stage_and_measure
+from forumlake.plans.staging import stage, stage_and_measure
 
 NUM_TOPICS = 12
 # Every word is hashed to one of this many dimensions, which bounds the size of the centres.
@@ -37,7 +38,7 @@ class Topics:
         # A null word in every question counts the questions in the same pass.
         word = F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word")
         uses = self.worded.where("num_words > 0").select("topic", word).groupBy("topic", "word")
-        counts = uses.agg(F.count("*").alias("num_questions"))
+        counts = stage(uses.agg(F.count("*").alias("num_questions")))
         own_share = F.col("num_questions") / F.sum("num_questions").over(Window.partitionBy("word"))
         scored = counts.dropna().withColumn("score", F.col("num_questions") * own_share**2)
         telling = (
@@ -57,9 +58,9 @@ def find_topics(
 ) -> Topics:
     """Sort all questions into topics, learned from all of them or from those in ``learn_from``.
 
-    Every word counts, however many there are, and no text is shuffled.
+    Every word counts, however many there are. Texts are split and hashed as they are read.
     """
-    worded = questions.select(
+    worded = widened(questions).select(
         F.col("id").alias("question_id"),
         "author_id",
         words("title", "body").alias("words"),

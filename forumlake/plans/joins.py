@@ -63,3 +63,12 @@ def tiled_join(rows: DataFrame, partners: DataFrame, on: str) -> DataFrame:
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Keep rows that are about to multiply from being coalesced into a few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def widened(rows: DataFrame) -> DataFrame:
+    """Deal a table that one task would read out to all cores. A larger one is not shuffled."""
+    spark = rows.sparkSession
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)
