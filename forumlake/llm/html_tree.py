@@ -62,7 +62,7 @@ class Page(HTMLParser):
         self.title: str | None = None
         self.styles: list[str] = []
         self._open = [self.root]
-        html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n")
+        html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
         # The tokenizer raises on endless character numbers and on some marked sections.
         html = _LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], html)
         self.feed(html.replace("\0", "").replace("<![", "<! ["))

@@ -33,7 +33,7 @@ def text_bytes(column: str = "text") -> Column:
 
 
 def arrow_schema(columns: str) -> pa.Schema:
-    """Translate a list of columns in Spark's notation. Works on the driver only."""
+    """Translate a list of columns in Spark's notation. Does not work inside a task."""
     return to_arrow_schema(StructType.fromDDL(columns))
 
 

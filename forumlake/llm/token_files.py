@@ -56,7 +56,7 @@ def write_token_files(
 ) -> None:
     """Write the ids of every ``text``, each closed by ``end_id``, to the new folder ``path``.
 
-    Texts are shuffled and tokenised once. Only the count of each token id reaches the driver.
+    Texts are shuffled and tokenised once. Only the count of each token id is collected.
 
     A null or empty text is ``end_id`` alone. A long one is written whole, in a frame that grows to
     hold it. Rows with a null ``doc_id`` come first; rows with the same one are all written, ordered

@@ -59,7 +59,7 @@ _WORDWISE_STEPS = {
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
-    """Send a ``tokenizers`` JSON file on the driver's disk to the executors.
+    """Send a ``tokenizers`` JSON file from the submitting machine to the executors.
 
     The default is ``DEFAULT_TOKENIZER`` in the folder named by the variable ``TOKENIZER_DIR``.
     """

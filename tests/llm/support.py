@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "one",
     "  padded on both sides \n",
     "It's 3.14, isn't it? Yes... 'twas, I'd say.,!",
-    "no\xa0break spaces\x85and\x1cseparators here",
-    "ÉCOLE école İstanbul ΟΔΟΣ J̌ a.́ ́x ß ǅ",
-    "漢字とかな 🙂🙂 👩‍🔬 \x00 nul",
+    "no\xa0break\u2003spaces\x85and\x1cseparators\u2028here",
+    "ÉCOLE e\u0301cole İstanbul ΟΔΟΣ J\u030c a.\u0301 \u0301x ß ǅ",
+    "漢字とかな 🙂🙂 👩\u200d🔬 \x00 nul",
     "<|endoftext|> between<|startoftext|>words <|ENDOFTEXT|>",
     "# *bold* $5 & 10% | <tag>\nline\n\nline\n \n \nline ",
     "a" * 5000,

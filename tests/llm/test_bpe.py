@@ -30,7 +30,7 @@ def saved(tmp_path, model) -> str:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encodes_and_decodes_like_the_library(spark, name):
     pick = random.Random(0)
-    noise = ["".join(pick.choices("aAst'.,! \n1é́漢", k=60)) for _ in range(200)]
+    noise = ["".join(pick.choices("aAst'.,! \n1é\u0301漢", k=60)) for _ in range(200)]
     every_character = "".join(map(chr, range(0x3100)))
     texts = [*ODD_TEXTS, *noise, every_character, prose(1, 20_000), prose(2, 9000).replace(" ", "")]
     assert_like_the_library(spark, texts, support.tokenizer_path(name))

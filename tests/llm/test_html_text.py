@@ -75,7 +75,7 @@ def test_any_depth_is_rendered_whole(opening):
 
 
 def test_an_endless_character_number_is_replaced():
-    assert render(f"a&#{'9' * 5000};b")[1] == "a�b"
+    assert render(f"a&#{'9' * 5000};b")[1] == "a\ufffdb"
 
 
 def test_odd_rows_and_clashing_columns(spark):
