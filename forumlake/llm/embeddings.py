@@ -4,6 +4,9 @@ Every distinct vector is filed in one list of a product-quantised index, and vis
 nearest to it. There, table lookups on the members' codes rule out nearly all of them, and the rest
 are compared exactly. Each code comes with its own error, so the lookups never rule out a true
 partner: a pair is missed only if neither vector visits the other's list.
+
+A crowded list is cut into tiles. The vectors within half the angle of one of its members must all
+be linked, so their tiles need not meet, and a large group of close copies costs linear work.
 """
 
 from __future__ import annotations
@@ -26,8 +29,11 @@ from forumlake.plans.staging import release, stage, stage_and_measure
 _TILE_MEMBERS = 2
 _TILE_VISITORS = 8
 
-# Allows for the single precision of the lookup tables.
+# These allow for the single precision of the lookup tables, and the double precision of cosines.
 _ROUNDING = 1e-3
+_EXACT_ROUNDING = 1e-12
+
+_ENTRY = "probes array<long>, codes binary, error float"
 
 
 def embedding_classes(
@@ -63,13 +69,15 @@ def embedding_classes(
     rows = stage(rows.toDF("id", "digest", "embedding"))
     nodes, counts = stage_and_measure(classes.distinct_nodes(rows, "embedding"), nodes=F.count("*"))
 
-    found = vectors.sparkSession.createDataFrame([], classes.FINDINGS)
+    found, spent = vectors.sparkSession.createDataFrame([], classes.FINDINGS), [rows, nodes]
     if counts["nodes"]:
         sample = _sample(nodes, sample_rows, counts["nodes"])
         index = Quantizer.fit(*sample, ceil(counts["nodes"] / list_members), min_cosine, recall)
-        found = _search(nodes.drop("digest"), index, min_cosine, list_members)
+        filed = stage(with_computed(nodes, F.col("embedding"), partial(_file, index=index), _ENTRY))
+        spent.append(filed)
+        found = _search(filed, index, min_cosine, list_members)
     labelled = classes.label_rows(rows.drop("embedding"), nodes, found)
-    release(rows, nodes)
+    release(*spent)
     return labelled.selectExpr(
         "id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"
     )
@@ -83,34 +91,65 @@ def _sample(nodes: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.nda
 
 
 def _search(nodes: DataFrame, index: Quantizer, min_cosine: float, list_members: int) -> DataFrame:
-    entry = "probes array<long>, codes binary, error float"
-    filed = stage(with_computed(nodes, F.col("embedding"), partial(_file, index=index), entry))
-    calls = filed.select("*", F.posexplode("probes").alias("choice", "list"))
-    tiles = calls.groupBy("list").agg(
+    """Bring each list's members and visitors together, tile by tile, and return the findings."""
+    cliques = stage(_cliques(nodes, min_cosine, crowd=_TILE_MEMBERS * list_members))
+    calls = (
+        nodes.join(cliques.select("digest", "clique"), "digest", "left")
+        .fillna(classes.NO_CLIQUE, ["clique"])
+        .select("digest", "clique", F.posexplode("probes").alias("choice", "list"))
+    )
+    sides = calls.groupBy("list", "clique").agg(
         F.ceil(F.count_if(F.col("choice") == 0) / (_TILE_MEMBERS * list_members)).alias("rows"),
         F.ceil(F.count("*") / (_TILE_VISITORS * list_members)).alias("columns"),
     )
-    calls = skew_join(calls, tiles.where("rows > 0"), "list")
-
-    def tiled(calls: DataFrame, own: str, every: str, probes: Column, is_member: bool) -> DataFrame:
-        return calls.select(
-            *("list", "node", "copies", "embedding", "codes", "error"),
-            F.array_size("embedding").alias("dimensions"),
-            F.lit(is_member).alias("is_member"),
-            probes.alias("probes"),
-            F.pmod(F.xxhash64("node"), F.col(f"{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
+    grids = stage(
+        sides.selectExpr("list", "clique AS row_clique", "rows")
+        .join(sides.selectExpr("list", "clique AS column_clique", "columns"), "list")
+        .where(f"rows > 0 AND (row_clique != column_clique OR row_clique = {classes.NO_CLIQUE})")
+    )
+    tile = ["list", "row_clique", "column_clique", "row", "column"]
+
+    def tiled(calls: DataFrame, own: str, every: str) -> DataFrame:
+        """Put each call in one row or column of its grids, and there in every tile."""
+        side = f"{own}_clique"
+        return (
+            skew_join(calls.withColumnRenamed("clique", side), grids, ["list", side])
+            .withColumn(own, F.pmod(F.xxhash64("digest"), F.col(f"{own}s")))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
+            .select("digest", *tile, F.lit(own == "row").alias("is_member"))
         )
 
-    members = tiled(calls.where("choice = 0"), "row", "column", F.col("probes"), True)
-    visitors = tiled(calls, "column", "row", F.slice("probes", 1, 1), False)
+    # The vectors join only now, so that each is copied once per tile and in one shuffle.
+    seats = tiled(calls.where("choice = 0"), "row", "column").union(tiled(calls, "column", "row"))
     return (
-        members.unionByName(visitors)
-        .groupBy("list", "row", "column", "dimensions")
-        .applyInArrow(lambda tile: _search_tile(tile, index, min_cosine), classes.FINDINGS)
+        seats.join(nodes, "digest")
+        .drop("digest")
+        .withColumn("probes", F.expr("if(is_member, probes, slice(probes, 1, 1))"))
+        .withColumn("dimensions", F.array_size("embedding"))
+        .groupBy(*tile, "dimensions")
+        .applyInArrow(lambda rows: _search_tile(rows, index, min_cosine), classes.FINDINGS)
+        .union(classes.clique_findings(cliques))
     )
 
 
+def _cliques(nodes: DataFrame, min_cosine: float, crowd: int) -> DataFrame:
+    """Find the vectors within half the linking angle of a random member of a crowded list."""
+    homed = nodes.withColumn("clique", F.get("probes", 0))
+    crowded = homed.groupBy("clique").count().where(F.col("count") > crowd)
+    pivots = skew_join(homed, crowded, "clique").groupBy("clique")
+    pivots = stage(pivots.agg(F.min_by("embedding", "digest").alias("pivot")))
+
+    def dot(one: str, other: str) -> Column:
+        products = F.zip_with(one, other, lambda a, b: a.cast("double") * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    lengths = F.sqrt(dot("embedding", "embedding")) * F.sqrt(dot("pivot", "pivot"))
+    cosine = F.nanvl(F.try_divide(dot("embedding", "pivot"), lengths), F.lit(0.0))
+    near = skew_join(nodes.withColumn("clique", F.explode("probes")), pivots, "clique")
+    close = near.where(cosine > sqrt((1 + min_cosine) / 2) + _EXACT_ROUNDING)
+    return close.groupBy("digest", "node", "copies").agg(F.min("clique").alias("clique"))
+
+
 def _file(embeddings: pa.Array, index: Quantizer) -> Columns:
     vectors = unit_rows(*arrays.from_lists(embeddings), index.width)
     probes = index.nearest_lists(vectors)

@@ -6,7 +6,7 @@ import pytest
 
 from forumlake.llm.embeddings import embedding_classes
 from tests.llm.support import components, with_clutter
-from tests.support import rows_of
+from tests.support import rows_of, work_done
 
 
 def table(spark, ids, vectors):
@@ -49,7 +49,8 @@ def test_a_crowd_is_tiled_and_each_link_counted_once(cluster_like):
     random = np.random.default_rng(2)
     others = unit(random.standard_normal((600, 20)))
     crowd = at_cosine(np.repeat(others[:1], 300, axis=0), 0.972, random)
-    vectors = random.permutation(np.vstack([others, crowd, crowd[:40], others[:5]]))
+    close = [at_cosine(others[[1] * 90], cosine, random) for cosine in (0.9999, 0.999, 0.996, 0.96)]
+    vectors = random.permutation(np.vstack([others, crowd, crowd[:40], *close, close[0][:9]]))
     ids = range(len(vectors))
     found = embedding_classes(table(cluster_like, ids, vectors.tolist()), recall=1, list_members=16)
     linked = linked_by_hand(vectors)
@@ -57,6 +58,16 @@ def test_a_crowd_is_tiled_and_each_link_counted_once(cluster_like):
     assert rows_of(found) == [(it, linked[it].sum(), lowest[it], it == lowest[it]) for it in ids]
 
 
+def test_close_copies_cost_linear_work(spark):
+    random = np.random.default_rng(3)
+    copies = at_cosine(unit(random.standard_normal((1, 16)))[[0] * 6000], 0.999, random)
+    with work_done(spark) as work:
+        vectors = table(spark, range(6000), copies.tolist())
+        found = rows_of(embedding_classes(vectors, list_members=2, sample_rows=16))
+    assert found == [(it, 5999, 0, it == 0) for it in range(6000)]
+    assert work["shuffled"] < 30 * 6000
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1]] * 2
     rows = [
