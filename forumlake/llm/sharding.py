@@ -1,23 +1,23 @@
 """Dealing documents into shards of equal size, with linked documents together where they fit.
 
 The method is balanced label propagation (Ugander and Backstrom, 2013): documents move towards the
-shard that holds most of their neighbours, as far as that shard's quota allows. Documents without
-links then fill the shards up to one level. Everything here is built-in DataFrame functions, and
-the driver sees only one load per shard.
+shard that holds most of their neighbours, as far as its quota allows: its free room, plus what
+leaves it in the same pass. Documents without links then fill the shards up to one level. Rows are
+handled by built-in DataFrame functions alone, and only sums per shard and slice are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.llm.tasks import text_bytes
 from forumlake.plans.graph import both_ways
 from forumlake.plans.joins import skew_join
-from forumlake.plans.ordering import number_rows, running_totals
+from forumlake.plans.ordering import running_totals
 from forumlake.plans.staging import release, stage, stage_and_measure
 
 SHARDS = 24
@@ -25,6 +25,10 @@ SHARDS = 24
 # The bytes that a stored document takes besides its text.
 RECORD_OVERHEAD = 8
 
+# Quotas are settled on sums over stretches of the queues: about this many, plus shards squared.
+# Swaps add up well as long as a stretch is smaller than the slack of a shard.
+_QUEUE_SUMS = 150_000
+
 
 def assign_shards(
     docs: DataFrame,
@@ -66,26 +70,33 @@ def assign_shards(
     )
 
     capacity = int(totals["size"] / shards * (1 + slack))
-    order = [F.xxhash64("node"), "node"]
-    nodes, loads = _settled(_fill(nodes, order, linked["size"], [0] * shards), shards)
+    nodes, loads = _settled(_fill(nodes, ["node"], linked["size"], [0] * shards), shards)
+    full: set[int] = set()
     for seed in range(max_passes):
-        moves = _moves(nodes, arcs, [capacity - load for load in loads], seed)
-        if moves is None:
+        room = [capacity - load for load in loads]
+        # A shard that has had to turn documents away is only asked for the room that it has.
+        largest = [room[shard] if shard in full else capacity for shard in range(shards)]
+        wishes, wished = stage_and_measure(_wishes(nodes, arcs, largest), size=F.sum("size"))
+        if not wished["size"]:
             break
-        moved = nodes.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
-        before, (nodes, loads) = nodes, _settled(moved.drop("target"), shards)
-        release(before)
+        queues = _queues(wishes, arcs, seed)
+        flows = _flows(queues, step=wished["size"] * shards // _QUEUE_SUMS + 1)
+        quotas = _quotas(room, flows)
+        full |= {target for _, target, claimed in flows if claimed > quotas[target]}
+        moves = queues.where(F.col("claimed") <= F.get(_longs(quotas), "target"))
+        moved = nodes.join(moves.select("node", "target"), "node", "left")
+        moved = moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
+        before, (nodes, loads) = nodes, _settled(moved, shards)
+        release(before, wishes, queues)
 
     placed = skew_join(rows, nodes.select(F.col("node").alias("doc_id"), "shard"), "doc_id", "left")
     placed = stage(placed.drop("digest"))
-    release(rows, arcs, nodes)
-    order = [F.xxhash64("doc_id", "text_crc32"), "doc_id", "size", "text_crc32"]
     free = placed.where(F.isnull("shard")).drop("shard")
-    filled = _fill(free, order, totals["size"] - linked["size"], loads)
+    filled = _fill(free, free.columns, totals["size"] - linked["size"], loads)
     everything = stage(placed.dropna(subset="shard").union(filled))
-    numbered = number_rows(everything, [F.xxhash64(order[0]), *order[1:]], "slot", ["shard"])
-    release(placed, everything)
-    return numbered.withColumn("slot", F.col("slot") - 1)
+    release(rows, arcs, nodes, placed)
+    slotted = _shuffled_totals(everything, everything.columns, F.lit(1), F.col("shard"), shards)
+    return slotted.withColumnRenamed("before", "slot")
 
 
 def _copy_links(rows: DataFrame) -> DataFrame:
@@ -94,12 +105,8 @@ def _copy_links(rows: DataFrame) -> DataFrame:
     return skew_join(rows, groups.where("copies > 1"), "digest").withColumnRenamed("doc_id", "b")
 
 
-def _moves(nodes: DataFrame, arcs: DataFrame, room: Sequence[int], seed: int) -> DataFrame | None:
-    """Choose the nodes that go to a ``target`` shard in this pass; ``None`` if there are none."""
-    wishes, counts = stage_and_measure(_wishes(nodes, arcs, room), wishes=F.count("*"))
-    if not counts["wishes"]:
-        return None
-
+def _queues(wishes: DataFrame, arcs: DataFrame, seed: int) -> DataFrame:
+    """Line up the nodes that may move in this pass, with the size ``claimed`` at each target."""
     # Neighbours that moved at once could swap places for ever, so the better linked one waits.
     turns = wishes.select("node", F.struct("degree", F.xxhash64("node", F.lit(seed)), "node"))
     rivals = skew_join(arcs, turns.toDF("node", "turn"), "node")
@@ -109,12 +116,32 @@ def _moves(nodes: DataFrame, arcs: DataFrame, room: Sequence[int], seed: int) ->
 
     # Of equal gains, small groups go first: they can be completed.
     order = [F.desc("gain"), "crowd", "node"]
-    queued = running_totals(movers, {"claimed": F.col("size")}, order, ["target"])
-    return queued.where(F.col("claimed") <= _of_target(room)).select("node", "target")
+    queues = stage(running_totals(movers, {"claimed": F.col("size")}, order, ["target"]))
+    release(movers)
+    return queues
+
+
+def _flows(queues: DataFrame, step: int) -> dict[tuple[int, int, int], int]:
+    """Sum up stretches of ``step`` bytes by source, target, and the quota that admits them."""
+    stretches = queues.groupBy("shard", "target", F.expr(f"claimed DIV {step}"))
+    sums = stretches.agg(F.max("claimed"), F.sum("size")).collect()
+    return {(source, target, claimed): size for source, target, _, claimed, size in sums}
 
 
-def _wishes(nodes: DataFrame, arcs: DataFrame, room: Sequence[int]) -> DataFrame:
-    """Find each node's best ``target`` among the shards with room, if it would ``gain`` there."""
+def _quotas(room: Sequence[int], flows: Mapping[tuple[int, int, int], int]) -> list[int]:
+    """Find the largest quotas that each shard's room and its sure departures together cover."""
+    while True:
+        quotas = list(room)
+        for (source, _, _), size in flows.items():
+            quotas[source] += size
+        admitted = {flow: size for flow, size in flows.items() if flow[2] <= quotas[flow[1]]}
+        if len(admitted) == len(flows):
+            return quotas
+        flows = admitted
+
+
+def _wishes(nodes: DataFrame, arcs: DataFrame, largest: Sequence[int]) -> DataFrame:
+    """Find each node's best ``target`` that takes its size, if it would ``gain`` there."""
     neighbours = nodes.select("node", "shard", "degree").toDF("other", "target", "crowd")
     votes = (
         skew_join(arcs, neighbours, "other")
@@ -122,31 +149,50 @@ def _wishes(nodes: DataFrame, arcs: DataFrame, room: Sequence[int]) -> DataFrame
         .agg(F.count("*").alias("votes"), F.max("crowd").alias("crowd"))
     )
     at_home = F.col("target") == F.col("shard")
+    fits = F.col("size") <= F.get(_longs(largest), "target")
     offer = F.struct("votes", F.xxhash64("node", "target"), "target", "crowd")
     best = (
         votes.join(nodes, "node")
-        .groupBy("node", "size", "degree")
+        .groupBy(nodes.columns)
         .agg(
             F.sum(F.when(at_home, F.col("votes")).otherwise(0)).alias("held"),
-            F.max(F.when(~at_home & (F.col("size") <= _of_target(room)), offer)).alias("offer"),
+            F.max(F.when(~at_home & fits, offer)).alias("offer"),
         )
     )
     gain = (F.col("offer.votes") - F.col("held")).alias("gain")
-    wishes = best.select("node", "size", "degree", "offer.target", "offer.crowd", gain)
-    return wishes.where("gain > 0")
+    return best.select(*nodes.columns, "offer.target", "offer.crowd", gain).where("gain > 0")
 
 
-def _fill(rows: DataFrame, order: Sequence, total: int, loads: Sequence[int]) -> DataFrame:
-    """Deal rows of ``total`` size out in ``order``, raising the emptiest shards to one level."""
+def _fill(rows: DataFrame, key: Sequence[str], total: int, loads: Sequence[int]) -> DataFrame:
+    """Deal out rows of ``total`` size at random, raising the emptiest shards to one level."""
     lightest = accumulate(sorted(loads))
     level = min(-(-(total + held) // count) for count, held in enumerate(lightest, 1))
     ends = _longs(list(accumulate(max(level - load, 0) for load in loads))[:-1])
-    summed = running_totals(rows, {"_end": F.col("size")}, order)
-    middle = F.expr("_end - size + size DIV 2")
-    shard = F.array_size(F.filter(ends, lambda end: end <= middle))
+    summed = _shuffled_totals(rows, key, F.col("size"), F.lit(0), groups=1)
+    shard = F.array_size(F.filter(ends, lambda end: end <= F.expr("before + size DIV 2")))
     return summed.select(*rows.columns, shard.alias("shard"))
 
 
+def _shuffled_totals(
+    rows: DataFrame, key: Sequence[str], amount: Column, group: Column, groups: int
+) -> DataFrame:
+    """Order each ``group`` by a hash of ``key``, and give each row the ``amount`` ``before`` it.
+
+    Equal ranges of the hash make even slices without a sample, a few for each shuffle partition.
+    """
+    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // groups + 1
+    lot = F.shiftrightunsigned(F.xxhash64(*key), 32)
+    sliced = rows.withColumn("slice", (group * slices + F.shiftright(lot * slices, 32)).cast("int"))
+    sums = dict(sliced.groupBy("slice").agg(F.sum(amount)).collect())
+    starts = [0] * (groups * slices)
+    for at in range(len(starts)):
+        starts[at] = starts[at - 1] + sums.get(at - 1, 0) if at % slices else 0
+    in_slice = Window.partitionBy("slice").orderBy(lot, *key)
+    earlier = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.get(_longs(starts), "slice") + F.zeroifnull(earlier)
+    return sliced.select(*rows.columns, before.alias("before"))
+
+
 def _settled(nodes: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
     """Stage the nodes and add up the size that each shard holds."""
     nodes = stage(nodes)
@@ -154,9 +200,5 @@ def _settled(nodes: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
     return nodes, [loads.get(shard, 0) for shard in range(shards)]
 
 
-def _of_target(values: Sequence[int]) -> Column:
-    return F.get(_longs(values), "target")
-
-
 def _longs(values: Sequence[int]) -> Column:
-    return F.lit(list(values)).cast("array<long>")
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<long>")

@@ -57,6 +57,13 @@ def test_propagation_gathers_communities(spark):
     assert cut_after(30) == 0
 
 
+def test_full_shards_swap_documents(spark):
+    texts = [prose(number // 2, 5) for number in range(4000)]
+    placed = by_id(assign_shards(documents(spark, texts), 4, slack=0.002, max_passes=1))
+    assert_even_and_gapless(placed.values(), 4, slack=0.002)
+    assert sum(placed[it]["shard"] == placed[it + 1]["shard"] for it in range(0, 4000, 2)) > 1600
+
+
 def test_odd_rows_and_clashing_columns(cluster_like):
     rows = [(None, "é", None), (None, "é", "a"), *[(1, "é", "a")] * 2, (2, "é", "b")]
     rows += [(3, None, "c"), (4, "", "c"), (5, "x" * 2_000_000, "c")]
