@@ -61,6 +61,14 @@ def sorting_order(keys: np.ndarray) -> np.ndarray:
     return packed & ((1 << position_bits) - 1)
 
 
+def is_repeated(keys: np.ndarray) -> np.ndarray:
+    """Mark the non-negative integers that occur more than once."""
+    order = sorting_order(keys)
+    heads, repeated = run_heads(keys[order]), np.empty(len(keys), bool)
+    repeated[order] = ~(heads & np.roll(heads, -1))
+    return repeated
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unite half-open spans that overlap. Spans that only touch stay apart."""
     order = sorting_order(starts)

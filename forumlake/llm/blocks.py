@@ -42,9 +42,9 @@ class Blocks:
         self._rows = docs.select(block.alias("block"), text_bytes().alias("text"), *carried)
 
     def apply(
-        self, work: Callable[..., Columns | None], columns: str, notes: DataFrame | None = None
+        self, work: Callable[..., Columns], columns: str, notes: DataFrame | None = None
     ) -> DataFrame:
-        """Gather the ``columns`` that ``work`` makes of each block, if it makes any.
+        """Gather the ``columns`` that ``work`` makes of each block.
 
         It gets the rows of the block, with the texts in the same order in every pass, and then the
         rows of ``notes`` with that ``block``, if notes are given.
@@ -52,8 +52,7 @@ class Blocks:
         schema = arrow_schema(columns)
 
         def run(rows: pa.Table, *more: pa.Table) -> pa.Table:
-            result = work(rows.sort_by("text"), *more)
-            return pa.table(dict(result), schema) if result else schema.empty_table()
+            return pa.table(dict(work(rows.sort_by("text"), *more)), schema)
 
         # A fresh projection keeps the columns apart from those of earlier passes behind the notes.
         blocks = self._rows.toDF(*self._rows.columns).groupBy("block")

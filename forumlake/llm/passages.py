@@ -6,24 +6,23 @@ reach, so the suffix array is a sparse one:
 1. Each window has an *anchor*: its quarter-length part with the lowest hash. Equal windows have
    equal anchors at the same offset, and neighbouring windows mostly share theirs. The windows of
    one anchor make up a *segment*.
-2. Anchors are counted over the corpus. Only segments whose anchor recurs are sent, with their
-   bytes, to the bucket of that anchor. A block sends equal segments once.
+2. A block settles the segments that it holds twice, and goes on with one of each, so a large group
+   of copies costs little. Anchors are then counted over the corpus, and only segments whose anchor
+   recurs are sent, with their bytes, to the bucket of that anchor.
 3. A bucket sorts the suffixes that start at its anchors, forwards and backwards; see
    :mod:`.suffix_sort`. Two windows are equal just if their suffixes share an interval of both
    arrays that is deep enough. The repeated spans go back to their blocks and are cut out.
 
-An anchor that is too frequent for one bucket, such as a word of a common footer, is not used. Its
-windows are counted and sent singly, under the hash of the whole window. Hashes only decide where
+An anchor that is too frequent for one bucket, such as a part of a common footer, is not used. Its
+windows are counted one by one. Those that recur travel in runs, equal runs are reduced to one, and
+only that one's windows go to the buckets singly, each under its own hash. Hashes only decide where
 bytes meet; every removal rests on a comparison of the bytes.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -37,7 +36,7 @@ from pyspark.sql import functions as F
 from forumlake.llm import arrays
 from forumlake.llm.blocks import BLOCK_BYTES, Blocks, Census
 from forumlake.llm.suffix_sort import sort_suffixes
-from forumlake.llm.tasks import Columns
+from forumlake.llm.tasks import Columns, arrow_schema
 from forumlake.plans.combining import union_labelled
 
 MIN_BYTES = 200
@@ -50,7 +49,8 @@ _BASE = 0x9E3779B97F4A7C15
 # The symbols of the suffixes that are sorted at a time.
 _SORT_SYMBOLS = 1 << 20
 
-_SEGMENTS = "bucket int, key long, anchor int, bytes binary, block int, places binary"
+# A row without a key is a span that its block has settled. The bucket only hands it on.
+_SEGMENTS = "bucket int, block int, start int, end int, key long, anchor int, bytes binary"
 _SPANS = "block int, starts binary, ends binary"
 _RESULTS = (
     "n_bytes long, n_removed long, n_spans long, "
@@ -81,13 +81,14 @@ def remove_repeats(
     # The text travels beside its row, which only remembers whether there was one.
     row = F.struct("*").withField("text", F.isnotnull("text")).alias("row")
     blocks = Blocks(docs, [row], block_bytes)
-    # Segments overlap, so they can take up to four times the bytes of the text.
-    finder = _Finder(min_bytes, max_anchor_count, Census(blocks.count), 2 * blocks.count)
+    finder = _Finder(min_bytes, max_anchor_count, blocks.count)
 
     anchors = finder.census.take(blocks, finder.anchor_hashes)
-    windows = finder.census.take(blocks, finder.single_window_hashes, anchors)
+    windows = finder.census.take(blocks, finder.crowded_window_hashes, anchors)
     answers = union_labelled({"anchors": anchors, "windows": windows}, "about")
-    segments = blocks.apply(finder.recurring_segments, _SEGMENTS, answers)
+    runs = blocks.apply(finder.recurring_runs, _SEGMENTS, answers)
+    singles = runs.groupBy("bucket").applyInArrow(lambda it: finder.unfold(it), _SEGMENTS)
+    segments = blocks.apply(finder.recurring_segments, _SEGMENTS, anchors).union(singles)
     spans = segments.groupBy("bucket").applyInArrow(lambda it: _spans(it, min_bytes), _SPANS)
 
     cut = blocks.apply(_cut, f"{docs.select(row).schema.toDDL()}, {_RESULTS}", spans)
@@ -106,72 +107,109 @@ class _Segments(NamedTuple):
     anchor: np.ndarray
     hash: np.ndarray
 
-    def where(self, chosen: np.ndarray | slice) -> _Segments:
+    def where(self, chosen: np.ndarray) -> _Segments:
         return _Segments(*(values[chosen] for values in self))
 
+    def ends(self, width: int) -> np.ndarray:
+        return self.first + self.windows - 1 + width
+
+    def contents(self, data: np.ndarray, width: int) -> list[bytes]:
+        view = memoryview(data)
+        return [bytes(view[a:b]) for a, b in zip(self.first.tolist(), self.ends(width).tolist())]
+
+
+_NO_SEGMENTS = _Segments(*np.zeros((3, 0), np.int32), np.zeros(0, np.uint64))
+
 
-@dataclass(frozen=True)
 class _Finder:
-    """The passes over a block that pick the segments worth comparing."""
+    """The passes that pick the segments worth comparing, as rows for the buckets."""
 
-    width: int
-    max_anchor_count: int
-    census: Census
-    buckets: int
+    def __init__(self, width: int, max_anchor_count: int, blocks: int) -> None:
+        self.width, self.max_anchor_count, self.census = width, max_anchor_count, Census(blocks)
+        # Segments overlap, so they can take up to four times the bytes of the text.
+        self._buckets = 2 * blocks
+        self._schema = arrow_schema(_SEGMENTS)
 
     def anchor_hashes(self, rows: pa.Table) -> np.ndarray:
-        return _anchored(*arrays.from_binary(rows["text"]), self.width).hash
+        data, bounds = arrays.from_binary(rows["text"])
+        return self._distinct(_anchored(data, bounds, self.width), data)[0].hash
 
-    def single_window_hashes(self, rows: pa.Table, answers: pa.Table) -> np.ndarray:
-        counts, _ = arrays.from_binary(answers["counts"], np.uint32)
-        if counts.max(initial=0) <= self.max_anchor_count:
-            return np.zeros(0, np.uint64)
-        return self._candidates(rows, answers)[1].hash
+    def recurring_segments(self, rows: pa.Table, answers: pa.Table) -> Columns:
+        data, bounds = arrays.from_binary(rows["text"])
+        segments, settled = self._distinct(_anchored(data, bounds, self.width), data)
+        counts = self.census.counts(segments.hash, answers)
+        recurring = segments.where((counts > 1) & (counts <= self.max_anchor_count))
+        return self._outgoing(rows, recurring, settled)
+
+    def crowded_window_hashes(self, rows: pa.Table, answers: pa.Table) -> np.ndarray:
+        return self._crowded_windows(rows, answers)[0].hash
 
-    def recurring_segments(self, rows: pa.Table, answers: pa.Table) -> Columns | None:
+    def recurring_runs(self, rows: pa.Table, answers: pa.Table) -> Columns:
+        """Join adjacent windows that recur equally often: most likely, they recur together."""
         about_anchors = pc.field("about") == "anchors"
-        anchored, singles = self._candidates(rows, answers.filter(about_anchors))
-        recurs = self.census.counts(singles.hash, answers.filter(~about_anchors)) > 1
-        data = arrays.from_binary(rows["text"])[0].tobytes()
-        places = defaultdict(partial(array, "q"))
-        for segments in (anchored, singles.where(recurs)):
-            for at in range(0, len(segments.first), _STRIDE):
-                some = (values.tolist() for values in segments.where(slice(at, at + _STRIDE)))
-                for first, windows, anchor, key in zip(*some):
-                    content = data[first : first + windows - 1 + self.width]
-                    places[key, anchor - first, content].append(first)
-        if not places:
-            return None
-        keys, anchors, contents = zip(*places)
-        keys = np.array(keys, np.uint64)
+        windows, settled = self._crowded_windows(rows, answers.filter(about_anchors))
+        counts = self.census.counts(windows.hash, answers.filter(~about_anchors))
+        traits = (counts, windows.anchor, windows.first - np.arange(len(counts)))
+        heads = np.flatnonzero(np.any([arrays.run_heads(it) for it in traits], axis=0))
+        runs = windows.where(heads)._replace(windows=np.diff(heads, append=len(counts)))
+        return self._outgoing(rows, runs.where(counts[heads] > 1), settled)
+
+    def unfold(self, rows: pa.Table) -> pa.Table:
+        """Settle the equal runs in a bucket, and split one of each kind into its windows."""
+        settled, runs = _settle_copies(rows)
+        data, bounds = arrays.from_binary(runs["bytes"])
+        windows = np.diff(bounds) - self.width + 1
+        singles = _single_windows(data, bounds[:-1], windows, self.width)
+        shift = np.repeat(runs["start"].to_numpy() - bounds[:-1], windows)
+        blocks = np.repeat(runs["block"].to_numpy(), windows)
+        singles = singles._replace(anchor=singles.first)
+        return pa.table(self._columns(singles, data, blocks, shift, settled), self._schema)
+
+    def _crowded_windows(self, rows: pa.Table, answers: pa.Table) -> tuple[_Segments, _Segments]:
+        """Apply :meth:`_distinct` to the single windows of a block's too frequent anchors."""
+        data, bounds = arrays.from_binary(rows["text"])
+        counts, _ = arrays.from_binary(answers["counts"], np.uint32)
+        if counts.max(initial=0) <= self.max_anchor_count:
+            return _NO_SEGMENTS, _NO_SEGMENTS
+        segments, _ = self._distinct(_anchored(data, bounds, self.width), data)
+        crowded = segments.where(self.census.counts(segments.hash, answers) > self.max_anchor_count)
+        singles = _single_windows(data, crowded.first, crowded.windows, self.width)
+        return self._distinct(singles, data)
+
+    def _outgoing(self, rows: pa.Table, sent: _Segments, settled: _Segments) -> Columns:
+        block, data = rows["block"][0].as_py(), arrays.from_binary(rows["text"])[0]
+        starts, ends = arrays.merged_spans(settled.first, settled.ends(self.width))
+        spans = np.stack([np.full(len(starts), block), starts, ends])
+        return self._columns(sent, data, np.full(len(sent.first), block), 0, spans)
+
+    def _columns(self, sent: _Segments, data: np.ndarray, blocks, shift, spans) -> Columns:
+        """Lay out segments of ``data`` that lie ``shift`` further on in their blocks, and spans."""
+        blanks = [None] * len(spans[0])
         return {
-            "bucket": keys % self.buckets,
-            "key": keys.view(np.int64),
-            "anchor": anchors,
-            "bytes": contents,
-            "block": pa.repeat(rows["block"][0], len(keys)),
-            "places": [firsts.tobytes() for firsts in places.values()],
+            "bucket": np.concatenate([(sent.hash % self._buckets).astype(np.int64), spans[0]]),
+            "block": np.concatenate([blocks, spans[0]]),
+            "start": np.concatenate([sent.first + shift, spans[1]]),
+            "end": np.concatenate([sent.ends(self.width) + shift, spans[2]]),
+            "key": sent.hash.view(np.int64).tolist() + blanks,
+            "anchor": (sent.anchor - sent.first).tolist() + blanks,
+            "bytes": sent.contents(data, self.width) + blanks,
         }
 
-    def _candidates(self, rows: pa.Table, answers: pa.Table) -> tuple[_Segments, _Segments]:
-        """Return the segments whose anchor recurs, and the single windows of too frequent ones."""
-        data, bounds = arrays.from_binary(rows["text"])
-        segments = _anchored(data, bounds, self.width)
-        counts = self.census.counts(segments.hash, answers)
-        is_crowded = counts > self.max_anchor_count
-        starts = arrays.ranges(segments.first[is_crowded], segments.windows[is_crowded])
-        hashes = np.empty(len(starts), np.uint64)
-        for low, high in pairwise(arrays.run_bounds(starts // _STRIDE)):
-            stretch = data[starts[low] : starts[high - 1] + self.width]
-            hashes[low:high] = _rolling_hashes(stretch, self.width)[starts[low:high] - starts[low]]
-        singles = _Segments(starts, np.ones(len(starts), np.int32), starts, _mixed(hashes))
-        return segments.where((counts > 1) & ~is_crowded), singles
+    def _distinct(self, segments: _Segments, data: np.ndarray) -> tuple[_Segments, _Segments]:
+        """Give the first of each kind among a block's segments, and all that it holds twice."""
+        own = np.arange(len(segments.first))
+        alike = np.flatnonzero(arrays.is_repeated(segments.hash >> 32))
+        original, firsts = own.copy(), {}
+        for chosen in np.array_split(alike, len(alike) // _STRIDE + 1):
+            contents = segments.where(chosen).contents(data, self.width)
+            original[chosen] = list(map(firsts.setdefault, contents, chosen.tolist()))
+        return segments.where(original == own), segments.where(arrays.is_repeated(original))
 
 
 def _anchored(data: np.ndarray, bounds: np.ndarray, width: int) -> _Segments:
     """Divide all windows that lie within one text into segments."""
     part = max(1, width // 4)
-    found = [(np.zeros(0, np.int32),) * 3 + (np.zeros(0, np.uint64),)]
+    found = [_NO_SEGMENTS]
     for origin in range(0, len(data) - width + 1, _STRIDE):
         hashes = _rolling_hashes(data[origin : origin + _STRIDE + width - 1], part)
         lowest = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
@@ -191,6 +229,16 @@ def _anchored(data: np.ndarray, bounds: np.ndarray, width: int) -> _Segments:
     return _Segments(*map(np.concatenate, zip(*found)))
 
 
+def _single_windows(data: np.ndarray, first: np.ndarray, windows: np.ndarray, width: int):
+    """Make each window of the given runs a segment with its own hash, anchored at its run."""
+    starts = arrays.ranges(first, windows)
+    hashes = np.empty(len(starts), np.uint64)
+    for low, high in pairwise(arrays.run_bounds(starts // _STRIDE)):
+        stretch = data[starts[low] : starts[high - 1] + width]
+        hashes[low:high] = _rolling_hashes(stretch, width)[starts[low:high] - starts[low]]
+    return _Segments(starts, np.ones_like(starts), np.repeat(first, windows), _mixed(hashes))
+
+
 def _rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash every string of ``length`` bytes, from the prefix sums of a polynomial."""
     powers, inverses = _powers()
@@ -211,21 +259,26 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> 32
 
 
-def _spans(segments: pa.Table, width: int) -> pa.Table:
+def _settle_copies(rows: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """Give the blocks, starts and ends of what is wholly repeated, and one segment of each kind."""
+    segments = rows.drop_null()
+    kinds = arrays.whole(segments["bytes"]).dictionary_encode().indices.to_numpy()
+    settled = [rows.filter(rows["key"].is_null()), segments.filter(arrays.is_repeated(kinds))]
+    spans = [pa.concat_tables(settled)[name].to_numpy() for name in ("block", "start", "end")]
+    return np.stack(spans), segments.take(np.unique(kinds, return_index=True)[1])
+
+
+def _spans(rows: pa.Table, width: int) -> pa.Table:
     """Find what is repeated among the segments of a bucket, as spans for each block."""
-    segments = segments.sort_by("key")
+    settled, segments = _settle_copies(rows)
+    found, segments = [settled], segments.sort_by("key")
     groups = arrays.run_bounds(segments["key"].to_numpy())
-    found = []
     for low, high in arrays.portions(groups, max(1, _SORT_SYMBOLS // width)):
         some = segments[groups[low] : groups[high]]
-        places, place_bounds = arrays.from_binary(some["places"], np.int64)
-        copies = np.diff(place_bounds)
-        repeated = _repeated_windows(some, groups[low : high + 1] - groups[low], copies > 1, width)
+        repeated = _repeated_windows(some, groups[low : high + 1] - groups[low], width)
         row, edge = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
-        row, starts, ends = row[::2], edge[::2], edge[1::2] - 1 + width
-        origins = places[arrays.ranges(place_bounds[row], copies[row])]
-        spans = np.repeat([some["block"].to_numpy()[row], starts, ends], copies[row], axis=1)
-        found.append((spans[0], origins + spans[1], origins + spans[2]))
+        block, origin = (some[name].to_numpy()[row[::2]] for name in ("block", "start"))
+        found.append([block, origin + edge[::2], origin + edge[1::2] - 1 + width])
 
     block, starts, ends = map(np.concatenate, zip(*found))
     order = arrays.sorting_order(block)
@@ -239,9 +292,7 @@ def _spans(segments: pa.Table, width: int) -> pa.Table:
     )
 
 
-def _repeated_windows(
-    segments: pa.Table, groups: np.ndarray, has_copy: np.ndarray, width: int
-) -> np.ndarray:
+def _repeated_windows(segments: pa.Table, groups: np.ndarray, width: int) -> np.ndarray:
     """Tell for each window of each segment whether it occurs again within the segment's group."""
     data, bounds = arrays.from_binary(segments["bytes"])
     anchor, windows = segments["anchor"].to_numpy(), np.diff(bounds) - width + 1
@@ -251,16 +302,13 @@ def _repeated_windows(
     backward, common_behind = sort_suffixes(behind, groups)
     forward_rank, backward_rank = arrays.sorting_order(forward), arrays.sorting_order(backward)
 
-    repeated = has_copy[:, None] & (np.arange(width) < windows[:, None])
+    repeated = np.zeros((len(segments), width), bool)
     for lead in range(int(anchor.max()) + 1):
         # The windows that start this many bytes before their anchor.
         rows = np.flatnonzero((lead <= anchor) & (anchor - lead < windows))
         interval_ahead = np.cumsum(common_ahead < width - lead)[forward_rank[rows]]
         interval_behind = np.cumsum(common_behind < lead)[backward_rank[rows]]
-        kinds = interval_ahead * (len(anchor) + 1) + interval_behind
-        order = arrays.sorting_order(kinds)
-        heads = arrays.run_heads(kinds[order])
-        rows = rows[order[~(heads & np.roll(heads, -1))]]
+        rows = rows[arrays.is_repeated(interval_ahead * (len(anchor) + 1) + interval_behind)]
         repeated[rows, anchor[rows] - lead] = True
     return repeated
 

@@ -12,7 +12,7 @@ import pytest
 from forumlake.llm import jobs, suffix_sort
 from forumlake.llm.passages import remove_repeats
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clutter
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, work_done
 
 REPORT = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes")
 
@@ -75,6 +75,15 @@ def test_texts_are_shuffled_once(cluster_like, sample_dir):
     assert plan.count("FileScan") == 1
 
 
+def test_a_large_group_of_copies_is_settled_within_its_blocks(spark):
+    texts = [prose(1, 300)] * 3000
+    with work_done(spark) as work:
+        cleaned = remove_repeats(documents(spark, texts), max_anchor_count=1000)
+        assert rows_of(cleaned, "text") == [("",)] * 3000
+    # Each row is dealt out twice by the test's own table, once to its block, and once as a span.
+    assert work["shuffled"] < 4 * 3000 + 1000
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     # In UTF-8, "é" and "ĩ" end alike, and "é" and "è" begin alike.
     cleaned = remove_repeats(documents(spark, ["<é shared é>", "[ĩ shared è]"]), 8)
