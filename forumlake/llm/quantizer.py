@@ -54,6 +54,10 @@ class Quantizer:
         """
         width = SUBSPACES * ceil(np.median(np.diff(bounds)) / SUBSPACES)
         sample = unit_rows(flat, bounds, width).astype(np.float32)
+        # Centres fit their own points too well, so the trials are made on others.
+        held_out = min(_TRIAL_PAIRS, len(sample) // 4)
+        trials = np.resize(sample[: held_out or None], (_TRIAL_PAIRS, width))
+        sample = sample[held_out:]
         per_half = max(1, min(ceil(sqrt(lists)), len(sample) // 8))
         centres = np.stack([_k_means(half, per_half) for half in _parts(sample, 2)])
         index = cls(centres, np.zeros(0))
@@ -61,7 +65,6 @@ class Quantizer:
         codewords = [_k_means(part, CODEWORDS) for part in _parts(residuals, SUBSPACES)]
         index = replace(index, codewords=np.stack(codewords))
 
-        trials = sample[-_TRIAL_PAIRS:]
         homes = index.nearest_lists(_turned(trials, min_cosine))
         while (index.nearest_lists(trials) == homes).any(axis=1).mean() < recall:
             index = replace(index, probes=min(ceil(index.probes * 1.25), per_half**2))

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from forumlake.llm.embeddings import embedding_classes
+from forumlake.llm.quantizer import Quantizer
 from tests.llm.support import components, with_clutter
 from tests.support import rows_of, work_done
 
@@ -45,6 +46,14 @@ def test_recall_at_the_threshold_and_no_false_link(spark, clustering):
     assert links.sum() >= 0.95 * true_links.sum() >= 1900
 
 
+def test_probes_suffice_for_new_vectors_when_the_sample_is_small_for_the_lists():
+    random = np.random.default_rng(4)
+    sample, unseen = (unit(random.standard_normal((2000, 64))) for _ in range(2))
+    index = Quantizer.fit(sample.ravel(), 64 * np.arange(2001), 10**8, 0.95, recall=0.97)
+    homes = index.nearest_lists(at_cosine(unseen, 0.95, random))[:, :1]
+    assert (index.nearest_lists(unseen) == homes).any(axis=1).mean() > 0.95
+
+
 def test_a_crowd_is_tiled_and_each_link_counted_once(cluster_like):
     random = np.random.default_rng(2)
     others = unit(random.standard_normal((600, 20)))
