@@ -48,13 +48,11 @@ def remove_boilerplate(
     release(lines)
 
     rows = docs.select(key, F.struct("*").alias("row")).join(cuts, "key", "left")
-    rows = rows.withColumn("lines", _lines("row.text"))
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "cut")
-    shortened = F.array_join(F.transform(staying, lambda at: F.get("lines", at)), "\n")
+    text, its_lines = F.col("row.text"), _lines("row.text")
     cleaned = (
         F.col("row")
-        .withField("text", F.when(F.isnull("cut"), F.col("row.text")).otherwise(shortened))
-        .withField("n_lines", F.zeroifnull(F.array_size("lines")).cast("long"))
+        .withField("text", F.when(F.isnull("cut"), text).otherwise(_without(its_lines, "cut")))
+        .withField("n_lines", F.zeroifnull(F.array_size(its_lines)).cast("long"))
         .withField("n_removed_lines", F.zeroifnull(F.array_size("cut")).cast("long"))
     )
     return rows.select(cleaned.alias("row")).select("row.*")
@@ -77,3 +75,14 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 def _lines(text: str = "text") -> Column:
     return F.split(text, "\n")
+
+
+def _without(lines: Column, positions: str) -> Column:
+    """Join the lines again, except those at the positions."""
+
+    def rejoin(split: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(split) - 1), positions)
+        return F.array_join(F.transform(staying, lambda at: F.get(split, at)), "\n")
+
+    # Only as a lambda's argument are the lines sure to be split once, and not again for each line.
+    return F.transform(F.array(lines), rejoin)[0]

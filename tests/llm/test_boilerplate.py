@@ -46,6 +46,7 @@ def test_a_text_of_very_many_lines(spark):
     own = [f"line {number}" for number in range(100_000)]
     cleaned = remove_boilerplate(documents(spark, ["\nfooter\n".join(own), "footer"]), min_sites=2)
     assert rows_of(cleaned, "doc_id", "text") == [(0, "\n".join(own)), (1, "")]
+    assert rows_of(cleaned.where("text != ''"), "doc_id") == [(0,)]
 
 
 def test_empty_table(spark):
