@@ -57,6 +57,8 @@ def with_computed(
             length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
             for first, end in portions(bounds_of(length(values).to_numpy()), portion):
                 yield pa.record_batch(dict(compute(values[first:end])), schema).to_struct_array()
+        # The worker lives on, and its next task may need the memory for numpy instead.
+        pa.default_memory_pool().release_unused()
 
     # As a deterministic function, it would be run a second time for any filter on its results.
     computed = F.arrow_udf(run, columns).asNondeterministic()(source)
