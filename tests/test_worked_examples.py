@@ -69,6 +69,7 @@ CALLS = {
 # Accounts 1 and 2 share 9 of 11 questions, as do 2 and 3, but 1 and 3 share only 8 of 12.
 RING = GARDEN | {
     "users": [*GARDEN["users"], (4, "Dee", "Lake")],
+    "replies": [(1, "Same", None, 1, 1), (4, "Same", None, 1, 1), (5, "Same ", None, 1, 1)],
     "question_likes": [
         *((100 * user + it, user, 10 + user + it) for user in (1, 2, 3) for it in range(10)),
         *((it, 4, 1) for it in range(10)),
@@ -76,6 +77,7 @@ RING = GARDEN | {
 }
 IN_A_RING = (10, 0, 0, 2, 0, 0, 2 / 3, pytest.approx(2 / 3), "ring")
 RING_RESULTS = {
+    "double_posts": [("replies", 4, 1)],
     "like_rings": [(1, 1, 3), (2, 1, 3), (3, 1, 3)],
     "like_ring_pairs": [(1, 2, 9, 9 / 11), (2, 3, 9, 9 / 11)],
     "suspicious_liker_scores": [
@@ -97,6 +99,7 @@ RESULTS = {
         (2, "Bo", "Rivers", 1, 1, 3, 2, 1.0),
         (3, "Cam", "Fields", 1, 1, 2, 9, 4.5),
     ],
+    "reply_interactions": [(1, 2, 1, 1, 0), (2, 3, 1, 1, 0), (3, 1, 1, 1, 0)],
     "user_retention": [
         (date(2025, 3, 3), 0, 2, 2, 1.0),
         (date(2025, 3, 3), 2, 2, 1, 0.5),
