@@ -2,7 +2,11 @@
 
 Documents are dealt into blocks of bounded size. Each block sends its distinct hashes to the buckets
 that own them, as packed arrays, and is told how often each occurs in the corpus. So a hash costs a
-few bytes of shuffle, and one that occurs in every document reaches its bucket once per block.
+few bytes of shuffle.
+
+No block or bucket has more than a fixed number of partners. Where there are more blocks than that,
+hashes travel through relays, each of which adds up the counts of some blocks for some buckets. That
+keeps the arrays long, and bounds the rows that a hash found in every document brings to one task.
 
 All passes over the blocks of one query read the same shuffle, so the texts are moved only once.
 """
@@ -10,6 +14,7 @@ All passes over the blocks of one query read the same shuffle, so the texts are
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -20,13 +25,17 @@ from pyspark.sql import functions as F
 from forumlake.llm import arrays
 from forumlake.llm.tasks import Columns, arrow_schema, ship_library, text_bytes
 
-# A task needs about forty times this in memory. The rows that blocks and buckets exchange shrink
-# as the corpus grows, so for terabytes choose blocks as large as the executors allow.
+# A task needs about forty times this in memory.
 BLOCK_BYTES = 3 << 20
 
+# The most partners of a block, relay or bucket. With the default blocks, hashes go straight to
+# their buckets up to 50 GB of text, and through one relay up to 800 TB.
+FAN_OUT = 16_384
+
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 32
 
+# A relay is the ``bucket`` of the questions that it gets, and the ``block`` of those that it asks.
 _QUESTIONS = "bucket int, block int, keys binary, counts binary"
 _ANSWERS = "block int, bucket int, counts binary"
 
@@ -69,8 +78,14 @@ class Census:
     counts are added up, so a count may be too high but never too low.
     """
 
-    def __init__(self, buckets: int) -> None:
+    def __init__(self, buckets: int, fan_out: int = FAN_OUT) -> None:
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        hops = next(hops for hops in count(1) if fan_out**hops >= buckets)
+        partners = next(partners for partners in count(1) if partners**hops >= buckets)
         self._buckets = buckets
+        # For each hop, the number of buckets that one receiver stands for.
+        self._reaches = [partners**hop for hop in reversed(range(hops))]
 
     def take(
         self,
@@ -82,24 +97,16 @@ class Census:
 
         def ask(rows: pa.Table, *more: pa.Table) -> Columns:
             keys, counts = np.unique(self.keys(hashes_of(rows, *more)), return_counts=True)
-            bounds = arrays.run_bounds(keys >> 32)
-            return {
-                "bucket": keys[bounds[:-1]] >> 32,
-                "block": pa.repeat(rows["block"][0], len(bounds) - 1),
-                "keys": arrays.to_binary(keys.astype(np.uint32), bounds),
-                "counts": arrays.to_binary(counts.astype(np.uint32), bounds),
-            }
+            return _questions(keys, counts, rows["block"][0].as_py(), self._reaches[0])
 
-        questions = blocks.apply(ask, _QUESTIONS, notes)
-        return questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
+        return _answers(blocks.apply(ask, _QUESTIONS, notes), *self._reaches)
 
     def counts(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """Look up the count of each of a block's hashes, which must be all that it asked about."""
         keys = self.keys(hashes)
         order = arrays.sorting_order(keys)
-        totals, _ = arrays.from_binary(answers.sort_by("bucket")["counts"], np.uint32)
         counts = np.empty(len(keys), np.int64)
-        counts[order] = np.repeat(totals, np.diff(arrays.run_bounds(keys[order])))
+        counts[order] = np.repeat(_totals(answers), np.diff(arrays.run_bounds(keys[order])))
         return counts
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
@@ -107,13 +114,66 @@ class Census:
         return (((hashes >> 32) % self._buckets) << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    keys, bounds = arrays.from_binary(questions["keys"], np.uint32)
-    counts, _ = arrays.from_binary(questions["counts"], np.uint32)
-    order = arrays.sorting_order(keys)
-    runs = arrays.run_bounds(keys[order])
-    totals = np.empty(len(keys), np.uint32)
-    totals[order] = np.repeat(arrays.sums(counts[order], runs).clip(max=0xFFFFFFFF), np.diff(runs))
-    return questions.select(["block", "bucket"]).append_column(
-        "counts", arrays.to_binary(totals, bounds)
+class _Tally:
+    """The questions that one relay or bucket got, with equal keys brought together."""
+
+    def __init__(self, questions: pa.Table, reach: int) -> None:
+        self._questions = questions
+        self._keys, self._bounds = arrays.from_binary(questions["keys"], _key_type(reach))
+        self._order = arrays.sorting_order(self._keys)
+        self._runs = arrays.run_bounds(self._keys[self._order])
+
+    def ask_on(self, reach: int) -> Columns:
+        """Put each key to the next hop once."""
+        distinct = self._keys[self._order[self._runs[:-1]]]
+        return _questions(distinct, self._sums(), self._questions["bucket"][0].as_py(), reach)
+
+    def answer(self, heard: pa.Table | None = None) -> pa.Table:
+        """Answer every question, from what was ``heard`` from the next hop if there is one."""
+        totals = self._sums() if heard is None else _totals(heard)
+        counts = np.empty(len(self._keys), np.uint32)
+        counts[self._order] = np.repeat(totals, np.diff(self._runs))
+        addresses = self._questions.select(["block", "bucket"])
+        return addresses.append_column("counts", arrays.to_binary(counts, self._bounds))
+
+    def _sums(self) -> np.ndarray:
+        counts, _ = arrays.from_binary(self._questions["counts"], np.uint32)
+        return arrays.sums(counts[self._order], self._runs).clip(max=0xFFFFFFFF)
+
+
+def _questions(keys: np.ndarray, counts: np.ndarray, sender: int, reach: int) -> Columns:
+    """Pack ascending keys into a row for each range of ``reach`` buckets.
+
+    A range has as many receivers as buckets, and the senders are dealt out among them.
+    """
+    ranges = (keys >> 32) // reach
+    bounds = arrays.run_bounds(ranges)
+    return {
+        "bucket": ranges[bounds[:-1]] * reach + sender % reach,
+        "block": np.full(len(bounds) - 1, sender),
+        "keys": arrays.to_binary(keys.astype(_key_type(reach)), bounds),
+        "counts": arrays.to_binary(counts.astype(np.uint32), bounds),
+    }
+
+
+def _answers(questions: DataFrame, reach: int, *onward: int) -> DataFrame:
+    """Answer the questions of one hop, after passing them along the ``onward`` ones."""
+    received = questions.groupBy("bucket")
+    if not onward:
+        return received.applyInArrow(lambda rows: _Tally(rows, reach).answer(), _ANSWERS)
+    schema = arrow_schema(_QUESTIONS)
+    asked_on = questions.toDF(*questions.columns).groupBy("bucket").applyInArrow(
+        lambda rows: pa.table(_Tally(rows, reach).ask_on(onward[0]), schema), _QUESTIONS
     )
+    paired = received.cogroup(_answers(asked_on, *onward).groupBy("block"))
+    return paired.applyInArrow(lambda rows, heard: _Tally(rows, reach).answer(heard), _ANSWERS)
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """List the counts that a sender was told, in the order of its keys."""
+    return arrays.from_binary(answers.sort_by("bucket")["counts"], np.uint32)[0]
+
+
+def _key_type(reach: int) -> type:
+    """On the last hop a key can do without its bucket, which is the receiver."""
+    return np.uint32 if reach == 1 else np.int64

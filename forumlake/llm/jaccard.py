@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.llm import arrays, classes
-from forumlake.llm.blocks import BLOCK_BYTES, Blocks, Census
+from forumlake.llm.blocks import BLOCK_BYTES, FAN_OUT, Blocks, Census
 from forumlake.llm.signature_tree import similar_pairs, token_bitmaps
 from forumlake.llm.tasks import Columns, shuffles_freed
 from forumlake.llm.words import split_words
@@ -50,12 +50,13 @@ def jaccard_classes(
     count_links: bool = True,
     tree_leaves: int = 1024,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Link the documents whose shingles have a Jaccard similarity of ``min_percent`` or more.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable by
     links) and, with ``count_links``, ``n_links`` (the other rows linked directly). Other columns
-    are left behind. ``tree_leaves`` and ``block_bytes`` only bound the work of a task.
+    are left behind. ``tree_leaves``, ``block_bytes`` and ``fan_out`` only bound the work of a task.
 
     A-Z are lower-cased, ASCII white space separates words, and shingles are compared by a 64-bit
     hash. A text of fewer than ``words`` words is one shingle; a long one is used whole. A text that
@@ -65,7 +66,7 @@ def jaccard_classes(
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
     blocks = Blocks(docs, [F.col("doc_id").cast("long")], block_bytes)
-    census = Census(blocks.count)
+    census = Census(blocks.count, fan_out)
     answers = census.take(blocks, lambda rows: _shingle_sets(rows["text"], words)[0])
     profile = partial(_profile, census=census, words=words, percent=min_percent)
     with shuffles_freed(docs.sparkSession):

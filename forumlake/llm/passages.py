@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm import arrays
-from forumlake.llm.blocks import BLOCK_BYTES, Blocks, Census
+from forumlake.llm.blocks import BLOCK_BYTES, FAN_OUT, Blocks, Census
 from forumlake.llm.suffix_sort import sort_suffixes
 from forumlake.llm.tasks import Columns, arrow_schema
 from forumlake.plans.combining import union_labelled
@@ -63,14 +63,15 @@ def remove_repeats(
     min_bytes: int = MIN_BYTES,
     max_anchor_count: int = 16_384,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from each ``text`` every byte in a string of ``min_bytes`` that also starts elsewhere.
 
     Elsewhere may be in the same text, even overlapping, but no string crosses from one text to the
     next. All occurrences go, and all are judged on the input. Adds ``n_bytes``, ``n_removed``, the
     maximal ``removed_spans`` and their number ``n_spans``, and the ``kept_bytes``. The new ``text``
-    is those bytes, less the remains of any character that a cut went through. ``max_anchor_count``
-    and ``block_bytes`` bound the work of a task and do not change the result.
+    is those bytes, less the remains of any character that a cut went through. ``max_anchor_count``,
+    ``block_bytes`` and ``fan_out`` bound the work of a task and do not change the result.
 
     A null text counts as empty and stays null. Long texts are handled whole. Every row comes back,
     whatever its ``doc_id``; repeated rows are occurrences of each other. An empty table gives an
@@ -81,12 +82,14 @@ def remove_repeats(
     # The text travels beside its row, which only remembers whether there was one.
     row = F.struct("*").withField("text", F.isnotnull("text")).alias("row")
     blocks = Blocks(docs, [row], block_bytes)
-    finder = _Finder(min_bytes, max_anchor_count, blocks.count)
+    finder = _Finder(min_bytes, max_anchor_count, blocks.count, fan_out)
 
     anchors = finder.census.take(blocks, finder.anchor_hashes)
     windows = finder.census.take(blocks, finder.crowded_window_hashes, anchors)
     answers = union_labelled({"anchors": anchors, "windows": windows}, "about")
     runs = blocks.apply(finder.recurring_runs, _SEGMENTS, answers)
+    # A run that every block holds is spread over several buckets, each of which passes one on.
+    runs = runs.withColumn("bucket", F.expr(f"int(bucket + block DIV {fan_out})"))
     singles = runs.groupBy("bucket").applyInArrow(lambda it: finder.unfold(it), _SEGMENTS)
     segments = blocks.apply(finder.recurring_segments, _SEGMENTS, anchors).union(singles)
     spans = segments.groupBy("bucket").applyInArrow(lambda it: _spans(it, min_bytes), _SPANS)
@@ -124,8 +127,9 @@ _NO_SEGMENTS = _Segments(*np.zeros((3, 0), np.int32), np.zeros(0, np.uint64))
 class _Finder:
     """The passes that pick the segments worth comparing, as rows for the buckets."""
 
-    def __init__(self, width: int, max_anchor_count: int, blocks: int) -> None:
-        self.width, self.max_anchor_count, self.census = width, max_anchor_count, Census(blocks)
+    def __init__(self, width: int, max_anchor_count: int, blocks: int, fan_out: int) -> None:
+        self.width, self.max_anchor_count = width, max_anchor_count
+        self.census = Census(blocks, fan_out)
         # Segments overlap, so they can take up to four times the bytes of the text.
         self._buckets = 2 * blocks
         self._schema = arrow_schema(_SEGMENTS)

@@ -65,6 +65,11 @@ def test_classes_are_the_same_where_links_are_not_counted(spark):
     assert rows_of(found) == [row[:3] for row in classes_by_hand(corpus())]
 
 
+def test_classes_are_the_same_where_shingles_are_counted_through_relays(spark):
+    found = jaccard_classes(documents(spark, corpus()), block_bytes=20_000, fan_out=4)
+    assert rows_of(found) == classes_by_hand(corpus())
+
+
 @pytest.mark.parametrize("percent", [30, 80, 100])
 def test_tree_descent_loses_no_pair(percent):
     pick = random.Random(percent)

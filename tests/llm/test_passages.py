@@ -31,6 +31,10 @@ def cleaned_by_hand(texts, width: int = 200) -> list[tuple]:
     return rows
 
 
+def final_plan(collected) -> str:
+    return collected._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def corpus() -> list[str | None]:
     passage, letters = prose(1, 70), prose(2, 400).encode("ascii", "ignore").decode()
     return [
@@ -51,6 +55,15 @@ def test_equals_counting_every_window(cluster_like, max_anchor_count):
     assert rows_of(cleaned, *REPORT) == cleaned_by_hand(corpus())
 
 
+def test_relays_change_nothing_and_move_no_text_again(cluster_like, tmp_path):
+    documents(cluster_like, corpus()).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = jobs.read_table(cluster_like, str(tmp_path))
+    cleaned = remove_repeats(docs, max_anchor_count=3, block_bytes=12_000, fan_out=3)
+    report = cleaned.select(*REPORT)
+    assert sorted(report.collect()) == cleaned_by_hand(corpus())
+    assert final_plan(report).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("width", [1, 13, 16])
 def test_two_letter_noise_where_near_misses_abound(spark, width):
     pick = random.Random(width)
@@ -71,8 +84,7 @@ def test_job_reads_a_long_text_to_its_end(spark, tmp_path):
 def test_texts_are_shuffled_once(cluster_like, sample_dir):
     cleaned = jobs.passage_dedup(cluster_like, sample_dir)
     cleaned.collect()
-    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1
+    assert final_plan(cleaned).count("FileScan") == 1
 
 
 def test_a_large_group_of_copies_is_settled_within_its_blocks(spark):
