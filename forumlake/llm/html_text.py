@@ -6,11 +6,14 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import accumulate
+from math import inf
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from forumlake.llm.html_styles import Marks, StyleSheet
 from forumlake.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page, tags
 from forumlake.llm.tasks import Columns, text_bytes, with_computed
 
@@ -30,9 +33,23 @@ _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table")
 _ON_OWN_LINE = BLOCKS | tags("caption option textarea tr")
 _INDENTED = tags("blockquote dd")
 
+# The numberings of CSS, as the ``type`` attribute of a list spells them.
+_NUMBERINGS = {
+    "none": "none",
+    "disc": "disc",
+    "decimal": "1",
+    "lower-alpha": "a",
+    "upper-alpha": "A",
+    "lower-roman": "i",
+    "upper-roman": "I",
+}
+# Roman numerals with their values, largest first.
+_ROMAN = dict(
+    m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1
+)
+
 _IS_VISIBLE = {"visible": True, "hidden": False, "collapse": False}
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -40,9 +57,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and all visible ``text`` of each page's ``html``. Nothing is shuffled.
 
     Blocks start a new line, and paragraphs, headings, lists and tables get a blank line around
-    them. List items have a bullet or number and a hanging indent, and table cells line up.
-    Scripts, comments, closed dialogs and details are left out, as is whatever an attribute, an
-    inline style, or a rule of the page for one tag, class or id hides.
+    them. List items have a bullet, number or letter and a hanging indent, and table cells line up.
+    Scripts, comments, closed dialogs and details are left out, as is whatever an attribute or the
+    cascade of the page's own styles hides; see :mod:`.html_styles`.
 
     Null or empty HTML gives an empty text, and a page without a title a null one. Broken markup is
     repaired, and long or deeply nested pages are rendered whole. Each row is handled alone, so
@@ -60,14 +77,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(html: str) -> tuple[str | None, str]:
     """Return the title and the visible text of one page."""
     page = Page(html)
-    layout = _Layout(_style_rules("\n".join(page.styles)))
-    return page.title, "\n".join(layout.lines(page.root, _Style()))
+    sheet = StyleSheet("\n".join(page.styles))
+    lines = _Layout(sheet).lines(page.root, _Style(path=(sheet.marks(page.root),)))
+    return page.title, "\n".join(lines)
 
 
 class _Style(NamedTuple):
-    """How an element is shown. Only ``display`` is not inherited."""
+    """How an element is shown. ``path`` has the marks of its ancestors and then its own."""
 
+    path: tuple[Marks, ...]
     display: str = ""
+    to_right: bool = False
+    numbering: str = "disc"
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -125,8 +146,8 @@ class _Flow:
 
 
 class _Layout:
-    def __init__(self, rules: dict[str, dict[str, str]]) -> None:
-        self._rules = rules
+    def __init__(self, sheet: StyleSheet) -> None:
+        self._sheet = sheet
 
     def lines(self, element: Element, style: _Style) -> list[str]:
         """Lay out the content of an element in a box of its own."""
@@ -135,16 +156,18 @@ class _Layout:
         return flow.finish()
 
     def _fill(self, flow: _Flow, parent: Element, parent_style: _Style) -> None:
-        number = _integer(parent, "start", 1)
-        for child, style in self._shown(parent, parent_style):
-            if isinstance(child, str) or child.tag != "li" or style.display.startswith("inline"):
+        shown = list(self._shown(parent, parent_style))
+        step = -1 if parent.tag == "ol" and "reversed" in parent.attributes else 1
+        number = _integer(parent, "start", 1 if step == 1 else sum(_is_item(*it) for it in shown))
+        for child, style in shown:
+            if not _is_item(child, style):
                 self._place(flow, child, style)
                 continue
             number = _integer(child, "value", number)
-            marker = f"{number}. " if parent.tag == "ol" else "* "
+            marker = _marker(style.numbering, number)
             flow.end_block()
             flow.add(_hanging(marker, self.lines(child, style._replace(in_list=True))))
-            number += 1
+            number += step
 
     def _place(self, flow: _Flow, node: Element | str, style: _Style) -> None:
         if isinstance(node, str):
@@ -167,7 +190,7 @@ class _Layout:
     def _table(self, flow: _Flow, table: Element, table_style: _Style) -> None:
         """Lay out the cells on a grid. The caption and any stray content go above it."""
         rows: list[list[_Cell]] = []
-        taken_until: dict[int, int] = {}
+        taken_until: dict[int, float] = {}
 
         def visit(parent: Element, parent_style: _Style) -> None:
             column = 0
@@ -181,13 +204,14 @@ class _Layout:
                     while taken_until.get(column, 0) > len(rows):
                         column += 1
                     span = min(max(_integer(child, "colspan", 1), 1), _MAX_COLUMN_SPAN)
-                    until = len(rows) + _integer(child, "rowspan", 1)
+                    until = len(rows) + (_integer(child, "rowspan", 1) or inf)
                     taken_until.update(dict.fromkeys(range(column, column + span), until))
-                    to_right = child.attributes.get("align", "").lower() == "right"
-                    rows[-1].append(_Cell(column, span, self.lines(child, style), to_right))
+                    rows[-1].append(_Cell(column, span, self.lines(child, style), style.to_right))
                     column += span
                 else:
                     self._place(flow, child, style)
+            if parent.tag in ROW_GROUPS:
+                taken_until.clear()
 
         visit(table, table_style)
         flow.end_block()
@@ -210,23 +234,51 @@ class _Layout:
 
     def _style(self, element: Element, inherited: _Style) -> _Style:
         tag, attributes = element.tag, element.attributes
-        declared = {"white-space": "pre"} if tag in _PREFORMATTED else {}
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-            declared.update(self._rules.get(selector, ()))
-        if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
-            declared["display"] = "none"
-        if "style" in attributes:
-            declared.update(_declarations(attributes["style"]))
-        visibility, spacing = declared.get("visibility"), declared.get("white-space")
+        path = (*inherited.path, self._sheet.marks(element))
+        declared = self._sheet.properties(path, attributes.get("style"))
+        is_closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+        spacing = declared.get("white-space", "pre" if tag in _PREFORMATTED else None)
         return _Style(
-            declared.get("display", ""),
-            _IS_VISIBLE.get(visibility, inherited.visible),
+            path,
+            declared.get("display", "none" if is_closed else ""),
+            declared.get("text-align", attributes.get("align", "")).lower() == "right",
+            _numbering(element, declared.get("list-style", "")) or inherited.numbering,
+            _IS_VISIBLE.get(declared.get("visibility"), inherited.visible),
             spacing.startswith("pre") if spacing else inherited.preformatted,
             inherited.in_list,
         )
 
 
+def _is_item(node: Element | str, style: _Style) -> bool:
+    return not isinstance(node, str) and node.tag == "li" and not style.display.startswith("inline")
+
+
+def _numbering(element: Element, list_style: str) -> str | None:
+    """Say how a list or an item marks its items, if it has a say."""
+    if element.tag != "li" and element.tag not in LISTS:
+        return None
+    styled = [_NUMBERINGS[word] for word in list_style.split() if word in _NUMBERINGS]
+    usual = {"ol": "1", "li": None}.get(element.tag, "disc")
+    choices = (*styled, element.attributes.get("type"))
+    return next((it for it in choices if it in _NUMBERINGS.values()), usual)
+
+
+def _marker(numbering: str, number: int) -> str:
+    """Write what stands before an item. A number that has no letters is written in digits."""
+    if numbering in ("none", "disc"):
+        return "* " if numbering == "disc" else ""
+    letters = ""
+    if numbering in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            letters = ascii_lowercase[letter] + letters
+    elif numbering in ("i", "I") and 0 < number < 4000:
+        for numeral, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            letters += numeral * times
+    return f"{(letters.upper() if numbering.isupper() else letters) or number}. "
+
+
 def _is_block(tag: str, display: str) -> bool:
     if display.startswith("inline") or display == "contents":
         return tag == "table"
@@ -272,23 +324,3 @@ def _width(line: str) -> int:
 def _integer(element: Element, attribute: str, default: int) -> int:
     found = attribute in element.attributes and _INTEGER.match(element.attributes[attribute])
     return int(found[1]) if found else default
-
-
-def _style_rules(sheet: str) -> dict[str, dict[str, str]]:
-    """Read the declarations for each selector, skipping conditional groups such as ``@media``."""
-    rules: dict[str, dict[str, str]] = {}
-    pieces = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet))
-    heads: list[str] = []
-    for text, brace in zip(pieces[::2], pieces[1::2]):
-        if brace == "{":
-            heads.append(text.rpartition(";")[2])
-        elif heads and (selectors := heads.pop()) and not heads:
-            declared = _declarations(text)
-            for selector in selectors.split(","):
-                rules.setdefault(selector.strip(), {}).update(declared)
-    return rules
-
-
-def _declarations(text: str) -> dict[str, str]:
-    pairs = (part.partition(":") for part in text.lower().replace("!important", "").split(";"))
-    return {name.strip(): value.strip() for name, _, value in pairs}

@@ -18,6 +18,19 @@ LAYOUTS = {
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>g": (
         "* a\n* b\n  9. c\n     d\n  10. e\n* f\n\ng"
     ),
+    "<ol type=a start=26><li>x<li>y<ol type=I start=1994><li>z</ol></ol>": (
+        "z. x\naa. y\n    MCMXCIV. z"
+    ),
+    "<ol reversed><li>a<li hidden>b<li>c</ol>": "2. a\n1. c",
+    "<ol type=i start=0><li>a<li>b<li type=A>c</ol>": "0. a\ni. b\nB. c",
+    "<style>ul{list-style: none inside}ol{list-style-type:upper-alpha}</style>"
+    "<ul><li>a<ol><li>b</ol></ul>": "a\nA. b",
+    "<style>.sum{text-align:right}</style><table><tr><td>total<tr><td class=sum>7</table>": (
+        "total\n    7"
+    ),
+    "<table><thead><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>": (
+        "a  b\n   c\nd  e"
+    ),
     "<dl><dt>term<dd>sense<dt>other</dl><blockquote>said</blockquote>": (
         "term\n  sense\nother\n\n  said"
     ),
@@ -46,6 +59,15 @@ HIDDEN = [
     "<details><summary>yes</summary>no</details><dialog>no</dialog>",
     "<svg><title>no</title><defs/><text>yes</text></svg><noscript>no</noscript>",
     "<table><tr hidden><td>no<tr><td hidden>no<td>yes</table>",
+    "<style>.tab.on{display:block}.tab{display:none}</style><p class=tab>no<p class='tab on'>yes",
+    "<style>.a{display:none}.b{display:block}</style><p class='b a'>yes<p class=a>no",
+    "<style>NAV b{display:none}</style><nav><i><b>no</b></i></nav><b>yes</b>",
+    "<style>p > b, p>i u{display:none}</style><p><b>no</b><i><i><u>no</u><b>yes</b>",
+    "<style>[data-state='shut'], *[inert]{display:none}</style>"
+    "<p data-state=shut>no<p inert>no<p data-state=open>yes",
+    "<style>b{display:none ! important}i{display:none}</style>"
+    "<b style=display:inline>no</b><i style=display:inline>yes</i>",
+    "<style>p:hover, p::after, b + p, > p, :is(a, p, b) i, {display:none}</style><p>yes",
 ]
 
 
@@ -74,6 +96,10 @@ def test_any_depth_is_rendered_whole(opening):
     assert render(f"{opening} x " * 3000)[1].count("x") == 3000
 
 
+def test_a_long_selector_on_a_deep_page_does_not_backtrack():
+    assert render(f"<style>p {'div ' * 60}{{display:none}}</style>{'<div>' * 140}x")[1] == "x"
+
+
 def test_an_endless_character_number_is_replaced():
     assert render(f"a&#{'9' * 5000};b")[1] == "a\ufffdb"
 
