@@ -104,3 +104,15 @@ def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
     lines.write.parquet(str(tmp_path / "raw_replies.parquet"))
     with pytest.raises(ValueError, match="lacks user_text"):
         feeds.read_feed(spark, str(tmp_path), feeds.RAW_REPLIES)
+
+
+@pytest.mark.parametrize("column", ["id", "saved_at", "lname"])
+def test_every_file_of_a_save_log_is_checked(spark, tmp_path, monkeypatch, column):
+    path = str(tmp_path / "user_saves.parquet")
+    monkeypatch.setattr(feeds, "checked_path", lambda *_: path)
+    calls = frame(spark, "user_saves", [(1, None, None, "Dee", None)])
+    calls.write.parquet(path)
+    assert rows_of(feeds.read_feed(spark, str(tmp_path), feeds.USER_SAVES)) == rows_of(calls)
+    calls.drop(column).write.parquet(path, mode="append")
+    with pytest.raises(PySparkException, match=f"a file of user_saves lacks {column}"):
+        feeds.read_feed(spark, str(tmp_path), feeds.USER_SAVES).collect()

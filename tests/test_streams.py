@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from forumlake import Store
 from forumlake.jobs import streams
+from forumlake.sources import feeds
 from forumlake.sources.store import Replace
+from forumlake.streaming.runner import run_stream
 from tests.awkward_forum import START
-from tests.support import GARDEN, frame, rows_of, work_done, write_folder
+from tests.support import GARDEN, arrow_table, frame, rows_of, work_done, write_folder
 
 
 @pytest.fixture
@@ -77,6 +81,27 @@ def test_a_stream_without_a_declared_column_is_refused(spark, deliver, tmp_path)
         deliver(streams.stream_save_replies, **GARDEN)
 
 
+def test_a_later_file_without_a_column_stops_the_stream_before_it_commits(spark, deliver, tmp_path):
+    job, edit = streams.stream_save_replies, (1, None, 1, "Edited", None, 1, 1)
+    before = rows_of(deliver(job, **GARDEN, reply_saves=[edit]))
+    later = arrow_table("reply_saves", [(2, *edit[1:])]).drop_columns("id")
+    pq.write_table(later, tmp_path / "data" / "reply_saves.parquet" / "later.parquet")
+    with pytest.raises((PySparkException, ValueError), match="lacks id"):
+        deliver(job)
+    assert rows_of(Store(spark, str(tmp_path / "out")).read("replies")) == before
+
+
+def test_a_file_that_arrives_after_a_stream_was_opened_is_checked_too(spark, tmp_path):
+    call = (1, None, 1, "Edited", None, 1, 1)
+    calls = feeds.read_stream(
+        spark, write_folder(tmp_path, {"reply_saves": [call]}), feeds.REPLY_SAVES, 10
+    )
+    later = arrow_table("reply_saves", [call]).drop_columns("id")
+    pq.write_table(later, tmp_path / "reply_saves.parquet" / "later.parquet")
+    with pytest.raises(PySparkException, match="a file of reply_saves lacks id"):
+        run_stream(calls, Store(spark, str(tmp_path / "out")), lambda batch: [])
+
+
 def edge_call(number):
     return (number, START + timedelta(minutes=number), "question_likes", None, number % 40, 1)
 
