@@ -6,18 +6,22 @@ which are enough to audit a run or to compare two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.llm import bpe, packing
+from forumlake.llm import bpe, infilling, packing
 from forumlake.llm.boilerplate import remove_boilerplate
 from forumlake.llm.embeddings import embedding_classes
 from forumlake.llm.html_text import extract_text
 from forumlake.llm.jaccard import jaccard_classes
 from forumlake.llm.passages import remove_repeats
+from forumlake.llm.personal_data import BASE_KINDS, find_personal_data
 from forumlake.llm.quality import judge_quality
+from forumlake.llm.search import search
+from forumlake.llm.search_index import write_index
 from forumlake.llm.sharding import assign_shards
 from forumlake.llm.token_files import read_token_files, write_token_files
+from forumlake.plans.joins import widened
 from forumlake.plans.staging import scratch_folder
 
 
@@ -98,6 +102,46 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a random middle part of nine texts in ten to the end, and check that it moves back."""
+    moved = infilling.move_middles(widened(read_table(spark, data_dir)).select("doc_id", "text"))
+    return moved.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def ranked_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index the documents, and find the 50 that best match each item of the benchmark."""
+    path = out_dir or scratch_folder(spark).new_child()[0]
+    index = write_index(widened(read_table(spark, data_dir)), path)
+    return search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the addresses, numbers, accounts and secrets in each document."""
+    found = find_personal_data(widened(read_table(spark, data_dir)).select("doc_id", "text"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+        return F.array_join(spelled, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -107,6 +151,9 @@ JOBS = {
         jaccard_join,
         embedding_dedup,
         passage_dedup,
+        personal_data,
+        ranked_search,
+        fill_in_middle,
         bpe_round_trip,
         balanced_shards,
         token_files,

@@ -1,6 +1,6 @@
 """Plain statements of what some jobs return, in DuckDB's dialect, to test the jobs against.
 
-They expect the view ``documents``, and favour being obviously right over being fast.
+They expect the views ``documents`` and ``benchmark``, and favour being plainly right over speed.
 """
 
 LINE_DEDUP = r"""
@@ -56,3 +56,60 @@ SELECT doc_id, n_shingles, min(reached) AS component_id,
        (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+FILL_IN_MIDDLE = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n, list_transform(
+        [1, 9, 17, 25], lambda i: ('0x' || substr(sha256('1:' || doc_id), i, 8))::BIGINT
+    ) AS h
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, n,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           '<P>' || substr(whole, 1, low) AS p,
+           '<M>' || substr(whole, low + 1, high - low) AS m,
+           '<S>' || substr(whole, high + 1) AS s,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       CASE WHEN form != 'plain' THEN low END AS prefix_chars,
+       CASE WHEN form != 'plain' THEN high - low END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END)
+           AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+RANKED_SEARCH = r"""
+WITH terms AS (
+    SELECT is_query, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (
+        SELECT false AS is_query, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark
+    )
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_query GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS total FROM postings
+), norms AS (
+    SELECT doc_id, 50 + (50 * sum(tf) * docs) // total AS m
+    FROM postings, corpus GROUP BY doc_id, docs, total
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, docs
+), scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_query)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

@@ -46,16 +46,18 @@ def with_computed(
 ) -> DataFrame:
     """Add the ``columns`` that ``compute`` derives from ``source``, replacing any of their names.
 
-    ``source`` holds bytes or lists, and no null. ``compute`` gets whole values that together have
-    about ``portion`` elements. The other columns never leave the JVM, and nothing is shuffled.
+    ``source`` holds bytes or lists, or structs that begin with one of those, and no null.
+    ``compute`` gets whole values that together have about ``portion`` elements. The other columns
+    never leave the JVM, and nothing is shuffled.
     """
     ship_library(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-            for first, end in portions(bounds_of(length(values).to_numpy()), portion):
+            sized = values.field(0) if pa.types.is_struct(values.type) else values
+            length = pc.list_value_length if pa.types.is_list(sized.type) else pc.binary_length
+            for first, end in portions(bounds_of(length(sized).to_numpy()), portion):
                 yield pa.record_batch(dict(compute(values[first:end])), schema).to_struct_array()
         # The worker lives on, and its next task may need the memory for numpy instead.
         pa.default_memory_pool().release_unused()

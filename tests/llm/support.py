@@ -94,7 +94,8 @@ def library_ids(text: str | None, path: str | None = None) -> list[int]:
 
 
 def stated(statement: str, data_dir: str) -> pa.Table:
-    """Run SQL in DuckDB over the documents of a data folder."""
+    """Run SQL in DuckDB over the documents and the benchmark of a data folder."""
     with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table()
