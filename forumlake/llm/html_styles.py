@@ -3,18 +3,19 @@
 An element is known by its *marks*: its tag, ``#id``, each ``.class``, and each ``[attribute]`` with
 and without its value. Selectors may combine marks, and name parents and ancestors. Any other
 selector, and any conditional group such as ``@media``, is taken not to apply.
+
+A selector is a chain of steps. Each element hands down to its children the steps that it and its
+ancestors have completed, so matching never looks back up the tree, however deep that is.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from forumlake.llm.html_tree import Element
 
-Marks = frozenset[str]
-
 _PROPERTIES = frozenset(
     "display list-style list-style-type text-align visibility white-space".split()
 )
@@ -30,11 +31,23 @@ class _Declared(NamedTuple):
     important: dict[str, str]
 
 
+class Progress(NamedTuple):
+    """The steps, by number, that an element completes, and those that it or an ancestor does."""
+
+    own: frozenset[int] = frozenset()
+    so_far: frozenset[int] = frozenset()
+
+
 class _Step(NamedTuple):
-    """The ``marks`` that an element needs, and whether the step before must be its parent."""
+    """The ``marks`` that an element needs, and the step ``before`` on its parent or an ancestor."""
 
-    marks: set[str]
+    marks: frozenset[str]
     is_child: bool
+    before: int | None = None
+
+    def follows(self, parent: Progress) -> bool:
+        done = parent.own if self.is_child else parent.so_far
+        return self.before is None or self.before in done
 
 
 class _Rule(NamedTuple):
@@ -44,42 +57,40 @@ class _Rule(NamedTuple):
     steps: list[_Step]
     declared: _Declared
 
-    def matches(self, path: Sequence[Marks]) -> bool:
-        places: Sequence[int] = [len(path) - 1]
-        for marks, is_child in reversed(self.steps):
-            fitting = [at for at in places if marks <= path[at]]
-            if not fitting:
-                return False
-            places = [at - 1 for at in fitting if at] if is_child else range(fitting[-1])
-        return True
-
 
 class StyleSheet:
-    """The rules of a page, each filed under one mark that its elements must have."""
+    """The rules of a page. Each step is filed under one mark that its elements must have."""
 
     def __init__(self, text: str) -> None:
-        self._rules: dict[str, list[_Rule]] = {}
-        for position, (selectors, body) in enumerate(_outermost_rules(text)):
-            if any(declared := _declarations(body)):
-                for selector in selectors.split(","):
-                    if rule := _rule(selector, position, declared):
-                        mark = min(rule.steps[-1].marks - {"*"}, default="*")
-                        self._rules.setdefault(mark, []).append(rule)
-
-    def marks(self, element: Element) -> Marks:
-        """List what a selector could ask of an element; nothing if the page has no rules."""
-        if not self._rules:
-            return frozenset()
-        attributes = element.attributes
-        marks = ["*", element.tag, f"#{attributes.get('id', '')}"]
-        marks += [f".{name}" for name in attributes.get("class", "").split()]
-        for name, value in attributes.items():
-            marks += f"[{name}]", f"[{name}={value}]"
-        return frozenset(marks)
-
-    def properties(self, path: Sequence[Marks], inline: str | None) -> dict[str, str]:
-        """Run the cascade for the last element of a path from the root, with its inline style."""
-        rules = [it for mark in path[-1] for it in self._rules.get(mark, ()) if it.matches(path)]
+        numbers: dict[_Step, int] = {}
+        self._rules_ending: dict[int, list[_Rule]] = {}
+        for rule in _rules(text):
+            last = None
+            for step in rule.steps:
+                last = numbers.setdefault(step._replace(before=last), len(numbers))
+            self._rules_ending.setdefault(last, []).append(rule)
+        self._steps: dict[str, list[tuple[_Step, int]]] = {}
+        for step, number in numbers.items():
+            self._steps.setdefault(min(step.marks - {"*"}, default="*"), []).append((step, number))
+
+    def advance(self, element: Element, parent: Progress) -> Progress:
+        """Find the steps that an element completes, given those of its parent."""
+        if not self._steps:
+            return parent
+        marks = _marks(element)
+        own = frozenset(
+            number
+            for mark in marks
+            for step, number in self._steps.get(mark, ())
+            if step.marks <= marks and step.follows(parent)
+        )
+        return Progress(own, parent.so_far if own <= parent.so_far else parent.so_far | own)
+
+    def properties(self, progress: Progress, inline: str | None) -> dict[str, str]:
+        """Run the cascade for an element, with its inline style."""
+        if not progress.own and not inline:
+            return {}
+        rules = [rule for number in progress.own for rule in self._rules_ending.get(number, ())]
         layers = [it.declared for it in sorted(rules, key=lambda it: it.precedence)]
         if inline:
             layers.append(_declarations(inline))
@@ -89,6 +100,21 @@ class StyleSheet:
         return properties
 
 
+def _marks(element: Element) -> set[str]:
+    attributes = element.attributes
+    marks = {"*", element.tag, f"#{attributes.get('id', '')}"}
+    marks.update(f".{name}" for name in attributes.get("class", "").split())
+    for name, value in attributes.items():
+        marks.update((f"[{name}]", f"[{name}={value}]"))
+    return marks
+
+
+def _rules(sheet: str) -> Iterator[_Rule]:
+    for position, (selectors, body) in enumerate(_outermost_rules(sheet)):
+        if any(declared := _declarations(body)):
+            yield from filter(None, (_rule(it, position, declared) for it in selectors.split(",")))
+
+
 def _outermost_rules(sheet: str) -> Iterator[tuple[str, str]]:
     """List the selectors and the body of each rule that lies in no other."""
     pieces = re.split(r"([{}])", _COMMENT.sub("", sheet))
@@ -102,16 +128,17 @@ def _outermost_rules(sheet: str) -> Iterator[tuple[str, str]]:
 
 
 def _rule(selector: str, position: int, declared: _Declared) -> _Rule | None:
-    steps, specificity = [_Step(set(), False)], {"id": 0, "name": 0, "tag": 0}
+    steps, specificity = [_Step(frozenset(), False)], {"id": 0, "name": 0, "tag": 0}
     for part in _SELECTOR_PART.finditer(selector.strip()):
         kind, mark = part.lastgroup, part[0].replace('"', "").replace("'", "")
         if kind is None:
             return None
         if kind in specificity:
-            steps[-1].marks.add(mark.lower() if kind == "tag" else mark)
+            marks = steps[-1].marks | {mark.lower() if kind == "tag" else mark}
+            steps[-1] = steps[-1]._replace(marks=marks)
             specificity[kind] += mark != "*"
         else:
-            steps.append(_Step(set(), kind == "child"))
+            steps.append(_Step(frozenset(), kind == "child"))
     is_whole = all(step.marks for step in steps)
     return _Rule((*specificity.values(), position), steps, declared) if is_whole else None
 

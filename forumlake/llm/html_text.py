@@ -1,37 +1,55 @@
-"""The visible text of web pages, laid out as a browser would: paragraphs, lists and tables."""
+"""The visible text of web pages, laid out as a browser would: paragraphs, lists and tables.
+
+Pages may be nested to any depth, so the layout does not recurse. Each of its steps is a generator
+that yields the steps which must be done before it goes on, and one loop keeps the stack of them.
+"""
 
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Iterator
-from itertools import accumulate
-from math import inf
 from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from forumlake.llm.html_styles import Marks, StyleSheet
+from forumlake.llm.html_styles import Progress, StyleSheet
+from forumlake.llm.html_tables import GUTTER, PAGE_WIDTH, Grid
 from forumlake.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page, tags
 from forumlake.llm.tasks import Columns, text_bytes, with_computed
 
-# Padding aligns columns up to these sizes. A wider cell is written whole and shifts its own row.
-MAX_COLUMN_WIDTH = 80
-MAX_TABLE_WIDTH = 1000
-_MAX_COLUMN_SPAN = 100
-_GUTTER = 2
-
 # What the default style sheet of browsers says about each element.
 _UNRENDERED = tags(
-    "audio canvas datalist defs desc head iframe metadata noembed noframes noscript rp script "
-    "style template title video"
+    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style "
+    "template title video"
 )
 _PREFORMATTED = tags("listing plaintext pre textarea xmp")
 _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table")
-_ON_OWN_LINE = BLOCKS | tags("caption option textarea tr")
 _INDENTED = tags("blockquote dd")
+_USUAL_BOXES = dict.fromkeys(BLOCKS | tags("caption option text textarea"), "block")
+_USUAL_BOXES |= {"li": "item"}
+# The parts of a real table keep their roles under any ``display`` but ``none``.
+_TABLE_BOXES = dict.fromkeys(CELLS, "cell") | dict.fromkeys(ROW_GROUPS, "rows")
+_TABLE_BOXES |= {"table": "table", "tr": "row"}
+_GRID_PARTS = ("cell", "row", "rows")
+
+# The kind of box that each value of ``display`` makes.
+_BOXES = {
+    "none": "none",
+    "list-item": "item",
+    "table-cell": "cell",
+    "table-row": "row",
+    **dict.fromkeys(tags("table-footer-group table-header-group table-row-group"), "rows"),
+    **dict.fromkeys(tags("block flex flow-root grid table table-caption"), "block"),
+    **dict.fromkeys(tags("contents inline inline-block inline-flex inline-grid"), "inline"),
+}
+# What each value of ``white-space`` keeps as it is written.
+_KEPT_SPACE = {
+    **dict.fromkeys(tags("normal nowrap"), ""),
+    "pre-line": "\n",
+    **dict.fromkeys(tags("break-spaces pre pre-wrap"), "\n "),
+}
 
 # The numberings of CSS, as the ``type`` attribute of a list spells them.
 _NUMBERINGS = {
@@ -61,6 +79,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Scripts, comments, closed dialogs and details are left out, as is whatever an attribute or the
     cascade of the page's own styles hides; see :mod:`.html_styles`.
 
+    Depth never changes which text is shown. Only padding is bounded, as it would otherwise grow
+    with the square of a page: where nested lists, quotes and cells have used up ``PAGE_WIDTH``,
+    further ones get lines of their own but no more indent. For wide tables see :mod:`.html_tables`.
+
     Null or empty HTML gives an empty text, and a page without a title a null one. Broken markup is
     repaired, and long or deeply nested pages are rendered whole. Each row is handled alone, so
     repeated rows stay repeated and an empty table gives an empty one. Other columns pass through,
@@ -77,28 +99,31 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(html: str) -> tuple[str | None, str]:
     """Return the title and the visible text of one page."""
     page = Page(html)
-    sheet = StyleSheet("\n".join(page.styles))
-    lines = _Layout(sheet).lines(page.root, _Style(path=(sheet.marks(page.root),)))
-    return page.title, "\n".join(lines)
+    layout, flow = _Layout(StyleSheet("\n".join(page.styles))), _Flow()
+    pending = [layout.fill(flow, Element("", children=[page.root]), _Style())]
+    while pending:
+        if (step := next(pending[-1], None)) is None:
+            pending.pop()
+        else:
+            pending.append(step)
+    return page.title, "\n".join(flow.finish())
 
 
 class _Style(NamedTuple):
-    """How an element is shown. ``path`` has the marks of its ancestors and then its own."""
+    """How an element is shown. All but the first two fields are handed down to its children."""
 
-    path: tuple[Marks, ...]
-    display: str = ""
+    box: str = "inline"
     to_right: bool = False
+    progress: Progress = Progress()
     numbering: str = "disc"
     visible: bool = True
-    preformatted: bool = False
+    kept_space: str = ""
     in_list: bool = False
+    indent: int = 0
 
 
-class _Cell(NamedTuple):
-    column: int
-    span: int
-    lines: list[str]
-    to_right: bool
+_Shown = tuple[Element | str, _Style]
+_Steps = Iterator["_Steps"]
 
 
 class _Flow:
@@ -109,13 +134,13 @@ class _Flow:
         self._line: list[str] = []
         self._blank_due = False
 
-    def write(self, text: str, preformatted: bool) -> None:
-        if preformatted:
+    def write(self, text: str, kept_space: str) -> None:
+        if "\n" in kept_space:
             *ended, text = text.split("\n")
             for line in ended:
-                self._line.append(line)
+                self.write(line, kept_space)
                 self.end_line()
-        else:
+        if " " not in kept_space:
             text = _WHITE_SPACE.sub(" ", text)
             if not self._line or self._line[-1].endswith(" "):
                 text = text.lstrip(" ")
@@ -149,77 +174,86 @@ class _Layout:
     def __init__(self, sheet: StyleSheet) -> None:
         self._sheet = sheet
 
-    def lines(self, element: Element, style: _Style) -> list[str]:
-        """Lay out the content of an element in a box of its own."""
-        flow = _Flow()
-        self._fill(flow, element, style)
-        return flow.finish()
-
-    def _fill(self, flow: _Flow, parent: Element, parent_style: _Style) -> None:
-        shown = list(self._shown(parent, parent_style))
-        step = -1 if parent.tag == "ol" and "reversed" in parent.attributes else 1
-        number = _integer(parent, "start", 1 if step == 1 else sum(_is_item(*it) for it in shown))
+    def fill(self, flow: _Flow, parent: Element, parent_style: _Style) -> _Steps:
+        """Lay out the content of an element. Rows or cells that stand together imply a table."""
+        shown, loose_parts = self._shown(parent, parent_style), []
+        number, step = _counting(parent, shown)
         for child, style in shown:
-            if not _is_item(child, style):
-                self._place(flow, child, style)
+            box = _box(child, style)
+            if box in _GRID_PARTS or loose_parts and box == "text" and child.isspace():
+                loose_parts.append((child, style))
                 continue
-            number = _integer(child, "value", number)
-            marker = _marker(style.numbering, number)
-            flow.end_block()
-            flow.add(_hanging(marker, self.lines(child, style._replace(in_list=True))))
-            number += step
-
-    def _place(self, flow: _Flow, node: Element | str, style: _Style) -> None:
-        if isinstance(node, str):
-            flow.write(node, style.preformatted)
-        elif node.tag == "br":
+            if loose_parts:
+                yield self._table(flow, loose_parts)
+                loose_parts = []
+            if box == "text":
+                flow.write(child, style.kept_space)
+            elif box == "item":
+                number = _integer(child, "value", number)
+                marker = _marker(style.numbering, number)
+                yield self._hanging(flow, marker, child, style._replace(in_list=True))
+                number += step
+            else:
+                yield self._place(flow, child, style)
+        if loose_parts:
+            yield self._table(flow, loose_parts)
+
+    def _place(self, flow: _Flow, element: Element, style: _Style) -> _Steps:
+        if element.tag == "br":
             flow.end_line()
-        elif not _is_block(node.tag, style.display):
-            self._fill(flow, node, style)
+        elif style.box == "inline":
+            yield self.fill(flow, element, style)
         else:
-            spaced = node.tag in _SPACED and not (style.in_list and node.tag in LISTS)
+            spaced = element.tag in _SPACED and not (style.in_list and element.tag in LISTS)
             flow.end_block(spaced)
-            if node.tag == "table":
-                self._table(flow, node, style)
-            elif node.tag in _INDENTED:
-                flow.add(_hanging("  ", self.lines(node, style)))
+            if style.box == "table":
+                yield self._table(flow, self._shown(element, style))
+            elif element.tag in _INDENTED:
+                yield self._hanging(flow, "  ", element, style)
             else:
-                self._fill(flow, node, style)
+                yield self.fill(flow, element, style)
             flow.end_block(spaced)
 
-    def _table(self, flow: _Flow, table: Element, table_style: _Style) -> None:
-        """Lay out the cells on a grid. The caption and any stray content go above it."""
-        rows: list[list[_Cell]] = []
-        taken_until: dict[int, float] = {}
-
-        def visit(parent: Element, parent_style: _Style) -> None:
-            column = 0
-            if parent.tag == "tr":
-                rows.append([])
-            for child, style in self._shown(parent, parent_style):
-                tag = None if isinstance(child, str) else child.tag
-                if tag == "tr" or tag in ROW_GROUPS:
-                    visit(child, style)
-                elif tag in CELLS and parent.tag == "tr":
-                    while taken_until.get(column, 0) > len(rows):
-                        column += 1
-                    span = min(max(_integer(child, "colspan", 1), 1), _MAX_COLUMN_SPAN)
-                    until = len(rows) + (_integer(child, "rowspan", 1) or inf)
-                    taken_until.update(dict.fromkeys(range(column, column + span), until))
-                    rows[-1].append(_Cell(column, span, self.lines(child, style), style.to_right))
-                    column += span
-                else:
-                    self._place(flow, child, style)
-            if parent.tag in ROW_GROUPS:
-                taken_until.clear()
-
-        visit(table, table_style)
+    def _hanging(self, flow: _Flow, marker: str, element: Element, style: _Style) -> _Steps:
+        """Lay out an element with a marker before its first line, and as much space before more."""
+        inner, indent = _Flow(), " " * len(marker)
+        yield self.fill(inner, element, style._replace(indent=style.indent + len(marker)))
+        lines = inner.finish()
+        if style.indent < PAGE_WIDTH:
+            lines = [line and (indent if row else marker) + line for row, line in enumerate(lines)]
+        elif lines:
+            lines[0] = marker.lstrip() + lines[0]
         flow.end_block()
-        flow.add(_aligned(rows))
+        flow.add(lines)
 
-    def _shown(self, parent: Element, style: _Style) -> Iterator[tuple[Element | str, _Style]]:
-        """List the children that are displayed, each with its style."""
-        children = parent.children
+    def _table(self, flow: _Flow, parts: list[_Shown]) -> _Steps:
+        """Lay out cells on a grid. A caption and any stray content go above it."""
+        grid = Grid()
+        yield self._fill_grid(flow, grid, parts)
+        flow.end_block()
+        flow.add(grid.lines())
+
+    def _fill_grid(self, flow: _Flow, grid: Grid, parts: list[_Shown]) -> _Steps:
+        for part, style in parts:
+            box = _box(part, style)
+            if box == "text":
+                flow.write(part, "")
+            elif box == "cell":
+                inner = _Flow()
+                yield self.fill(inner, part, style._replace(indent=style.indent + GUTTER))
+                spans = _integer(part, "colspan", 1), _integer(part, "rowspan", 1)
+                grid.add(inner.finish(), *spans, style.to_right)
+            elif box in _GRID_PARTS:
+                grid.end_implied_row()
+                yield self._fill_grid(flow, grid, self._shown(part, style))
+                (grid.end_row if box == "row" else grid.end_group)()
+                flow.end_block()
+            else:
+                yield self._place(flow, part, style)
+
+    def _shown(self, parent: Element, style: _Style) -> list[_Shown]:
+        """List the children that are displayed. A text has the style of its parent."""
+        children, shown = parent.children, []
         if parent.tag == "details" and "open" not in parent.attributes:
             children = [it for it in children if not isinstance(it, str) and it.tag == "summary"]
         elif parent.tag in _PREFORMATTED and children and isinstance(children[0], str):
@@ -227,30 +261,47 @@ class _Layout:
         for child in children:
             if isinstance(child, str):
                 if style.visible:
-                    yield child, style
+                    shown.append((child, style))
             elif child.tag not in _UNRENDERED:
-                if (own := self._style(child, style)).display != "none":
-                    yield child, own
+                if (own := self._style(child, style)).box != "none":
+                    shown.append((child, own))
+        return shown
 
     def _style(self, element: Element, inherited: _Style) -> _Style:
         tag, attributes = element.tag, element.attributes
-        path = (*inherited.path, self._sheet.marks(element))
-        declared = self._sheet.properties(path, attributes.get("style"))
-        is_closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+        progress = self._sheet.advance(element, inherited.progress)
+        declared = self._sheet.properties(progress, attributes.get("style"))
+        box = _box_of(element, declared.get("display"))
         spacing = declared.get("white-space", "pre" if tag in _PREFORMATTED else None)
         return _Style(
-            path,
-            declared.get("display", "none" if is_closed else ""),
+            "block" if box == "cell" and inherited.indent >= PAGE_WIDTH else box,
             declared.get("text-align", attributes.get("align", "")).lower() == "right",
+            progress,
             _numbering(element, declared.get("list-style", "")) or inherited.numbering,
             _IS_VISIBLE.get(declared.get("visibility"), inherited.visible),
-            spacing.startswith("pre") if spacing else inherited.preformatted,
+            _KEPT_SPACE.get(spacing, inherited.kept_space),
             inherited.in_list,
+            inherited.indent,
         )
 
 
-def _is_item(node: Element | str, style: _Style) -> bool:
-    return not isinstance(node, str) and node.tag == "li" and not style.display.startswith("inline")
+def _box(node: Element | str, style: _Style) -> str:
+    return "text" if isinstance(node, str) else style.box
+
+
+def _box_of(element: Element, display: str | None) -> str:
+    tag, attributes, declared = element.tag, element.attributes, _BOXES.get(display)
+    is_closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+    if declared == "none" or is_closed and not declared:
+        return "none"
+    return _TABLE_BOXES.get(tag) or declared or _USUAL_BOXES.get(tag, "inline")
+
+
+def _counting(parent: Element, shown: list[_Shown]) -> tuple[int, int]:
+    """Give the number of an element's first item, and the step to the next."""
+    if parent.tag == "ol" and "reversed" in parent.attributes:
+        return _integer(parent, "start", sum(_box(*it) == "item" for it in shown)), -1
+    return _integer(parent, "start", 1), 1
 
 
 def _numbering(element: Element, list_style: str) -> str | None:
@@ -279,48 +330,6 @@ def _marker(numbering: str, number: int) -> str:
     return f"{(letters.upper() if numbering.isupper() else letters) or number}. "
 
 
-def _is_block(tag: str, display: str) -> bool:
-    if display.startswith("inline") or display == "contents":
-        return tag == "table"
-    return tag in _ON_OWN_LINE or display in ("block", "flex", "grid", "list-item", "table-row")
-
-
-def _hanging(marker: str, lines: list[str]) -> list[str]:
-    indent = " " * len(marker)
-    return [line and (indent if row else marker) + line for row, line in enumerate(lines)]
-
-
-def _aligned(rows: list[list[_Cell]]) -> list[str]:
-    cells = sorted((cell for row in rows for cell in row if cell.lines), key=lambda it: it.span)
-    widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
-    for column, span, lines, _ in cells:
-        needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _GUTTER
-        widths[column + span - 1] += max(needed - sum(widths[column : column + span]), 0)
-    edges = [min(edge, MAX_TABLE_WIDTH) for edge in accumulate(widths, initial=0)]
-
-    result = []
-    for row in rows:
-        height = max((len(cell.lines) for cell in row), default=0)
-        parts, used = [[] for _ in range(height)], [0] * height
-        for column, span, lines, to_right in row:
-            for at, line in enumerate(lines):
-                width = _width(line)
-                start = edges[column + span] - _GUTTER - width if to_right else edges[column]
-                padding = max(start - used[at], _GUTTER if used[at] else 0)
-                parts[at].append(" " * padding + line)
-                used[at] += padding + width
-        result += ["".join(line).rstrip(" ") for line in parts]
-    return result
-
-
-def _width(line: str) -> int:
-    """The columns that a line takes in a fixed-width font."""
-    if line.isascii():
-        return len(line)
-    wide = sum(unicodedata.east_asian_width(char) in "WF" for char in line)
-    return len(line) + wide - sum(unicodedata.combining(char) > 0 for char in line)
-
-
 def _integer(element: Element, attribute: str, default: int) -> int:
     found = attribute in element.attributes and _INTEGER.match(element.attributes[attribute])
     return int(found[1]) if found else default

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
-# Elements nested deeper than this become siblings, as in browsers. No text is lost.
-MAX_DEPTH = 150
+from forumlake.llm.html_tokens import Tag, tokens
 
 
 def tags(names: str) -> frozenset[str]:
@@ -25,15 +23,17 @@ BLOCKS = (HEADINGS | LISTS) | tags(
     "summary table xmp"
 )
 _VOID = tags("area base br col embed frame hr img input link meta param source track wbr")
-_METADATA = tags("base link meta noframes noscript script style template title")
 _TABLE_PARTS = CELLS | ROW_GROUPS | tags("caption colgroup tr")
 _TABLE_SCOPE = tags("table template")
 _SCOPE = CELLS | _TABLE_SCOPE | tags("button caption object")
 _ITEM_SCOPE = _SCOPE | BLOCKS - tags("address div p")
+_INLINE_SCOPE = _SCOPE | BLOCKS
+_FOREIGN = tags("math svg")
+_HTML_IN_FOREIGN = tags("desc foreignobject mi mn mo ms mtext")
 
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _ENDED_BY = {
-    "a": (tags("a"), _SCOPE | BLOCKS),
+    "a": (tags("a"), _INLINE_SCOPE),
     "dd": (tags("dd dt"), _ITEM_SCOPE),
     "dt": (tags("dd dt"), _ITEM_SCOPE),
     "li": (tags("li"), _ITEM_SCOPE),
@@ -43,8 +43,6 @@ _ENDED_BY = {
     "rt": (tags("rp rt"), tags("ruby")),
 }
 
-_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
-
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -53,97 +51,139 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
-class Page(HTMLParser):
-    """A parsed page: its ``root`` element, its ``title`` and the text of its ``styles``."""
+class _OpenElements:
+    """The path from the body, at depth 0, to the ``current`` element.
+
+    The depths are also filed by tag, so that no question about the path has to walk along it.
+    """
+
+    def __init__(self, body: Element) -> None:
+        self.current = body
+        self._path: list[Element | None] = [body]
+        self._depths: dict[str, list[int]] = {}
+
+    def start(self, element: Element) -> None:
+        self.current.children.append(element)
+        if element.tag not in _VOID:
+            self._depths.setdefault(element.tag, []).append(len(self._path))
+            self._path.append(element)
+            self.current = element
+
+    def depth_of(self, names: Iterable[str], scope: Iterable[str] = ()) -> int:
+        """Find the innermost element with one of the names; 0 if none, or ``scope`` is nearer."""
+        depth = self._innermost(names)
+        return depth if depth and depth >= self._innermost(scope) else 0
+
+    def end(self, names: Iterable[str], scope: Iterable[str]) -> bool:
+        """End the element that :meth:`depth_of` finds, if any, and all that it holds."""
+        depth = self.depth_of(names, scope)
+        if depth:
+            self.end_from(depth)
+        return bool(depth)
+
+    def end_current(self) -> None:
+        self.end_from(len(self._path) - 1)
+
+    def end_from(self, depth: int) -> None:
+        while len(self._path) > depth or self._path[-1] is None:
+            if ended := self._path.pop():
+                self._unfile(ended.tag)
+        self.current = self._path[-1]
+
+    def end_alone(self, tag: str) -> None:
+        """End the innermost element with this tag, but leave open those within it."""
+        self._path[self._unfile(tag)] = None
+
+    def _unfile(self, tag: str) -> int:
+        depths = self._depths[tag]
+        if len(depths) == 1:
+            del self._depths[tag]
+        return depths.pop()
+
+    def _innermost(self, names: Iterable[str]) -> int:
+        return max([self._depths[name][-1] for name in self._depths.keys() & names], default=0)
+
+
+class Page:
+    """A parsed page: its ``root`` element, its ``title`` and the text of its ``styles``.
+
+    All content lies in an implied body. That includes what a head would hold, which is never shown.
+    """
 
     def __init__(self, html: str) -> None:
-        super().__init__()
-        self.root = Element("html")
+        self._body = Element("body")
+        self.root = Element("html", children=[self._body])
         self.title: str | None = None
         self.styles: list[str] = []
-        self._open = [self.root]
-        html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
-        # The tokenizer raises on endless character numbers and on some marked sections.
-        html = _LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], html)
-        self.feed(html.replace("\0", "").replace("<![", "<! ["))
-        self.close()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._open[-1].tag == "head" and tag not in _METADATA:
-            self._open.pop()
-        if tag == "html" or tag in ("head", "body") and len(self._open) > 1:
+        self._open = _OpenElements(self._body)
+        for token in tokens(html, self._foreign_depth):
+            if isinstance(token, str):
+                self._add_text(token)
+            elif token.is_end:
+                self._end_tag(token.name)
+            else:
+                self._start_tag(token)
+
+    def _start_tag(self, token: Tag) -> None:
+        tag = token.name
+        if tag in ("html", "body"):
+            element = self.root if tag == "html" else self._body
+            element.attributes = token.attributes | element.attributes
             return
-        if tag in _TABLE_PARTS and not self._make_room_in_table(tag):
+        if tag == "head" or tag in _TABLE_PARTS and not self._make_room_in_table(tag):
             return
         if tag in _ENDED_BY:
-            self._end(*_ENDED_BY[tag])
+            self._open.end(*_ENDED_BY[tag])
         if tag in BLOCKS:
-            self._end(("p",), _SCOPE)
-        if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-            self._open.pop()
-        self._start(Element(tag, {name: value or "" for name, value in reversed(attrs)}))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if self._depth_of(("math", "svg"), ()):
-            self._end((tag,), _SCOPE)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in ("body", "html"):
+            self._open.end(_FOREIGN, _HTML_IN_FOREIGN)
+            self._open.end(("p",), _SCOPE)
+        if tag in HEADINGS and self._open.current.tag in HEADINGS:
+            self._open.end_current()
+        self._open.start(Element(tag, token.attributes))
+        if token.closes_itself and self._foreign_depth():
+            self._open.end((tag,), _SCOPE)
+
+    def _end_tag(self, tag: str) -> None:
+        if tag in ("body", "head", "html"):
             return
-        if tag == self._open[-1].tag:
-            self._open.pop()
+        if tag == self._open.current.tag:
+            self._open.end_current()
         elif tag == "br":
-            self.handle_starttag(tag, [])
+            self._open.start(Element(tag))
         elif tag in _TABLE_PARTS or tag in _TABLE_SCOPE:
-            self._end((tag,), () if tag == "template" else _TABLE_SCOPE)
-        elif tag in BLOCKS or tag in _SCOPE or tag in _METADATA:
-            if not self._end(HEADINGS if tag in HEADINGS else (tag,), _SCOPE) and tag == "p":
-                self._open[-1].children.append(Element("p"))
-        elif not self._end((tag,), _SCOPE | BLOCKS) and (depth := self._depth_of((tag,), _SCOPE)):
+            self._open.end((tag,), () if tag == "template" else _TABLE_SCOPE)
+        elif tag in _INLINE_SCOPE:
+            if not self._open.end(HEADINGS if tag in HEADINGS else (tag,), _SCOPE) and tag == "p":
+                self._open.current.children.append(Element("p"))
+        elif not self._open.end((tag,), _INLINE_SCOPE) and self._open.depth_of((tag,), _SCOPE):
             # An inline element that ends inside a block leaves the block open.
-            del self._open[depth]
-
-    def handle_data(self, data: str) -> None:
-        tag = self._open[-1].tag
-        if tag == "head" and not data.isspace():
-            self._open.pop()
-        elif tag == "style" and not self._depth_of(("noscript", "template"), ()):
-            if self._open[-1].attributes.get("media", "all") in ("all", "screen"):
-                self.styles.append(data)
-        elif tag == "title" and self.title is None and not self._depth_of(("svg",), ()):
-            self.title = " ".join(data.split())
-        self._open[-1].children.append(data)
-
-    def _start(self, element: Element) -> None:
-        del self._open[MAX_DEPTH:]
-        self._open[-1].children.append(element)
-        if element.tag not in _VOID:
-            self._open.append(element)
+            self._open.end_alone(tag)
+
+    def _add_text(self, text: str) -> None:
+        if not text:
+            return
+        parent = self._open.current
+        if parent.tag == "style" and not self._open.depth_of(("template",)):
+            if parent.attributes.get("media", "all") in ("all", "screen"):
+                self.styles.append(text)
+        elif parent.tag == "title" and self.title is None and not self._foreign_depth():
+            self.title = " ".join(text.split())
+        parent.children.append(text)
+
+    def _foreign_depth(self) -> int:
+        return self._open.depth_of(_FOREIGN, _HTML_IN_FOREIGN)
 
     def _make_room_in_table(self, tag: str) -> bool:
-        """End what cannot hold this part of a table and imply a missing row, if a table is open."""
-        table = self._depth_of(("table",), ("template",))
+        """End what cannot hold this part of a table and imply its parents, if a table is open."""
+        table = self._open.depth_of(("table",), ("template",))
         if not table:
             return False
-        row = tag in CELLS and self._depth_of(("tr",), _TABLE_SCOPE)
-        group = (tag in CELLS or tag == "tr") and self._depth_of(ROW_GROUPS, _TABLE_SCOPE)
-        del self._open[(row or group or table) + 1 :]
+        needs_group = tag in CELLS or tag == "tr"
+        row = tag in CELLS and self._open.depth_of(("tr",), _TABLE_SCOPE)
+        group = needs_group and self._open.depth_of(ROW_GROUPS, _TABLE_SCOPE)
+        self._open.end_from((row or group or table) + 1)
+        if needs_group and not group:
+            self._open.start(Element("tbody"))
         if tag in CELLS and not row:
-            self._start(Element("tr"))
+            self._open.start(Element("tr"))
         return True
-
-    def _end(self, names, scope) -> bool:
-        """End the innermost open element with one of the names, and all that it holds."""
-        depth = self._depth_of(names, scope)
-        if depth:
-            del self._open[depth:]
-        return bool(depth)
-
-    def _depth_of(self, names, scope) -> int:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in names:
-                return depth
-            if self._open[depth].tag in scope:
-                break
-        return 0

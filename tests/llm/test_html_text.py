@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+from itertools import zip_longest
 
 import pytest
 
 from forumlake.llm import jobs
+from forumlake.llm.html_tables import CELL_WIDTH, PAGE_WIDTH
 from forumlake.llm.html_text import extract_text, render
 from tests.llm.support import with_clutter
 from tests.support import frame, rows_of
@@ -46,6 +49,15 @@ LAYOUTS = {
     "<td>no<td> table": "no table",
     "<b>bold<p>still</b> on</p>": "bold\n\nstill on",
     "&lt;a&gt; &amp &copy;&nbsp;&nbsp;x &#65;&#0000000000066; 1 < 2": "<a> & ©  x AB 1 < 2",
+    "<textarea>\nif a<b then c &amp; </d></TEXTAREA >e": "if a<b then c & </d>\ne",
+    "<xmp><b>a</b>  &amp;</xmp><plaintext></plaintext><p>": "<b>a</b>  &amp;\n</plaintext><p>",
+    "<svg><text><![CDATA[a<b>c]]></text><text>d</text></svg><![CDATA[no]]>": "a<b>c\nd",
+    "<i style=display:table-cell>a</i> <i style=display:table-cell>b</i>c": "a  b\nc",
+    "<style>p{display:table-row}i{display:table-cell}</style>"
+    "<p><i>long</i><i>b</i><p><i>c</i><i>d</i>": "long  b\nc     d",
+    "<p style=white-space:pre-line>a   b \n   c": "a b\nc",
+    "<a title='1 > 0' href=x=y/>a</a><!-->b<!-- c --!>d<?e?><p class='cut": "abd",
+    "<table><td colspan=500>a<td>b<tr><td colspan=499>c<td>d<td>e</table>": "a     b\nc  d  e",
 }
 
 HIDDEN = [
@@ -68,6 +80,8 @@ HIDDEN = [
     "<style>b{display:none ! important}i{display:none}</style>"
     "<b style=display:inline>no</b><i style=display:inline>yes</i>",
     "<style>p:hover, p::after, b + p, > p, :is(a, p, b) i, {display:none}</style><p>yes",
+    "<script><!-- write('<script>no</script>'); no --></script>yes<script><!-- no </script>",
+    "<style>body > p, tbody td{display:none}</style><p>no<table><td>no</table><div><p>yes",
 ]
 
 
@@ -81,6 +95,105 @@ def test_only_visible_text_is_rendered(html):
     assert render(html)[1] == "yes"
 
 
+@pytest.mark.parametrize("unclosed", [150, 5000])
+def test_unclosed_inline_tags_change_nothing(unclosed):
+    for html in [*LAYOUTS, *(it for it in HIDDEN if "body >" not in it)]:
+        assert render("<font>" * unclosed + html) == render(html)
+
+
+@pytest.mark.parametrize("html", ["<html hidden><p>no", "<p>no<body style=display:none>"])
+def test_a_whole_page_can_be_hidden(html):
+    assert render(html)[1] == ""
+
+
+def invented(pick: random.Random, depth: int, in_list=False, inline=False) -> tuple[str, list]:
+    """Make up some content and, by plain recursion, what it shows: texts and counts of newlines."""
+    html, shown = "", []
+    kinds = ["text", "b", "hidden", *([] if inline else ["p", "div", "ol", "blockquote", "table"])]
+
+    def end(tag: str) -> str:
+        return pick.choice([f"</{tag}>", ""])
+
+    for kind in pick.choices(kinds if depth else ["text"], k=pick.randint(1, 3)):
+        if kind == "text":
+            text = "".join(pick.choices(["a", "bc", "def", " ", "\n "], k=3))
+            html, shown = html + text, [*shown, text.replace("\n", " ")]
+        elif kind == "ol":
+            items = [invented(pick, depth - 1, True) for _ in range(pick.randint(1, 3))]
+            html += f"<ol>{''.join('<li>' + it + end('li') for it, _ in items)}</ol>"
+            lines = [it for at, item in enumerate(items, 1) for it in hung(f"{at}. ", item[1])]
+            shown += set_apart(lines, 2 - in_list)
+        elif kind == "table":
+            rows = [[invented(pick, depth - 1, in_list) for _ in range(2)] for _ in range(2)]
+            marked = ["".join(f"<td>{it}{end('td')}" for it, _ in row) for row in rows]
+            html += f"<table>{''.join('<tr>' + it + end('tr') for it in marked)}</table>"
+            cells = [[lines_of(it) for _, it in row] for row in rows]
+            width = max((len(line) + 2 for left, _ in cells for line in left), default=0)
+            pairs = [pair for row in cells for pair in zip_longest(*row, fillvalue="")]
+            shown += set_apart([(left.ljust(width) + right).rstrip() for left, right in pairs], 2)
+        else:
+            inner, within = invented(pick, depth - 1, in_list, inline or kind == "p")
+            tag, attribute = ("span", " hidden") if kind == "hidden" else (kind, "")
+            html += f"<{tag}{attribute}>{inner}</{tag}>"
+            shown += {
+                "b": within,
+                "hidden": [],
+                "p": [2, *within, 2],
+                "div": [1, *within, 1],
+                "blockquote": set_apart(hung("  ", within), 2),
+            }[kind]
+    return html, shown
+
+
+def hung(marker: str, shown: list) -> list[str]:
+    lines = enumerate(lines_of(shown))
+    return [line and (" " * len(marker) if at else marker) + line for at, line in lines]
+
+
+def set_apart(lines: list[str], newlines: int) -> list:
+    return [newlines, "\n".join(lines).replace(" ", "_"), newlines]
+
+
+def lines_of(shown: list) -> list[str]:
+    text = re.sub(" +", " ", "".join(it if isinstance(it, str) else chr(it) for it in shown))
+    text = re.sub(" ?[\1\2][ \1\2]*", lambda it: "\n" * (1 + ("\2" in it[0])), text.strip(" \1\2"))
+    return text.replace("_", " ").splitlines()
+
+
+def test_random_trees_equal_a_plain_renderer():
+    for seed in range(1500):
+        html, shown = invented(random.Random(seed), depth=seed % 5)
+        assert render(html)[1] == "\n".join(lines_of(shown)), html
+
+
+@pytest.mark.parametrize("wide", ["x" * 100, "x" * 500, "some words " * 300, "漢字" * 200])
+def test_a_wide_cell_keeps_the_columns_aligned(wide):
+    lines = render(f"<table><tr><td>{wide}<td>1<tr><td>y<td>2<tr><td>y<td>{wide}")[1].split("\n")
+    first, second = lines[0].replace("漢字", "...."), lines[-2]
+    assert first.index("1") == second.index("2") <= max(CELL_WIDTH, wide.count("x")) + 2
+    assert "".join("".join(lines[:-2]).replace("1", "").split()) == "".join(wide.split())
+    assert lines[-1].endswith(f" {wide.strip()}")
+
+
+def test_a_table_wider_than_the_page_goes_on_below():
+    rows = ["".join(f"<td>{name}{at}" for at in range(900)) for name in ("top", "b")]
+    bands = render(f"<table><tr>{rows[0]}<tr>{rows[1]}")[1].split("\n\n")
+    numbers = []
+    for top, bottom in (band.split("\n") for band in bands):
+        cells = [(it.start(), it[1]) for it in re.finditer(r"top(\d+)", top)]
+        assert cells == [(it.start(), it[1]) for it in re.finditer(r"b(\d+)", bottom)]
+        assert cells[-1][0] <= PAGE_WIDTH
+        numbers += [int(number) for _, number in cells]
+    assert numbers == list(range(900))
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>x<td>", "<blockquote>"])
+def test_depth_neither_reveals_nor_glues_text(opening):
+    page = "<div hidden><p>no</div><template><p>no</template><table><td>alpha<td>beta</table>"
+    words = render(opening * 5000 + page)[1].split()
+    assert [it for it in words if it not in "*x"] == ["alpha", "beta"]
+
+
 def test_tag_soup_keeps_every_word_once():
     names = "p div b a ul ol li dl dd table tr td th tbody caption pre h1 h2 br select option body"
     soup = [f"<{slash}{name}>" for name in names.split() for slash in ("", "", "/")]
