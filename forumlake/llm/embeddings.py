@@ -23,7 +23,7 @@ from forumlake.llm import arrays, classes
 from forumlake.llm.quantizer import SUBSPACES, Quantizer, unit_rows
 from forumlake.llm.tasks import Columns, with_computed
 from forumlake.plans.joins import skew_join
-from forumlake.plans.staging import release, stage, stage_and_measure
+from forumlake.plans.staging import release, stage
 
 # A crowded list is cut into tiles with these multiples of the intended number of members.
 _TILE_MEMBERS = 2
@@ -48,9 +48,10 @@ def embedding_classes(
     Returns for each row ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id``
     (the lowest id reachable by links) and ``kept`` (it is that one). Other columns are left behind.
 
-    No link is false. The index is fitted on at most ``sample_rows`` vectors, holds all of them,
-    and is probed widely enough to find the share ``recall`` of the pairs right at the threshold
-    from either end. Closer pairs are found more surely, and equal vectors always.
+    No link is false. An index is fitted on at most ``sample_rows`` vectors, and holds all of them
+    whole; lengths that differ much get indexes of their own. It is probed widely enough to find the
+    share ``recall`` of trial pairs right at the threshold; see :meth:`.Quantizer.fit`. That is an
+    estimate, which :func:`.recall.measure_recall` can check. Equal vectors are always found.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither does a row with a null ``vec_id``; such rows are kept. Vectors of different lengths
@@ -59,23 +60,23 @@ def embedding_classes(
     """
     if not (0 < min_cosine <= 1 and 0 < recall <= 1):
         raise ValueError("min_cosine and recall must be above 0 and at most 1")
-    is_usable = (
-        F.isnotnull("vec_id")
-        & F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-        & F.exists("embedding", lambda value: value != 0)
-    )
-    digest = F.when(is_usable, F.unhex(F.md5(F.col("embedding").cast("string"))))
+    digest = F.when(is_usable(), F.unhex(F.md5(F.col("embedding").cast("string"))))
     rows = vectors.select(F.col("vec_id").cast("long"), digest, "embedding")
     rows = stage(rows.toDF("id", "digest", "embedding"))
-    nodes, counts = stage_and_measure(classes.distinct_nodes(rows, "embedding"), nodes=F.count("*"))
-
-    found, spent = vectors.sparkSession.createDataFrame([], classes.FINDINGS), [rows, nodes]
-    if counts["nodes"]:
-        sample = _sample(nodes, sample_rows, counts["nodes"])
-        index = Quantizer.fit(*sample, ceil(counts["nodes"] / list_members), min_cosine, recall)
-        filed = stage(with_computed(nodes, F.col("embedding"), partial(_file, index=index), _ENTRY))
+    nodes = stage(classes.distinct_nodes(rows, "embedding"))
+
+    # Lengths up to the same power of two share an index, so there are at most 32 of those.
+    length = F.array_size("embedding")
+    scale = F.ceil(F.log2(F.greatest(length, F.lit(SUBSPACES))))
+    found = vectors.sparkSession.createDataFrame([], classes.FINDINGS).limit(0)
+    spent = [rows, nodes]
+    for number, count, longest in nodes.groupBy(scale).agg(F.count("*"), F.max(length)).collect():
+        alike, lists = nodes.where(scale == number), ceil(count / list_members)
+        sample = _sample(alike, sample_rows, count)
+        index = Quantizer.fit(*sample, lists, min_cosine, recall, longest)
+        filed = stage(with_computed(alike, F.col("embedding"), partial(_file, index=index), _ENTRY))
         spent.append(filed)
-        found = _search(filed, index, min_cosine, list_members)
+        found = found.union(_search(filed, index, min_cosine, list_members))
     labelled = classes.label_rows(rows.drop("embedding"), nodes, found)
     release(*spent)
     return labelled.selectExpr(
@@ -83,6 +84,15 @@ def embedding_classes(
     )
 
 
+def is_usable() -> Column:
+    """Tell whether a row has an id and a vector with a direction."""
+    return (
+        F.isnotnull("vec_id")
+        & F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+        & F.exists("embedding", lambda value: value != 0)
+    )
+
+
 def _sample(nodes: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.ndarray]:
     """Draw vectors by their digests, so that the index does not depend on the partitioning."""
     lot = F.pmod(F.xxhash64("digest"), F.lit(total))
@@ -166,23 +176,22 @@ def _search_tile(tile: pa.Table, index: Quantizer, min_cosine: float) -> pa.Tabl
     """Find the links between some of a list's members and some of its visitors."""
     is_member = tile["is_member"].to_numpy()
     members, visitors = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    width = max(tile["dimensions"][0].as_py(), index.width)
-    vectors = unit_rows(*arrays.from_lists(tile["embedding"]), width)
-    residuals = vectors[visitors, : index.width] - index.centre(tile["list"][0].as_py())
+    vectors = unit_rows(*arrays.from_lists(tile["embedding"]), index.width)
+    residuals = vectors[visitors] - index.centre(tile["list"][0].as_py())
     codes = arrays.from_binary(tile["codes"])[0].reshape(-1, SUBSPACES)[members]
     reach = sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()[members] + _ROUNDING
     is_near = index.squared_distances(codes, residuals) <= np.square(reach)[:, None]
 
-    members, visitors = members[is_near.any(axis=1)], visitors[is_near.any(axis=0)]
-    member, visitor = np.nonzero(vectors[members] @ vectors[visitors].T >= min_cosine)
-
-    # A pair that is also found from its other end is reported only where the visitor is the lower.
-    probes, bounds = arrays.from_lists(tile["probes"])
+    # A pair that also meets at its other end is compared only where the visitor is the lower.
+    (probes, bounds), ids = arrays.from_lists(tile["probes"]), tile["node"].to_numpy()
     homes, home = np.unique(probes[bounds[visitors]], return_inverse=True)
     returns_visit = np.zeros((len(members), len(homes)), bool)
     for choice in range(index.probes):
         returns_visit |= probes[bounds[members] + choice, None] == homes
-    is_mutual = returns_visit[member, home[visitor]]
-    member, visitor, ids = members[member], visitors[visitor], tile["node"].to_numpy()
-    reported = ~is_mutual | (ids[visitor] < ids[member])
-    return classes.findings(tile, member[reported], visitor[reported])
+    is_near &= ~returns_visit[:, home] | (ids[visitors] < ids[members, None])
+
+    for member in np.flatnonzero(is_near.any(axis=1)):
+        near = np.flatnonzero(is_near[member])
+        is_near[member, near] = vectors[visitors[near]] @ vectors[members[member]] >= min_cosine
+    member, visitor = np.nonzero(is_near)
+    return classes.findings(tile, members[member], visitors[visitor])

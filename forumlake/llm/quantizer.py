@@ -17,21 +17,19 @@ from forumlake.llm import arrays
 SUBSPACES = 16
 CODEWORDS = 256
 
-_MAX_ITERATIONS = 25
+# k-means has converged when a step lowers its cost by less than this share.
 _TOLERANCE = 0.005
-_POINTS_PER_CENTRE = 32
 _TRIAL_PAIRS = 2000
 _STEP_CELLS = 1 << 21
 
 
 def unit_rows(flat: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
-    """Scale non-zero vectors to length 1, and lay them out as rows padded or cut to ``width``."""
-    row = arrays.owners(bounds)
-    flat = flat / np.maximum.reduceat(np.abs(flat), bounds[:-1]).astype(np.float64)[row]
-    flat /= np.sqrt(np.add.reduceat(flat * flat, bounds[:-1]))[row]
-    column = np.arange(len(flat)) - bounds[row]
+    """Scale non-zero vectors to length 1, and lay them out as rows padded to ``width``."""
     rows = np.zeros((len(bounds) - 1, width))
-    rows[row[column < width], column[column < width]] = flat[column < width]
+    rows[np.arange(width) < np.diff(bounds)[:, None]] = flat
+    # Scaled in two steps, no square overflows.
+    rows /= np.maximum(rows.max(axis=1), -rows.min(axis=1))[:, None]
+    rows /= np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
     return rows
 
 
@@ -45,14 +43,25 @@ class Quantizer:
 
     @classmethod
     def fit(
-        cls, flat: np.ndarray, bounds: np.ndarray, lists: int, min_cosine: float, recall: float
+        cls,
+        flat: np.ndarray,
+        bounds: np.ndarray,
+        lists: int,
+        min_cosine: float,
+        recall: float,
+        longest: int = 0,
     ) -> Quantizer:
         """Fit an index of about ``lists`` lists to a sample of vectors in random order.
 
+        It takes whole any vector as long as those of the sample, or as ``longest``.
+
         It probes as many lists as it takes to find the share ``recall`` of the hardest partners:
-        those at exactly ``min_cosine``, in a random direction from a vector of the sample.
+        those at exactly ``min_cosine``. How often such a partner lies in another list depends on
+        its direction. Real embeddings fill few of their dimensions, so a random direction mostly
+        leads away from all lists alike. The share must therefore also be reached towards other
+        vectors of the sample, both any and the nearest.
         """
-        width = SUBSPACES * ceil(np.median(np.diff(bounds)) / SUBSPACES)
+        width = SUBSPACES * ceil(np.diff(bounds).max(initial=longest) / SUBSPACES)
         sample = unit_rows(flat, bounds, width).astype(np.float32)
         # Centres fit their own points too well, so the trials are made on others.
         held_out = min(_TRIAL_PAIRS, len(sample) // 4)
@@ -65,8 +74,14 @@ class Quantizer:
         codewords = [_k_means(part, CODEWORDS) for part in _parts(residuals, SUBSPACES)]
         index = replace(index, codewords=np.stack(codewords))
 
-        homes = index.nearest_lists(_turned(trials, min_cosine))
-        while (index.nearest_lists(trials) == homes).any(axis=1).mean() < recall:
+        random = np.random.default_rng(0)
+        directions = (
+            random.standard_normal(trials.shape) * trials.any(axis=0),
+            random.choice(sample, len(trials)),
+            sample[_nearest(trials, sample)],
+        )
+        homes = [index.nearest_lists(_turned(trials, it, min_cosine)) for it in directions]
+        while (index.nearest_lists(trials) == np.stack(homes)).any(axis=2).mean(1).min() < recall:
             index = replace(index, probes=min(ceil(index.probes * 1.25), per_half**2))
         return index
 
@@ -130,27 +145,26 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    steps = _steps(points, len(centres))
-    return np.concatenate([_squared_distances(some, centres).argmin(axis=1) for some in steps])
+    # A point's own length does not change which centre is nearest.
+    lifted = np.column_stack([-2 * centres, np.square(centres).sum(axis=1)]).T
+    steps = _steps(np.column_stack([points, np.ones_like(points[:, 0])]), len(centres))
+    return np.concatenate([(some @ lifted).argmin(axis=1) for some in steps])
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
-    points = points[: _POINTS_PER_CENTRE * max(count, CODEWORDS)]
     centres, cost = points[:count].copy(), np.inf
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         nearest = _nearest(points, centres)
         sizes = np.bincount(nearest, minlength=len(centres))
         totals = np.stack([np.bincount(nearest, axis, len(centres)) for axis in points.T], axis=1)
         centres[sizes > 0] = totals[sizes > 0] / sizes[sizes > 0, None]
         before, cost = cost, np.square(points - centres[nearest]).sum()
         if cost >= before * (1 - _TOLERANCE):
-            break
-    return centres
+            return centres
 
 
-def _turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
-    """Turn each unit vector in a random direction until it has ``cosine`` with its old self."""
-    aside = np.random.default_rng(0).standard_normal(vectors.shape) * vectors.any(axis=0)
-    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+def _turned(vectors: np.ndarray, towards: np.ndarray, cosine: float) -> np.ndarray:
+    """Turn each unit vector ``towards`` another, until it has ``cosine`` with its old self."""
+    aside = towards - (towards * vectors).sum(axis=1, keepdims=True) * vectors
     aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(min=1e-3)
     return cosine * vectors + sqrt(1 - cosine**2) * aside

@@ -6,6 +6,7 @@ import pytest
 
 from forumlake.llm.embeddings import embedding_classes
 from forumlake.llm.quantizer import Quantizer
+from forumlake.llm.recall import measure_recall
 from tests.llm.support import components, with_clutter
 from tests.support import rows_of, work_done
 
@@ -46,6 +47,53 @@ def test_recall_at_the_threshold_and_no_false_link(spark, clustering):
     assert links.sum() >= 0.95 * true_links.sum() >= 1900
 
 
+def in_subspaces(count: int, pairs: int, subspaces: int, dimensions: int) -> np.ndarray:
+    """Make vectors that each lie in a subspace of 16 dimensions, then partners within those."""
+    random = np.random.default_rng(5)
+    base = unit(random.standard_normal((count, 16)))
+    places = np.vstack([base, at_cosine(base[:pairs], 0.9501, random)])
+    homes = np.append(np.arange(count), np.arange(pairs)) % subspaces
+    vectors = np.zeros((len(places), dimensions), np.float32)
+    for home in range(subspaces):
+        axes = np.linalg.qr(random.standard_normal((dimensions, 16)))[0]
+        vectors[homes == home] = places[homes == home] @ axes.T
+    return vectors
+
+
+@pytest.mark.parametrize("subspaces", [1, 6])
+def test_recall_where_vectors_and_partners_fill_few_dimensions(spark, subspaces):
+    vectors = in_subspaces(4000, 2000, subspaces, 256)
+    rows = table(spark, range(6000), list(vectors))
+    found = embedding_classes(rows, list_members=32)
+    links = np.array([count for _, count in rows_of(found, "vec_id", "n_links")])
+    true_links = linked_by_hand(vectors).sum(axis=1)
+    assert (links <= true_links).all()
+    assert links.sum() >= 0.97 * true_links.sum() >= 0.97 * 4000
+    measured = measure_recall(rows, found, block_bytes=250_000)
+    assert measured == (links[::20].sum(), true_links[::20].sum()) and measured.share >= 0.95
+
+
+def test_long_vectors_among_short_ones_are_indexed_whole(spark):
+    random = np.random.default_rng(6)
+    tails = unit(random.standard_normal((300, 40)))
+    tails = np.vstack([tails, at_cosine(tails, 0.96, random)])
+    vectors = [*np.pad(tails, [(0, 0), (60, 0)]), *random.standard_normal((700, 48))]
+    rows = table(spark, range(1300), [it.tolist() for it in vectors])
+    found = embedding_classes(rows, recall=1, list_members=64)
+    assert rows_of(found, "vec_id", "n_links") == [(it, it < 600) for it in range(1300)]
+    assert measure_recall(rows, found) == (30, 30)
+    assert measure_recall(rows.limit(0), found.limit(0)).share == 1
+
+
+def test_lookups_rule_out_nearly_all_pairs_but_no_partner():
+    vectors = in_subspaces(3000, 500, 1, 64)
+    index = Quantizer.fit(vectors.ravel(), 64 * np.arange(3501), 1, 0.95, recall=0.97)
+    residuals = vectors - index.centre(0)
+    codes, error = index.encode(residuals)
+    is_near = index.squared_distances(codes, residuals) <= np.square(0.1**0.5 + error)[:, None]
+    assert is_near[linked_by_hand(vectors)].all() and is_near.mean() < 0.001
+
+
 def test_probes_suffice_for_new_vectors_when_the_sample_is_small_for_the_lists():
     random = np.random.default_rng(4)
     sample, unseen = (unit(random.standard_normal((2000, 64))) for _ in range(2))
