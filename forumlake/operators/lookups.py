@@ -1,38 +1,42 @@
 """Finding rows by id, by name or by the value of any column.
 
-Wherever ids are asked for, they may be one id, a list, or a one-column DataFrame. The first two
-become filters on the Parquet scan; a DataFrame becomes a join and may be of any size.
+Wherever ids are asked for, they may be one id, a list, or a one-column DataFrame of any size. A
+DataFrame is read at once, to choose how the table's scan drops the rows that nobody asks for; see
+:mod:`forumlake.plans.keys`. To use it for several lookups, pass it through :func:`measured` first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions.values import any_of, from_text, parse_integer
 from forumlake.plans.combining import union_all, union_labelled
 from forumlake.plans.joins import skew_join
-from forumlake.plans.staging import stage_and_measure
-from forumlake.schema import INTEGER, MIXED_COLUMNS, Field, Table
+from forumlake.plans.keys import Keys, StagedKeys, integer_keys
+from forumlake.schema import MIXED_COLUMNS, Field, Table
 from forumlake.sources.forum import Forum
 
-Ids = int | Iterable[int] | DataFrame
+Ids = int | Iterable[int] | DataFrame | Keys
 
-# Distinct requests that measure up to this are broadcast, so that no stored row is shuffled.
+# Distinct requests in text that measure up to this are broadcast, so no stored row is shuffled.
 MAX_BROADCAST_REQUEST_BYTES = 64 << 20
-_BYTES_PER_REQUEST = 64
 
 
-def with_ids(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
-    """Keep the rows whose ``column`` is among ``ids``, once each. ``None`` matches nothing."""
-    if isinstance(ids, DataFrame):
-        wanted = ids.toDF(column).select(F.col(column).cast(INTEGER)).distinct()
-        return skew_join(rows, wanted, column, "left_semi")
+def measured(spark: SparkSession, ids: Ids | None) -> Keys | None:
+    """Read ``ids`` once, for any number of lookups. ``None`` stays as it is."""
+    if ids is None or isinstance(ids, Keys):
+        return ids
     if isinstance(ids, str):
         raise TypeError("ids are integers; find_by_column takes a value as text")
-    return rows.where(F.col(column).isin(list(ids) if isinstance(ids, Iterable) else [ids]))
+    return integer_keys(spark, ids if isinstance(ids, DataFrame | Iterable) else [ids])
+
+
+def with_ids(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
+    """Keep the rows whose ``column`` is among ``ids``, once each. ``None`` matches nothing."""
+    return measured(rows.sparkSession, [] if ids is None else ids).select(rows, column)
 
 
 def narrowed(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
@@ -89,17 +93,17 @@ def find_replies_by_user(forum: Forum, user_ids: Ids) -> DataFrame:
 def answer_name_requests(forum: Forum, requests: DataFrame) -> DataFrame:
     """Find, once each, the users whose ``fname`` and ``lname`` are those of some request."""
     names = ["fname", "lname"]
-    return skew_join(forum.users, requests.select(names).distinct(), names, "left_semi")
+    wanted = StagedKeys(requests.select(names), MAX_BROADCAST_REQUEST_BYTES)
+    return wanted.select(forum.users, *names)
 
 
 def answer_id_requests(forum: Forum, requests: DataFrame) -> DataFrame:
     """Find, once each, the rows that requests name by ``table_name`` and an id as text, ``arg``."""
-    tables = list(forum)
-    slot = _slot([table.name for table in tables], F.col("table_name"))
-    wanted = requests.select(slot, "table_name", parse_integer(F.col("arg")).alias("id"))
-    wanted, asked = _measured(wanted, F.lit(0))
-    is_asked = F.col("table_name").isin([tables[slot].name for slot in asked])
-    return all_rows(forum).where(is_asked).join(wanted, ["table_name", "id"], "left_semi")
+    known = requests.where(F.col("table_name").isin([table.name for table in forum]))
+    ids = known.select("table_name", parse_integer(F.col("arg")).alias("id"))
+    wanted = StagedKeys(ids, MAX_BROADCAST_REQUEST_BYTES, tables=F.collect_set("table_name"))
+    asked = all_rows(forum).where(F.col("table_name").isin(list(wanted.totals["tables"])))
+    return wanted.select(asked, "table_name", "id")
 
 
 def answer_column_requests(forum: Forum, requests: DataFrame) -> DataFrame:
@@ -114,8 +118,10 @@ def answer_column_requests(forum: Forum, requests: DataFrame) -> DataFrame:
     names = [[table.name, field.name] for table, field in slots]
     is_integer = F.get(F.lit([field.is_integer for _, field in slots]), "slot")
     sought = F.when(is_integer, parse_integer(F.col("arg"))).otherwise(F.xxhash64("arg"))
-    wanted = requests.select(*request, _slot(names, F.array("table_name", "column_name")))
-    wanted, asked = _measured(wanted.withColumn("key", sought), F.octet_length("arg"))
+    slotted = requests.select(*request, _slot(names, F.array("table_name", "column_name")))
+    keyed = slotted.withColumn("key", sought)
+    wanted = StagedKeys(keyed, MAX_BROADCAST_REQUEST_BYTES, slots=F.collect_set("slot"))
+    asked = sorted(wanted.totals["slots"])
 
     def matches(table: Table) -> DataFrame:
         fields = {slot: slots[slot][1] for slot in asked if slots[slot][0] == table}
@@ -124,8 +130,7 @@ def answer_column_requests(forum: Forum, requests: DataFrame) -> DataFrame:
             for field in fields.values()
             if not field.is_integer
         )
-        found = skew_join(_cells(forum[table], fields), wanted, ["key", "slot"])
-        return found.where(~only_hash_agrees)
+        return wanted.join(_cells(forum[table], fields), ["key", "slot"]).where(~only_hash_agrees)
 
     return union_all(matches(table) for table in forum).select(*request, *MIXED_COLUMNS)
 
@@ -136,21 +141,6 @@ def _slot(choices: Sequence, named: Column) -> Column:
     return (place - 1).cast("int").alias("slot")
 
 
-def _measured(requests: DataFrame, text_bytes: Column) -> tuple[DataFrame, list[int]]:
-    """Reduce requests to the distinct readable ones, and list the slots that they ask for.
-
-    Spark judges a log of calls by its files, and would start to shuffle the tables before it learns
-    how few different requests it holds. Measured first, they are broadcast if they are small.
-    """
-    distinct, totals = stage_and_measure(
-        requests.dropna().distinct(),
-        size=F.zeroifnull(F.sum(text_bytes + _BYTES_PER_REQUEST)),
-        slots=F.collect_set("slot"),
-    )
-    is_small = totals["size"] <= MAX_BROADCAST_REQUEST_BYTES
-    return F.broadcast(distinct) if is_small else distinct, sorted(totals["slots"])
-
-
 def _cells(rows: DataFrame, fields: Mapping[int, Field]) -> DataFrame:
     """Repeat each row for each of the fields, with that one's ``slot`` and ``key``."""
     if not fields:

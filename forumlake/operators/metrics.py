@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.lookups import Ids, narrowed, with_existing
+from forumlake.operators.lookups import Ids, measured, narrowed, with_existing
 from forumlake.plans.joins import skew_join
 from forumlake.schema import QUESTIONS, USERS
 from forumlake.sources.forum import Forum
@@ -45,6 +45,7 @@ def question_authors(forum: Forum) -> DataFrame:
 
 def num_likes(forum: Forum, question_ids: Ids | None = None) -> DataFrame:
     """Count each question's likes from users that exist; 0 if it has none."""
+    question_ids = measured(forum.likes.sparkSession, question_ids)
     likes = narrowed(forum.likes, "question_id", question_ids)
     counts = count_per_question(likes, forum, "num_likes")
     questions = narrowed(forum.ids(QUESTIONS, "question_id"), "question_id", question_ids)
@@ -56,6 +57,7 @@ def average_karma(forum: Forum, user_ids: Ids | None = None) -> DataFrame:
 
     Likes of missing questions count. For likes received, see :func:`karma_received`.
     """
+    user_ids = measured(forum.likes.sparkSession, user_ids)
     karma = (
         narrowed(forum.likes, "user_id", user_ids)
         .groupBy("user_id")

@@ -2,7 +2,11 @@
 
 A result is the id that a link starts from, followed by the columns of the row it leads to.
 To-many links give no row where there is no target; to-one links give a row of nulls. Follows and
-likes may be stored repeatedly and give a row each time. ``ids`` narrows the starting rows.
+likes may be stored repeatedly and give a row each time.
+
+``ids`` narrows the starting rows. Every table on the way is then filtered where it is read: the
+edges by those ids, and the targets by the ids that the remaining edges name. So the rows that move
+follow the size of the answer, not that of the tables.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.lookups import Ids, narrowed, with_ids
 from forumlake.plans.joins import skew_join
+from forumlake.plans.keys import referenced
 from forumlake.sources.forum import Forum
 
 
@@ -52,7 +57,7 @@ def user_authored_replies(forum: Forum, ids: Ids | None = None) -> DataFrame:
 def user_followed_questions(forum: Forum, ids: Ids | None = None) -> DataFrame:
     """Pair users with the questions they follow."""
     follows = _to_many(forum.users, ids, forum.follows, "user_id")
-    return _across(follows, "source_id", "question_id", forum.questions)
+    return _across(follows, "source_id", "question_id", forum.questions, is_narrow=ids is not None)
 
 
 def question_author(forum: Forum, ids: Ids | None = None) -> DataFrame:
@@ -68,7 +73,7 @@ def question_replies(forum: Forum, ids: Ids | None = None) -> DataFrame:
 def question_follower_users(forum: Forum, ids: Ids | None = None) -> DataFrame:
     """Pair questions with the users who follow them."""
     follows = _to_many(forum.questions, ids, forum.follows, "question_id")
-    return _across(follows, "source_id", "user_id", forum.users)
+    return _across(follows, "source_id", "user_id", forum.users, is_narrow=ids is not None)
 
 
 def reply_author(forum: Forum, ids: Ids | None = None) -> DataFrame:
@@ -94,17 +99,26 @@ def reply_children(forum: Forum, ids: Ids | None = None) -> DataFrame:
 def _to_many(sources: DataFrame, ids: Ids | None, targets: DataFrame, key: str) -> DataFrame:
     """Keep the targets whose ``key`` names a source. Of the sources only the ids are read."""
     source_ids = narrowed(sources, "id", ids).select(F.col("id").alias(key))
-    linked = skew_join(narrowed(targets, key, ids), source_ids, key, "left_semi")
+    if ids is None:
+        linked = skew_join(targets, source_ids, key, "left_semi")
+    else:
+        linked = with_ids(targets, key, source_ids)
     return linked.select(F.col(key).alias("source_id"), "*")
 
 
 def _to_one(sources: DataFrame, ids: Ids | None, key: str, targets: DataFrame) -> DataFrame:
     links = narrowed(sources, "id", ids).select("id", key).toDF("source_id", "target_id")
+    if ids is not None:
+        targets = referenced(targets, "id", links.select("target_id"))
     keyed = targets.withColumn("target_id", F.col("id"))
     return skew_join(links, keyed, "target_id", "left").drop("target_id")
 
 
-def _across(edges: DataFrame, near: str, far: str, targets: DataFrame) -> DataFrame:
+def _across(
+    edges: DataFrame, near: str, far: str, targets: DataFrame, is_narrow: bool = True
+) -> DataFrame:
     """Replace the ``far`` end of each edge by the row it names."""
+    if is_narrow:
+        targets = referenced(targets, "id", edges.select(far))
     links = edges.select(near, far, "id").toDF(near, "id", "edge_id")
     return skew_join(links, targets, "id", row_id="edge_id").drop("edge_id")

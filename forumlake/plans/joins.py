@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About the most partners that a row meets in one task of a many-to-many join.
@@ -68,7 +68,20 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def widened(rows: DataFrame) -> DataFrame:
     """Deal a table that one task would read out to all cores. A larger one is not shuffled."""
     spark = rows.sparkSession
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+    if estimated_bytes(rows) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
         return rows
     return rows.repartition(spark.sparkContext.defaultParallelism)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark would plan a join with ``rows``; for a table, that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts of rows that it has measured; -1 for none."""
+    limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    if limit is None:
+        return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return -1 if limit.startswith("-") else sizes.byteStringAsBytes(limit)

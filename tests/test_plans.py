@@ -6,11 +6,14 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumlake import FOLLOWS, LIKES, QUESTIONS, REPLIES, USERS, Forum, Store
 from forumlake.operators import estimates, lookups, metrics, rankings, relations, summaries
+from forumlake.plans import keys
 from forumlake.plans.joins import skew_join
 from forumlake.plans.near_copies import NearCopies
+from forumlake.schema import EDGE_TABLES
 from forumlake.streaming import counters
 from tests.support import rows_of, work_done
 
@@ -141,8 +144,68 @@ def test_few_requests_in_many_calls_shuffle_no_table(cluster_like, forum, monkey
     assert found and work["shuffled"] <= 2 * 100
 
     monkeypatch.setattr(lookups, "MAX_BROADCAST_REQUEST_BYTES", 1000)
-    shuffled = answer(forum, calls)
-    assert "Broadcast" not in final_plan(shuffled) and rows_of(shuffled) == found
+    with work_done(cluster_like) as work:
+        shuffled = answer(forum, calls)
+        broadcasts = re.findall(r"Broadcast\w+Join.*", final_plan(shuffled))
+    assert all("_filter_block" in join for join in broadcasts) and rows_of(shuffled) == found
+    assert work["shuffled"] <= 5 * 100 + len(found)
+
+
+# Each finder with the table and the columns that its requests are about.
+FINDERS = {
+    lookups.answer_name_requests: (USERS, "fname", "lname"),
+    lookups.find_questions_by_author: (QUESTIONS, "author_id"),
+    lookups.find_replies_by_question: (REPLIES, "question_id"),
+    lookups.find_replies_by_user: (REPLIES, "user_id"),
+    relations.followers_of_question: (FOLLOWS, "question_id"),
+    relations.questions_followed_by_user: (FOLLOWS, "user_id"),
+    relations.likers_of_question: (LIKES, "question_id"),
+    relations.questions_liked_by_user: (LIKES, "user_id"),
+}
+
+
+def many_calls(forum, table, *columns):
+    """Ask for 40 stored keys over and over."""
+    asked = forum[table].select(*columns).distinct().orderBy(F.xxhash64(*columns)).head(40)
+    calls = forum[table].sparkSession.range(200_000, numPartitions=2)
+    turn = (F.col("id") % len(asked)).cast("int")
+    return calls.select(*(F.lit([key[it] for key in asked])[turn].alias(it) for it in columns))
+
+
+@pytest.mark.parametrize("find", FINDERS)
+def test_finders_shuffle_no_stored_row_for_few_requests(cluster_like, forum, find):
+    calls, (table, *_) = many_calls(forum, *FINDERS[find]), FINDERS[find]
+    # Only what is measured is broadcast, and no table whole.
+    cluster_like.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1m")
+    cluster_like.conf.set("spark.sql.sources.fileCompressionFactor", "1e6")
+    with work_done(cluster_like) as work:
+        found = rows_of(find(forum, calls), "id")
+    target_ids = len(set(found)) if table in EDGE_TABLES else 0
+    assert found and work["shuffled"] <= 3 * 40 + 2 * target_ids
+
+
+@pytest.mark.parametrize("find", FINDERS)
+def test_finders_shuffle_only_their_answer_for_any_requests(cluster_like, forum, monkeypatch, find):
+    calls, (table, *_) = many_calls(forum, *FINDERS[find]), FINDERS[find]
+    expected = rows_of(find(forum, calls))
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_REQUEST_BYTES", 0)
+    with work_done(cluster_like) as work:
+        assert rows_of(find(forum, calls)) == expected
+    # An edge meets the requests twice, then its target. The target moves, and its id before it.
+    moves = 6 if table in EDGE_TABLES else 1
+    assert work["shuffled"] <= 7 * 40 + moves * len(expected) + 0.02 * forum[table].count()
+
+
+def test_listed_ids_skip_the_files_between_them(cluster_like, tmp_path):
+    columns = ["id", "string(id) AS title", "'' AS body", "id AS author_id"]
+    cluster_like.range(0, 200_000, 1, 20).selectExpr(*columns).write.parquet(f"{tmp_path}/sorted")
+    likes = cluster_like.range(12).selectExpr("id", "1L AS user_id", "id % 2 * 199000 + id")
+    questions = cluster_like.read.parquet(f"{tmp_path}/sorted")
+    forum = Forum.of({QUESTIONS: questions, LIKES: likes.toDF(*LIKES.columns)})
+    with work_done(cluster_like) as work:
+        assert len(rows_of(relations.questions_liked_by_user(forum, 1))) == 12
+    assert work["read"] <= 2 * 10_000 + 100
 
 
 def test_the_work_for_a_ring_follows_its_size(cluster_like):
