@@ -6,12 +6,14 @@ neighbours, so a hub is no more than a hot join key.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.plans.joins import skew_join
+from forumlake.plans.ordering import running_totals
 from forumlake.plans.staging import release, stage, stage_and_measure
 
 
@@ -46,12 +48,13 @@ def communities(links: DataFrame) -> DataFrame:
     ties are broken by a hash, so the result does not depend on the partitioning.
     """
     links, counts = stage_and_measure(_unit_weights(links), links=F.count("*"))
-    division, levels = _rate(links, 2 * counts["links"]), []
+    ends = 2 * counts["links"]
+    division, levels = _rate(links, ends), []
     while division.can_gain:
-        # Merges that each gain may lose together. Those of two that pick each other never do.
-        for choose in (_agreed_merges, _mutual_merges):
-            merges = stage(choose(division.picks.select("node", "pick")))
-            merged = _rate(stage(_contract(division.links, merges)), 2 * counts["links"])
+        # Merges that each gain may lose together. Those that a host admits in turn never do.
+        for choose in (_agreed_merges, partial(_admitted_merges, ends=ends)):
+            merges = stage(choose(division.picks))
+            merged = _rate(stage(_contract(division.links, merges)), ends)
             if merged.score > division.score:
                 break
             release(merges, merged.links, merged.picks)
@@ -101,7 +104,8 @@ def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
 def _best_partners(links: DataFrame, ends: int) -> DataFrame:
     """Give each community its ``volume`` of link ends, those ``inside`` it, and its ``pick``.
 
-    The pick is the neighbour with which it would gain most modularity, or else itself.
+    The pick is the neighbour with which it would gain most modularity, or else itself. ``bond`` is
+    the weight of the link to that neighbour.
     """
     arcs = both_ways(links)
     volumes = arcs.groupBy("node").agg(F.sum("weight").cast("double"))
@@ -114,6 +118,7 @@ def _best_partners(links: DataFrame, ends: int) -> DataFrame:
         F.sum("weight").alias("volume"),
         F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inside"),
         F.coalesce(F.max_by("other", appeal), "node").alias("pick"),
+        F.max_by("weight", appeal).alias("bond"),
     )
 
 
@@ -123,6 +128,7 @@ def _agreed_merges(picks: DataFrame) -> DataFrame:
     Two that pick each other merge, and one that nobody picked joins its pick. The others wait for
     the next level, which keeps long chains from fusing at once.
     """
+    picks = picks.select("node", "pick")
     picked = picks.select(F.col("pick").alias("node"), F.lit(True).alias("is_picked")).distinct()
     chains = picks.join(picked, "node", "left")
     chains = skew_join(chains, picks.toDF("pick", "second"), "pick")
@@ -135,10 +141,24 @@ def _agreed_merges(picks: DataFrame) -> DataFrame:
     return chains.select("node", into.alias("into"))
 
 
-def _mutual_merges(picks: DataFrame) -> DataFrame:
-    """Merge only the communities that pick each other."""
-    chains = skew_join(picks, picks.toDF("pick", "second"), "pick")
-    return chains.selectExpr("node", "if(second = node, least(node, pick), node) AS into")
+def _admitted_merges(picks: DataFrame, ends: int) -> DataFrame:
+    """Let each host take in as many of the communities that picked it as gain together.
+
+    Suitors queue by their bond per volume, and one is admitted if it gains even against the volume
+    of all before it. So a hub takes in one level all that it can bear. A community only courts a
+    larger one, and only one that courts nobody is a host.
+    """
+    hosts = picks.select("node", "volume").toDF("pick", "host_volume")
+    courting = skew_join(picks, hosts, "pick").where(
+        "volume < host_volume OR volume = host_volume AND xxhash64(node) < xxhash64(pick)"
+    )
+    suitors = stage(skew_join(courting, courting.selectExpr("node AS pick"), "pick", "left_anti"))
+    order = [(F.col("bond") / F.col("volume")).desc(), "node"]
+    queued = running_totals(suitors, {"queued": F.col("volume")}, order, ["pick"])
+    met = F.expr("host_volume + queued - volume").cast("decimal(18, 0)")
+    admitted = queued.where(F.col("bond").cast("decimal(18, 0)") * ends > F.col("volume") * met)
+    merges = picks.select("node").join(admitted, "node", "left")
+    return merges.select("node", F.coalesce("pick", "node").alias("into"))
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:

@@ -172,6 +172,30 @@ def test_communities_go_on_after_a_level_that_gains_little(spark):
     assert set(rows_of(found, "lowest", "size")) == {(clique[0], 440) for clique in cliques}
 
 
+def test_a_hub_takes_in_all_that_it_can_bear_at_once(spark, monkeypatch):
+    levels, name_groups = [], graph._final_groups
+    monkeypatch.setattr(graph, "_final_groups", lambda it: levels.extend(it) or name_groups(it))
+    # A hub is linked to each user, and each user to one more partner.
+    links = spark.range(1, 90_001).selectExpr("explode(array(0, -id)) AS a", "id AS b")
+    sizes = Counter(size for _, size in rows_of(graph.communities(links).drop("node").distinct()))
+    # The k-th pair, of volume 3, gains as long as 3 * (90,000 + 3 * (k - 1)) < 360,000.
+    assert sizes == {1 + 2 * 10_000: 1, 2: 80_000}
+    assert len(levels) <= 3
+
+
+def test_no_two_communities_would_gain_by_merging(cluster_like, rng):
+    # New nodes prefer to link to well-linked ones, which makes hubs of many sizes.
+    links = [(0, 1)]
+    for node in range(2, 400):
+        links += {(rng.choice(rng.choice(links)), node) for _ in range(rng.choice([1, 1, 2]))}
+    lowest = dict(rows_of(graph.communities(frame(cluster_like, LINKS, links)), "node", "lowest"))
+    volumes = Counter(lowest[end] for link in links for end in link)
+    bonds = Counter(tuple(sorted((lowest[a], lowest[b]))) for a, b in links)
+    assert all(
+        bond * 2 * len(links) <= volumes[a] * volumes[b] for (a, b), bond in bonds.items() if a != b
+    )
+
+
 def test_pagerank_with_salted_sources(cluster_like, rng, monkeypatch):
     monkeypatch.setattr(pagerank, "EDGES_PER_SLICE", 3)
     monkeypatch.setattr(pagerank, "ITERATIONS_PER_STAGE", 2)
