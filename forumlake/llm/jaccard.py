@@ -3,8 +3,9 @@
 1. Every shingle is counted over the corpus. A document with too many that nobody else has can link
    with nothing, which settles most documents. Equal sets are reduced to one.
 2. The remaining sets are planted in signature trees of bounded size, similar sets together.
-3. Two sets can only link if they share one of their rarest shingles. Spark joins on those to find
-   the pairs of trees that must meet, and sends a set only to the meetings that concern it.
+3. Two sets can only link if they share one of their rarest shingles, and if enough shingles follow
+   it in both (Xiao et al., 2008). Spark joins on those, with ids and sizes alone, to find the pairs
+   of trees that must meet. Only then does a set move, and only to the meetings that concern it.
 4. At each meeting the two trees are descended together; see :mod:`.signature_tree`.
 
 A group of near copies too large for one tree is spread over several. Those of its sets that are
@@ -15,6 +16,7 @@ links are not counted, it is enough for a set to link with the group's most cent
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from forumlake.llm import arrays, classes
 from forumlake.llm.blocks import BLOCK_BYTES, FAN_OUT, Blocks, Census
 from forumlake.llm.signature_tree import similar_pairs, token_bitmaps
-from forumlake.llm.tasks import Columns, shuffles_freed
+from forumlake.llm.tasks import Columns, groups_of, shuffles_freed
 from forumlake.llm.words import split_words
 from forumlake.plans.joins import skew_join
 from forumlake.plans.staging import release, stage
@@ -38,6 +40,8 @@ MIN_PERCENT = 80
 
 # A set with more shingles than this takes the room of several in a tree.
 _SHINGLES_PER_LEAF = 256
+# A group that would fill only a few trees gets up to this many smaller ones, to use more cores.
+_FEWEST_TREES = 8
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PROFILES = "id long, size long, digest binary, shared array<long>, rarest array<long>, home long"
@@ -69,22 +73,17 @@ def jaccard_classes(
     census = Census(blocks.count, fan_out)
     answers = census.take(blocks, lambda rows: _shingle_sets(rows["text"], words)[0])
     profile = partial(_profile, census=census, words=words, percent=min_percent)
-    with shuffles_freed(docs.sparkSession):
-        profiles = stage(blocks.apply(profile, _PROFILES, answers))
-        sets = stage(classes.distinct_nodes(profiles, "size", "shared", "rarest", "home"))
+    profiles = stage(shuffles_freed(blocks.apply(profile, _PROFILES, answers)), docs.sparkSession)
+    sets = classes.distinct_nodes(profiles, "size", "shared", "rarest", "home")
+    sets = stage(shuffles_freed(sets), docs.sparkSession)
     crowds = _crowds(sets, tree_leaves // 4)
     cliques = (_close_to_centre if count_links else _linked_to_pivot)(crowds, min_percent)
     cliques = stage(cliques.select("digest", "node", "copies", "clique"))
 
-    def meet(guests: pa.Table) -> pa.Table:
-        trees = guests["tree"].to_numpy()
-        bitmaps = token_bitmaps(*arrays.from_lists(guests["shared"]))
-        left, right = np.flatnonzero(trees == trees.min()), np.flatnonzero(trees == trees.max())
-        pairs = similar_pairs(bitmaps, guests["size"].to_numpy(), left, right, min_percent)
-        return classes.findings(guests, *pairs)
-
-    guests = _invitations(sets, cliques, tree_leaves).join(sets.drop("rarest", "home"), "digest")
-    found = guests.drop("digest").groupBy("low", "high").applyInArrow(meet, classes.FINDINGS)
+    invited = _invitations(_planted(sets, cliques, tree_leaves), min_percent)
+    guests = skew_join(invited, sets.drop("rarest", "home"), "digest").drop("digest")
+    seated = guests.repartition("low", "high").sortWithinPartitions("low", "high")
+    found = seated.mapInArrow(partial(_hold_meetings, percent=min_percent), classes.FINDINGS)
     found = found.union(classes.clique_findings(cliques))
     labelled = classes.label_rows(profiles.select("id", "size", "digest"), sets, found)
     release(profiles, sets, cliques)
@@ -96,11 +95,12 @@ def keep_one_per_class(docs: DataFrame, **settings: int) -> DataFrame:
     """Keep the row with the lowest id of each class that :func:`jaccard_classes` finds.
 
     Rows keep exactly their columns. Of rows with the same ``doc_id``, the one whose text sorts last
-    stays. Rows with a null id all stay.
+    stays; if those tie, the first by its other columns as JSON. Rows with a null id all stay.
     """
     firsts = jaccard_classes(docs, count_links=False, **settings).where("doc_id = component_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
+    order = [F.desc("row.text"), F.to_json(F.col("row").dropFields("text"))]
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
     kept = rows.withColumn("copy", copy).where("copy = 1").select("row.*")
     return kept.union(docs.where(F.isnull("doc_id")))
 
@@ -143,28 +143,63 @@ def _linked_to_pivot(crowds: DataFrame, percent: int) -> DataFrame:
     return compared.where((100 + percent) * overlap >= percent * F.expr("size + pivot.size"))
 
 
-def _invitations(sets: DataFrame, cliques: DataFrame, tree_leaves: int) -> DataFrame:
-    """Plant each set in a ``tree``, and list its meetings of the trees ``low`` and ``high``."""
+def _planted(sets: DataFrame, cliques: DataFrame, tree_leaves: int) -> DataFrame:
+    """Give each set, without its shingles, its ``clique`` and its ``tree``."""
     sets = sets.drop("shared").join(cliques.select("digest", "clique"), "digest", "left")
     sets, plot = sets.fillna(classes.NO_CLIQUE, ["clique"]), ["home", "clique"]
-    room = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_LEAF))) / _SHINGLES_PER_LEAF
-    plots = sets.groupBy(plot).agg(F.ceil(room / tree_leaves).alias("trees"))
+    filled = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_LEAF))) / _SHINGLES_PER_LEAF / tree_leaves
+    spread = F.least(_FEWEST_TREES * F.count("*") / tree_leaves, F.lit(_FEWEST_TREES))
+    plots = sets.groupBy(plot).agg(F.ceil(F.greatest(filled, spread)).alias("trees"))
     tree = F.xxhash64(*plot, F.pmod(F.xxhash64("digest"), F.col("trees")))
-    planted = skew_join(sets, plots, plot).withColumn("tree", tree)
-    postings = planted.select("digest", "clique", "tree", F.explode("rarest").alias("shingle"))
+    return skew_join(sets, plots, plot).withColumn("tree", tree)
+
 
-    holders = postings.groupBy("shingle", "clique", "tree").count()
-    holders = holders.toDF("shingle", "side", "host", "count")
-    calls = skew_join(postings, holders.select("shingle", "side").distinct(), "shingle")
-    calls = calls.where(f"clique != side OR clique = {classes.NO_CLIQUE}")
+def _invitations(planted: DataFrame, percent: int) -> DataFrame:
+    """List for each set the meetings, of the trees ``low`` and ``high``, where it might link.
+
+    Two sets overlap at most in what either has left from their rarest common shingle on. So each
+    shingle of a set has a ``reach``: the largest partner that can link if that is the first. The
+    smaller of two linked sets reaches at least its own size, which only its ``early`` shingles do.
+    """
+    needed = f"(size * {percent} + 99) DIV 100"
+    postings = (
+        planted.withColumn("left", F.expr(f"{needed} - 1 + array_size(rarest)"))
+        .select("*", F.posexplode("rarest").alias("place", "shingle"))
+        .withColumn("reach", F.expr(f"{100 + percent} * (left - place) DIV {percent} - size"))
+        .select("digest", "clique", "tree", "shingle", "size", "reach")
+        .withColumn("early", F.col("reach") >= F.col("size"))
+    )
+    side = ["shingle", "host_clique", "host_early"]
+    holders = (
+        postings.groupBy("shingle", "clique", "early", "tree")
+        .agg(F.count("*"), F.min("size"), F.max("reach"))
+        .toDF(*side, "host", "holders", "host_size", "host_reach")
+    )
+    # Whole sides are ruled out first, so that their trees are never paired.
+    calls = skew_join(postings, holders.select(side).distinct(), "shingle").where(
+        f"(early OR host_early) AND (clique != host_clique OR clique = {classes.NO_CLIQUE})"
+    )
     return (
-        skew_join(calls, holders, ["shingle", "side"])
-        .where((F.col("host") != F.col("tree")) | (F.col("count") > 1))
+        skew_join(calls, holders, side)
+        .where("host != tree OR host_early != early OR holders > 1")
+        .where("host_size <= reach AND size <= host_reach")
         .selectExpr("digest", "tree", "least(tree, host) AS low", "greatest(tree, host) AS high")
         .distinct()
     )
 
 
+def _hold_meetings(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Descend the two trees of each meeting of a task, and return the findings."""
+    for guests in groups_of(batches, ["low", "high"]):
+        trees = guests["tree"].to_numpy()
+        left, right = (np.flatnonzero(trees == guests[it][0].as_py()) for it in ("low", "high"))
+        if len(left) and len(right):
+            bitmaps = token_bitmaps(*arrays.from_lists(guests["shared"]))
+            pairs = similar_pairs(bitmaps, guests["size"].to_numpy(), left, right, percent)
+            if pairs.size:
+                yield from classes.findings(guests, *pairs).to_batches()
+
+
 def _profile(
     rows: pa.Table, answers: pa.Table, census: Census, words: int, percent: int
 ) -> Columns:

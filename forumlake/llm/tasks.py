@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
 from importlib import resources
+from itertools import groupby, pairwise
 from typing import Any
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forumlake.folder import ScratchFolder
-from forumlake.llm.arrays import bounds_of, portions
-from forumlake.plans.staging import shared_folder
+from forumlake.llm.arrays import bounds_of, portions, run_bounds
+from forumlake.plans.staging import shared_folder, stage
 
 Columns = Mapping[str, Any]
 
@@ -69,6 +70,23 @@ def with_computed(
     return rows.withColumn(name, computed).withColumns(fields).drop(name)
 
 
+def groups_of(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by the integers ``keys``, holding one group at a time.
+
+    Where groups are many and small, this spares each a call from the JVM.
+    """
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for rows in batches:
+            columns = [rows[key].to_numpy() for key in keys]
+            bounds = np.unique(np.concatenate([run_bounds(it) for it in columns]))
+            for first, end in pairwise(bounds.tolist()):
+                yield [it[first] for it in columns], rows[first:end]
+
+    for _, group in groupby(pieces(), key=lambda piece: piece[0]):
+        yield pa.Table.from_batches(rows for _, rows in group)
+
+
 @lru_cache(maxsize=8)
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, so that it need not be installed there."""
@@ -86,12 +104,19 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{scratch.path}/{name}")
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def shuffles_freed(rows: DataFrame) -> DataFrame:
+    """Have Spark drop a frame's shuffle files once it is written, not at a garbage collection.
+
+    That is a setting of the session. So the frame moves to a copy of its own, and queries on other
+    threads are not affected.
+    """
+    spark, view = rows.sparkSession, f"forumlake_{uuid4().hex}"
+    copy = spark.newSession()
+    settings = spark.conf.getAll | {_SHUFFLE_CLEANUP: "true"}
+    for name, value in settings.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.catalog.dropGlobalTempView(view)

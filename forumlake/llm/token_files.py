@@ -65,9 +65,8 @@ def write_token_files(
     spark = docs.sparkSession
     ship_library(spark)
     draft_path, remove_drafts = scratch_folder(spark).new_child()
-    with shuffles_freed(spark):
-        drafts = _draft_frames(docs, tokenizer, end_id, frame_tokens)
-        drafts.write.options(**_LARGE_ROWS).parquet(draft_path)
+    drafts = shuffles_freed(_draft_frames(docs, tokenizer, end_id, frame_tokens))
+    drafts.write.options(**_LARGE_ROWS).parquet(draft_path)
     drafts = spark.read.schema(_DRAFTS).parquet(draft_path)
 
     used = drafts.select(F.inline(F.arrays_zip("used_ids", "counts")))

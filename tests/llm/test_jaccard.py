@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from forumlake.llm import arrays, jobs, sql
+from forumlake.llm import arrays, jaccard, jobs, sql
 from forumlake.llm.jaccard import jaccard_classes, keep_one_per_class
 from forumlake.llm.signature_tree import similar_pairs, token_bitmaps
 from tests.llm import support
@@ -91,6 +91,45 @@ def test_close_copies_cost_linear_work(spark):
     assert work["shuffled"] < 50 * 3000
 
 
+def stitched(count: int, pool: int) -> list[str]:
+    """Make unrelated texts of ten passages each, all drawn from one pool."""
+    pick, passages = random.Random(count), [prose(seed, 20) for seed in range(pool)]
+    return [" ".join(pick.sample(passages, 10)) for _ in range(count)]
+
+
+def test_sets_do_not_move_for_sharing_common_passages(spark, monkeypatch):
+    invite, seats = jaccard._invitations, []
+
+    def counted(*arguments):
+        seats.append((invited := invite(*arguments)).count())
+        return invited
+
+    monkeypatch.setattr(jaccard, "_invitations", counted)
+    texts = stitched(4000, 1000)
+    texts += [edited(texts[0], 1, 2)]
+    assert rows_of(jaccard_classes(documents(spark, texts)).where("n_links > 0")) == [
+        (it, 196, 0, 1) for it in (0, 4000)
+    ]
+    assert seats[0] < 100
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_size_and_position_bounds_lose_no_link(cluster_like, percent):
+    cluster_like.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    pick, words = random.Random(percent), prose(1, 90).split()
+    windows = [words[at : at + pick.randint(1, 30)] for at in pick.choices(range(80), k=500)]
+    texts = [" ".join(word for word in it if pick.random() < 0.95) for it in windows]
+    found = jaccard_classes(documents(cluster_like, texts), 1, percent)
+    assert rows_of(found) == classes_by_hand(texts, 1, percent)
+
+
+def test_of_rows_that_tie_in_id_and_text_the_same_one_stays(spark):
+    rows = [(1, "same text", source) for source in ("b", None, "c", "a")]
+    rows += [(2, "other text", source) for source in ("c", "a", None)]
+    kept = keep_one_per_class(frame(spark, DOCUMENTS, rows))
+    assert rows_of(kept, "doc_id", "source") == [(1, "a"), (2, "a")]
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     start = prose(1, 60_000)
     texts = [f"{start} {prose(words, words)}" for words in (5000, 5001, 40_000)]
