@@ -1,21 +1,26 @@
 """Dealing documents into shards of equal size, with linked documents together where they fit.
 
-The method is balanced label propagation (Ugander and Backstrom, 2013): documents move towards the
-shard that holds most of their neighbours, as far as its quota allows: its free room, plus what
-leaves it in the same pass. Documents without links then fill the shards up to one level. Rows are
-handled by built-in DataFrame functions alone, and only sums per shard and slice are collected.
+Linked documents move towards the shards of their neighbours by balanced label propagation; see
+:mod:`.propagation`. From a random start that stalls with most groups torn, as no single document
+gains by moving. So its first pass labels each document with its group, and places the groups.
+Documents without links then fill the shards up to one level.
+
+Rows are handled by built-in DataFrame functions alone. Only sums per shard and slice are collected,
+and the sizes of a bounded number of groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlake.llm.propagation import Limits, longs, propagate
 from forumlake.llm.tasks import text_bytes
-from forumlake.plans.graph import both_ways
+from forumlake.plans.graph import both_ways, communities
 from forumlake.plans.joins import skew_join
 from forumlake.plans.ordering import running_totals
 from forumlake.plans.staging import release, stage, stage_and_measure
@@ -25,9 +30,8 @@ SHARDS = 24
 # The bytes that a stored document takes besides its text.
 RECORD_OVERHEAD = 8
 
-# Quotas are settled on sums over stretches of the queues: about this many, plus shards squared.
-# Swaps add up well as long as a stretch is smaller than the slack of a shard.
-_QUEUE_SUMS = 150_000
+# A group is large if no more than this many would fill a shard, which bounds how many there are.
+_LARGE_GROUPS = 64
 
 
 def assign_shards(
@@ -35,21 +39,21 @@ def assign_shards(
     shards: int = SHARDS,
     links: DataFrame | None = None,
     slack: float = 0.01,
-    max_passes: int = 30,
+    max_passes: int | None = None,
 ) -> DataFrame:
     """Give every row a ``shard`` from 0, and a ``slot`` in it that counts from 0 in random order.
 
     Returns ``doc_id``, ``size`` (the bytes of the text plus ``RECORD_OVERHEAD``), ``text_crc32``
     to check a stored copy against, ``shard`` and ``slot``. Other columns are left behind.
 
-    ``links`` has two ids, ``a`` and ``b``; by default, documents with equal texts are linked. Links
-    that repeat or name no document are ignored. No move fills a shard beyond ``1 + slack`` times
-    the mean, so a group too large for one is split. Dealing may add one document more. Every pass
-    lowers the number of cut links, until nothing moves or ``max_passes`` are done.
+    Every shard is within ``slack`` times the mean, plus one document, of the mean on either side.
+    Groups are split where that takes it. ``links`` has two ids, ``a`` and ``b``; by default,
+    documents with equal texts are linked. Links that repeat or name no document are ignored. The
+    passes go on until nothing can move, unless ``max_passes`` is given; 0 deals at random.
 
-    A null text counts as empty, and a long one is never split. Rows with the same ``doc_id`` move
-    together and each get a slot; a null one has no links. Ties are broken by hashes, so the
-    partitioning does not matter. An empty table gives an empty one.
+    A null text counts as empty, and a long one is never split. Linked rows with the same ``doc_id``
+    move as one document and each get a slot; a null one has no links. Ties are broken by hashes, so
+    the partitioning does not matter. An empty table gives an empty one.
     """
     text = text_bytes()
     rows, totals = stage_and_measure(
@@ -61,115 +65,120 @@ def assign_shards(
         ),
         size=F.zeroifnull(F.sum("size")),
     )
-    arcs = both_ways((_copy_links(rows) if links is None else links).select("a", "b"))
-    arcs = stage(arcs.where(F.col("node") != F.col("other")).distinct())
-    sizes = rows.groupBy(F.col("doc_id").alias("node")).agg(F.sum("size").alias("size"))
-    nodes, linked = stage_and_measure(
-        arcs.groupBy("node").agg(F.count("*").alias("degree")).join(sizes, "node"),
-        size=F.zeroifnull(F.sum("size")),
-    )
+    mean = totals["size"] / shards
+    floor = min(ceil(mean * (1 - slack)), int(mean))
+    limits = Limits(floor, max(int(mean * (1 + slack)), ceil(mean)), totals["size"])
 
-    capacity = int(totals["size"] / shards * (1 + slack))
-    nodes, loads = _settled(_fill(nodes, ["node"], linked["size"], [0] * shards), shards)
-    full: set[int] = set()
-    for seed in range(max_passes):
-        room = [capacity - load for load in loads]
-        # A shard that has had to turn documents away is only asked for the room that it has.
-        largest = [room[shard] if shard in full else capacity for shard in range(shards)]
-        wishes, wished = stage_and_measure(_wishes(nodes, arcs, largest), size=F.sum("size"))
-        if not wished["size"]:
-            break
-        queues = _queues(wishes, arcs, seed)
-        flows = _flows(queues, step=wished["size"] * shards // _QUEUE_SUMS + 1)
-        quotas = _quotas(room, flows)
-        full |= {target for _, target, claimed in flows if claimed > quotas[target]}
-        moves = queues.where(F.col("claimed") <= F.get(_longs(quotas), "target"))
-        moved = nodes.join(moves.select("node", "target"), "node", "left")
-        moved = moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
-        before, (nodes, loads) = nodes, _settled(moved, shards)
-        release(before, wishes, queues)
+    sizes = rows.groupBy(F.col("doc_id").alias("node")).agg(F.sum("size").alias("size"))
+    arcs, groups = _copy_graph(rows) if links is None else _given_graph(links, sizes)
+    if max_passes == 0:
+        groups = groups.withColumn("group", F.col("node"))
+    grouped = stage(groups.join(sizes, "node"))
+    further_passes = max_passes and max_passes - 1
+    nodes, loads = propagate(_place(grouped, shards, limits), arcs, shards, limits, further_passes)
 
     placed = skew_join(rows, nodes.select(F.col("node").alias("doc_id"), "shard"), "doc_id", "left")
     placed = stage(placed.drop("digest"))
-    free = placed.where(F.isnull("shard")).drop("shard")
-    filled = _fill(free, free.columns, totals["size"] - linked["size"], loads)
+    filled = _fill(placed.where(F.isnull("shard")).drop("shard"), limits.total - sum(loads), loads)
     everything = stage(placed.dropna(subset="shard").union(filled))
-    release(rows, arcs, nodes, placed)
+    release(rows, arcs, grouped, nodes, placed)
     slotted = _shuffled_totals(everything, everything.columns, F.lit(1), F.col("shard"), shards)
     return slotted.withColumnRenamed("before", "slot")
 
 
-def _copy_links(rows: DataFrame) -> DataFrame:
-    """Link each document to the first one with its text: a star, not all pairs."""
-    groups = rows.groupBy("digest").agg(F.min("doc_id").alias("a"), F.count("*").alias("copies"))
-    return skew_join(rows, groups.where("copies > 1"), "digest").withColumnRenamed("doc_id", "b")
-
-
-def _queues(wishes: DataFrame, arcs: DataFrame, seed: int) -> DataFrame:
-    """Line up the nodes that may move in this pass, with the size ``claimed`` at each target."""
-    # Neighbours that moved at once could swap places for ever, so the better linked one waits.
-    turns = wishes.select("node", F.struct("degree", F.xxhash64("node", F.lit(seed)), "node"))
-    rivals = skew_join(arcs, turns.toDF("node", "turn"), "node")
-    rivals = skew_join(rivals, turns.toDF("other", "other_turn"), "other")
-    waiting = rivals.where(F.col("other_turn") < F.col("turn")).select("node").distinct()
-    movers = stage(wishes.join(waiting, "node", "left_anti"))
-
-    # Of equal gains, small groups go first: they can be completed.
-    order = [F.desc("gain"), "crowd", "node"]
-    queues = stage(running_totals(movers, {"claimed": F.col("size")}, order, ["target"]))
-    release(movers)
-    return queues
-
-
-def _flows(queues: DataFrame, step: int) -> dict[tuple[int, int, int], int]:
-    """Sum up stretches of ``step`` bytes by source, target, and the quota that admits them."""
-    stretches = queues.groupBy("shard", "target", F.expr(f"claimed DIV {step}"))
-    sums = stretches.agg(F.max("claimed"), F.sum("size")).collect()
-    return {(source, target, claimed): size for source, target, _, claimed, size in sums}
-
-
-def _quotas(room: Sequence[int], flows: Mapping[tuple[int, int, int], int]) -> list[int]:
-    """Find the largest quotas that each shard's room and its sure departures together cover."""
-    while True:
-        quotas = list(room)
-        for (source, _, _), size in flows.items():
-            quotas[source] += size
-        admitted = {flow: size for flow, size in flows.items() if flow[2] <= quotas[flow[1]]}
-        if len(admitted) == len(flows):
-            return quotas
-        flows = admitted
-
-
-def _wishes(nodes: DataFrame, arcs: DataFrame, largest: Sequence[int]) -> DataFrame:
-    """Find each node's best ``target`` that takes its size, if it would ``gain`` there."""
-    neighbours = nodes.select("node", "shard", "degree").toDF("other", "target", "crowd")
-    votes = (
-        skew_join(arcs, neighbours, "other")
-        .groupBy("node", "target")
-        .agg(F.count("*").alias("votes"), F.max("crowd").alias("crowd"))
-    )
-    at_home = F.col("target") == F.col("shard")
-    fits = F.col("size") <= F.get(_longs(largest), "target")
-    offer = F.struct("votes", F.xxhash64("node", "target"), "target", "crowd")
-    best = (
-        votes.join(nodes, "node")
-        .groupBy(nodes.columns)
-        .agg(
-            F.sum(F.when(at_home, F.col("votes")).otherwise(0)).alias("held"),
-            F.max(F.when(~at_home & fits, offer)).alias("offer"),
-        )
-    )
-    gain = (F.col("offer.votes") - F.col("held")).alias("gain")
-    return best.select(*nodes.columns, "offer.target", "offer.crowd", gain).where("gain > 0")
+def _copy_graph(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Link each document to the first one with its text: a star, not all pairs.
 
+    Returns the staged arcs, and each ``node`` with its ``degree``, its hub as its ``group``, and
+    the ``hold`` that this has on it: its links within the group less those that leave it.
+    """
+    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("hub"), F.count("*").alias("copies"))
+    links = skew_join(rows, texts.where("copies > 1"), "digest").select("hub", "doc_id")
+    arcs = _arcs(links.toDF("a", "b"))
+    hub = F.least("node", F.min("other")).alias("group")
+    nodes = arcs.groupBy("node").agg(F.count("*").alias("degree"), hub)
+    return arcs, nodes.withColumn("hold", F.col("degree"))
 
-def _fill(rows: DataFrame, key: Sequence[str], total: int, loads: Sequence[int]) -> DataFrame:
-    """Deal out rows of ``total`` size at random, raising the emptiest shards to one level."""
+
+def _given_graph(links: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`_copy_graph` for any links. A ``group`` is then a closely knit community."""
+    for end in ("a", "b"):
+        links = skew_join(links, sizes.select(F.col("node").alias(end)), end, "left_semi")
+    arcs = _arcs(links.select("a", "b"))
+    groups = communities(arcs.where("node < other").toDF("a", "b")).select("node", "lowest")
+    labelled = skew_join(arcs, groups.toDF("node", "group"), "node")
+    labelled = skew_join(labelled, groups.toDF("other", "other_group"), "other")
+    hold = F.expr("sum(if(`group` = other_group, 1, -1)) AS hold")
+    return arcs, labelled.groupBy("node", "group").agg(F.count("*").alias("degree"), hold)
+
+
+def _arcs(links: DataFrame) -> DataFrame:
+    return stage(both_ways(links).where(F.col("node") != F.col("other")).distinct())
+
+
+def _place(nodes: DataFrame, shards: int, limits: Limits) -> DataFrame:
+    """Replace the ``group`` of each node by a first ``shard``.
+
+    Large groups go whole to the emptiest shard, if they fit. All other nodes form one line, group
+    by group, of which each shard takes a share. Only the groups where two shares meet are torn,
+    and those lose their most loosely held nodes.
+    """
+    groups = nodes.groupBy("group").agg(F.sum("size").alias("weight"))
+    groups, linked = stage_and_measure(groups, size=F.zeroifnull(F.sum("weight")))
+    large = groups.where(F.col("weight") >= limits.total / (shards * _LARGE_GROUPS))
+    homes, loads, unfitting = {}, [0] * shards, 0
+    for weight, lot in sorted(large.select("weight", F.xxhash64("group")).collect(), reverse=True):
+        emptiest = loads.index(min(loads))
+        tried = [load + weight * (shard == emptiest) for shard, load in enumerate(loads)]
+        if tried[emptiest] <= limits.capacity and limits.reserve(tried) >= 0:
+            homes[lot], loads = emptiest, tried
+        else:
+            homes[lot], unfitting = -1, unfitting + weight
+
+    listed = F.inline(F.arrays_zip(longs(list(homes)), longs(list(homes.values()))))
+    known = nodes.sparkSession.range(1, numPartitions=1).select(listed).toDF("lot", "home")
+    homed = nodes.withColumn("lot", F.xxhash64("group")).join(F.broadcast(known), "lot", "left")
+    line = homed.where("home IS NULL OR home < 0")
+    order = [F.isnull("home"), "lot", F.desc("hold"), "node"]
+    line = running_totals(line, {"end": F.col("size")}, order)
+    turns = sorted(range(shards), key=loads.__getitem__)
+    shares = _line_shares(sorted(loads), unfitting, linked["size"], limits.total)
+    dealt = line.withColumn("home", F.get(longs(turns), _share_of(F.expr("end - size"), shares)))
+    release(groups)
+    everyone = homed.where("home >= 0").unionByName(dealt.drop("end"))
+    return everyone.select("node", "degree", "size", F.col("home").cast("int").alias("shard"))
+
+
+def _line_shares(loads: Sequence[int], unfitting: int, linked: int, total: int) -> list[int]:
+    """Share out a line that begins with the ``unfitting`` groups, among shards from the emptiest.
+
+    Those fill one shard after another, so as to span few. The small groups then level the rest.
+    """
+    raised = []
+    for load, room in zip(loads, _levelling(loads, total - sum(loads))):
+        raised.append(load + min(room, unfitting))
+        unfitting -= min(room, unfitting)
+    small = _levelling(raised, linked - sum(raised))
+    return [high - load + more for load, high, more in zip(loads, raised, small)]
+
+
+def _levelling(loads: Sequence[int], amount: int) -> list[int]:
+    """Share out an ``amount`` so that it raises the emptiest shards to one level."""
     lightest = accumulate(sorted(loads))
-    level = min(-(-(total + held) // count) for count, held in enumerate(lightest, 1))
-    ends = _longs(list(accumulate(max(level - load, 0) for load in loads))[:-1])
-    summed = _shuffled_totals(rows, key, F.col("size"), F.lit(0), groups=1)
-    shard = F.array_size(F.filter(ends, lambda end: end <= F.expr("before + size DIV 2")))
+    level = min(-(-(amount + held) // count) for count, held in enumerate(lightest, 1))
+    return [max(level - load, 0) for load in loads]
+
+
+def _share_of(before: Column, shares: Sequence[int]) -> Column:
+    """Number the share that holds the middle of a row, given the size ``before`` it in a line."""
+    ends = longs(list(accumulate(shares))[:-1])
+    return F.array_size(F.filter(ends, lambda end: end <= before + F.expr("size DIV 2")))
+
+
+def _fill(rows: DataFrame, total: int, loads: Sequence[int]) -> DataFrame:
+    """Deal out rows of ``total`` size at random, raising the emptiest shards to one level."""
+    summed = _shuffled_totals(rows, rows.columns, F.col("size"), F.lit(0), groups=1)
+    shard = _share_of(F.col("before"), _levelling(loads, total))
     return summed.select(*rows.columns, shard.alias("shard"))
 
 
@@ -189,16 +198,5 @@ def _shuffled_totals(
         starts[at] = starts[at - 1] + sums.get(at - 1, 0) if at % slices else 0
     in_slice = Window.partitionBy("slice").orderBy(lot, *key)
     earlier = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
-    before = F.get(_longs(starts), "slice") + F.zeroifnull(earlier)
+    before = F.get(longs(starts), "slice") + F.zeroifnull(earlier)
     return sliced.select(*rows.columns, before.alias("before"))
-
-
-def _settled(nodes: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
-    """Stage the nodes and add up the size that each shard holds."""
-    nodes = stage(nodes)
-    loads = dict(nodes.groupBy("shard").sum("size").collect())
-    return nodes, [loads.get(shard, 0) for shard in range(shards)]
-
-
-def _longs(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})").cast("array<long>")

@@ -2,11 +2,16 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+from pyspark.sql import functions as F
+
 from forumlake.llm import jobs
+from forumlake.llm.propagation import Limits, propagate
 from forumlake.llm.sharding import assign_shards
+from forumlake.plans.graph import both_ways
 from tests.llm.support import DOCUMENTS, by_id, documents, prose, with_clutter
 from tests.support import frame, rows_of
 
@@ -17,9 +22,10 @@ def assert_even_and_gapless(rows, shards: int, slack: float = 0.01):
         members[row["shard"]].append(row)
     assert set(members) <= set(range(shards))
     sizes = [row["size"] for row in rows]
-    for held in members.values():
+    for held in map(members.__getitem__, range(shards)):
         assert sorted(row["slot"] for row in held) == list(range(len(held)))
         assert sum(row["size"] for row in held) <= sum(sizes) / shards * (1 + slack) + max(sizes)
+        assert sum(row["size"] for row in held) >= sum(sizes) / shards * (1 - slack) - max(sizes)
 
 
 def test_job_keeps_copies_together_in_even_shards(spark, sample_dir):
@@ -64,6 +70,66 @@ def test_full_shards_swap_documents(spark):
     assert sum(placed[it]["shard"] == placed[it + 1]["shard"] for it in range(0, 4000, 2)) > 1600
 
 
+def shards_of_groups(spark, sizes: list[int]) -> list[int]:
+    """Deal groups of equal texts into 24 shards, and count the shards that each group spans."""
+    texts = [f"{group:0200}" for group, size in enumerate(sizes) for _ in range(size)]
+    random.Random(0).shuffle(texts)
+    placed = by_id(assign_shards(documents(spark, texts)))
+    assert_even_and_gapless(placed.values(), 24)
+    spans = Counter(text for text, _ in {(it, placed[at]["shard"]) for at, it in enumerate(texts)})
+    return [count for _, count in sorted(spans.items())]
+
+
+@pytest.mark.parametrize(("groups", "size"), [(480, 10), (96, 50), (2400, 3), (2501, 7)])
+def test_groups_that_can_be_dealt_evenly_stay_whole(spark, groups, size):
+    assert shards_of_groups(spark, [size] * groups) == [1] * groups
+
+
+def test_groups_of_all_sizes_span_few_shards(spark):
+    # A shard holds 500, so the first group needs eight of them.
+    spans = shards_of_groups(spark, [4000, *[450] * 8, *[130] * 10, *[2] * 1000, *[1] * 1100])
+    assert spans[0] <= 10 and spans[1:] == [1] * (len(spans) - 1)
+
+
+def test_no_shard_starves_for_groups_that_just_fit(spark):
+    assert sum(span > 1 for span in shards_of_groups(spark, [*[505] * 23, 385])) <= 13
+
+
+def cut(links, shard_of) -> int:
+    return sum(shard_of[a] != shard_of[b] for a, b in links)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_cut_of_a_small_graph_is_the_best_of_all_even_ones(spark, seed):
+    pick = random.Random(seed)
+    pairs = combinations(range(14), 2)
+    links = [(a, b) for a, b in pairs if pick.random() < (0.12 if (a + b) % 2 else 0.7)]
+    docs = documents(spark, [f"{it:02}" for it in range(14)])
+    placed = assign_shards(docs, 2, frame(spark, "a bigint, b bigint", links))
+    shard_of = dict(rows_of(placed, "doc_id", "shard"))
+    halves = ([it in half for it in range(14)] for half in combinations(range(14), 7))
+    assert sum(shard_of.values()) == 7
+    assert cut(links, shard_of) == min(cut(links, half) for half in halves)
+
+
+@pytest.mark.parametrize(
+    ("start", "limits", "loads", "links_cut"),
+    [
+        # Both shards are full, so the strays of each star can only be swapped.
+        ("(node DIV 10 + int(node % 10 > 6)) % 2", Limits(100, 100, 200), [100, 100], 0),
+        # All hubs are in one shard, which has room, but the other must keep its floor.
+        ("int(node % 10 > 5)", Limits(70, 200, 200), [130, 70], 70),
+    ],
+)
+def test_propagation_keeps_both_quotas(cluster_like, start, limits, loads, links_cut):
+    links = [(node - node % 10, node) for node in range(200) if node % 10]
+    arcs = both_ways(frame(cluster_like, "a bigint, b bigint", links))
+    nodes = arcs.groupBy("node").agg(F.count("*").alias("degree"))
+    nodes = nodes.selectExpr("*", "1L AS size", f"int({start}) AS shard")
+    moved, found_loads = propagate(nodes, arcs, 2, limits)
+    assert (found_loads, cut(links, dict(rows_of(moved, "node", "shard")))) == (loads, links_cut)
+
+
 def test_odd_rows_and_clashing_columns(cluster_like):
     rows = [(None, "é", None), (None, "é", "a"), *[(1, "é", "a")] * 2, (2, "é", "b")]
     rows += [(3, None, "c"), (4, "", "c"), (5, "x" * 2_000_000, "c")]
