@@ -22,13 +22,16 @@ _PADDING = " \t\r\x0b\x0c"
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: Column | str = "source"
+    docs: DataFrame, min_sites: int = MIN_SITES, site: Column | str = "source", min_texts: int = 1
 ) -> DataFrame:
     """Cut from every ``text`` the lines found on ``min_sites`` or more different sites.
 
     Lines end at a line feed and are compared without the ASCII white space around them. The lines
     that remain keep their order and spelling. Adds ``n_lines`` and ``n_removed_lines``.
 
+    A line must also be in ``min_texts`` different texts. Above 1, that keeps a document which many
+    sites copy whole from making boilerplate of its own lines.
+
     Blank lines always stay. A null text stays null and has no lines; an empty one has one. Long
     texts are handled whole. A null site adds nothing to a line's spread, though its text is cleaned
     too. Every row comes back, also where it is repeated or its ``doc_id`` is null, and an empty
@@ -44,6 +47,9 @@ def remove_boilerplate(
     lines = stage(trimmed.withColumn("line", F.unhex(F.md5("line"))))
 
     hits = skew_join(lines, widespread_lines(lines, min_sites), "line", "left_semi")
+    if min_texts > 1:
+        hits = stage(hits.withColumn("site", F.col("key.text_hash")))
+        hits = skew_join(hits, widespread_lines(hits, min_texts), "line", "left_semi")
     cuts = stage(hits.groupBy("key").agg(F.collect_set("position").alias("cut")))
     release(lines)
 

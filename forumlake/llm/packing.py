@@ -112,7 +112,12 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
 def assemble(
     packed: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0
 ) -> DataFrame:
-    """Build each sequence from its pieces: ``doc_ids``, ``lengths`` and the padded ``ids``."""
+    """Build each sequence from its pieces: ``doc_ids``, ``lengths`` and the padded ``ids``.
+
+    ``packed`` comes from :func:`pack`, so offsets never tie and a sequence has a bounded number of
+    pieces. A null or repeated ``doc_id`` is listed as it is, and no pieces give no rows. Other
+    columns are left behind.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded = F.rpad(ids, 4 * sequence_tokens, F.lit(pad_id.to_bytes(4, "little")))

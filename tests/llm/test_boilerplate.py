@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
+import pytest
+
 from forumlake.llm import jobs, sql
 from forumlake.llm.boilerplate import remove_boilerplate, widespread_lines
 from tests.llm.support import DOCUMENTS, documents, stated, with_clutter
@@ -35,6 +40,26 @@ def test_spread_over_sites_decides_and_odd_rows_come_back(cluster_like):
     ]
 
 
+@pytest.mark.parametrize("min_texts", [1, 4])
+def test_equals_counting_sites_by_hand(cluster_like, min_texts):
+    pick = random.Random(0)
+    lines = ["", " ", *(f"{pad}line {it}{pad}" for it in range(250) for pad in ("", "\t"))]
+    texts = ["\n".join(pick.choices(lines, k=pick.randrange(9))) for _ in range(200)]
+    texts += pick.choices(texts[:20], k=150)
+    rows = [(at, text, pick.choice([None, *"aaaabcdefgh"])) for at, text in enumerate(texts)]
+    sites, holders = defaultdict(set), defaultdict(set)
+    for _, text, site in rows:
+        for line in filter(None, map(str.strip, text.split("\n"))):
+            sites[line] |= {site} - {None}
+            holders[line].add(text)
+    cut = {line for line in sites if len(sites[line]) >= 4 and len(holders[line]) >= min_texts}
+    cleaned = remove_boilerplate(frame(cluster_like, DOCUMENTS, rows), 4, min_texts=min_texts)
+    assert rows_of(cleaned, "doc_id", "text") == [
+        (at, "\n".join(line for line in text.split("\n") if line.strip() not in cut))
+        for at, text, _ in rows
+    ]
+
+
 def test_a_threshold_is_exact_where_sketches_only_estimate(spark):
     lines = spark.range(2980, 3020).selectExpr(
         "id AS line", "id AS key", "explode(sequence(10000 * id + 1, 10001 * id)) AS site"

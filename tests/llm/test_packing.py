@@ -44,6 +44,30 @@ def test_a_plan_places_every_piece_and_stays_small(scale):
     assert len(patterns) <= 2 * 512
 
 
+def packed_by_hand(lengths: list[int], size: int) -> list[list[int]]:
+    """Place one piece after another. A new sequence first takes all it can of its own length."""
+    sequences, newest = [], None
+    for length in sorted(lengths, reverse=True):
+        if newest and newest[0] == length and sum(newest) + length <= size:
+            newest.append(length)
+        elif sequences and min(map(sum, sequences)) + length <= size:
+            min(sequences, key=lambda it: (sum(it), list(Counter(it).items()))).append(length)
+        else:
+            sequences.append(newest := [length])
+    return sorted(sequences)
+
+
+@pytest.mark.parametrize("longest", [20, 64])
+def test_equals_placing_piece_by_piece(cluster_like, longest):
+    lengths = random.Random(longest).choices(range(1, longest + 1), k=900)
+    rows = [(number, 0, length) for number, length in enumerate(lengths)]
+    packed = pack(frame(cluster_like, "doc_id bigint, start bigint, length bigint", rows), 64)
+    sequences = defaultdict(list)
+    for sequence, _, length in rows_of(packed, "sequence_id", "offset", "length"):
+        sequences[sequence].append(length)
+    assert sorted(sequences.values()) == packed_by_hand(lengths, 64)
+
+
 def test_pieces_and_sequences_hold_every_id_once(cluster_like):
     texts = [*ODD_TEXTS, *(prose(seed, seed % 25) for seed in range(300)), "a " * 63, "a " * 64]
     packed = pack(cut_pieces(documents(cluster_like, texts), 64), 64)
@@ -78,6 +102,8 @@ def test_odd_rows_and_clashing_columns(spark):
     packed = pack(with_clutter(pieces, "piece rank row offset"), 4)
     assert sequence_sizes(packed) == [4, 4]
     assert rows_of(packed, "doc_id", "rank") == [(row[0], "clutter") for row in rows]
+    listed = assemble(packed, 4).selectExpr("explode(doc_ids)")
+    assert rows_of(listed) == [(None,), (1,), (1,), (1,)] and assemble(packed.limit(0)).isEmpty()
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
