@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of
 ``documents``, with ``n_chars`` following any change to the text.
+
+In every stage a long text is handled whole, and an empty table gives an empty one. Other columns
+may hold nulls and have any names, also those that an operator uses for its own.
 """
 
 from __future__ import annotations
@@ -18,27 +21,49 @@ from forumlake.plans.staging import release, stage
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are very short or repeat themselves. Null texts go too."""
+    """Drop the documents that are very short or repeat themselves.
+
+    Null and empty texts go too. Each row is judged alone, so repeated rows and null ids stay.
+    """
     return quality.keep_good(docs)
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share. A document without a word afterwards goes."""
-    return _with_new_text(boilerplate.remove_boilerplate(_editable(docs, "source")), docs)
+    """Cut the lines that five sources share, in five different texts.
+
+    Copies of a whole text count as one, so they go on intact and the next stage keeps the first. A
+    null source counts for nothing. A text that is null or has no word afterwards goes; repeated
+    rows and null ids stay.
+    """
+    editable = _editable(docs, "source")
+    cleaned = boilerplate.remove_boilerplate(editable, min_texts=boilerplate.MIN_SITES)
+    return _with_new_text(cleaned, docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Of rows that tie in ``doc_id`` one stays, always the same. Rows with a null id, or with a null
+    or empty text, are copies of nothing.
+    """
     return jaccard.keep_one_per_class(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that still occur twice. A document without a word afterwards goes."""
+    """Cut the passages that still occur twice, at every occurrence, so there is no tie to break.
+
+    A repeated row repeats its passages, and a null id makes no difference. A text that is null or
+    has no word afterwards goes.
+    """
     return _with_new_text(passages.remove_repeats(_editable(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give every piece, with its ids, a place in a sequence."""
+    """Tokenise the documents and give every piece, with its ids, a place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows and null ids are all packed, and pieces
+    of equal length are ordered by a hash. Other columns are left behind.
+    """
     return packing.pack(packing.cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
