@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from forumlake.plans.staging import stage
@@ -56,6 +57,33 @@ def test_run_packs_what_the_stages_leave(spark, tmp_path):
     assert rows_of(packed, "doc_id", "sequence_id", "offset", "ids") == [(1, 0, 0, ids)]
 
 
+def test_a_document_that_many_sites_carry_survives_once(spark, tmp_path):
+    story = f"{prose(1, 30)}\n{prose(2, 30)}"
+    texts = [(it, f"{story if it < 8 else prose(it, 30)}\nShare this!") for it in range(1, 12)]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    left = {1: story} | {it: prose(it, 30) for it in range(8, 12)}
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids") == [
+        (it, np.array(library_ids(text) + [2], "<u4").tobytes()) for it, text in left.items()
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 3, 3]),
+        ("line_dedup", [None, 3, 3]),
+        ("jaccard_join", [None, 1, 2, 3]),
+        ("suffix_array_dedup", [None]),
+        ("packing", [None, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, name, ids):
+    texts = [(None, prose(1, 30)), (1, None), (2, ""), *[(3, prose(3, 60))] * 2]
+    docs = with_clutter(table(spark, texts), "row original ids length offset sequence_id start")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert rows_of(result, "doc_id") == [(it,) for it in ids]
+
+
 def test_empty_table(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
