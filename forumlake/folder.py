@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,24 +25,28 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def parquet_columns(self) -> list[str] | None:
-        """List the columns of a Parquet file, or of the first in a folder; ``None`` without any.
+    def data_files(self) -> Iterator[str]:
+        """List the URI of each file that Spark would read, at any depth, as far as is asked for."""
+        if self._files.exists(self._path):
+            files = self._files.listFiles(self._path, True)
+            while files.hasNext():
+                uri = files.next().getPath().toUri().toString()
+                if not any(step.startswith(("_", ".")) for step in self._steps_to(uri)):
+                    yield uri
+
+    def parquet_columns(self, uri: str) -> list[str]:
+        """List the columns of a Parquet file inside, with those that its folders' names give it.
 
         Only a footer is read. Letting Spark infer the schema would cost a job.
         """
-        if not self._files.exists(self._path):
-            return None
-        top = self._files.makeQualified(self._path).toString()
-        files = self._files.listFiles(self._path, True)
-        while files.hasNext():
-            file = files.next()
-            steps = file.getPath().toString().removeprefix(top).split("/")
-            if not any(step.startswith(("_", ".")) for step in steps):
-                footers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-                schema = footers.readFooter(self._settings, file).getFileMetaData().getSchema()
-                partitions = [step.partition("=")[0] for step in steps if "=" in step]
-                return [*map(schema.getFieldName, range(schema.getFieldCount())), *partitions]
-        return None
+        footers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        file = self._to_path(getattr(self._jvm, "java.net.URI")(uri))
+        schema = footers.readFooter(self._settings, file).getFileMetaData().getSchema()
+        partitions = [step.partition("=")[0] for step in self._steps_to(uri) if "=" in step]
+        return [*map(schema.getFieldName, range(schema.getFieldCount())), *partitions]
+
+    def _steps_to(self, uri: str) -> list[str]:
+        return urlparse(uri).path.split("/")[self._files.makeQualified(self._path).depth() + 1 :]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))

@@ -9,21 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from forumlake.folder import Folder
 from forumlake.plans.combining import union_all
-from forumlake.schema import EDGE_TABLES, QUESTIONS, REPLIES, USERS, Table, require_columns
-
-# What is read, by type, for a column that a file does not have. No real value is expected to match.
-_STAND_INS = {
-    "bigint": "-8765432109876543211L",
-    "string": "'absent column 8765432109876543211'",
-    "timestamp": "TIMESTAMP '1876-05-04 03:02:01.098765Z'",
-}
+from forumlake.schema import EDGE_TABLES, QUESTIONS, REPLIES, USERS, Table
+from forumlake.sources.files import read_checked, stream_checked
 
 
 @dataclass(frozen=True)
@@ -93,24 +85,9 @@ RAW_REPLY_NAMES = {
 }
 
 
-def checked_path(spark: SparkSession, folder: str, source: Feed | Table) -> str:
-    """Return where an input lies, or raise ``ValueError`` if its first file lacks a column.
-
-    Spark would fill an absent column with nulls, and so turn every update into an insert.
-    """
-    path = f"{folder}/{source.name}.parquet"
-    present = Folder(spark, path).parquet_columns()
-    if present is not None:
-        require_columns([name.lower() for name in present], source.columns, path)
-    return path
-
-
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Read all of a feed with its declared schema. Of a save log, every file is checked."""
-    path = checked_path(spark, folder, feed)
-    if isinstance(feed, SaveLog):
-        return _read_strictly(spark.read, path, feed)
-    return spark.read.schema(feed.schema).parquet(path)
+    """Read all of a feed with its declared schema, which each of its files must have."""
+    return read_checked(spark, f"{folder}/{feed.name}.parquet", StructType.fromDDL(feed.schema))
 
 
 def read_save_calls(spark: SparkSession, folder: str, logs: Iterable[SaveLog]) -> DataFrame:
@@ -137,26 +114,5 @@ def read_stream(
     spark: SparkSession, folder: str, source: Feed | Table, files_per_batch: int
 ) -> DataFrame:
     """Follow the files of a feed, or of a table that only grows, as they appear."""
-    checked_path(spark, folder, source)
-    # A file stream insists on a folder unless its path is a pattern; this one fits a file too.
-    pattern = f"{folder}/{{{source.name}.parquet}}"
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _read_strictly(reader, pattern, source)
-
-
-def _read_strictly(
-    reader: DataFrameReader | DataStreamReader, path: str, source: Feed | Table
-) -> DataFrame:
-    """Read files such that a task fails when it needs a column that its file lacks.
-
-    The Parquet reader fills such a column with the default named in the schema. That tells it from
-    a column of nulls without another look at any file, also in files that arrive later.
-    """
-    declared = StructType.fromDDL(source.schema) if isinstance(source, Feed) else source.schema
-    schema, guarded = StructType(), []
-    for field in declared:
-        name, stand_in = field.name, _STAND_INS[field.dataType.simpleString()]
-        schema.add(name, field.dataType, metadata={"EXISTS_DEFAULT": stand_in})
-        refusal = f"raise_error('a file of {source.name} lacks {name}')"
-        guarded.append(f"if({name} = {stand_in}, {refusal}, {name}) AS {name}")
-    return reader.schema(schema).parquet(path).selectExpr(*guarded)
+    schema = StructType.fromDDL(source.schema) if isinstance(source, Feed) else source.schema
+    return stream_checked(spark, folder, source.name, schema, files_per_batch)

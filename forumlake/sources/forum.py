@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.schema import FOLLOWS, LIKES, QUESTIONS, REPLIES, TABLES, USERS, Table
-from forumlake.sources.feeds import checked_path
+from forumlake.sources.files import read_checked
 from forumlake.sources.store import Store
 
 
@@ -28,7 +28,7 @@ class Forum(Mapping[Table, DataFrame]):
         def load(table: Table) -> DataFrame:
             if table.name in store:
                 return store.read(table.name).select(table.columns)
-            return spark.read.schema(table.schema).parquet(checked_path(spark, folder, table))
+            return read_checked(spark, f"{folder}/{table.name}.parquet", table.schema)
 
         return cls(load)
 

@@ -14,6 +14,7 @@ from forumlake.plans import keys
 from forumlake.plans.joins import skew_join
 from forumlake.plans.near_copies import NearCopies
 from forumlake.schema import EDGE_TABLES
+from forumlake.sources import feeds
 from forumlake.streaming import counters
 from tests.support import rows_of, work_done
 
@@ -50,6 +51,11 @@ def test_narrowing_a_link_filters_both_of_its_sides(forum):
     assert "EqualTo(id,7)" in filters and "EqualTo(user_id,7)" in filters
 
 
+def test_filters_on_a_save_log_reach_the_scan(spark, sample_dir):
+    inserts = feeds.read_feed(spark, sample_dir, feeds.EDGE_SAVES).where("id IS NULL")
+    assert "IsNull(id)" in pushed_filters(inserts)
+
+
 def test_counting_reads_no_text(forum):
     schemas = set(re.findall(r"ReadSchema: struct<(.*?)>", final_plan(metrics.num_likes(forum))))
     assert schemas == {"id:bigint", "user_id:bigint,question_id:bigint"}

@@ -6,15 +6,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from forumlake import Store
+from forumlake import USERS, Forum, Store
 from forumlake.plans.staging import shared_folder, stage, stage_all, staging_scope
-from forumlake.sources import feeds
+from forumlake.sources import feeds, files
 from forumlake.sources import store as store_module
 from forumlake.sources.store import Append, Merge, Replace
-from tests.support import frame, rows_of
+from tests.support import arrow_table, frame, rows_of, work_done, write_folder
 
 ROW = "id BIGINT, word STRING"
 CHANGE = f"{ROW}, _deleted BOOLEAN"
@@ -106,13 +107,26 @@ def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
         feeds.read_feed(spark, str(tmp_path), feeds.RAW_REPLIES)
 
 
+@pytest.mark.parametrize("footers", [1, files.MAX_FOOTERS])
 @pytest.mark.parametrize("column", ["id", "saved_at", "lname"])
-def test_every_file_of_a_save_log_is_checked(spark, tmp_path, monkeypatch, column):
-    path = str(tmp_path / "user_saves.parquet")
-    monkeypatch.setattr(feeds, "checked_path", lambda *_: path)
-    calls = frame(spark, "user_saves", [(1, None, None, "Dee", None)])
-    calls.write.parquet(path)
-    assert rows_of(feeds.read_feed(spark, str(tmp_path), feeds.USER_SAVES)) == rows_of(calls)
-    calls.drop(column).write.parquet(path, mode="append")
-    with pytest.raises(PySparkException, match=f"a file of user_saves lacks {column}"):
-        feeds.read_feed(spark, str(tmp_path), feeds.USER_SAVES).collect()
+def test_every_file_of_a_save_log_is_checked(spark, tmp_path, monkeypatch, column, footers):
+    monkeypatch.setattr(files, "MAX_FOOTERS", footers)
+    calls = [(seq, None, None, "Dee", None) for seq in range(6)]
+    for call in calls:
+        folder = write_folder(tmp_path / "a folder", {"user_saves": [call]})
+    assert rows_of(feeds.read_feed(spark, folder, feeds.USER_SAVES)) == calls
+    later = arrow_table("user_saves", calls[:1]).drop_columns(column)
+    pq.write_table(later, f"{folder}/user_saves.parquet/later.parquet")
+    with pytest.raises(ValueError, match=f"later.parquet lacks {column};"):
+        feeds.read_feed(spark, folder, feeds.USER_SAVES)
+
+
+def test_tasks_find_the_one_bad_file_of_a_table_by_its_statistics(spark, tmp_path):
+    users = spark.range(0, 40_000, 1, 40).selectExpr("id", "'Dee' AS fname", "'Lake' AS lname")
+    users.write.parquet(f"{tmp_path}/users.parquet")
+    with work_done(spark) as work:
+        Forum.read(spark, str(tmp_path))[USERS]
+    assert work["read"] == 0
+    users.limit(3).drop("lname").write.parquet(f"{tmp_path}/users.parquet", mode="append")
+    with pytest.raises(ValueError, match="lacks lname;"):
+        Forum.read(spark, str(tmp_path))[USERS]
