@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,9 @@ def words(*texts: Column | str) -> Column:
     for character in _LOWERED_TO_ASCII:
         text = F.replace(text, F.lit(character), F.lit(" "))
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+
+
+def search_words(*texts: Column | str) -> Column:
+    """List the runs of letters, marks and numbers of any script, with only A-Z in lower case."""
+    lowered = F.translate(F.concat_ws(" ", *texts), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

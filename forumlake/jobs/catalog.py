@@ -19,6 +19,7 @@ from forumlake.jobs import (
     reports,
     saves,
     scans,
+    search,
     streams,
     threads,
 )
@@ -27,6 +28,7 @@ _MODULES = (
     scans,
     lookups,
     relations,
+    search,
     reports,
     loads,
     exports,
