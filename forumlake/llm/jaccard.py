@@ -2,7 +2,7 @@
 
 1. Every shingle is counted over the corpus. A document with too many that nobody else has can link
    with nothing, which settles most documents. Equal sets are reduced to one.
-2. The remaining sets are planted in signature trees of bounded size, similar sets together.
+2. The remaining sets are planted in signature trees of bounded size, likely partners together.
 3. Two sets can only link if they share one of their rarest shingles, and if enough shingles follow
    it in both (Xiao et al., 2008). Spark joins on those, with ids and sizes alone, to find the pairs
    of trees that must meet. Only then does a set move, and only to the meetings that concern it.
@@ -40,11 +40,15 @@ MIN_PERCENT = 80
 
 # A set with more shingles than this takes the room of several in a tree.
 _SHINGLES_PER_LEAF = 256
-# A group that would fill only a few trees gets up to this many smaller ones, to use more cores.
-_FEWEST_TREES = 8
+# Trees shrink to one task's share of all sets, so no meeting holds up a job, but not below this.
+_FEWEST_LEAVES = 64
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PROFILES = "id long, size long, digest binary, shared array<long>, rarest array<long>, home long"
+_DETAILS = ("shared", "rarest", "home", "anchor")
+_PROFILES = (
+    "id long, size long, digest binary, shared array<long>, rarest array<long>, home long, "
+    "anchor long"
+)
 
 
 def jaccard_classes(
@@ -74,14 +78,16 @@ def jaccard_classes(
     answers = census.take(blocks, lambda rows: _shingle_sets(rows["text"], words)[0])
     profile = partial(_profile, census=census, words=words, percent=min_percent)
     profiles = stage(shuffles_freed(blocks.apply(profile, _PROFILES, answers)), docs.sparkSession)
-    sets = classes.distinct_nodes(profiles, "size", "shared", "rarest", "home")
+    sets = classes.distinct_nodes(profiles, "size", *_DETAILS)
     sets = stage(shuffles_freed(sets), docs.sparkSession)
+    share = sets.count() // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaves = min(tree_leaves, max(share, _FEWEST_LEAVES))
     crowds = _crowds(sets, tree_leaves // 4)
     cliques = (_close_to_centre if count_links else _linked_to_pivot)(crowds, min_percent)
     cliques = stage(cliques.select("digest", "node", "copies", "clique"))
 
-    invited = _invitations(_planted(sets, cliques, tree_leaves), min_percent)
-    guests = skew_join(invited, sets.drop("rarest", "home"), "digest").drop("digest")
+    invited = _invitations(_planted(sets, cliques, leaves), min_percent)
+    guests = skew_join(invited, sets.drop("rarest", "home", "anchor"), "digest").drop("digest")
     seated = guests.repartition("low", "high").sortWithinPartitions("low", "high")
     found = seated.mapInArrow(partial(_hold_meetings, percent=min_percent), classes.FINDINGS)
     found = found.union(classes.clique_findings(cliques))
@@ -146,10 +152,10 @@ def _linked_to_pivot(crowds: DataFrame, percent: int) -> DataFrame:
 def _planted(sets: DataFrame, cliques: DataFrame, tree_leaves: int) -> DataFrame:
     """Give each set, without its shingles, its ``clique`` and its ``tree``."""
     sets = sets.drop("shared").join(cliques.select("digest", "clique"), "digest", "left")
-    sets, plot = sets.fillna(classes.NO_CLIQUE, ["clique"]), ["home", "clique"]
-    filled = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_LEAF))) / _SHINGLES_PER_LEAF / tree_leaves
-    spread = F.least(_FEWEST_TREES * F.count("*") / tree_leaves, F.lit(_FEWEST_TREES))
-    plots = sets.groupBy(plot).agg(F.ceil(F.greatest(filled, spread)).alias("trees"))
+    sets = sets.withColumn("anchor", F.coalesce("clique", "anchor"))
+    sets, plot = sets.fillna(classes.NO_CLIQUE, ["clique"]), ["anchor", "clique"]
+    room = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_LEAF))) / _SHINGLES_PER_LEAF
+    plots = sets.groupBy(plot).agg(F.ceil(room / tree_leaves).alias("trees"))
     tree = F.xxhash64(*plot, F.pmod(F.xxhash64("digest"), F.col("trees")))
     return skew_join(sets, plots, plot).withColumn("tree", tree)
 
@@ -211,7 +217,7 @@ def _profile(
     has_id = rows["doc_id"].is_valid().to_numpy()
     may_link = has_id & (sizes > 0) & (arrays.sums(counts > 1, bounds) >= needed)
 
-    details = {name: [None] * len(rows) for name in ("digest", "shared", "rarest", "home")}
+    details = {name: [None] * len(rows) for name in ("digest", *_DETAILS)}
     for row in np.flatnonzero(may_link):
         own, held = (values[bounds[row] : bounds[row + 1]] for values in (shingles, counts))
         by_rarity = np.argsort(held, kind="stable")
@@ -220,6 +226,10 @@ def _profile(
         # Near copies mostly agree on their lowest shingle, leaving aside edits and boilerplate.
         usual = held[by_rarity[len(own) // 2]]
         typical = own[(2 * held > usual) & (held < 2 * usual)]
+        # Most of a set's candidates share its most common prefix shingles. In one tree with them,
+        # it has a single meeting for them all.
+        common = prefix[2 * held[prefix] > held[prefix[-1]]]
+        details["anchor"][row] = own.view(np.int64)[common[0]]
         details["digest"][row] = xxhash.xxh3_128_digest(own)
         details["shared"][row] = own[held > 1].view(np.int64)
         details["rarest"][row] = own[prefix[held[prefix] > 1]].view(np.int64)

@@ -91,26 +91,20 @@ def test_close_copies_cost_linear_work(spark):
     assert work["shuffled"] < 50 * 3000
 
 
-def stitched(count: int, pool: int) -> list[str]:
-    """Make unrelated texts of ten passages each, all drawn from one pool."""
-    pick, passages = random.Random(count), [prose(seed, 20) for seed in range(pool)]
-    return [" ".join(pick.sample(passages, 10)) for _ in range(count)]
-
-
-def test_sets_do_not_move_for_sharing_common_passages(spark, monkeypatch):
-    invite, seats = jaccard._invitations, []
+@pytest.mark.parametrize(("passages", "most_copies"), [(10, 100), (5, 3 * 4000)])
+def test_sets_are_not_copied_for_sharing_common_passages(spark, monkeypatch, passages, most_copies):
+    invite, copies = jaccard._invitations, []
 
     def counted(*arguments):
-        seats.append((invited := invite(*arguments)).count())
+        copies.append((invited := invite(*arguments)).count())
         return invited
 
     monkeypatch.setattr(jaccard, "_invitations", counted)
-    texts = stitched(4000, 1000)
-    texts += [edited(texts[0], 1, 2)]
-    assert rows_of(jaccard_classes(documents(spark, texts)).where("n_links > 0")) == [
-        (it, 196, 0, 1) for it in (0, 4000)
-    ]
-    assert seats[0] < 100
+    pick, pool = random.Random(0), [prose(seed, 200 // passages) for seed in range(1000)]
+    texts = [" ".join(pick.sample(pool, passages)) for _ in range(4000)]
+    found = jaccard_classes(documents(spark, [*texts, edited(texts[0], 1, 2)]))
+    assert rows_of(found.where("n_links > 0")) == [(it, 196, 0, 1) for it in (0, 4000)]
+    assert copies[0] < most_copies
 
 
 @pytest.mark.parametrize("percent", [50, 80])
