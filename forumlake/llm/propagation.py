@@ -10,11 +10,11 @@ queues are collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count, islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.plans.joins import skew_join
@@ -94,6 +94,12 @@ def longs(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})").cast("array<long>")
 
 
+def broadcast_pairs(spark: SparkSession, pairs: Mapping[int, int]) -> DataFrame:
+    """Turn a few pairs of integers into the small side of a join."""
+    listed = F.inline(F.arrays_zip(longs(list(pairs)), longs(list(pairs.values()))))
+    return F.broadcast(spark.range(1, numPartitions=1).select(listed))
+
+
 def _wishes(
     nodes: DataFrame, arcs: DataFrame, room: Sequence[int], spare: Sequence[int]
 ) -> DataFrame:
@@ -170,10 +176,9 @@ def _admitted(
 def _moved(nodes: DataFrame, queues: DataFrame, admitted: list[_Stretch], shards: int) -> DataFrame:
     """Move the nodes up to the last stretch that is admitted between each two shards."""
     quotas = {it.source * shards + it.target: it.claimed for it in admitted}
-    listed = F.inline(F.arrays_zip(longs(list(quotas)), longs(list(quotas.values()))))
-    routes = nodes.sparkSession.range(1, numPartitions=1).select(listed).toDF("route", "quota")
+    routes = broadcast_pairs(nodes.sparkSession, quotas).toDF("route", "quota")
     is_admitted = F.expr(f"shard * {shards}L + target = route AND claimed <= quota")
-    moves = queues.join(F.broadcast(routes), is_admitted).select("node", "target")
+    moves = queues.join(routes, is_admitted).select("node", "target")
     moved = nodes.join(moves, "node", "left")
     return moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
 

@@ -11,14 +11,15 @@ and the sizes of a bounded number of groups.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from heapq import heapreplace
 from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.llm.propagation import Limits, longs, propagate
+from forumlake.llm.propagation import Limits, broadcast_pairs, longs, propagate
 from forumlake.llm.tasks import text_bytes
 from forumlake.plans.graph import both_ways, communities
 from forumlake.plans.joins import skew_join
@@ -126,18 +127,12 @@ def _place(nodes: DataFrame, shards: int, limits: Limits) -> DataFrame:
     groups = nodes.groupBy("group").agg(F.sum("size").alias("weight"))
     groups, linked = stage_and_measure(groups, size=F.zeroifnull(F.sum("weight")))
     large = groups.where(F.col("weight") >= limits.total / (shards * _LARGE_GROUPS))
-    homes, loads, unfitting = {}, [0] * shards, 0
-    for weight, lot in sorted(large.select("weight", F.xxhash64("group")).collect(), reverse=True):
-        emptiest = loads.index(min(loads))
-        tried = [load + weight * (shard == emptiest) for shard, load in enumerate(loads)]
-        if tried[emptiest] <= limits.capacity and limits.reserve(tried) >= 0:
-            homes[lot], loads = emptiest, tried
-        else:
-            homes[lot], unfitting = -1, unfitting + weight
-
-    listed = F.inline(F.arrays_zip(longs(list(homes)), longs(list(homes.values()))))
-    known = nodes.sparkSession.range(1, numPartitions=1).select(listed).toDF("lot", "home")
-    homed = nodes.withColumn("lot", F.xxhash64("group")).join(F.broadcast(known), "lot", "left")
+    weights = dict(large.select(F.xxhash64("group"), "weight").collect())
+    homes, loads = _homes(weights, shards, limits)
+    unfitting = sum(weights.values()) - sum(loads)
+
+    known = broadcast_pairs(nodes.sparkSession, homes).toDF("lot", "home")
+    homed = nodes.withColumn("lot", F.xxhash64("group")).join(known, "lot", "left")
     line = homed.where("home IS NULL OR home < 0")
     order = [F.isnull("home"), "lot", F.desc("hold"), "node"]
     line = running_totals(line, {"end": F.col("size")}, order)
@@ -149,6 +144,22 @@ def _place(nodes: DataFrame, shards: int, limits: Limits) -> DataFrame:
     return everyone.select("node", "degree", "size", F.col("home").cast("int").alias("shard"))
 
 
+def _homes(
+    weights: Mapping[int, int], shards: int, limits: Limits
+) -> tuple[dict[int, int], list[int]]:
+    """Give each group, the heaviest first, the emptiest shard, or -1. Also returns the loads."""
+    homes, reserve = dict.fromkeys(weights, -1), limits.reserve([0] * shards)
+    loads, emptiest_first = [0] * shards, [(0, shard) for shard in range(shards)]
+    for group in sorted(weights, key=lambda it: (weights[it], it), reverse=True):
+        before, shard = emptiest_first[0]
+        after = before + weights[group]
+        excess = max(after, limits.floor) - max(before, limits.floor)
+        if after <= limits.capacity and excess <= reserve:
+            homes[group], loads[shard], reserve = shard, after, reserve - excess
+            heapreplace(emptiest_first, (after, shard))
+    return homes, loads
+
+
 def _line_shares(loads: Sequence[int], unfitting: int, linked: int, total: int) -> list[int]:
     """Share out a line that begins with the ``unfitting`` groups, among shards from the emptiest.
 
