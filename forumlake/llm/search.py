@@ -11,6 +11,7 @@ separate ones, so more lists are skipped and documents are dropped sooner.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -183,15 +184,23 @@ def _max_score(segment: Segment, terms: np.ndarray, weights: np.ndarray, top: _T
 def _ceilings(segment: Segment, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Bound what the first 0, 1, 2, ... of the terms can together give any document.
 
-    Any disjoint pairs give a valid bound. Those that save most are taken first.
+    Any disjoint pairs among them give a valid bound. Each term pairs with the earlier one that adds
+    most to the savings, be it taken from another pair.
     """
     maxima = weights * segment.maxima[terms]
     one, other, joint = segment.joint_maxima(terms, weights)
     either = np.maximum(maxima[one], maxima[other])
     savings = maxima[one] + maxima[other] - np.maximum(joint, either)
-    paired: set[int] = set()
-    for saving, *pair in sorted(zip(savings.tolist(), one.tolist(), other.tolist()), reverse=True):
-        if paired.isdisjoint(pair):
-            paired.update(pair)
-            maxima[max(pair)] -= saving
+    offers: dict[int, dict[int, int]] = defaultdict(dict)
+    for saving, *pair in zip(savings.tolist(), one.tolist(), other.tolist()):
+        offers[max(pair)][min(pair)] = saving
+    # For each term that is paired, what its pair saves and who its partner is.
+    paired: dict[int, tuple[int, int]] = {}
+    for term, offered in sorted(offers.items()):
+        gain, earlier = max((saving - paired.get(it, [0])[0], it) for it, saving in offered.items())
+        if gain > 0:
+            if earlier in paired:
+                del paired[paired[earlier][1]]
+            paired[term], paired[earlier] = (offered[earlier], earlier), (offered[earlier], term)
+            maxima[term] -= gain
     return arrays.bounds_of(maxima)
