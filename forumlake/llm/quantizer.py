@@ -12,8 +12,6 @@ from math import ceil, sqrt
 
 import numpy as np
 
-from forumlake.llm import arrays
-
 SUBSPACES = 16
 CODEWORDS = 256
 

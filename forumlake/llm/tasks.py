@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from functools import lru_cache
 from importlib import resources
 from itertools import groupby, pairwise
@@ -14,6 +15,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from forumlake.folder import ScratchFolder
 from forumlake.llm.arrays import bounds_of, portions, run_bounds
-from forumlake.plans.staging import shared_folder, stage
+from forumlake.plans.staging import shared_folder
 
 Columns = Mapping[str, Any]
 
@@ -114,7 +116,9 @@ def shuffles_freed(rows: DataFrame) -> DataFrame:
     copy = spark.newSession()
     settings = spark.conf.getAll | {_SHUFFLE_CLEANUP: "true"}
     for name, value in settings.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        # A session may also list settings of the whole application, which cannot be set.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
     rows.createGlobalTempView(view)
     try:
         return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from forumlake.llm.tasks import groups_of, shuffles_freed
 from tests.support import rows_of
@@ -20,3 +21,8 @@ def test_freeing_shuffles_keeps_the_settings_and_leaves_the_session_alone(cluste
     assert rows_of(counts) == [(0, 5), (1, 5)]
     assert cluster_like.conf.getAll == before
     assert before.items() < counts.sparkSession.conf.getAll.items()
+
+
+def test_freeing_shuffles_in_a_session_that_was_asked_for_twice(spark):
+    again = SparkSession.builder.config("spark.task.maxFailures", "1").getOrCreate()
+    assert shuffles_freed(again.range(3)).count() == 3
