@@ -2,11 +2,11 @@
 
 The ranking is exact, yet a search meets few of the questions that share a word with it:
 
-1. The *champions* of its words, the questions that each word fits best, are scored first. That
+1. The *champions* of its strongest words, the questions that each fits best, are scored first. That
    gives a *floor*, which every question in the result must reach.
 2. Its weakest words together cannot reach the floor, so only the postings of the others are read.
-3. Each posting carries a signature of its question's words. It bounds what the weaker words can
-   add, so nearly all postings are dropped within the join, and only the rest are scored.
+3. Each posting carries a signature of the words that its question has, and has repeatedly. That
+   bounds what the weaker words can add, so most postings are dropped within the join.
 
 Questions with the same wording are indexed once, and searches with the same words are run once.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.text import search_words
-from forumlake.plans.joins import broadcast_limit, skew_join, tiled_join, widened
+from forumlake.plans.joins import broadcast_limit, skew_join, spread, tiled_join, widened
 from forumlake.plans.keys import StagedKeys
 from forumlake.plans.ordering import top_per_group
 from forumlake.plans.staging import stage, stage_and_measure
@@ -30,17 +30,19 @@ B = 0.75
 # Scores that agree in this many decimals tie.
 DECIMALS = 6
 
-_CHAMPIONS = 8
-_SIGNATURE_WORDS = 4
+_CHAMPIONS = 16
+_CHAMPION_WORDS = 3
+_SIGNATURE_LONGS = 4
 # A signature is asked about this many weaker words. Any others are assumed to be there.
-_PROBED_WORDS = 8
+_PROBED_WORDS = 16
 
 
 class WordIndex(NamedTuple):
     """What searches need to know of the questions. A ``share`` is BM25's saturated frequency.
 
     ``words``: each ``word`` with its ``num_questions``, ``weight``, ``top_share``, ``champions``.
-    ``postings``: ``word``, ``question_id``, ``share`` and ``signature``, sorted by word.
+    ``postings``: ``word``, ``question_id``, ``share``, and the question's ``signature`` and its
+    ``single_share`` for a word that it has once; sorted by word.
     ``wordings``: each ``question_id`` with the ``shares`` of its words.
     ``copies``: each other ``question_id`` with the lowest one of its wording, the ``original``.
     """
@@ -65,9 +67,8 @@ def build_index(questions: DataFrame) -> WordIndex:
         F.first("words").alias("words"),
     )
     wordings = stage(_with_shares(distinct, totals["mean_length"] or 1.0))
-    postings = wordings.select(
-        F.explode("shares").alias("word", "share"), "question_id", "signature", "posts"
-    )
+    entries = F.explode("shares").alias("word", "share")
+    postings = wordings.select(entries, "question_id", "signature", "single_share", "posts")
     originals = wordings.where("posts > 1").selectExpr("wording", "question_id AS original")
     copies = skew_join(worded, originals, "wording").where("id != original")
     order = ["word", "question_id"]
@@ -91,7 +92,7 @@ def best_matches(index: WordIndex, searches: DataFrame, count: int = 5) -> DataF
     callers = searches.select(F.col(key).alias("caller"), distinct_words)
     callers = stage(callers.withColumn("search", _digest(F.col("words"))))
     asked = callers.select("search", F.explode("words").alias("word")).distinct()
-    asked = stage(skew_join(asked, index.words, "word"))
+    asked = stage(_with_bounds(skew_join(asked, index.words, "word")))
     weights = F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("weights")
     weighted = asked.groupBy("search").agg(weights)
 
@@ -102,7 +103,7 @@ def best_matches(index: WordIndex, searches: DataFrame, count: int = 5) -> DataF
     floored = stage(weighted.join(last, "search", "left").select("search", "weights", floor))
 
     candidates = _candidates(asked.join(floored.drop("weights"), "search"), index.postings)
-    best = _best(_scored(candidates, floored, index).where("score >= floor"), count)
+    best = _best(_scored(candidates, floored, index), count)
     best = _best(_with_copies(best, index.copies, count), count)
     answers = skew_join(callers, best, "search")
     return answers.select(F.col("caller").alias(key), "place", "question_id", "score")
@@ -112,12 +113,19 @@ def _digest(words: Column) -> Column:
     return F.unhex(F.md5(F.array_join(F.sort_array(words), " ")))
 
 
-def _signature_bit() -> Column:
-    return F.pmod(F.xxhash64("word"), F.lit(64 * _SIGNATURE_WORDS)).cast("int").alias("bit")
+def _marks() -> dict[str, Column]:
+    """Pick a word's ``slot`` in a signature, two bits for having it ``once``, a third for more."""
+
+    def bit(number: int) -> Column:
+        return F.expr(f"shiftleft(1L, int(pmod(xxhash64(word, {number}), 64)))")
+
+    slot = F.pmod(F.xxhash64("word"), F.lit(_SIGNATURE_LONGS)).cast("int")
+    once = bit(1).bitwiseOR(bit(2))
+    return {"slot": slot, "once": once, "twice": once.bitwiseOR(bit(3))}
 
 
 def _with_shares(wordings: DataFrame, mean_length: float) -> DataFrame:
-    """Replace the ``words`` of each wording by their ``shares`` and their ``signature``."""
+    """Replace the ``words`` of each wording by ``shares``, ``single_share`` and ``signature``."""
     kept = [name for name in wordings.columns if name != "words"]
     damping = K1 * (1 - B + B * F.array_size("words") / mean_length)
     counted = (
@@ -125,17 +133,18 @@ def _with_shares(wordings: DataFrame, mean_length: float) -> DataFrame:
         .select(*kept, "damping", F.explode("words").alias("word"))
         .groupBy(*kept, "damping", "word")
         .count()
+        .withColumns(_marks())
     )
-    share = (K1 + 1) * F.col("count") / (F.col("count") + F.col("damping"))
-    signature = (
-        F.expr(f"bit_or(if(bit DIV 64 = {at}, shiftleft(1L, bit % 64), 0L))")
-        for at in range(_SIGNATURE_WORDS)
-    )
-    entries = counted.select(*kept, F.struct("word", share).alias("entry"), _signature_bit())
-    return entries.groupBy(*kept).agg(
-        F.map_from_entries(F.collect_list("entry")).alias("shares"),
-        F.array(*signature).alias("signature"),
+
+    def share(occurrences: Column) -> Column:
+        return (K1 + 1) * occurrences / (occurrences + F.col("damping"))
+
+    marks = "bit_or(if(slot = {}, if(count > 1, twice, once), 0L))"
+    gathered = counted.groupBy(*kept, "damping").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", share(F.col("count"))))).alias("shares"),
+        F.array(*(F.expr(marks.format(it)) for it in range(_SIGNATURE_LONGS))).alias("signature"),
     )
+    return gathered.withColumn("single_share", share(F.lit(1))).drop("damping")
 
 
 def _word_summaries(postings: DataFrame, questions: int) -> DataFrame:
@@ -150,40 +159,54 @@ def _word_summaries(postings: DataFrame, questions: int) -> DataFrame:
     return summaries.join(champions, "word")
 
 
-def _candidates(asked: DataFrame, postings: DataFrame) -> DataFrame:
-    """Pair each search with the questions that might reach its ``floor``.
+def _with_bounds(asked: DataFrame) -> DataFrame:
+    """Give each word of a search the ``reach`` that it has together with all the weaker ones.
 
-    Such a question is found under the strongest word that it shares with the search, where only
-    weaker words remain to be added.
+    The next of those are listed as ``probes``, and the others can add at most ``unprobed``. Only
+    the strongest words keep their ``champions``.
     """
-    ceiling = (F.col("weight") * F.col("top_share")).alias("ceiling")
-    strongest_first = Window.partitionBy("search").orderBy(ceiling.desc(), "word")
-    next_words = strongest_first.rowsBetween(1, _PROBED_WORDS)
-    weakest_first = Window.partitionBy("search").orderBy(ceiling, F.desc("word"))
+    asked = asked.withColumns({"ceiling": F.col("weight") * F.col("top_share"), **_marks()})
+    search = Window.partitionBy("search")
+    weakest_first = search.orderBy("ceiling", "word")
+    stronger_words = F.count("*").over(search) - F.row_number().over(weakest_first)
+    probes = F.collect_list(F.struct(*_marks(), "weight", "ceiling"))
 
     def ceilings_from(step: int) -> Column:
         weaker = weakest_first.rowsBetween(Window.unboundedPreceding, -step)
-        return F.zeroifnull(F.sum(ceiling).over(weaker))
+        return F.zeroifnull(F.sum("ceiling").over(weaker))
 
-    bounded = asked.select(
-        *("search", "word", "weight", "floor"),
+    return asked.select(
+        *("search", "word", "weight"),
+        F.when(stronger_words < _CHAMPION_WORDS, F.col("champions")).alias("champions"),
         ceilings_from(0).alias("reach"),
-        F.collect_list(F.struct(_signature_bit(), ceiling)).over(next_words).alias("probes"),
+        probes.over(weakest_first.rowsBetween(-_PROBED_WORDS, -1)).alias("probes"),
         ceilings_from(_PROBED_WORDS + 1).alias("unprobed"),
     )
-    needed = stage(bounded.where("reach >= floor").drop("reach"))
+
+
+def _candidates(asked: DataFrame, postings: DataFrame) -> DataFrame:
+    """Pair each search with the questions that might reach its ``floor``.
+
+    Such a question is found under the strongest word that it shares with the search, where only
+    weaker words remain to be added.
+    """
+
+    def plus_most(total: Column, probe: Column) -> Column:
+        marks = F.get("signature", probe["slot"])
+        once, twice = (marks.bitwiseAND(probe[it]) == probe[it] for it in ("once", "twice"))
+        single = probe["weight"] * F.col("single_share")
+        return total + F.when(twice, probe["ceiling"]).when(once, single).otherwise(0.0)
+
+    needed = stage(asked.where("reach >= floor").drop("reach", "champions"))
     words = StagedKeys(needed.select("word"), broadcast_limit(asked.sparkSession))
-    probed = " + ".join(
-        f"if(getbit(get(signature, int({it}.bit DIV 64)), {it}.bit % 64) = 1, {it}.ceiling, 0)"
-        for it in (f"get(probes, {at})" for at in range(_PROBED_WORDS))
-    )
-    met = tiled_join(needed, words.select(postings, "word"), "word")
-    return met.where(f"weight * share + unprobed + {probed} >= floor")
+    bound = F.aggregate("probes", F.expr("weight * share + unprobed"), plus_most)
+    return tiled_join(needed, words.thin(postings, "word"), "word").where(bound >= F.col("floor"))
 
 
 def _scored(pairs: DataFrame, searches: DataFrame, index: WordIndex) -> DataFrame:
     """Give each distinct pair its ``score``, summed in an order that no partitioning changes."""
-    pairs = skew_join(pairs.select("search", "question_id").distinct(), searches, "search")
+    pair = ["search", "question_id"]
+    pairs = skew_join(spread(pairs.select(pair), pair).distinct(), searches, "search")
 
     def plus_word(total: Column, entry: Column) -> Column:
         return total + entry["weight"] * F.zeroifnull(F.try_element_at("shares", entry["word"]))
