@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.operators.lookups import Ids, narrowed, with_ids
+from forumlake.operators.lookups import Ids, measured, narrowed, with_ids
 from forumlake.plans.joins import skew_join
 from forumlake.plans.keys import referenced
 from forumlake.sources.forum import Forum
@@ -22,26 +22,22 @@ from forumlake.sources.forum import Forum
 
 def followers_of_question(forum: Forum, question_ids: Ids) -> DataFrame:
     """List the users who follow each given question, which need not exist."""
-    follows = with_ids(forum.follows, "question_id", question_ids)
-    return _across(follows, "question_id", "user_id", forum.users)
+    return _across_from(question_ids, forum.follows, "question_id", "user_id", forum.users)
 
 
 def questions_followed_by_user(forum: Forum, user_ids: Ids) -> DataFrame:
     """List the questions that each given user, who need not exist, follows."""
-    follows = with_ids(forum.follows, "user_id", user_ids)
-    return _across(follows, "user_id", "question_id", forum.questions)
+    return _across_from(user_ids, forum.follows, "user_id", "question_id", forum.questions)
 
 
 def likers_of_question(forum: Forum, question_ids: Ids) -> DataFrame:
     """List the users who liked each given question, which need not exist."""
-    likes = with_ids(forum.likes, "question_id", question_ids)
-    return _across(likes, "question_id", "user_id", forum.users)
+    return _across_from(question_ids, forum.likes, "question_id", "user_id", forum.users)
 
 
 def questions_liked_by_user(forum: Forum, user_ids: Ids) -> DataFrame:
     """List the questions that each given user, who need not exist, liked."""
-    likes = with_ids(forum.likes, "user_id", user_ids)
-    return _across(likes, "user_id", "question_id", forum.questions)
+    return _across_from(user_ids, forum.likes, "user_id", "question_id", forum.questions)
 
 
 def user_authored_questions(forum: Forum, ids: Ids | None = None) -> DataFrame:
@@ -56,8 +52,7 @@ def user_authored_replies(forum: Forum, ids: Ids | None = None) -> DataFrame:
 
 def user_followed_questions(forum: Forum, ids: Ids | None = None) -> DataFrame:
     """Pair users with the questions they follow."""
-    follows = _to_many(forum.users, ids, forum.follows, "user_id")
-    return _across(follows, "source_id", "question_id", forum.questions, is_narrow=ids is not None)
+    return _through(forum.users, ids, forum.follows, "user_id", "question_id", forum.questions)
 
 
 def question_author(forum: Forum, ids: Ids | None = None) -> DataFrame:
@@ -72,8 +67,7 @@ def question_replies(forum: Forum, ids: Ids | None = None) -> DataFrame:
 
 def question_follower_users(forum: Forum, ids: Ids | None = None) -> DataFrame:
     """Pair questions with the users who follow them."""
-    follows = _to_many(forum.questions, ids, forum.follows, "question_id")
-    return _across(follows, "source_id", "user_id", forum.users, is_narrow=ids is not None)
+    return _through(forum.questions, ids, forum.follows, "question_id", "user_id", forum.users)
 
 
 def reply_author(forum: Forum, ids: Ids | None = None) -> DataFrame:
@@ -98,11 +92,11 @@ def reply_children(forum: Forum, ids: Ids | None = None) -> DataFrame:
 
 def _to_many(sources: DataFrame, ids: Ids | None, targets: DataFrame, key: str) -> DataFrame:
     """Keep the targets whose ``key`` names a source. Of the sources only the ids are read."""
-    source_ids = narrowed(sources, "id", ids).select(F.col("id").alias(key))
-    if ids is None:
-        linked = skew_join(targets, source_ids, key, "left_semi")
-    else:
-        linked = with_ids(targets, key, source_ids)
+    source_ids = sources.select(F.col("id").alias(key))
+    if keys := measured(sources.sparkSession, ids):
+        # The ids are distinct already, but this keeps the two joins from sharing a shuffle.
+        source_ids, targets = keys.select(source_ids, key).distinct(), keys.thin(targets, key)
+    linked = skew_join(targets, source_ids, key, "left_semi")
     return linked.select(F.col(key).alias("source_id"), "*")
 
 
@@ -114,11 +108,24 @@ def _to_one(sources: DataFrame, ids: Ids | None, key: str, targets: DataFrame) -
     return skew_join(links, keyed, "target_id", "left").drop("target_id")
 
 
-def _across(
-    edges: DataFrame, near: str, far: str, targets: DataFrame, is_narrow: bool = True
+def _through(
+    sources: DataFrame, ids: Ids | None, edges: DataFrame, near: str, far: str, targets: DataFrame
 ) -> DataFrame:
+    """Pair the sources with the targets at the other ends of their edges."""
+    if ids is None:
+        return _across(_to_many(sources, None, edges, near), "source_id", far, targets)
+    existing = with_ids(sources, "id", ids).select("id")
+    return _across_from(existing, edges, near, far, targets).withColumnRenamed(near, "source_id")
+
+
+def _across_from(ids: Ids, edges: DataFrame, near: str, far: str, targets: DataFrame) -> DataFrame:
+    """Do :func:`_across` for the edges whose ``near`` end is among ``ids``."""
+    keys = measured(edges.sparkSession, [] if ids is None else ids)
+    needed = referenced(targets, "id", keys.thin(edges, near).select(far))
+    return _across(keys.select(edges, near), near, far, needed)
+
+
+def _across(edges: DataFrame, near: str, far: str, targets: DataFrame) -> DataFrame:
     """Replace the ``far`` end of each edge by the row it names."""
-    if is_narrow:
-        targets = referenced(targets, "id", edges.select(far))
     links = edges.select(near, far, "id").toDF(near, "id", "edge_id")
     return skew_join(links, targets, "id", row_id="edge_id").drop("edge_id")

@@ -8,7 +8,8 @@ measured first, and their number decides what is done at the table's scan:
 - Keys that are small enough are broadcast.
 - Any more are summed up in a Bloom filter. Only the rows that pass it meet the keys in a shuffle.
 
-All three give the same rows.
+All three give the same rows. Integers that are not listed still tell the scan their extremes, which
+skips most of a table that grows by id when only recent rows are asked for.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from operator import index
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from forumlake.plans.bloom import may_match
 from forumlake.plans.joins import broadcast_limit, estimated_bytes, skew_join
@@ -39,7 +40,7 @@ class ListedKeys:
     """At most ``MAX_LISTED_KEYS`` integers, written into the plan."""
 
     def __init__(self, values: Iterable[int]) -> None:
-        self._values = sorted(values)
+        self._values = sorted(map(index, values))
         self.count = len(self._values)
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
@@ -72,30 +73,41 @@ class StagedKeys:
     """
 
     def __init__(self, requests: DataFrame, broadcast_bytes: int, **totals: Column) -> None:
+        first = requests.schema[0]
+        if isinstance(first.dataType, IntegralType):
+            totals |= {"lowest": F.min(first.name), "highest": F.max(first.name)}
         self._keys, self.totals = stage_and_measure(
             requests.dropna().distinct(), count=F.count("*"), size=_total_bytes(requests), **totals
         )
         self.count: int = self.totals["count"]
         self._is_small = self.totals["size"] <= broadcast_bytes
 
+    def listed_if_few(self) -> Keys:
+        """Turn keys of one integer column into a list, if they fit one."""
+        if self.count > MAX_LISTED_KEYS:
+            return self
+        return ListedKeys(key for (key,) in self._keys.collect())
+
     def select(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Keep the rows whose ``columns``, one for each of the keys' own, are among the keys."""
-        return self._join(rows, self._keys.toDF(*columns), columns, "left_semi")
+        thinned, keys = self.thin(rows, *columns), self._keys.toDF(*columns)
+        return thinned if self._is_small else skew_join(thinned, keys, columns, "left_semi")
 
     def thin(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Like :meth:`select` without ever shuffling, so a few other rows may remain."""
+        keys = self._keys.toDF(*columns)
+        if "lowest" in self.totals:
+            lowest, highest = self.totals["lowest"], self.totals["highest"]
+            rows = rows.where(F.col(columns[0]).between(lowest, highest))
         if self._is_small:
-            return self.select(rows, *columns)
-        return may_match(rows, self._keys.toDF(*columns), columns, self.count)
+            return skew_join(rows, F.broadcast(keys), columns, "left_semi")
+        return may_match(rows, keys, columns, self.count)
 
     def join(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Pair each row with all requests that agree with it in the columns ``on``."""
-        return self._join(rows, self._keys, on, "inner")
-
-    def _join(self, rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         if self._is_small:
-            return skew_join(rows, F.broadcast(keys), on, how)
-        return skew_join(may_match(rows, keys, on, self.count), keys, on, how)
+            return skew_join(rows, F.broadcast(self._keys), on)
+        return skew_join(may_match(rows, self._keys, on, self.count), self._keys, on)
 
 
 Keys = ListedKeys | StagedKeys
@@ -106,9 +118,9 @@ def integer_keys(spark: SparkSession, values: Iterable[int | None] | DataFrame)
     if isinstance(values, DataFrame):
         keys = values.toDF("key").select(F.col("key").cast("bigint"))
         # One more than fit tells that they do not. This costs less than staging a few.
-        first = keys.dropna().distinct().limit(MAX_LISTED_KEYS + 1).toArrow()["key"].to_pylist()
+        first = keys.dropna().distinct().take(MAX_LISTED_KEYS + 1)
         if len(first) <= MAX_LISTED_KEYS:
-            return ListedKeys(first)
+            return ListedKeys(key for (key,) in first)
     else:
         distinct = {index(value) for value in values if value is not None}
         if len(distinct) <= MAX_LISTED_KEYS:
@@ -118,7 +130,7 @@ def integer_keys(spark: SparkSession, values: Iterable[int | None] | DataFrame)
 
 
 def referenced(rows: DataFrame, column: str, references: DataFrame) -> DataFrame:
-    """Ready a table for a join with ``references`` to its unique ``column``.
+    """Ready a table for a join with ``references``, one column of ids, to its unique ``column``.
 
     Hardly any but the rows referred to go on. If they measure small they are marked for broadcast,
     so that the other side of the join stays in place too. A table that is small as a whole is not
@@ -127,7 +139,7 @@ def referenced(rows: DataFrame, column: str, references: DataFrame) -> DataFrame
     limit = broadcast_limit(rows.sparkSession)
     if estimated_bytes(rows) <= limit:
         return F.broadcast(rows)
-    keys = integer_keys(rows.sparkSession, references)
+    keys = StagedKeys(references, limit).listed_if_few()
     # An exact selection would share its shuffle with the join, whose hot keys then stay unsplit.
     needed = keys.thin(rows, column)
     if keys.count * _ROW_BYTES > max(limit, 0):

@@ -5,12 +5,16 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from forumlake.jobs import lookups as lookup_jobs
+from forumlake.jobs.catalog import JOBS
 from forumlake.operators import lookups, metrics, relations
 from forumlake.plans import bloom, keys
 from forumlake.plans.joins import broadcast_limit
+from tests import support
 from tests.support import frame, garden, rows_of, work_done
 
 EXTREMES = [-(2**63), 2**63 - 1, -1, 0, 2**32]
+LOOKUP_JOBS = [name for name, job in JOBS.items() if job.__module__ == lookup_jobs.__name__]
 
 
 @pytest.fixture(params=["listed", "broadcast", "filtered"])
@@ -52,6 +56,24 @@ def test_ids_measured_once_narrow_links_and_metrics(spark, session):
         assert rows_of(compute(garden(session, **more), ids)) == expected
 
 
+@pytest.mark.parametrize("name", LOOKUP_JOBS)
+def test_jobs_match_their_statements_through_bloom_filters(
+    cluster_like, awkward_dir, monkeypatch, name
+):
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_REQUEST_BYTES", 0)
+    support.assert_matches_sql(JOBS[name](cluster_like, awkward_dir), name, awkward_dir)
+
+
+def test_recent_ids_read_only_the_end_of_a_table(session, tmp_path):
+    session.range(0, 200_000, 1, 20).write.parquet(f"{tmp_path}/sorted")
+    ids = lookups.measured(session, session.range(195_000, 199_000))
+    rows = session.read.parquet(f"{tmp_path}/sorted")
+    with work_done(session) as work:
+        assert lookups.with_ids(rows, "id", ids).count() == 4000
+    assert work["read"] <= 10_000 + 2 * 4000
+
+
 def test_ids_that_are_no_integers_are_refused(spark):
     with pytest.raises(TypeError):
         # An injection attempt made up for the test.

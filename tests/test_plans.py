@@ -90,6 +90,14 @@ def test_one_edge_repeated_in_a_third_of_the_rows_is_split(numbers):
     assert plan.count("skew=true") == 2
 
 
+@pytest.mark.parametrize("link", [relations.user_authored_replies, relations.reply_author])
+def test_a_hot_user_is_split_in_links_from_very_many_ids(numbers, link):
+    users = numbers.selectExpr("id", "'' AS fname", "'' AS lname")
+    replies = numbers.selectExpr("id", "md5(string(id))", "id", "id", "if(id % 3 = 0, 7, id)")
+    forum = Forum.of({USERS: users, REPLIES: replies.toDF(*REPLIES.columns)})
+    assert "skew=true" in final_plan(link(forum, numbers))
+
+
 def largest_join_input(plan) -> int:
     """The most rows that entered one side of a shuffled join in a plan that has run."""
 
@@ -198,8 +206,8 @@ def test_finders_shuffle_only_their_answer_for_any_requests(cluster_like, forum,
     monkeypatch.setattr(lookups, "MAX_BROADCAST_REQUEST_BYTES", 0)
     with work_done(cluster_like) as work:
         assert rows_of(find(forum, calls)) == expected
-    # An edge meets the requests twice, then its target. The target moves, and its id before it.
-    moves = 6 if table in EDGE_TABLES else 1
+    # An edge meets the requests and then its target. The target moves, and its id before it.
+    moves = 4.5 if table in EDGE_TABLES else 1
     assert work["shuffled"] <= 7 * 40 + moves * len(expected) + 0.02 * forum[table].count()
 
 
