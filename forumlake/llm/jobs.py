@@ -48,7 +48,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give checksums of its ids and of the decoded text."""
-    return bpe.encode(read_table(spark, data_dir), decoded=True).select(
+    return bpe.encode(widened(read_table(spark, data_dir)), decoded=True).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -82,7 +82,7 @@ def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 4096, with a checksum of each piece."""
-    pieces = packing.cut_pieces(read_table(spark, data_dir))
+    pieces = packing.cut_pieces(widened(read_table(spark, data_dir)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
