@@ -128,7 +128,8 @@ class Page:
         tag = token.name
         if tag in ("html", "body"):
             element = self.root if tag == "html" else self._body
-            element.attributes = token.attributes | element.attributes
+            for name, value in token.attributes.items():
+                element.attributes.setdefault(name, value)
             return
         if tag == "head" or tag in _TABLE_PARTS and not self._make_room_in_table(tag):
             return

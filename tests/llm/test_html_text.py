@@ -106,6 +106,11 @@ def test_a_whole_page_can_be_hidden(html):
     assert render(html)[1] == ""
 
 
+def test_repeated_body_tags_only_add_attributes():
+    repeats = "".join(f"<body a{number} style=display:none>" for number in range(50_000))
+    assert render(f"<body style=display:block>yes{repeats}")[1] == "yes"
+
+
 def invented(pick: random.Random, depth: int, in_list=False, inline=False) -> tuple[str, list]:
     """Make up some content and, by plain recursion, what it shows: texts and counts of newlines."""
     html, shown = "", []
