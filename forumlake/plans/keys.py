@@ -6,15 +6,17 @@ measured first, and their number decides what is done at the table's scan:
 
 - A few integers are listed in the scan's own filter, so Parquet can skip what cannot hold them.
 - Keys that are small enough are broadcast.
-- Any more are summed up in a Bloom filter. Only the rows that pass it meet the keys in a shuffle.
+- More ids than that are broadcast as bitmaps, if they lie densely enough.
+- Any others are summed up in a Bloom filter. Only the rows that pass it meet the keys in a shuffle.
 
-All three give the same rows. Integers that are not listed still tell the scan their extremes, which
+All four give the same rows. Integers that are not listed still tell the scan their extremes, which
 skips most of a table that grows by id when only recent rows are asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from heapq import nlargest
 from itertools import pairwise
 from operator import index
@@ -24,12 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from forumlake.plans.bitmap import BLOCK_BYTES, among, block_of, to_bitmaps
 from forumlake.plans.bloom import may_match
 from forumlake.plans.joins import broadcast_limit, estimated_bytes, skew_join
 from forumlake.plans.staging import stage_and_measure
 
 MAX_LISTED_KEYS = 10_000
+# Bitmaps never grow beyond this, which covers any choice among 500 million consecutive ids.
+MAX_BITMAP_BYTES = 128 << 20
 
+# Bitmaps that take more than this per key would cost more to send than the shuffle that they save.
+_BITMAP_BYTES_PER_KEY = 16
 # What a row takes in a broadcast besides its texts.
 _ROW_BYTES = 64
 # Parquet compares a list only by its extremes, so a list also names up to this many ranges.
@@ -68,7 +75,8 @@ class ListedKeys:
 class StagedKeys:
     """The distinct rows of ``requests`` that hold no null, in any number.
 
-    They are broadcast if they take at most ``broadcast_bytes``. ``totals`` has the values of any
+    They are broadcast if they take at most ``broadcast_bytes``. Unless that forbids all broadcasts,
+    larger keys that end in an integer may still go as bitmaps. ``totals`` has the values of any
     further aggregates over them, which come with the same pass.
     """
 
@@ -76,10 +84,14 @@ class StagedKeys:
         first = requests.schema[0]
         if isinstance(first.dataType, IntegralType):
             totals |= {"lowest": F.min(first.name), "highest": F.max(first.name)}
+        *groups, last = requests.columns
+        if isinstance(requests.schema[last].dataType, IntegralType):
+            totals["bitmaps"] = F.approx_count_distinct(F.xxhash64(*groups, block_of(last)))
         self._keys, self.totals = stage_and_measure(
             requests.dropna().distinct(), count=F.count("*"), size=_total_bytes(requests), **totals
         )
         self.count: int = self.totals["count"]
+        self._broadcast_bytes = broadcast_bytes
         self._is_small = self.totals["size"] <= broadcast_bytes
 
     def listed_if_few(self) -> Keys:
@@ -91,7 +103,8 @@ class StagedKeys:
     def select(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Keep the rows whose ``columns``, one for each of the keys' own, are among the keys."""
         thinned, keys = self.thin(rows, *columns), self._keys.toDF(*columns)
-        return thinned if self._is_small else skew_join(thinned, keys, columns, "left_semi")
+        is_exact = self._is_small or self._bitmaps is not None
+        return thinned if is_exact else skew_join(thinned, keys, columns, "left_semi")
 
     def thin(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Like :meth:`select` without ever shuffling, so a few other rows may remain."""
@@ -101,6 +114,8 @@ class StagedKeys:
             rows = rows.where(F.col(columns[0]).between(lowest, highest))
         if self._is_small:
             return skew_join(rows, F.broadcast(keys), columns, "left_semi")
+        if self._bitmaps is not None:
+            return among(rows, self._bitmaps, columns)
         return may_match(rows, keys, columns, self.count)
 
     def join(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -109,6 +124,20 @@ class StagedKeys:
             return skew_join(rows, F.broadcast(self._keys), on)
         return skew_join(may_match(rows, self._keys, on, self.count), self._keys, on)
 
+    @cached_property
+    def _bitmaps(self) -> DataFrame | None:
+        """Pack the keys if an estimate says that it pays, and keep them if their true size agrees."""
+        if self._broadcast_bytes <= 0 or "bitmaps" not in self.totals:
+            return None
+        worthwhile = max(self._broadcast_bytes, self.count * _BITMAP_BYTES_PER_KEY)
+        limit = min(worthwhile, MAX_BITMAP_BYTES)
+        if self.totals["bitmaps"] * (_ROW_BYTES + BLOCK_BYTES) > limit:
+            return None
+        bitmaps = to_bitmaps(self._keys)
+        size = _total_bytes(bitmaps) + F.count("*") * BLOCK_BYTES
+        bitmaps, totals = stage_and_measure(bitmaps, size=size)
+        return bitmaps if totals["size"] <= limit else None
+
 
 Keys = ListedKeys | StagedKeys
 

@@ -17,16 +17,25 @@ EXTREMES = [-(2**63), 2**63 - 1, -1, 0, 2**32]
 LOOKUP_JOBS = [name for name, job in JOBS.items() if job.__module__ == lookup_jobs.__name__]
 
 
-@pytest.fixture(params=["listed", "broadcast", "filtered"])
+@pytest.fixture(params=["listed", "broadcast", "packed", "filtered"])
 def session(request, cluster_like, monkeypatch):
     """A session in which any keys are handled in the named way."""
     if request.param != "listed":
         monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 0)
     if request.param == "broadcast":
         cluster_like.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1m")
+    if request.param == "packed":
+        pack_any_ids(cluster_like, monkeypatch)
     return cluster_like
 
 
+def pack_any_ids(session, monkeypatch) -> None:
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_REQUEST_BYTES", 1)
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(keys, "_BITMAP_BYTES_PER_KEY", 1000)
+
+
 def test_repeats_nulls_and_extreme_ids(session):
     stored = [(it,) for it in [*EXTREMES, None, *range(0, 3000, 3), *[7] * 50]]
     asked = [*EXTREMES[:3], None, 7, 7, *range(0, 200, 2), *range(2500, 2600)]
@@ -65,6 +74,36 @@ def test_jobs_match_their_statements_through_bloom_filters(
     support.assert_matches_sql(JOBS[name](cluster_like, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", LOOKUP_JOBS)
+def test_jobs_match_their_statements_through_bitmaps(cluster_like, awkward_dir, monkeypatch, name):
+    pack_any_ids(cluster_like, monkeypatch)
+    support.assert_matches_sql(JOBS[name](cluster_like, awkward_dir), name, awkward_dir)
+
+
+def test_dense_ids_beyond_a_broadcast_shuffle_no_stored_row(cluster_like):
+    cluster_like.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1k")
+    rows = cluster_like.range(-100_000, 100_000, 1, 2)
+    asked = rows.where("xxhash64(id) % 5 = 0")
+    with work_done(cluster_like) as work:
+        found = rows_of(lookups.with_ids(rows, "id", asked))
+    assert found == rows_of(asked)
+    # The ids move twice to be made distinct, and each of four tasks sends its part of every bitmap.
+    assert work["shuffled"] <= 2 * len(found) + 4 * (200_000 // 512 + 2)
+
+
+@pytest.mark.parametrize(
+    ("step", "most_bytes", "is_packed"), [(3, 1 << 20, True), (3, 5000, False), (500, 1 << 30, False)]
+)
+def test_bitmaps_are_only_sent_if_dense_and_bounded(
+    cluster_like, monkeypatch, step, most_bytes, is_packed
+):
+    monkeypatch.setattr(keys, "MAX_BITMAP_BYTES", most_bytes)
+    wanted = keys.StagedKeys(cluster_like.range(0, 20_000 * step, step), 1000)
+    found = wanted.select(cluster_like.range(3000), "id")
+    assert rows_of(found) == [(it,) for it in range(0, 3000, step)]
+    assert ("_words" in found._jdf.queryExecution().executedPlan().toString()) == is_packed
+
+
 def test_recent_ids_read_only_the_end_of_a_table(session, tmp_path):
     session.range(0, 200_000, 1, 20).write.parquet(f"{tmp_path}/sorted")
     ids = lookups.measured(session, session.range(195_000, 199_000))

@@ -90,6 +90,17 @@ def test_one_edge_repeated_in_a_third_of_the_rows_is_split(numbers):
     assert plan.count("skew=true") == 2
 
 
+def test_edges_picked_by_bitmaps_move_once_and_stay_split(numbers):
+    numbers.sparkSession.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1k")
+    ends = [f"if(id % 3 = 0, 7, id) AS {end}" for end in ("user_id", "question_id")]
+    users = numbers.selectExpr("id", "'' AS fname", "'' AS lname")
+    forum = Forum.of({USERS: users, LIKES: numbers.selectExpr("xxhash64(id) AS id", *ends)})
+    likers = relations.likers_of_question(forum, numbers)
+    plan = final_plan(likers)
+    assert plan.count("SortMergeJoin") == plan.count("skew=true") == 1
+    assert likers.count() == 30_000
+
+
 @pytest.mark.parametrize("link", [relations.user_authored_replies, relations.reply_author])
 def test_a_hot_user_is_split_in_links_from_very_many_ids(numbers, link):
     users = numbers.selectExpr("id", "'' AS fname", "'' AS lname")
