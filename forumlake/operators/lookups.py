@@ -102,8 +102,13 @@ def answer_id_requests(forum: Forum, requests: DataFrame) -> DataFrame:
     known = requests.where(F.col("table_name").isin([table.name for table in forum]))
     ids = known.select("table_name", parse_integer(F.col("arg")).alias("id"))
     wanted = StagedKeys(ids, MAX_BROADCAST_REQUEST_BYTES, tables=F.collect_set("table_name"))
-    asked = all_rows(forum).where(F.col("table_name").isin(list(wanted.totals["tables"])))
-    return wanted.select(asked, "table_name", "id")
+
+    def matches(table: Table) -> DataFrame:
+        rows = forum[table].withColumn("table_name", F.lit(table.name))
+        is_asked = table.name in wanted.totals["tables"]
+        return wanted.select(rows, "table_name", "id") if is_asked else rows.limit(0)
+
+    return union_all(matches(table) for table in forum).select("table_name", *MIXED_COLUMNS)
 
 
 def answer_column_requests(forum: Forum, requests: DataFrame) -> DataFrame:

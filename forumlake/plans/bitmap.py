@@ -32,7 +32,7 @@ def to_bitmaps(keys: DataFrame) -> DataFrame:
 
 
 def among(rows: DataFrame, bitmaps: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep just the rows whose columns ``on`` are in ``bitmaps``, which must have measured small."""
+    """Keep just the rows whose columns ``on`` are in ``bitmaps``, which must measure small."""
     *groups, ids = on
     ours = {f"_bitmap_{at}": it for at, it in enumerate([*map(F.col, groups), block_of(ids)])}
     word, bit = _place(ids)

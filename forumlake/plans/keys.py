@@ -10,7 +10,8 @@ measured first, and their number decides what is done at the table's scan:
 - Any others are summed up in a Bloom filter. Only the rows that pass it meet the keys in a shuffle.
 
 All four give the same rows. Integers that are not listed still tell the scan their extremes, which
-skips most of a table that grows by id when only recent rows are asked for.
+skips most of a table that grows by id when only recent rows are asked for. Where a table has far
+more files than there are keys, those without a match are left out; see :mod:`.skipping`.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql.types import IntegralType, StringType
 from forumlake.plans.bitmap import BLOCK_BYTES, among, block_of, to_bitmaps
 from forumlake.plans.bloom import may_match
 from forumlake.plans.joins import broadcast_limit, estimated_bytes, skew_join
+from forumlake.plans.skipping import from_matching_files
 from forumlake.plans.staging import stage_and_measure
 
 MAX_LISTED_KEYS = 10_000
@@ -56,10 +58,10 @@ class ListedKeys:
             return rows.where(F.lit(False))
         listed = rows.where(f"{column} IN ({', '.join(f'{it}L' for it in self._values)})")
         ranges, span = self._ranges(), self._values[-1] - self._values[0]
-        if 2 * sum(high - low for low, high in ranges) >= span:
-            return listed
-        tests = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in ranges)
-        return listed.where(" OR ".join(tests))
+        if 2 * sum(high - low for low, high in ranges) < span:
+            tests = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in ranges)
+            listed = listed.where(" OR ".join(tests))
+        return from_matching_files(listed, listed, self.count)
 
     def thin(self, rows: DataFrame, column: str) -> DataFrame:
         """Drop what can be dropped without a shuffle, which here is all that does not match."""
@@ -102,9 +104,7 @@ class StagedKeys:
 
     def select(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Keep the rows whose ``columns``, one for each of the keys' own, are among the keys."""
-        thinned, keys = self.thin(rows, *columns), self._keys.toDF(*columns)
-        is_exact = self._is_small or self._bitmaps is not None
-        return thinned if is_exact else skew_join(thinned, keys, columns, "left_semi")
+        return self._confirmed(self.thin(rows, *columns), columns)
 
     def thin(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Like :meth:`select` without ever shuffling, so a few other rows may remain."""
@@ -113,10 +113,12 @@ class StagedKeys:
             lowest, highest = self.totals["lowest"], self.totals["highest"]
             rows = rows.where(F.col(columns[0]).between(lowest, highest))
         if self._is_small:
-            return skew_join(rows, F.broadcast(keys), columns, "left_semi")
-        if self._bitmaps is not None:
-            return among(rows, self._bitmaps, columns)
-        return may_match(rows, keys, columns, self.count)
+            passed = skew_join(rows, F.broadcast(keys), columns, "left_semi")
+        elif self._bitmaps is not None:
+            passed = among(rows, self._bitmaps, columns)
+        else:
+            passed = may_match(rows, keys, columns, self.count)
+        return from_matching_files(passed, self._confirmed(passed, columns), self.count)
 
     def join(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Pair each row with all requests that agree with it in the columns ``on``."""
@@ -124,9 +126,15 @@ class StagedKeys:
             return skew_join(rows, F.broadcast(self._keys), on)
         return skew_join(may_match(rows, self._keys, on, self.count), self._keys, on)
 
+    def _confirmed(self, passed: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Drop the rows that a Bloom filter has let through by chance."""
+        if self._is_small or self._bitmaps is not None:
+            return passed
+        return skew_join(passed, self._keys.toDF(*columns), columns, "left_semi")
+
     @cached_property
     def _bitmaps(self) -> DataFrame | None:
-        """Pack the keys if an estimate says that it pays, and keep them if their true size agrees."""
+        """Pack the keys if an estimate says that it pays, and check their true size."""
         if self._broadcast_bytes <= 0 or "bitmaps" not in self.totals:
             return None
         worthwhile = max(self._broadcast_bytes, self.count * _BITMAP_BYTES_PER_KEY)

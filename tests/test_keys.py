@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from forumlake import LIKES, QUESTIONS, Forum
 from forumlake.jobs import lookups as lookup_jobs
 from forumlake.jobs.catalog import JOBS
 from forumlake.operators import lookups, metrics, relations
@@ -92,7 +93,8 @@ def test_dense_ids_beyond_a_broadcast_shuffle_no_stored_row(cluster_like):
 
 
 @pytest.mark.parametrize(
-    ("step", "most_bytes", "is_packed"), [(3, 1 << 20, True), (3, 5000, False), (500, 1 << 30, False)]
+    ("step", "most_bytes", "is_packed"),
+    [(3, 1 << 20, True), (3, 5000, False), (500, 1 << 30, False)],
 )
 def test_bitmaps_are_only_sent_if_dense_and_bounded(
     cluster_like, monkeypatch, step, most_bytes, is_packed
@@ -113,6 +115,44 @@ def test_recent_ids_read_only_the_end_of_a_table(session, tmp_path):
     assert work["read"] <= 10_000 + 2 * 4000
 
 
+@pytest.fixture(scope="module")
+def interleaved(spark, tmp_path_factory) -> str:
+    """Questions in 100 files, each of which has every hundredth id, so statistics skip none."""
+    path = str(tmp_path_factory.mktemp("interleaved") / "questions")
+    ids = spark.range(0, 20_000, 1, 100).selectExpr("id % 200 * 100 + id div 200 AS id")
+    ids.selectExpr("id", "string(id) AS title", "'' AS body", "id AS author_id").write.parquet(path)
+    return path
+
+
+SCATTERED = [500 * at + 7 + at % 2 for at in range(40)]
+
+
+def test_scattered_ids_read_the_texts_of_only_their_files(session, interleaved):
+    forum = Forum.of({QUESTIONS: session.read.parquet(interleaved)})
+    found = lookups.find_questions_by_author(forum, SCATTERED)
+    with work_done(session) as work:
+        assert rows_of(found) == [(it, str(it), "", it) for it in SCATTERED]
+    assert work["read"] <= 2 * 200 + 3 * len(SCATTERED)
+    assert lookups.find_questions_by_author(forum, [-it for it in SCATTERED]).isEmpty()
+
+
+def test_requests_by_id_and_the_targets_of_edges_skip_files_too(cluster_like, interleaved):
+    likes = frame(cluster_like, LIKES.name, [(it, 1, it) for it in SCATTERED])
+    stored = {QUESTIONS: cluster_like.read.parquet(interleaved), LIKES: likes}
+    forum = Forum(lambda table: stored.get(table, garden(cluster_like)[table]))
+    calls = likes.selectExpr("'questions' AS table_name", "string(id) AS arg")
+    answers = lookups.answer_id_requests(forum, calls), relations.questions_liked_by_user(forum, 1)
+    for found in answers:
+        with work_done(cluster_like) as work:
+            assert rows_of(found, "id", "title") == [(it, str(it)) for it in SCATTERED]
+        assert work["read"] <= 2 * 200 + 3 * len(SCATTERED)
+
+
+def test_a_table_of_several_scans_is_searched_whole(spark, interleaved):
+    twice = spark.read.parquet(interleaved).union(spark.read.parquet(interleaved))
+    assert lookups.with_ids(twice, "id", SCATTERED).count() == 2 * len(SCATTERED)
+
+
 def test_ids_that_are_no_integers_are_refused(spark):
     with pytest.raises(TypeError):
         # An injection attempt made up for the test.
