@@ -25,6 +25,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._path, name))
+
     def data_files(self) -> Iterator[str]:
         """List the URI of each file that Spark would read, at any depth, as far as is asked for."""
         if self._files.exists(self._path):

@@ -29,7 +29,8 @@ def stream_num_likes(
     with writing_to(spark, out_dir) as store:
         if counters.LIKE_COUNTS not in store:
             publish(store, counters.LIKE_COUNTS, counters.zero_like_counts(forum))
-        run_stream(likes, store, partial(counters.update_like_counts, store, forum), pace)
+        update = partial(counters.update_like_counts, store, forum)
+        run_stream(likes, likes.rows, store, update, pace)
     return store.read(counters.LIKE_COUNTS)
 
 
@@ -38,11 +39,12 @@ def stream_average_karma(
 ) -> DataFrame:
     """Keep every user's likes given per question liked current, in ``average_karma``."""
     forum = Forum.read(spark, data_dir)
-    likes = counters.tallied_likes(read_stream(spark, data_dir, LIKES, pace.files_per_batch))
+    likes = read_stream(spark, data_dir, LIKES, pace.files_per_batch)
+    tallies = counters.tallied_likes(likes.rows)
     with writing_to(spark, out_dir) as store:
         if counters.KARMA not in store:
             publish(store, counters.KARMA, counters.zero_karma(forum))
-        run_stream(likes, store, partial(counters.update_karma, store, forum), pace)
+        run_stream(likes, tallies, store, partial(counters.update_karma, store, forum), pace)
     return store.read(counters.KARMA)
 
 
@@ -52,9 +54,10 @@ def stream_most_followed(
     """Publish the ten most followed questions after every batch, in ``most_followed``."""
     forum = Forum.read(spark, data_dir)
     follows = read_stream(spark, data_dir, FOLLOWS, pace.files_per_batch)
-    counts = count_by(follows, "question_id", "num_followers")
+    counts = count_by(follows.rows, "question_id", "num_followers")
     with writing_to(spark, out_dir) as store:
-        run_stream(counts, store, partial(leaderboards.update_most_followed, store, forum), pace)
+        update = partial(leaderboards.update_most_followed, store, forum)
+        run_stream(follows, counts, store, update, pace)
     return store.read(leaderboards.MOST_FOLLOWED)
 
 
@@ -64,9 +67,9 @@ def stream_trending_questions(
     """Publish each day-long window's five questions with most likers, in ``trending_questions``."""
     forum = Forum.read(spark, data_dir)
     calls = read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch)
-    likers = leaderboards.window_likers(calls)
+    likers = leaderboards.window_likers(calls.rows)
     with writing_to(spark, out_dir) as store:
-        run_stream(likers, store, partial(leaderboards.update_trending, store, forum), pace)
+        run_stream(calls, likers, store, partial(leaderboards.update_trending, store, forum), pace)
     return store.read(leaderboards.TRENDING)
 
 
@@ -74,9 +77,10 @@ def stream_save_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count the hourly inserts, updates, rejects and repeats of edge saves, in ``save_health``."""
-    calls = counters.tallied_calls(read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch))
+    calls = read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch)
+    tallies = counters.tallied_calls(calls.rows)
     with writing_to(spark, out_dir) as store:
-        run_stream(calls, store, partial(counters.update_health, store), pace)
+        run_stream(calls, tallies, store, partial(counters.update_health, store), pace)
     return store.read(counters.SAVE_HEALTH)
 
 
@@ -84,9 +88,10 @@ def stream_user_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Group each user's follow and like calls into visits, in ``user_sessions``."""
-    calls = sessions.timed_calls(read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch))
+    calls = read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch)
+    timed = sessions.timed_calls(calls.rows)
     with writing_to(spark, out_dir) as store:
-        run_stream(calls, store, partial(sessions.update_sessions, store), pace)
+        run_stream(calls, timed, store, partial(sessions.update_sessions, store), pace)
     return store.read(sessions.SESSIONS)
 
 
@@ -95,9 +100,10 @@ def stream_reply_notifications(
 ) -> DataFrame:
     """Tell authors about replies to their questions and replies, in ``notifications``."""
     forum = Forum.read(spark, data_dir)
-    posts = notifications.with_parents(read_stream(spark, data_dir, REPLIES, pace.files_per_batch))
+    posts = read_stream(spark, data_dir, REPLIES, pace.files_per_batch)
+    linked = notifications.with_parents(posts.rows)
     with writing_to(spark, out_dir) as store:
-        run_stream(posts, store, partial(notifications.notify, store, forum), pace)
+        run_stream(posts, linked, store, partial(notifications.notify, store, forum), pace)
     return store.read(notifications.NOTIFICATIONS)
 
 
@@ -105,9 +111,10 @@ def stream_save_replies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge ``reply_saves`` into a copy of ``replies``, bad calls into ``rejected_reply_saves``."""
-    calls = replies.with_history(read_stream(spark, data_dir, REPLY_SAVES, pace.files_per_batch))
+    calls = read_stream(spark, data_dir, REPLY_SAVES, pace.files_per_batch)
+    tracked = replies.with_history(calls.rows)
     with writing_to(spark, out_dir) as store:
         if REPLIES.name not in store:
             store.commit(*replies.starting_tables(Forum.read(spark, data_dir).replies))
-        run_stream(calls, store, partial(replies.merge_reply_saves, store), pace)
+        run_stream(calls, tracked, store, partial(replies.merge_reply_saves, store), pace)
     return store.read(REPLIES.name)

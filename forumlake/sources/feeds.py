@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from forumlake.plans.combining import union_all
 from forumlake.schema import EDGE_TABLES, QUESTIONS, REPLIES, USERS, Table
-from forumlake.sources.files import read_checked, stream_checked
+from forumlake.sources.files import FileStream, read_checked
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def read_save_calls(spark: SparkSession, folder: str, logs: Iterable[SaveLog]) -
 
 def read_stream(
     spark: SparkSession, folder: str, source: Feed | Table, files_per_batch: int
-) -> DataFrame:
+) -> FileStream:
     """Follow the files of a feed, or of a table that only grows, as they appear."""
     schema = StructType.fromDDL(source.schema) if isinstance(source, Feed) else source.schema
-    return stream_checked(spark, folder, source.name, schema, files_per_batch)
+    return FileStream(spark, folder, source.name, schema, files_per_batch)

@@ -5,10 +5,10 @@ Spark would fill the column with nulls, and so, for one, turn every update into
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+import re
+from collections.abc import Iterator, Sequence
 from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from forumlake.schema import require_columns
 # Up to this many files, reading all their footers costs less than starting a job.
 MAX_FOOTERS = 16
 
+# Given a path with one of these, a file stream reads all other files of its batch once more.
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Open a file or folder as a plain scan, or raise ``ValueError`` naming a file and a column.
@@ -34,27 +37,34 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return rows
 
 
-def stream_checked(
-    spark: SparkSession, parent: str, name: str, schema: StructType, files_per_batch: int
-) -> DataFrame:
-    """Follow ``<name>.parquet``. A task fails when it needs a column that its file lacks.
+class FileStream:
+    """The files of ``<name>.parquet`` as they appear. Filters on ``rows`` reach the scan.
 
-    A stream does not tell which files a batch has, and sifting all of them would cost each batch
-    the whole history. So an absent column is read as a default value, which is then refused. It is
-    drawn anew for each run, so that no value is barred from the data.
+    Whoever runs the stream passes each batch's files to :meth:`check` before reading them.
     """
-    folder = Folder(spark, f"{parent}/{name}.parquet")
-    for file in islice(folder.data_files(), 1):
-        _check_footer(folder, file, schema)
-    defaulted, guarded, stand_ins = StructType(), [], _stand_ins()
-    for field in schema:
-        column, stand_in = field.name, stand_ins[field.dataType.simpleString()]
-        defaulted.add(column, field.dataType, metadata={"EXISTS_DEFAULT": stand_in})
-        refusal = f"raise_error('a file of {name} lacks {column}')"
-        guarded.append(f"if({column} = {stand_in}, {refusal}, {column}) AS {column}")
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(defaulted)
-    # A file stream insists on a folder unless its path is a pattern; this one fits a file too.
-    return reader.parquet(f"{parent}/{{{name}.parquet}}").selectExpr(*guarded)
+
+    def __init__(
+        self, spark: SparkSession, parent: str, name: str, schema: StructType, files_per_batch: int
+    ) -> None:
+        self._folder, self._schema = Folder(spark, f"{parent}/{name}.parquet"), schema
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).schema(schema)
+        # A file stream insists on a folder unless its path is a pattern; this one fits a file too.
+        self.rows = reader.parquet(f"{parent}/{{{name}.parquet}}")
+        self.check(list(islice(self._folder.data_files(), 1)))
+
+    def check(self, uris: Sequence[str]) -> None:
+        """Raise ``ValueError`` if a file lacks a column or has a wildcard in its path.
+
+        Many files are sifted by tasks.
+        """
+        if path := next(filter(_WILDCARD.search, map(unquote, uris)), None):
+            raise ValueError(f"{path} holds a wildcard; rename it and use a new output folder")
+        for file in uris if len(uris) <= MAX_FOOTERS else _doubtful_files(self._read(uris)):
+            _check_footer(self._folder, file, self._schema)
+
+    def _read(self, uris: Sequence[str]) -> DataFrame:
+        reader = self.rows.sparkSession.read.schema(self._schema)
+        return reader.option("basePath", self._folder.path).parquet(*map(unquote, uris))
 
 
 def _check_footer(folder: Folder, file: str, schema: StructType) -> None:
@@ -72,13 +82,3 @@ def _doubtful_files(rows: DataFrame) -> Iterator[str]:
     runs = union_labelled(nulls, "column").groupBy("file_path", "column").agg(has_no_gap)
     doubtful = runs.toDF("file", "column", "has_no_gap").where("has_no_gap").select("file")
     return (file for (file,) in doubtful.distinct().toLocalIterator())
-
-
-def _stand_ins() -> dict[str, str]:
-    """Draw a literal of each type that data would match only by an astronomical chance."""
-    long_ago = datetime(1600, 1, 1) + timedelta(microseconds=secrets.randbits(52))
-    return {
-        "bigint": f"{secrets.randbits(62) - 2**63}L",
-        "string": f"'{secrets.token_hex(16)}'",
-        "timestamp": f"TIMESTAMP '{long_ago}Z'",
-    }

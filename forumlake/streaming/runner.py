@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.folder import Folder
 from forumlake.plans.staging import stage, staging_scope
+from forumlake.sources.files import FileStream
 from forumlake.sources.store import Change, Store
 
 # State is never evicted, so it belongs on disk rather than on the heap. A session may override it.
@@ -38,6 +41,7 @@ CATCH_UP = Pace()
 
 
 def run_stream(
+    source: FileStream,
     stream: DataFrame,
     store: Store,
     changes_for: Callable[[DataFrame], Sequence[Change]],
@@ -45,15 +49,19 @@ def run_stream(
 ) -> None:
     """Commit ``changes_for(batch)`` for each micro-batch, resuming where the last run ended.
 
+    ``stream`` derives from the rows of ``source``. A file that lacks a column stops it before that
+    batch is read; once the file is replaced, a new run goes on from there.
+
     Spark repeats a batch that was cut short. The store records the batch id in the same version as
     the changes, so a batch that was already committed is recognised and not applied again.
     """
     checkpoint = f"{store.path}/_checkpoint"
-    planned_batches = Folder(store.spark, f"{checkpoint}/offsets").names()
-    if store.batch_id is not None and str(store.batch_id) not in planned_batches:
+    planned_batches = Folder(store.spark, f"{checkpoint}/offsets")
+    if store.batch_id is not None and not planned_batches.has(str(store.batch_id)):
         raise RuntimeError(f"{checkpoint} does not know batch {store.batch_id} of its tables")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        source.check(_files_of_batch(store.spark, checkpoint, batch_id))
         with staging_scope(store.spark):
             # Staging runs the stateful operators once, which even a repeated batch needs. It also
             # leaves the stream's own session, where adaptive execution is off.
@@ -79,6 +87,17 @@ def run_stream(
         store.commit(*changes_for(store.spark.createDataFrame([], stream.schema).limit(0)))
 
 
+def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
+    """Look up the URIs that a batch reads, which its rows no longer tell after an aggregate."""
+    offsets = Folder(spark, f"{checkpoint}/offsets").read_text(str(batch_id))
+    number = re.search(r'"logOffset":(\d+)', offsets)[1]
+    log = Folder(spark, f"{checkpoint}/sources/0")
+    # Now and then, Spark writes a batch's entries together with all earlier ones.
+    _, *lines = log.read_text(number if log.has(number) else f"{number}.compact").split("\n")
+    entries = map(json.loads, filter(None, lines))
+    return [entry["path"] for entry in entries if entry["batchId"] == int(number)]
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply ``STATE_SETTINGS`` just long enough for a starting query to copy them."""

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from forumlake import Store
+from forumlake import LIKES, Store
 from forumlake.jobs import streams
-from forumlake.sources import feeds
+from forumlake.sources import feeds, files
 from forumlake.sources.store import Replace
 from forumlake.streaming.runner import run_stream
 from tests.awkward_forum import START
@@ -98,8 +98,56 @@ def test_a_file_that_arrives_after_a_stream_was_opened_is_checked_too(spark, tmp
     )
     later = arrow_table("reply_saves", [call]).drop_columns("id")
     pq.write_table(later, tmp_path / "reply_saves.parquet" / "later.parquet")
-    with pytest.raises(PySparkException, match="a file of reply_saves lacks id"):
-        run_stream(calls, Store(spark, str(tmp_path / "out")), lambda batch: [])
+    with pytest.raises(PySparkException, match="reply_saves.parquet/later.parquet lacks id;"):
+        run_stream(calls, calls.rows, Store(spark, str(tmp_path / "out")), lambda batch: [])
+
+
+def test_tasks_find_the_bad_file_of_a_large_batch_and_a_mended_one_is_taken(spark, tmp_path):
+    data, out = tmp_path / "a folder", str(tmp_path / "out")
+    for number in range(2 * files.MAX_FOOTERS):
+        write_folder(data, {"question_likes": [(number, 1, 1)]})
+    likes, counts = feeds.read_stream(spark, str(data), LIKES, 1000), []
+    late, path = arrow_table("question_likes", [(99, 1, 1)]), "question_likes.parquet/é b%20c"
+
+    def count(batch):
+        counts.append(batch.count())
+        return []
+
+    pq.write_table(late.drop_columns("user_id"), data / path)
+    with pytest.raises(PySparkException, match="lacks user_id;"):
+        run_stream(likes, likes.rows.select("id"), Store(spark, out), count)
+    assert counts == []
+    pq.write_table(late, data / path)
+    run_stream(likes, likes.rows.select("id"), Store(spark, out), count)
+    assert counts == [2 * files.MAX_FOOTERS + 1]
+
+
+def test_a_file_name_that_would_make_a_batch_count_twice_is_refused(deliver, tmp_path):
+    write_folder(tmp_path / "data", GARDEN)
+    likes = arrow_table("question_likes", [(99, 1, 1)])
+    pq.write_table(likes, tmp_path / "data" / "question_likes.parquet" / "copy[1].parquet")
+    with pytest.raises((PySparkException, ValueError), match="holds a wildcard"):
+        deliver(streams.stream_num_likes)
+
+
+def test_each_file_is_checked_once_also_in_a_compacted_log(cluster_like, tmp_path, monkeypatch):
+    cluster_like.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    for number in range(7):
+        data = write_folder(tmp_path, {"question_likes": [(number, 1, 1)]})
+    likes, batches = feeds.read_stream(cluster_like, data, LIKES, 2), []
+    monkeypatch.setattr(likes, "check", batches.append)
+    run_stream(likes, likes.rows, Store(cluster_like, f"{data}/out"), lambda batch: [])
+    assert list(map(len, batches)) == [2, 2, 2, 1] and len(set().union(*batches)) == 7
+
+
+def test_filters_on_a_stream_skip_files_by_their_statistics(spark, tmp_path):
+    write_folder(tmp_path, {"question_likes": [(number, 1, 1) for number in range(5000)]})
+    data = write_folder(tmp_path, {"question_likes": [(5000, 2, 1)]})
+    likes = feeds.read_stream(spark, data, LIKES, 10)
+    store = Store(spark, f"{data}/out")
+    with work_done(spark) as work:
+        run_stream(likes, likes.rows.where("user_id = 2"), store, lambda batch: [])
+    assert 0 < work["read"] < 10
 
 
 def edge_call(number):
