@@ -7,6 +7,11 @@ brought, and a document is dropped once the terms that are left cannot save it.
 What those terms can add is usually bounded by the sum of their maxima. But two terms seldom peak
 in the same document. Where the index has their intersection, their joint maximum replaces the two
 separate ones, so more lists are skipped and documents are dropped sooner.
+
+A task alone would only know the k-th best score of its own few segments. So a large index is
+searched in waves of growing size, and all tasks of a wave start from the k-th best of the waves
+before. That *floor* never exceeds the final k-th best score, so no result is lost. Each wave then
+returns about fifteen times k documents for a query, ties aside, however many tasks it has.
 """
 
 from __future__ import annotations
@@ -40,6 +45,10 @@ _BYTES_PER_ENTRY = 16
 # The top lists that all tasks found for a query are merged in this many heats, and then once more.
 _HEATS = 256
 
+# The first wave reads at least about this many files, and each one multiplies what has been read.
+FIRST_WAVE_FILES = 16
+_WAVE_GROWTH = 16
+
 
 def search(
     index: DataFrame,
@@ -47,6 +56,7 @@ def search(
     count: int = 50,
     block_bytes: int = QUERY_BLOCK_BYTES,
     postings_read: Accumulator | None = None,
+    first_wave_files: int = FIRST_WAVE_FILES,
 ) -> DataFrame:
     """Find, for each ``item_id``, the ``count`` documents that best match its ``text``.
 
@@ -54,14 +64,15 @@ def search(
     distinct terms, the impact (see :mod:`.search_index`) times the weight
     ``floor(1000 * ln((2 * N + 2) / (2 * df + 1)))``, where ``df`` of ``N`` documents hold the term.
     No posting is shuffled. ``postings_read``, if given, counts those that were read or probed for.
+    ``block_bytes`` and ``first_wave_files`` change the cost, not the result.
 
     Only scores above 0 count, and ties go to the lower ``doc_id``. An item whose text is null or
     has no known term gets no row, and a long one is used whole. Rows with the same ``item_id``,
     be it null, are one item with all their terms. An empty index or table of queries gives an empty
     result. Other columns are ignored.
     """
-    if count < 1:
-        raise ValueError("count must be at least 1")
+    if count < 1 or first_wave_files < 1:
+        raise ValueError("count and first_wave_files must be at least 1")
     ship_library(index.sparkSession)
     lowered = F.translate(F.col("text").cast("string"), ascii_uppercase, ascii_lowercase)
     terms = F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0).cast("array<binary>")
@@ -73,18 +84,47 @@ def search(
     )
     items, totals = stage_and_measure(items, size=F.sum("size"))
 
-    columns = f"item_id {dict(items.dtypes)['item_id']}, doc_id long, score long"
     blocks, results = ceil((totals["size"] or 1) / block_bytes), []
+    waves = _waves(index, first_wave_files)
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number)
-        shared = index.sparkSession.sparkContext.broadcast(block.toArrow())
-        task = partial(_search_segments, block=shared, count=count, postings_read=postings_read)
-        results.append(stage(_merged(index.mapInArrow(task, columns), count)))
-        shared.destroy()
+        results.append(_search_block(waves, block, count, postings_read))
     release(asked, items)
     return union_all(results)
 
 
+def _waves(index: DataFrame, first_files: int) -> list[DataFrame]:
+    """Split an index at random, by whole files, into parts of growing size."""
+    files, shares = len(index._jdf.inputFiles()), [1.0]
+    while files * shares[0] >= first_files * _WAVE_GROWTH:
+        shares.insert(0, shares[0] / _WAVE_GROWTH)
+    draw = F.col("draw")
+    return [index.where((draw >= low) & (draw < high)) for low, high in pairwise([0.0, *shares])]
+
+
+def _search_block(
+    waves: list[DataFrame], block: DataFrame, count: int, postings_read: Accumulator | None
+) -> DataFrame:
+    """Take a block of queries through the waves, raising their floors after each."""
+    columns = f"item_id {dict(block.dtypes)['item_id']}, doc_id long, score long"
+    asked = block.toArrow()
+
+    def merged_with(wave: DataFrame, floors: dict[object, int], *earlier: DataFrame) -> DataFrame:
+        floor = pa.array([floors.get(it, 1) for it in asked["item_id"].to_pylist()], pa.int64())
+        shared = block.sparkSession.sparkContext.broadcast(asked.append_column("floor", floor))
+        task = partial(_search_segments, block=shared, count=count, postings_read=postings_read)
+        merged = stage(_merged(union_all([wave.mapInArrow(task, columns), *earlier]), count))
+        shared.destroy()
+        return merged
+
+    best = merged_with(waves[0], {})
+    for wave in waves[1:]:
+        last_places = best.where(F.col("rank") == count).select("item_id", "score")
+        previous, best = best, merged_with(wave, dict(last_places.collect()), best.drop("rank"))
+        release(previous)
+    return best
+
+
 def _weights(index: DataFrame, asked: DataFrame) -> DataFrame:
     """Give each ``term`` that is asked for its ``weight`` over the whole corpus, if it has any."""
     docs = index.agg(F.zeroifnull(F.sum("n_docs"))).first()[0]
@@ -114,7 +154,8 @@ def _search_segments(
         return
     terms, weights = asked.flatten().flatten()
     terms, weights = terms.dictionary_encode(), weights.to_numpy()
-    bounds, tops = asked.offsets.to_pylist(), [_TopList(count) for _ in range(len(asked))]
+    bounds = asked.offsets.to_pylist()
+    tops = [_TopList(count, floor) for floor in block.value["floor"].to_pylist()]
     for segment in (Segment(rows[at : at + 1]) for rows in batches for at in range(len(rows))):
         places = pc.index_in(terms.dictionary, segment.terms).fill_null(-1)
         places = places.take(terms.indices).to_numpy()
@@ -134,19 +175,20 @@ def _search_segments(
 
 
 class _TopList:
-    """The best documents that a task has seen for one query."""
+    """The best documents that a task has seen for one query, of those that reach its ``floor``."""
 
-    def __init__(self, count: int) -> None:
-        self._count = count
+    def __init__(self, count: int, floor: int) -> None:
+        self._count, self._floor = count, floor
         self.doc_ids = self.scores = np.zeros(0, np.int64)
 
     def threshold(self, partial_scores: np.ndarray) -> int:
         """The least score that can still enter, given that other documents have at least those."""
         if len(self.scores) == self._count:
             return self.scores[-1]
-        if len(partial_scores) < self._count:
-            return 1
-        return max(1, np.partition(partial_scores, -self._count)[-self._count])
+        higher = partial_scores[partial_scores > self._floor]
+        if len(higher) < self._count:
+            return self._floor
+        return np.partition(higher, -self._count)[-self._count]
 
     def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
         doc_ids, scores = np.append(self.doc_ids, doc_ids), np.append(self.scores, scores)

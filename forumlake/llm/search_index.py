@@ -108,8 +108,13 @@ def write_index(
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Open an index. Each row lists a segment's ``terms``, and how many ``holders`` each has."""
-    return spark.read.schema(_SEGMENT).parquet(path)
+    """Open an index. Each row lists a segment's ``terms``, and how many ``holders`` each has.
+
+    ``draw`` is a fixed random number from 0 to below 1 for each file. A filter on it is applied
+    while the files are listed, so a share of the index is read without opening the rest.
+    """
+    draw = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(1 << 32)) / (1 << 32)
+    return spark.read.schema(_SEGMENT).parquet(path).withColumn("draw", draw)
 
 
 class Segment:

@@ -7,12 +7,13 @@ from math import floor, log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forumlake.llm import jobs, sql
 from forumlake.llm.search import search
 from forumlake.llm.search_index import Segment, read_index, write_index
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, stated, with_clutter
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, work_done
 
 QUERIES = "item_id bigint, text string"
 
@@ -112,6 +113,37 @@ def test_lists_that_never_meet_are_skipped_together(spark, tmp_path):
     assert with_pairs == 3 * 5 and without > 100
 
 
+def test_waves_lose_no_tie_and_read_and_shuffle_less(cluster_like, tmp_path):
+    # Every file is a task, and holds copies that tie for the last places.
+    cluster_like.conf.set("spark.sql.files.openCostInBytes", "1g")
+    texts = [*skewed_texts(6, 6000, 30), *["w3 w9 w200"] * 400]
+    random.Random(0).shuffle(texts)
+    queries = [(None, "w9 w200"), *enumerate([*skewed_texts(7, 40, 10), "w399", "unheard"])]
+    docs = frame(cluster_like, "doc_id bigint, text string", enumerate(texts)).repartition(32)
+    write_index(docs, f"{tmp_path}/index", paired_terms=20)
+    # File names are random, so the draws are made from the part that numbers the file.
+    number = F.substring("_metadata.file_name", 6, 5).cast("int")
+    index = read_index(cluster_like, f"{tmp_path}/index").withColumn("draw", number / 32)
+    expected, costs = ranked_by_hand(list(enumerate(texts)), queries, 20), []
+    for first_files in (32, 2):
+        counter = cluster_like.sparkContext.accumulator(0)
+        asked = frame(cluster_like, QUERIES, queries)
+        with work_done(cluster_like) as work:
+            found = search(index, asked, 20, postings_read=counter, first_wave_files=first_files)
+        assert rows_of(found) == expected
+        costs.append((counter.value, work["shuffled"]))
+    at_once, in_waves = np.array(costs)
+    assert (in_waves < at_once).all()
+
+
+def test_a_share_of_an_index_opens_only_its_files(spark, tmp_path):
+    index = write_index(documents(spark, skewed_texts(8, 40, 5)), f"{tmp_path}/index")
+    lowest, *others = rows_of(index, "draw")
+    with work_done(spark) as work:
+        assert len(rows_of(index.where(F.col("draw") <= lowest[0]), "n_docs")) == 1
+    assert others and work["read"] == 1
+
+
 def test_odd_rows_and_clashing_columns(spark, tmp_path):
     long_text = f"{prose(1, 200_000)} needle"
     docs = [(-1, "a needle"), *[(2, "Needle, thread")] * 2, (2**40, long_text), (5, None)]
