@@ -8,6 +8,7 @@ so the work is linear in the text, whatever that holds.
 
 from __future__ import annotations
 
+import hmac
 from collections.abc import Iterable, Sequence
 from functools import cache
 
@@ -47,18 +48,25 @@ def find_personal_data(docs: DataFrame, kinds: Iterable[str] = KINDS) -> DataFra
     return with_computed(docs, text_bytes(), compute, _SPANS)
 
 
-def mask_personal_data(docs: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
+def mask_personal_data(
+    docs: DataFrame, kinds: Iterable[str] = KINDS, key: bytes | None = None
+) -> DataFrame:
     """Replace the personal data in ``text`` by its kind, such as ``[EMAIL]``, and add ``spans``.
 
+    With a secret ``key``, masks become pseudonyms such as ``[EMAIL_1f0c9a7be2d4]``. Equal values
+    get the same one in every row and run, so a text still tells who is who.
+
     Spans refer to the text as it came. Those that overlap get one mask, named after the first. A
     null text stays null; all else is as in :func:`find_personal_data`.
     """
     wanted = _known(kinds)
+    if key is not None and not key:
+        raise ValueError("with an empty key, anyone could test guesses against the pseudonyms")
 
     def compute(rows: pa.StructArray) -> Columns:
         found = [_spans(data, wanted) for data in rows.field("text").to_pylist()]
         is_null = rows.field("is_null").to_numpy(zero_copy_only=False)
-        masked = pa.array([_masked(*it) for it in found], pa.string(), mask=is_null)
+        masked = pa.array([_masked(*it, key) for it in found], pa.string(), mask=is_null)
         return {"text": masked, "spans": [spans for _, spans in found]}
 
     source = F.struct(text_bytes().alias("text"), F.isnull("text").alias("is_null"))
@@ -100,10 +108,11 @@ def _spans(data: bytes, kinds: tuple[str, ...]) -> tuple[str, list[Span]]:
     return text, [(kinds[number], start, end) for start, number, end in sorted(found)]
 
 
-def _masked(text: str, spans: Sequence[Span]) -> str:
+def _masked(text: str, spans: Sequence[Span], key: bytes | None) -> str:
     pieces, done = [], 0
     for kind, start, end in spans:
         if start >= done:
-            pieces += text[done:start], f"[{kind.upper()}]"
+            tag = hmac.digest(key, text[start:end].encode(), "sha256")[:6].hex() if key else ""
+            pieces += text[done:start], f"[{kind.upper()}{tag and '_'}{tag}]"
         done = max(done, end)
     return "".join(pieces) + text[done:]

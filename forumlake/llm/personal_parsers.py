@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from base64 import urlsafe_b64decode
 from collections.abc import Callable, Container, Sequence
 from string import ascii_letters, digits, hexdigits
 from typing import NamedTuple
@@ -41,6 +42,12 @@ _OCTETS = re.compile(r"(?:\.[0-9]+){3}")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*(?:\.[0-9]+)*")
 _MAC = re.compile(r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}")
 _DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
+_NEXT_GROUP = re.compile(r"[ -][0-9]")
+# How cards are printed, and the first digits of the large issuers.
+_PRINTED_CARD = re.compile(
+    r"(?:4[0-9]{3}|5[1-5][0-9]{2}|6011|65[0-9]{2})([ .-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?!\w)"
+    r"|3[47][0-9]{2}([ .-]?)[0-9]{6}\2[0-9]{5}(?!\w)"
+)
 _DIALLED = re.compile(r"[ ().0-9-]*[0-9]")
 _HOUSE = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][\w'.-]*|[0-9]+[a-z]{2})){1,4}\Z")
 _LONGEST_HOUSE = 80
@@ -55,6 +62,25 @@ _ASSIGNED = re.compile(
 )
 _BEARER = re.compile(r" ([\w.~+/-]{15,}[\w/]=*)", re.A)
 
+# The published prefixes of access tokens, each with what follows it.
+_TOKEN_FORMS = {
+    "AKIA ASIA": r"[A-Z0-9]{16}",
+    "AIza": r"[\w-]{35}",
+    "ghp_ gho_ ghu_ ghs_ ghr_ npm_": r"[A-Za-z0-9]{36,}",
+    "github_pat_ glpat- sk- xoxb- xoxp-": r"[\w-]{20,}",
+    "hf_ rk_live_ sk_live_": r"[A-Za-z0-9]{24,}",
+}
+_TOKENS = {
+    prefix: re.compile(rest, re.A)
+    for prefixes, rest in _TOKEN_FORMS.items()
+    for prefix in prefixes.split()
+}
+_DOTTED_BASE64 = re.compile(r"[\w-]+(?:\.[\w-]+)*", re.A)
+_KEY_HEAD = re.compile(r"-----BEGIN ((?:[A-Z0-9]{2,9} )?PRIVATE KEY(?: BLOCK)?)-----")
+# Inside JSON or program code, a key's line breaks may be written as escapes.
+_KEY_BODY = re.compile(r"(?:[\w\s+/=:,.()\\]++|-(?!-))*+", re.A)
+_KEY_LINES = re.compile(r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++", re.A)
+
 # The length of an international bank account number in each country.
 _IBAN_LENGTHS = dict(
     AT=20, BE=16, BG=22, BR=29, CH=21, CY=28, CZ=24, DE=22, DK=18, EE=20, ES=24, FI=18, FR=27,
@@ -140,6 +166,18 @@ def _card(text: str, at: int, after: int, floor: int) -> Reading:
     return Reading(at, found.end(), 12 <= len(number) <= 19 and _passes_luhn(number))
 
 
+def _embedded_card(text: str, at: int, after: int, floor: int) -> Reading | None:
+    """A card that the plain reading misses: one with dots, or beside digits such as its expiry."""
+    if not _begins_word(text, at) or not (found := _PRINTED_CARD.match(text, at)):
+        return None
+    joint = text[at - 1] if at > 1 and text[at - 2] in digits else None
+    if joint in (".", ","):
+        return None
+    goes_on = _NEXT_GROUP.match(text, found.end())
+    is_missed = joint in (" ", "-") or goes_on or "." in found[0]
+    return Reading(*found.span()) if is_missed and _passes_luhn(_digits_of(found[0])) else None
+
+
 def _passes_luhn(number: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in number[-2::-2])
     return (sum(map(int, number[::-2])) + sum(doubled)) % 10 == 0
@@ -168,6 +206,36 @@ def _street_address(text: str, at: int, after: int, floor: int) -> Reading | Non
     return None if start is None else Reading(start, after)
 
 
+def _access_token(text: str, at: int, after: int, floor: int) -> Reading | None:
+    """A token that its issuer's prefix gives away. Random ones have a capital, unlike slugs."""
+    form = _TOKENS.get(text[at:after])
+    if not (form and _begins_word(text, at) and (found := form.match(text, after))):
+        return None
+    stands_alone = not text[found.end() : found.end() + 1].isalnum()
+    return Reading(at, found.end(), stands_alone and found[0] != found[0].lower())
+
+
+def _web_token(text: str, at: int, after: int, floor: int) -> Reading | None:
+    """A JSON Web Token, signed or encrypted, whose header names an algorithm."""
+    if not (text.startswith("eyJ", at) and _begins_word(text, at)):
+        return None
+    found = _DOTTED_BASE64.match(text, at)
+    header, *others = found[0].split(".")
+    is_whole = len(others) in (2, 4) and len(header) % 4 != 1
+    return Reading(at, found.end(), is_whole and b'"alg"' in urlsafe_b64decode(f"{header}=="))
+
+
+def _private_key(text: str, at: int, after: int, floor: int) -> Reading | None:
+    """An armoured key up to its closing line or, if that was cut off, its last line of code."""
+    if not (head := _KEY_HEAD.match(text, at)):
+        return None
+    end, foot = _KEY_BODY.match(text, head.end()).end(), f"-----END {head[1]}-----"
+    if text.startswith(foot, end):
+        return Reading(at, end + len(foot), end - head.end() >= 32)
+    lines = _KEY_LINES.match(text, head.end())
+    return Reading(at, lines.end()) if lines else None
+
+
 def _cued(cues: str, value: re.Pattern, is_valid: Callable[[str], bool]) -> Detector:
     """Detect the ``value`` that follows one of the comma-separated ``cues``."""
 
@@ -239,4 +307,8 @@ DETECTORS = {
         _is_secret,
     ),
     "bearer_token": _cued("bearer", _BEARER, _is_secret),
+    "access_token": Detector([prefix.lower() for prefix in _TOKENS], _access_token),
+    "web_token": Detector(["eyj"], _web_token),
+    "private_key": Detector(["-----begin "], _private_key),
+    "embedded_card": Detector("3456", _embedded_card),
 }
