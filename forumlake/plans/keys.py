@@ -77,9 +77,9 @@ class ListedKeys:
 class StagedKeys:
     """The distinct rows of ``requests`` that hold no null, in any number.
 
-    They are broadcast if they take at most ``broadcast_bytes``. Unless that forbids all broadcasts,
-    larger keys that end in an integer may still go as bitmaps. ``totals`` has the values of any
-    further aggregates over them, which come with the same pass.
+    They are broadcast if they take at most ``broadcast_bytes``. Larger keys that end in an integer
+    may still go as bitmaps, unless the session forbids all broadcasts. ``totals`` has the values of
+    any further aggregates over them, which come with the same pass.
     """
 
     def __init__(self, requests: DataFrame, broadcast_bytes: int, **totals: Column) -> None:
@@ -135,7 +135,7 @@ class StagedKeys:
     @cached_property
     def _bitmaps(self) -> DataFrame | None:
         """Pack the keys if an estimate says that it pays, and check their true size."""
-        if self._broadcast_bytes <= 0 or "bitmaps" not in self.totals:
+        if broadcast_limit(self._keys.sparkSession) <= 0 or "bitmaps" not in self.totals:
             return None
         worthwhile = max(self._broadcast_bytes, self.count * _BITMAP_BYTES_PER_KEY)
         limit = min(worthwhile, MAX_BITMAP_BYTES)

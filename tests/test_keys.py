@@ -99,6 +99,7 @@ def test_dense_ids_beyond_a_broadcast_shuffle_no_stored_row(cluster_like):
 def test_bitmaps_are_only_sent_if_dense_and_bounded(
     cluster_like, monkeypatch, step, most_bytes, is_packed
 ):
+    cluster_like.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1000")
     monkeypatch.setattr(keys, "MAX_BITMAP_BYTES", most_bytes)
     wanted = keys.StagedKeys(cluster_like.range(0, 20_000 * step, step), 1000)
     found = wanted.select(cluster_like.range(3000), "id")
