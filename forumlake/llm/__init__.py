@@ -1,5 +1,5 @@
 """Operators that turn raw pages and documents into training data for language models.
 
 ``jobs`` holds the entry points that read a data folder. Nothing else in the library depends on this
-package, which alone needs Python, numpy and pyarrow on the executors.
+package, which needs Python, numpy and pyarrow on the executors.
 """

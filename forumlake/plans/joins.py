@@ -80,8 +80,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session broadcasts of rows that it has measured; -1 for none."""
-    limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
-    if limit is None:
+    name = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    if spark.conf.get(name, None) is None:
         return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size_setting(spark, name)
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """Read a setting such as ``"64m"`` in bytes; -1 if it is negative."""
+    limit = spark.conf.get(name)
     sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
     return -1 if limit.startswith("-") else sizes.byteStringAsBytes(limit)

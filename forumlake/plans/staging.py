@@ -25,6 +25,7 @@ Key = TypeVar("Key")
 
 _scope: ContextVar[ScratchFolder | None] = ContextVar("staging_scope", default=None)
 _removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,10 +53,15 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     path, remove = scratch_folder(spark).new_child()
     rows.write.parquet(path)
     staged = spark.read.schema(rows.schema).parquet(path)
-    _removers[staged] = remove
+    _removers[staged], _paths[staged] = remove, path
     return staged
 
 
+def staged_path(rows: DataFrame) -> str | None:
+    """Return the folder of a table that :func:`stage` returned; ``None`` for any other frame."""
+    return _paths.get(rows)
+
+
 def release(*staged: DataFrame) -> None:
     """Free tables that :func:`stage` returned. Nothing that is still to run may read them."""
     for rows in staged:

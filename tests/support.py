@@ -131,8 +131,13 @@ def assert_matches_sql(result, name: str, data_dir: str) -> None:
 
 @contextmanager
 def work_done(spark):
-    """Yield a dict that afterwards has the rows ``read`` and ``shuffled`` by the block's stages."""
+    """Yield a dict that afterwards has the rows ``read`` and ``shuffled`` by the block's stages.
+
+    ``busiest`` is the most shuffled rows that one task received.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
+    top_quantile = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    top_quantile[0] = 1.0
 
     def next_stage() -> int:
         spark.sparkContext.setJobGroup(marker := uuid4().hex, "")
@@ -148,6 +153,10 @@ def work_done(spark):
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             totals = context.statusStore().lastStageAttempt(stage_id)
             work.update(read=totals.inputRecords(), shuffled=totals.shuffleWriteRecords())
+            tasks = context.statusStore().taskSummary(stage_id, totals.attemptId(), top_quantile)
+            if tasks.isDefined():
+                received = tasks.get().shuffleReadMetrics().readRecords().head()
+                work["busiest"] = max(work["busiest"], received)
 
 
 def run_ahead(request, work):
