@@ -62,3 +62,11 @@ def test_an_index_with_a_row_per_posting_can_still_be_searched(spark):
     asked = frame(spark, SEARCHES, enumerate(searches))
     found = search.best_matches(index._replace(postings=postings), asked)
     assert rows_of(found) == ranked_by_hand(texts, searches, 5)
+
+
+def test_lists_that_compress_well_are_not_broadcast_to_count_their_hits(spark):
+    lists = stage(spark.range(500_000).selectExpr("id DIV 10 AS user_id", "id % 10 AS question_id"))
+    held_out = spark.range(100).selectExpr("id AS user_id", "id AS question_id")
+    report = hit_report(held_out, {"baseline": lists})
+    assert "Broadcast" not in final_plan(report)
+    assert rows_of(report) == [("baseline", 100, 10, 0.1)]
