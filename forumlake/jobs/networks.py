@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.operators import similarity, social
+from forumlake.plans.sizing import sized_session
 from forumlake.sources.forum import Forum
 
 
@@ -30,7 +31,8 @@ def user_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_questions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Give every question the questions that were liked by most nearly the same users."""
-    return similarity.related_questions(Forum.read(spark, data_dir), n)
+    session = sized_session(spark, Forum.read(spark, data_dir).likes.count())
+    return similarity.related_questions(Forum.read(session, data_dir), n)
 
 
 def like_ring_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,15 @@ A pair of sets is ``item`` and ``other``. A set has ``size`` members, of which `
 
 from __future__ import annotations
 
+from itertools import accumulate
+from math import ceil, comb
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.plans.joins import skew_join, spread, tiled_join
 from forumlake.plans.ordering import number_rows, running_totals, top_per_group
+from forumlake.plans.sizing import sized
 from forumlake.plans.staging import stage, stage_and_measure
 
 # A member of at most this many sets is light and pairs them directly. Only the cost depends on it.
@@ -22,38 +26,59 @@ MAX_LIGHT_DEGREE = 500
 # Sets are lined up by their heavy members in this many ways, to find each some good partners early.
 _TRIAL_ORDERS = 8
 
+_MAX_SHORT_RANK = 0xFFFF
+
 _SIDES = ["item", "size", "heavy", "other", "other_size", "other_heavy"]
 
 
 def nearest_sets(
-    memberships: DataFrame, count: int, min_shared: int, max_light_degree: int = MAX_LIGHT_DEGREE
+    memberships: DataFrame, count: int, min_shared: int, max_light_degree: int | None = None
 ) -> DataFrame:
     """Find each set's ``count`` most similar sets among those sharing ``min_shared`` members.
 
     Returns ``item``, ``place``, ``other``, ``shared`` and ``similarity``; ties go to the lower
     ``other``. Overlaps through light members are counted directly. That gives each set a floor
     which a neighbour has to reach, and heavy members are followed only where they could reach it.
+
+    Without a ``max_light_degree``, members beyond ``MAX_LIGHT_DEGREE`` are light too as long as
+    that at most doubles the pairs to count, which costs far less than following them.
     """
-    memberships = stage(memberships)
-    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
-    is_heavy = F.col("degree") > max_light_degree
-    rated = skew_join(memberships, degrees, "member")
+    memberships = sized(stage(memberships))
+    degrees = stage(memberships.groupBy("member").agg(F.count("*").alias("degree")))
+    # Among n memberships there are fewer than sqrt(2 n) different degrees.
+    members = sorted(degrees.groupBy("degree").count().collect())
+    pairs_up_to = dict(zip(dict(members), accumulate(n * comb(it, 2) for it, n in members)))
+    limit = _light_limit(pairs_up_to) if max_light_degree is None else max_light_degree
+
+    is_heavy = F.col("degree").isNotNull()
+    rated = skew_join(memberships, stage(degrees.where(F.col("degree") > limit)), "member", "left")
+    rated = rated.dropna(subset=["item", "member"])
     sizes, totals = stage_and_measure(
         rated.groupBy("item").agg(F.count("*").alias("size"), F.count_if(is_heavy).alias("heavy")),
+        sets=F.count("*"),
         heavy=F.sum("heavy"),
     )
-    pairs = _with_sizes(_light_overlaps(rated.where(~is_heavy & (F.col("degree") > 1))), sizes)
+    largest_first = [F.desc("size"), F.desc("item")]
+    ranked = stage(number_rows(sizes.where(F.col("size") >= min_shared), largest_first, "rank"))
+    light = skew_join(rated.where(~is_heavy), ranked, "item")
+    counted = _light_overlaps(light, totals["sets"], _num_pairs(pairs_up_to, limit), min_shared)
+    contenders = _contenders(counted.where(F.col("heavy") == 0), count)
     if totals["heavy"]:
+        ends = F.greatest("rank", "other_rank"), F.least("rank", "other_rank")
+        once = contenders.select(*ends, "shared")
+        pairs = counted.where(F.col("heavy") > 0).drop("heavy").union(once.distinct())
         heavy = skew_join(rated.where(is_heavy), sizes, "item")
-        pairs = _add_heavy_overlaps(pairs, heavy, count, min_shared)
-    best = _best(_both_ways(pairs), count, min_shared)
+        pairs = _both_ways(_add_heavy_overlaps(_with_sets(pairs, ranked), heavy, count, min_shared))
+    else:
+        pairs = _with_sets(contenders, ranked)
+    best = _best(pairs, count, min_shared)
     return best.select("item", "place", "other", "shared", "similarity")
 
 
 def similarities(pairs: DataFrame, memberships: DataFrame, sizes: DataFrame) -> DataFrame:
     """Give pairs their ``shared`` members and ``similarity``. Costs the size of ``item``."""
-    sized = _with_sizes(_count_shared(pairs, memberships), sizes)
-    return sized.select("item", "other", "shared", _jaccard(F.col("shared")).alias("similarity"))
+    pairs = _with_sizes(_count_shared(pairs, memberships), sizes)
+    return pairs.select("item", "other", "shared", _jaccard(F.col("shared")).alias("similarity"))
 
 
 def _jaccard(shared: Column) -> Column:
@@ -84,8 +109,8 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return _swapped_if(doubled, F.col("_back")).drop("_back")
 
 
-def _best(sized: DataFrame, count: int, min_shared: int) -> DataFrame:
-    related = sized.where(F.col("shared") >= min_shared)
+def _best(pairs: DataFrame, count: int, min_shared: int) -> DataFrame:
+    related = pairs.where(F.col("shared") >= min_shared)
     scored = related.withColumn("similarity", _jaccard(F.col("shared")))
     return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], count)
 
@@ -98,20 +123,72 @@ def _count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     return hits.groupBy("item", "other").agg(F.count("*").alias("shared"))
 
 
-def _light_overlaps(light: DataFrame) -> DataFrame:
-    """Count the light members that two sets share, once per pair with ``item`` below ``other``.
+def _num_pairs(pairs_up_to: dict[int, int], limit: int) -> int:
+    return max((pairs for degree, pairs in pairs_up_to.items() if degree <= limit), default=0)
+
+
+def _light_limit(pairs_up_to: dict[int, int]) -> int:
+    """Pick the highest light degree, given how many pairs the members up to each degree make."""
+    affordable = 2 * _num_pairs(pairs_up_to, MAX_LIGHT_DEGREE)
+    return max((degree for degree, pairs in pairs_up_to.items() if pairs <= affordable), default=0)
+
+
+def _light_overlaps(light: DataFrame, num_sets: int, num_pairs: int, min_shared: int) -> DataFrame:
+    """Count the light members of each pair that can reach ``min_shared``, once, by the sets' ranks.
 
-    A basket lists the sets of one light member, so its length is bounded.
+    A basket lists the sets of one light member, largest first, so its length is bounded. Each set
+    is sent the part of the basket before it, in a few bytes per rank. All meetings of a pair thus
+    happen in one task, that of the smaller set, and the many pairs that meet once end there.
+    ``rank`` and ``heavy`` are those of the smaller set.
     """
-    baskets = (
-        spread(light.select("member", "item"), ["member"])
+    baskets = stage(
+        spread(light.select("member", "rank", "heavy"), ["member"])
         .groupBy("member")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "heavy"))).alias("sets"))
+        .select("sets")
     )
-    pairs = baskets.selectExpr("items", "posexplode(items) AS (position, other)").selectExpr(
-        "explode(slice(items, 1, position)) AS item", "other"
+    # The largest sets are sent most often. Their ranks are the ``short`` codes, of two bytes.
+    width = max(ceil(num_sets.bit_length() / 8), 2)
+    is_short = f"it.rank <= {_MAX_SHORT_RANK}"
+    digits = f"transform(sets, it -> lpad(hex(it.rank), if({is_short}, 4, {2 * width}), '0'))"
+    offset = f"at * {width} - least(at, short) * {width - 2}"
+    # A count takes half the room of a row in a join.
+    parts = (
+        sized(baskets, num_pairs // 2)
+        .withColumn("codes", F.expr(f"unhex(array_join({digits}, ''))"))
+        .withColumn("short", F.expr(f"size(filter(sets, it -> {is_short}))"))
+        .selectExpr("codes", "short", "posexplode(sets) AS (at, own)")
+        .where("at > 0")
+        .selectExpr("own.*", "least(at, short) AS short", f"substring(codes, 1, {offset}) AS codes")
     )
-    return pairs.groupBy("item", "other").agg(F.count("*").alias("shared"))
+    last = f"int((length(codes) + short * {width - 2}) DIV {width}) - 1"
+    code = F.expr(f"substring(codes, 1 + {offset}, if(at < short, 2, {width})) AS code")
+    counted = (
+        spread(parts, ["rank"])
+        .selectExpr("*", f"explode(sequence(0, {last})) AS at")
+        .groupBy("rank", "heavy", code)
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") + F.col("heavy") >= min_shared)
+        .selectExpr("rank", "bigint(conv(hex(code), 16, 10)) AS other_rank", "shared", "heavy")
+    )
+    return stage(counted, reader=light.sparkSession)
+
+
+def _contenders(counted: DataFrame, count: int) -> DataFrame:
+    """List for each ``rank`` the partners that could place, given pairs with their whole overlap.
+
+    Among partners that share equally many members, the smallest are the most similar, and then the
+    lower id wins. Those have the last ranks, so no size is needed to tell.
+    """
+    ends = "array(struct(rank, other_rank), struct(other_rank AS rank, rank AS other_rank))"
+    partners = counted.selectExpr(f"inline({ends})", "shared")
+    return top_per_group(partners, ["rank", "shared"], [F.desc("other_rank")], count).drop("place")
+
+
+def _with_sets(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Turn pairs of ranks into sized pairs of sets."""
+    joined = skew_join(skew_join(pairs, _as_other(ranked), "other_rank"), ranked, "rank")
+    return joined.select(*_SIDES, "shared")
 
 
 def _add_heavy_overlaps(

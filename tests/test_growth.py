@@ -70,3 +70,27 @@ def test_lists_that_compress_well_are_not_broadcast_to_count_their_hits(spark):
     report = hit_report(held_out, {"baseline": lists})
     assert "Broadcast" not in final_plan(report)
     assert rows_of(report) == [("baseline", 100, 10, 0.1)]
+
+
+def test_sets_that_meet_once_are_never_shuffled_as_a_pair(cluster_like):
+    # The rows and columns of a grid: 212,400 pairs meet once. One more member links two of them.
+    grid = [(item, member) for item in range(3600) for member in (item // 60, 60 + item % 60)]
+    memberships = frame(cluster_like, "item BIGINT, member BIGINT", [*grid, (0, -1), (1, -1)])
+    with work_done(cluster_like) as work:
+        found = rows_of(overlap.nearest_sets(memberships, 5, 2))
+    assert found == [(0, 1, 1, 2, 0.5), (1, 1, 0, 2, 0.5)]
+    assert work["shuffled"] < 10 * len(grid)
+
+
+def test_nearest_sets_are_exact_with_codes_of_two_widths(spark):
+    # Sets in twos that share two members, a hundred of the twos with a third.
+    members = "explode(sequence(0, if(id % 700 < 2, 2, 1))) AS nth"
+    sets = spark.range(70_000).selectExpr("id", members)
+    memberships = sets.selectExpr("id AS item", "id DIV 2 * 3 + nth AS member")
+    found = overlap.nearest_sets(memberships, 5, 2)
+    assert rows_of(found) == [(it, 1, it ^ 1, 2 + (it % 700 < 2), 1.0) for it in range(70_000)]
+
+
+def test_members_count_as_light_until_the_pairs_would_double():
+    assert overlap._light_limit({2: 10**6, 600: 2 * 10**6, 9000: 10**8}) == 600
+    assert overlap._light_limit({2: 10, 600: 179_710}) == 2
