@@ -65,9 +65,10 @@ def build_index(questions: DataFrame) -> WordIndex:
     worded, totals = stage_and_measure(
         worded.withColumn("wording", _digest("text")),
         questions=F.count("*"),
+        words=F.sum("length"),
         mean_length=F.avg("length"),
     )
-    worded = worded.where("length > 0")
+    worded = sized(worded, totals["words"] or 0).where("length > 0")
     distinct = worded.groupBy("wording").agg(
         F.min("id").alias("question_id"),
         F.count("*").alias("posts"),
@@ -117,23 +118,21 @@ def _digest(text: str) -> Column:
 
 
 def _with_shares(wordings: DataFrame, mean_length: float) -> DataFrame:
-    """Replace the ``words`` of each wording by ``shares``."""
+    """Replace the sorted ``words`` of each wording by their ``shares``.
+
+    A word's repeats form a run, so they are counted within the row and no word is shuffled.
+    """
     kept = [name for name in wordings.columns if name != "words"]
+    ends = F.expr("filter(sequence(1, size(words)), at -> NOT words[at - 1] <=> get(words, at))")
     damping = K1 * (1 - B + B * F.array_size("words") / mean_length)
-    counted = (
-        wordings.withColumn("damping", damping)
-        .select(*kept, "damping", F.explode("words").alias("word"))
-        .groupBy(*kept, "damping", "word")
-        .count()
-    )
 
-    def share(occurrences: Column) -> Column:
-        return (K1 + 1) * occurrences / (occurrences + F.col("damping"))
+    def entry(end: Column, run: Column) -> Column:
+        occurrences = end - F.zeroifnull(F.get("ends", run - 1))
+        share = (K1 + 1) * occurrences / (occurrences + F.col("damping"))
+        return F.struct(F.get("words", end - 1), share)
 
-    gathered = counted.groupBy(*kept, "damping").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", share(F.col("count"))))).alias("shares"),
-    )
-    return gathered.drop("damping")
+    runs = wordings.withColumns({"ends": ends, "damping": damping})
+    return runs.select(*kept, F.map_from_entries(F.transform("ends", entry)).alias("shares"))
 
 
 def _word_summaries(wordings: DataFrame, questions: int) -> DataFrame:

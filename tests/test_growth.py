@@ -94,3 +94,12 @@ def test_nearest_sets_are_exact_with_codes_of_two_widths(spark):
 def test_members_count_as_light_until_the_pairs_would_double():
     assert overlap._light_limit({2: 10**6, 600: 2 * 10**6, 9000: 10**8}) == 600
     assert overlap._light_limit({2: 10, 600: 179_710}) == 2
+
+
+def test_indexing_gives_more_words_more_tasks(small_tasks):
+    texts = skewed_texts(10, 1500, 40, 5000)
+    with work_done(small_tasks) as work:
+        words, *_ = map(stage, index_of(small_tasks, texts))
+    held = sum(len(set(text.split())) for text in texts)
+    assert sum(count for (count,) in rows_of(words, "num_questions")) == held
+    assert work["busiest"] < 4 * TASK_ROWS
