@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlake.plans.combining import union_all
 from forumlake.plans.joins import skew_join
+from forumlake.plans.sizing import sized
 from forumlake.plans.staging import release, stage_and_measure
 
 STRIDE = 4
@@ -66,6 +67,7 @@ def measure_subtrees(nodes: DataFrame) -> DataFrame:
     its ancestor ``reach`` steps up. Handing those sums to the ancestors at the next multiples of
     ``reach`` counts every descendant once.
     """
+    nodes = sized(nodes, STRIDE * nodes.count())
     active = nodes.select(
         "id",
         F.col("parent_id").alias("next"),
@@ -145,7 +147,7 @@ def _hand_upward(active: DataFrame, reach: int) -> DataFrame:
     chain = active.withColumnsRenamed({"id": "up0", "next": "up1"})
     for step in range(1, STRIDE):
         pointers = active.select("id", "next").toDF(f"up{step}", f"up{step + 1}")
-        chain = skew_join(chain, pointers, f"up{step}", "left")
+        chain = skew_join(chain, pointers, f"up{step}", "left", nulls_by="up0")
     receivers = F.posexplode(F.array(*(f"up{step}" for step in range(STRIDE))))
     handed = chain.select(receivers.alias("step", "id"), "size", "height", f"up{STRIDE}")
     return (

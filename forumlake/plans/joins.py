@@ -17,6 +17,7 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     row_id: str | None = None,
+    nulls_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``lookup``, which has few rows per key.
 
@@ -28,14 +29,18 @@ def skew_join(
     Partitions are judged by compressed size, and a run of equal rows has next to none. Where those
     may abound, ``row_id`` names a unique column to take through the shuffle even if it is not used.
 
+    A ``left`` join keeps the rows whose key is null, and would send them all to one task. Where
+    those abound, ``nulls_by`` names a column of the first key's type that deals them out instead.
+
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` come
     first, in their order.
     """
     first, *others = [on] if isinstance(on, str) else on
     theirs = {key: f"_lookup_{key}" for key in (first, *others)}
+    ours = f"coalesce({first}, {nulls_by})" if nulls_by else f"greatest({first}, {first})"
     terms = [
         f"{first} IS NOT NULL",
-        f"greatest({first}, {first}) = greatest({theirs[first]}, {theirs[first]})",
+        f"{ours} = greatest({theirs[first]}, {theirs[first]})",
         *(f"{key} = {theirs[key]}" for key in others),
     ]
     if row_id:

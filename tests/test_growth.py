@@ -103,3 +103,16 @@ def test_indexing_gives_more_words_more_tasks(small_tasks):
     held = sum(len(set(text.split())) for text in texts)
     assert sum(count for (count,) in rows_of(words, "num_questions")) == held
     assert work["busiest"] < 4 * TASK_ROWS
+
+
+def mostly_roots(spark):
+    """Replies in threads of ten, of which only the last has a parent."""
+    parent = "if(id % 10 = 9, id - 1, NULL) AS parent_id"
+    return spark.range(10 * TASK_ROWS).selectExpr("id", parent, "id DIV 10 AS question_id")
+
+
+def test_subtrees_are_measured_without_gathering_the_roots(small_tasks):
+    with work_done(small_tasks) as work:
+        measured = rows_of(threads.subtree_sizes(mostly_roots(small_tasks)))
+    assert measured == [(it, *[int(it % 10 == 8)] * 3) for it in range(10 * TASK_ROWS)]
+    assert work["busiest"] < 4 * TASK_ROWS
