@@ -69,7 +69,8 @@ def stream_trending_questions(
     calls = read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch)
     likers = leaderboards.window_likers(calls.rows)
     with writing_to(spark, out_dir) as store:
-        run_stream(calls, likers, store, partial(leaderboards.update_trending, store, forum), pace)
+        update = partial(leaderboards.update_trending, store, forum)
+        run_stream(calls, likers, store, update, pace, leaderboards.WINDOWS_PER_LIKE)
     return store.read(leaderboards.TRENDING)
 
 

@@ -62,6 +62,12 @@ class FileStream:
         for file in uris if len(uris) <= MAX_FOOTERS else _doubtful_files(self._read(uris)):
             _check_footer(self._folder, file, self._schema)
 
+    def count(self) -> int:
+        """Count the rows that have arrived so far, without reading any column."""
+        if not any(self._folder.data_files()):
+            return 0
+        return self.rows.sparkSession.read.schema(self._schema).parquet(self._folder.path).count()
+
     def _read(self, uris: Sequence[str]) -> DataFrame:
         reader = self.rows.sparkSession.read.schema(self._schema)
         return reader.option("basePath", self._folder.path).parquet(*map(unquote, uris))

@@ -22,6 +22,7 @@ WINDOW_LIKERS = "window_likers"
 
 TREND_WINDOW = "24 hours"
 TREND_SLIDE = "6 hours"
+WINDOWS_PER_LIKE = 4
 
 
 def update_most_followed(
@@ -59,8 +60,7 @@ def update_trending(store: Store, forum: Forum, likers: DataFrame, length: int =
     counts = stage(known.select(totals.columns))
     leaders = store.read_or_empty(TRENDING, like=counts).select(counts.columns)
     contenders = (
-        leaders.join(counts.select("window_start").distinct(), "window_start")
-        .unionByName(counts)
+        counts.unionByName(leaders.join(counts.select("window_start").distinct(), "window_start"))
         .groupBy(key)
         .agg(F.max("num_likers").alias("num_likers"))
     )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.folder import Folder
+from forumlake.plans.sizing import sized, sized_settings
 from forumlake.plans.staging import stage, staging_scope
 from forumlake.sources.files import FileStream
 from forumlake.sources.store import Change, Store
@@ -23,6 +25,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Tallies may have hundreds of partitions on an executor, each with a buffer of its own.
+_TALLY_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8"}
+
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -46,6 +52,7 @@ def run_stream(
     store: Store,
     changes_for: Callable[[DataFrame], Sequence[Change]],
     pace: Pace = CATCH_UP,
+    tallies_per_row: int = 0,
 ) -> None:
     """Commit ``changes_for(batch)`` for each micro-batch, resuming where the last run ended.
 
@@ -54,6 +61,10 @@ def run_stream(
 
     Spark repeats a batch that was cut short. The store records the batch id in the same version as
     the changes, so a batch that was already committed is recognised and not applied again.
+
+    A stream whose state gains up to ``tallies_per_row`` keys with each row of ``source`` gets tasks
+    in proportion: each micro-batch for its own rows, and the state for the rows that wait at the
+    first start. Spark keeps the state's partitions for as long as the checkpoint lasts.
     """
     checkpoint = f"{store.path}/_checkpoint"
     planned_batches = Folder(store.spark, f"{checkpoint}/offsets")
@@ -67,6 +78,7 @@ def run_stream(
             # leaves the stream's own session, where adaptive execution is off.
             rows = stage(batch, reader=store.spark)
             if batch_id != store.batch_id:
+                rows = sized(rows) if tallies_per_row else rows
                 store.commit(*changes_for(rows), batch_id=batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -76,7 +88,11 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(on_batch)
     )
-    with _state_on_disk(store.spark):
+    defaults, backlog = STATE_SETTINGS, 0
+    if tallies_per_row:
+        defaults = STATE_SETTINGS | _TALLY_SETTINGS
+        backlog = 0 if planned_batches.names() else tallies_per_row * source.count()
+    with _state_settings(store.spark, defaults, backlog):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -99,13 +115,19 @@ def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> list
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STATE_SETTINGS`` just long enough for a starting query to copy them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, defaults: Mapping[str, str], keys: int) -> Iterator[None]:
+    """Set a session up for a state of so many ``keys``, until a starting query has copied it."""
+    with _starting:
+        unset = {name: it for name, it in defaults.items() if spark.conf.get(name, None) is None}
+        settings = unset | sized_settings(spark, keys)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

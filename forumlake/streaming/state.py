@@ -20,8 +20,11 @@ def with_tallies(stream: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would send all copies of a hot row to one task, while a count combines them
     before the shuffle. Use :func:`arrivals` on each micro-batch of the result.
+
+    The rows of each file split are dealt out first, as a split may hold more than a task can count.
     """
-    tallies = stream.groupBy(stream.columns).agg(F.count("*").alias("_so_far"))
+    dealt = stream.repartition(F.spark_partition_id(), *stream.columns)
+    tallies = dealt.groupBy(stream.columns).agg(F.count("*").alias("_so_far"))
     return union_all([stream, tallies])
 
 

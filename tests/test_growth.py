@@ -116,3 +116,25 @@ def test_subtrees_are_measured_without_gathering_the_roots(small_tasks):
         measured = rows_of(threads.subtree_sizes(mostly_roots(small_tasks)))
     assert measured == [(it, *[int(it % 10 == 8)] * 3) for it in range(10 * TASK_ROWS)]
     assert work["busiest"] < 4 * TASK_ROWS
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """The gardening forum with many likes and many calls that add more."""
+    numbers = range(1, 10 * TASK_ROWS)
+    tables = GARDEN | dict.fromkeys(["user_saves", "question_saves", "reply_saves"], [])
+    tables["question_likes"] = [(it, it, it) for it in numbers]
+    tables["edge_saves"] = [(*edge_call(it)[:4], it, it % 4) for it in numbers]
+    return write_folder(tmp_path_factory.mktemp("busy"), tables)
+
+
+def assert_right_in_small_tasks(spark, name: str, data_dir: str) -> None:
+    before = spark.conf.getAll
+    with work_done(spark) as work:
+        result = JOBS[name](spark, data_dir).toArrow()
+    assert_matches_sql(result, name, data_dir)
+    assert 0 < work["busiest"] < 4 * TASK_ROWS and spark.conf.getAll == before
+
+
+def test_trending_gives_a_backlog_more_tasks(small_tasks, busy_dir):
+    assert_right_in_small_tasks(small_tasks, "stream_trending_questions", busy_dir)
