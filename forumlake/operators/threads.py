@@ -9,6 +9,7 @@ from forumlake.operators.metrics import count_by
 from forumlake.plans.forest import climb, find_cycles, measure_subtrees
 from forumlake.plans.joins import skew_join
 from forumlake.plans.ordering import running_totals
+from forumlake.plans.sizing import sized
 from forumlake.plans.staging import stage
 
 
@@ -83,7 +84,7 @@ def _within_questions(replies: DataFrame) -> DataFrame:
     stays = F.col("question_id") == F.col("parent_question_id")
     is_missing = F.col("parent_id").isNotNull() & stays.isNull()
     reason = F.when(is_missing, "missing_parent").when(~stays, "other_question")
-    return skew_join(replies, parents, "parent_id", "left").select(
+    return skew_join(sized(replies), parents, "parent_id", "left", nulls_by="id").select(
         "id",
         F.when(stays, F.col("parent_id")).alias("parent_id"),
         "question_id",

@@ -26,7 +26,7 @@ def climb(nodes: DataFrame, weight: Column | None = None) -> DataFrame:
     path with both ends. The last three are null for a walk that never ends.
     """
     # A path runs from ``id`` up to ``top`` over ``length`` nodes, and ``next`` is the top's parent.
-    paths = nodes.select(
+    paths = sized(nodes).select(
         "id",
         F.col("id").alias("top"),
         F.col("parent_id").alias("next"),
@@ -131,7 +131,8 @@ def find_cycles(nodes: DataFrame) -> DataFrame:
 def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
     """Append to each path the ``onward`` path that starts where it points, if there is one."""
     rest = F.struct("top", "next", "length", "total").alias("rest")
-    joined = skew_join(paths, onward.select(F.col("id").alias("next"), rest), "next", "left")
+    starts = onward.select(F.col("id").alias("next"), rest)
+    joined = skew_join(paths, starts, "next", "left", nulls_by="id")
     return joined.selectExpr(
         "id",
         "coalesce(rest.top, top) AS top",

@@ -118,6 +118,13 @@ def test_subtrees_are_measured_without_gathering_the_roots(small_tasks):
     assert work["busiest"] < 4 * TASK_ROWS
 
 
+def test_threads_are_laid_out_without_gathering_the_roots(small_tasks):
+    with work_done(small_tasks) as work:
+        placed = rows_of(threads.display_order(mostly_roots(small_tasks)))
+    assert placed == [(it, it // 10, it % 10 + 1, it % 10 // 9) for it in range(10 * TASK_ROWS)]
+    assert work["busiest"] < 4 * TASK_ROWS
+
+
 @pytest.fixture(scope="module")
 def busy_dir(tmp_path_factory):
     """The gardening forum with many likes and many calls that add more."""
