@@ -44,7 +44,8 @@ def stream_average_karma(
     with writing_to(spark, out_dir) as store:
         if counters.KARMA not in store:
             publish(store, counters.KARMA, counters.zero_karma(forum))
-        run_stream(likes, tallies, store, partial(counters.update_karma, store, forum), pace)
+        update = partial(counters.update_karma, store, forum)
+        run_stream(likes, tallies, store, update, pace, tallies_per_row=1)
     return store.read(counters.KARMA)
 
 
@@ -81,7 +82,8 @@ def stream_save_health(
     calls = read_stream(spark, data_dir, EDGE_SAVES, pace.files_per_batch)
     tallies = counters.tallied_calls(calls.rows)
     with writing_to(spark, out_dir) as store:
-        run_stream(calls, tallies, store, partial(counters.update_health, store), pace)
+        update = partial(counters.update_health, store)
+        run_stream(calls, tallies, store, update, pace, tallies_per_row=1)
     return store.read(counters.SAVE_HEALTH)
 
 

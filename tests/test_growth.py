@@ -145,3 +145,7 @@ def assert_right_in_small_tasks(spark, name: str, data_dir: str) -> None:
 
 def test_trending_gives_a_backlog_more_tasks(small_tasks, busy_dir):
     assert_right_in_small_tasks(small_tasks, "stream_trending_questions", busy_dir)
+
+
+def test_save_health_gives_a_backlog_more_tasks(small_tasks, busy_dir):
+    assert_right_in_small_tasks(small_tasks, "stream_save_health", busy_dir)
