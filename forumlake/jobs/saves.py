@@ -19,6 +19,7 @@ from forumlake.operators import saves
 from forumlake.operators.lookups import all_rows
 from forumlake.operators.metrics import count_by
 from forumlake.plans.combining import union_labelled, upsert
+from forumlake.plans.sizing import sized_session
 from forumlake.plans.staging import stage
 from forumlake.schema import EDGE_TABLES, LIKES, QUESTIONS, Table
 from forumlake.sources import feeds
@@ -164,15 +165,18 @@ def _apply_logs(
     tables = [table for log in logs for table in log.tables]
     calls = feeds.read_save_calls(spark, data_dir, logs)
     with writing_to(spark, out_dir) as store:
-        stored = stored_copies(store, Forum.read(spark, data_dir), tables)
-        resolved = _resolve_new_calls(store, RECEIPTS, stored, calls)
+        stored_copies(store, Forum.read(spark, data_dir), tables)
+        # Reading a table lays its saved rows over it, in a join that is as large as the table.
+        session = sized_session(spark, store.rows_written([table.name for table in tables]))
+        stored = Forum.read(session, store.path)
+        resolved = _resolve_new_calls(store, RECEIPTS, {it: stored[it] for it in tables}, calls)
         if resolved is not None:
             store.commit(
                 *(Merge(table.name, saves.saved_rows(resolved, table), ["id"]) for table in tables),
                 *(Append(f"rejected_{log.name}", _rejected_calls(resolved, log)) for log in logs),
                 Append(RECEIPTS, resolved.select(RECEIPT_COLUMNS)),
             )
-    return Forum.read(spark, store.path)
+    return Forum.read(session, store.path)
 
 
 def _resolve_new_calls(

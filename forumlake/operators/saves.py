@@ -15,6 +15,7 @@ from forumlake.operators.constraints import check_not_null, require_none
 from forumlake.plans.combining import DELETED, latest_per_key, union_all, union_labelled, upsert
 from forumlake.plans.joins import skew_join
 from forumlake.plans.ordering import number_rows, running_totals
+from forumlake.plans.sizing import sized, total_rows
 from forumlake.schema import Table
 
 # What identifies a call. Rows that agree on these are repeated deliveries.
@@ -64,6 +65,7 @@ def resolve_saves(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFr
     Calls are not replayed. New ids are consecutive, so all that a call needs to know of the past
     is the number of inserts up to it, which is a running total.
     """
+    calls = sized(calls, total_rows([*stored.values(), calls]))
     complete = by_table({table: is_complete(table) for table in stored})
     reason = F.when(complete.isNull(), "unknown_table").when(~complete, "null_value")
     checked = calls.dropDuplicates(CALL).withColumn("reason", reason)

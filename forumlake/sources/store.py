@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from forumlake.folder import Folder
 from forumlake.plans.combining import DELETED, latest_per_key, union_all, upsert
 from forumlake.plans.concurrency import side_by_side
+from forumlake.plans.sizing import total_rows
 
 # Merges are kept beside a table and applied when it is read. One more than this rewrites it.
 MAX_PENDING_MERGES = 16
@@ -119,6 +120,13 @@ class Store:
         """Return a table or, before its first commit, no rows with the columns of ``like``."""
         return self.read(table) if table in self else like.limit(0)
 
+    def rows_written(self, tables: Sequence[str]) -> int:
+        """Count the rows that reading the tables goes through, those overwritten since included."""
+        layouts = {table: self._layouts[table] for table in tables}
+        return total_rows(
+            self._scan(table, it.parts + it.merges, it.types) for table, it in layouts.items()
+        )
+
     def commit(self, *changes: Change, batch_id: int | None = None) -> None:
         """Write one change per table, side by side, then publish them all as the next version."""
         names = [change.table for change in changes]

@@ -149,3 +149,7 @@ def test_trending_gives_a_backlog_more_tasks(small_tasks, busy_dir):
 
 def test_save_health_gives_a_backlog_more_tasks(small_tasks, busy_dir):
     assert_right_in_small_tasks(small_tasks, "stream_save_health", busy_dir)
+
+
+def test_saving_gives_larger_tables_more_tasks(small_tasks, busy_dir):
+    assert_right_in_small_tasks(small_tasks, "save", busy_dir)
