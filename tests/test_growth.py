@@ -153,3 +153,7 @@ def test_save_health_gives_a_backlog_more_tasks(small_tasks, busy_dir):
 
 def test_saving_gives_larger_tables_more_tasks(small_tasks, busy_dir):
     assert_right_in_small_tasks(small_tasks, "save", busy_dir)
+
+
+def test_receipts_for_larger_tables_get_more_tasks(small_tasks, busy_dir):
+    assert_right_in_small_tasks(small_tasks, "save_outcomes", busy_dir)
