@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumlake.functions.values import by_table, missing_columns
 from forumlake.plans.combining import union_all, union_labelled
 from forumlake.plans.joins import skew_join
+from forumlake.plans.sizing import sized, total_rows
 from forumlake.plans.staging import stage
 from forumlake.schema import REPLIES, Field, Table
 from forumlake.sources.forum import Forum
@@ -52,9 +53,10 @@ def check_foreign_keys(forum: Forum) -> DataFrame:
         targets = forum.ids(forum.table(field.refers_to), "missing_id")
         return skew_join(keys.dropna(subset="missing_id"), targets, "missing_id", "left_anti")
 
-    return union_all(
+    found = union_all(
         broken(table, field) for table in forum for field in table.values if field.refers_to
     )
+    return sized(found, total_rows(forum.values()))
 
 
 def check_lengths(forum: Forum) -> DataFrame:
