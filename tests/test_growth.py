@@ -161,3 +161,7 @@ def test_receipts_for_larger_tables_get_more_tasks(small_tasks, busy_dir):
 
 def test_more_keys_are_checked_in_more_tasks(small_tasks, busy_dir):
     assert_right_in_small_tasks(small_tasks, "check_foreign_keys", busy_dir)
+
+
+def test_a_larger_forum_is_audited_in_more_tasks(small_tasks, busy_dir):
+    assert_right_in_small_tasks(small_tasks, "integrity_audit", busy_dir)
