@@ -61,16 +61,16 @@ def save_follows_and_likes(
 
 def save_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``save_outcomes``: the receipt of every call in the four logs, changing no table."""
-    calls = feeds.read_save_calls(spark, data_dir, feeds.SAVE_LOGS)
+    calls = _read_calls(spark, data_dir, feeds.SAVE_LOGS)
     with writing_to(spark, out_dir) as store:
-        resolved = saves.resolve_saves(Forum.read(spark, data_dir), calls)
+        resolved = saves.resolve_saves(Forum.read_sized(spark, data_dir), calls, keep=[])
         return publish(store, "save_outcomes", resolved.select("feed", "seq", "outcome", "id"))
 
 
 def question_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version that ``question_saves`` takes a question through, to review or undo it."""
-    questions = Forum.read(spark, data_dir).questions
-    calls = feeds.read_save_calls(spark, data_dir, [feeds.QUESTION_SAVES])
+    questions = Forum.read_sized(spark, data_dir, [QUESTIONS]).questions
+    calls = _read_calls(spark, data_dir, [feeds.QUESTION_SAVES])
     resolved = saves.resolve_saves({QUESTIONS: questions}, calls)
     return saves.row_history(questions, resolved, QUESTIONS)
 
@@ -139,8 +139,8 @@ def refresh_like_counts(
     Only the first run counts the stored likes, as ``likes_before``. ``counted_calls`` and
     ``counted_likes`` remember the calls merged since, and where they left the likes they touched.
     """
-    likes = Forum.read(spark, data_dir).likes
-    calls = feeds.read_save_calls(spark, data_dir, [feeds.EDGE_SAVES])
+    likes = Forum.read_sized(spark, data_dir, [LIKES]).likes
+    calls = _read_calls(spark, data_dir, [feeds.EDGE_SAVES])
     calls = calls.where(F.col("table_name") == LIKES.name)
     with writing_to(spark, out_dir) as store:
         if "like_counts" not in store:
@@ -159,11 +159,17 @@ def refresh_like_counts(
     return store.read("like_counts")
 
 
+def _read_calls(spark: SparkSession, data_dir: str, logs: Sequence[feeds.SaveLog]) -> DataFrame:
+    """Open long logs in many small splits, since a task sorts all the calls that it reads."""
+    session = sized_session(spark, feeds.count_rows(spark, data_dir, logs))
+    return feeds.read_save_calls(session, data_dir, logs)
+
+
 def _apply_logs(
     spark: SparkSession, data_dir: str, out_dir: str | None, logs: Sequence[feeds.SaveLog]
 ) -> Forum:
     tables = [table for log in logs for table in log.tables]
-    calls = feeds.read_save_calls(spark, data_dir, logs)
+    calls = _read_calls(spark, data_dir, logs)
     with writing_to(spark, out_dir) as store:
         stored_copies(store, Forum.read(spark, data_dir), tables)
         # Reading a table lays its saved rows over it, in a join that is as large as the table.

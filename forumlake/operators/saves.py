@@ -5,7 +5,7 @@ Nothing here writes to the forum: these functions work out the rows, and a job c
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from forumlake.functions.values import by_table, is_complete
 from forumlake.operators.constraints import check_not_null, require_none
 from forumlake.plans.combining import DELETED, latest_per_key, union_all, union_labelled, upsert
-from forumlake.plans.joins import skew_join
+from forumlake.plans.joins import hashed, skew_join
 from forumlake.plans.ordering import number_rows, running_totals
-from forumlake.plans.sizing import sized, total_rows
+from forumlake.plans.sizing import moved, sized, total_rows
 from forumlake.schema import Table
 
 # What identifies a call. Rows that agree on these are repeated deliveries.
@@ -51,7 +51,9 @@ def update_by_id(stored: DataFrame, edits: DataFrame, table: Table) -> DataFrame
     )
 
 
-def resolve_saves(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFrame:
+def resolve_saves(
+    stored: Mapping[Table, DataFrame], calls: DataFrame, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Work out what each call does when a table's calls are applied one by one in ``seq`` order.
 
     ``calls`` has ``feed``, ``seq``, ``table_name``, ``id`` and the values of the target tables.
@@ -62,13 +64,18 @@ def resolve_saves(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFr
     * ``updated``: its id is stored, or was given out by an earlier call.
     * ``ignored``: no row has its id at that moment. An unknown id is never inserted.
 
+    ``keep`` names the values to return with a call; by default all. The others are checked where
+    they are read, and never sorted or shuffled.
+
     Calls are not replayed. New ids are consecutive, so all that a call needs to know of the past
     is the number of inserts up to it, which is a running total.
     """
     calls = sized(calls, total_rows([*stored.values(), calls]))
     complete = by_table({table: is_complete(table) for table in stored})
     reason = F.when(complete.isNull(), "unknown_table").when(~complete, "null_value")
-    checked = calls.dropDuplicates(CALL).withColumn("reason", reason)
+    columns = calls.columns if keep is None else [*CALL, "table_name", "id", *keep]
+    unwanted = set(calls.columns) - {*columns, "reason"}
+    checked = calls.withColumn("reason", reason).drop(*unwanted).dropDuplicates(CALL)
     inserts = F.col("reason").isNull() & F.col("id").isNull()
     counted = running_totals(
         checked, {"_inserts": inserts.cast("bigint")}, ["seq", "feed"], ["table_name"]
@@ -85,8 +92,9 @@ def resolve_saves(stored: Mapping[Table, DataFrame], calls: DataFrame) -> DataFr
         .when(F.col("_is_stored") | inserted_earlier, "updated")
         .otherwise("ignored")
     )
-    resolved = skew_join(numbered, _stored_targets(stored, calls), ["table_name", "id"], "left")
-    return resolved.select(*calls.columns, outcome.alias("outcome"), "reason")
+    targets = hashed(_stored_targets(stored, calls), calls.sparkSession)
+    resolved = skew_join(numbered, targets, ["table_name", "id"], "left")
+    return resolved.select(*columns, outcome.alias("outcome"), "reason")
 
 
 def mark_superseded(resolved: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -113,6 +121,7 @@ def row_history(stored: DataFrame, resolved: DataFrame, table: Table) -> DataFra
     A state lasts from the call ``from_seq``, null if it was stored, to the call ``to_seq``, null if
     it is current. Successors are found by number, so a row edited very often is no hot window.
     """
+    stored = moved(stored, resolved.sparkSession)
     states = union_all([stored, _applied(resolved, table)]).withColumnRenamed("seq", "from_seq")
     versions = number_rows(states, [F.asc_nulls_first("from_seq")], "version", ["id"])
     successors = versions.dropna(subset="from_seq").select(
@@ -131,7 +140,8 @@ def save(stored: DataFrame, calls: DataFrame, table: Table, strict: bool = False
     if strict:
         require_none(check_not_null(calls, table), f"calls to {table.name} lack required values")
     addressed = calls.withColumns({"feed": F.lit(table.name), "table_name": F.lit(table.name)})
-    return upsert(stored, saved_rows(resolve_saves({table: stored}, addressed), table), ["id"])
+    resolved = resolve_saves({table: stored}, addressed)
+    return upsert(moved(stored, resolved.sparkSession), saved_rows(resolved, table), ["id"])
 
 
 def recount_likes(counts: DataFrame, likes: DataFrame, saved_likes: DataFrame) -> DataFrame:
@@ -170,5 +180,5 @@ def _stored_targets(stored: Mapping[Table, DataFrame], calls: DataFrame) -> Data
     """Find the stored ids that calls name. Few calls filter the tables without shuffling them."""
     key = ["table_name", "id"]
     ids = union_labelled({it.name: rows.select("id") for it, rows in stored.items()}, "table_name")
-    named = ids.join(calls.select(key).distinct(), key)
+    named = ids.join(hashed(calls.select(key).distinct(), calls.sparkSession), key)
     return named.withColumn("_is_stored", F.lit(True))

@@ -50,6 +50,17 @@ def skew_join(
     return joined.drop(*theirs.values()) if how in ("inner", "left") else joined
 
 
+def hashed(lookup: DataFrame, spark: SparkSession) -> DataFrame:
+    """Have a join in ``spark`` hold only ``lookup``, and stream its other side past it unsorted.
+
+    A hash table cannot spill, so ``lookup`` must have few rows per key and the session enough
+    partitions for them. A side that is small enough to broadcast unmeasured is still broadcast.
+    """
+    if estimated_bytes(lookup) <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
+        return lookup
+    return lookup.hint("shuffle_hash")
+
+
 def tiled_join(rows: DataFrame, partners: DataFrame, on: str) -> DataFrame:
     """Inner-join two sides that may both hold many rows of a key.
 

@@ -34,6 +34,11 @@ def sized(rows: DataFrame, num_rows: int | None = None) -> DataFrame:
     the session of its left side.
     """
     session = sized_session(rows.sparkSession, rows.count() if num_rows is None else num_rows)
+    return moved(rows, session)
+
+
+def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """Return ``rows`` as a frame of ``session``, which is their own session or a copy of it."""
     if session is rows.sparkSession:
         return rows
     if path := staged_path(rows):

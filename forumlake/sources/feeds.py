@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumlake.plans.combining import union_all
+from forumlake.plans.sizing import total_rows
 from forumlake.schema import EDGE_TABLES, QUESTIONS, REPLIES, USERS, Table
 from forumlake.sources.files import FileStream, read_checked
 
@@ -90,6 +91,13 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return read_checked(spark, f"{folder}/{feed.name}.parquet", StructType.fromDDL(feed.schema))
 
 
+def count_rows(spark: SparkSession, folder: str, feeds: Iterable[Feed]) -> int:
+    """Count the rows of several feeds, copies included, without reading any column."""
+    return total_rows(
+        spark.read.schema(feed.schema).parquet(f"{folder}/{feed.name}.parquet") for feed in feeds
+    )
+
+
 def read_save_calls(spark: SparkSession, folder: str, logs: Iterable[SaveLog]) -> DataFrame:
     """Read several logs as one, each call with its ``feed`` and its target's ``table_name``.
 

@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlake.plans.sizing import sized_session, total_rows
 from forumlake.schema import FOLLOWS, LIKES, QUESTIONS, REPLIES, TABLES, USERS, Table
 from forumlake.sources.files import read_checked
 from forumlake.sources.store import Store
@@ -32,6 +33,17 @@ class Forum(Mapping[Table, DataFrame]):
 
         return cls(load)
 
+    @classmethod
+    def read_sized(cls, spark: SparkSession, folder: str, by: Iterable[Table] = TABLES) -> Forum:
+        """Open a folder in the session that is sized for the rows of the tables ``by``.
+
+        Files are split as the session that opened them says, so sizing a frame afterwards leaves
+        its scans as large as they were.
+        """
+        forum = cls.read(spark, folder)
+        session = sized_session(spark, total_rows(forum[table] for table in by))
+        return forum if session is spark else cls.read(session, folder)
+
     @classmethod
     def of(cls, tables: Mapping[Table, DataFrame]) -> Forum:
         """Wrap frames from any source that have the declared columns, for any set of tables."""

@@ -133,7 +133,8 @@ def assert_matches_sql(result, name: str, data_dir: str) -> None:
 def work_done(spark):
     """Yield a dict that afterwards has the rows ``read`` and ``shuffled`` by the block's stages.
 
-    ``busiest`` is the most shuffled rows that one task received.
+    ``busiest`` is the most shuffled rows that one task received, ``most_sent`` the most that one
+    task sent, and ``shuffled_bytes`` the size of all of them.
     """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     top_quantile = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
@@ -153,10 +154,13 @@ def work_done(spark):
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             totals = context.statusStore().lastStageAttempt(stage_id)
             work.update(read=totals.inputRecords(), shuffled=totals.shuffleWriteRecords())
+            work.update(shuffled_bytes=totals.shuffleWriteBytes())
             tasks = context.statusStore().taskSummary(stage_id, totals.attemptId(), top_quantile)
             if tasks.isDefined():
                 received = tasks.get().shuffleReadMetrics().readRecords().head()
                 work["busiest"] = max(work["busiest"], received)
+                sent = tasks.get().shuffleWriteMetrics().writeRecords().head()
+                work["most_sent"] = max(work["most_sent"], sent)
 
 
 def run_ahead(request, work):

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from random import Random
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from forumlake import LIKES, Forum
 from forumlake.jobs.catalog import JOBS
 from forumlake.learning.holdout import hit_report
-from forumlake.operators import search, threads
+from forumlake.operators import saves, search, threads
 from forumlake.plans import overlap, sizing
 from forumlake.plans.staging import stage
+from forumlake.sources import feeds
 from tests.support import GARDEN, assert_matches_sql, frame, rows_of, work_done, write_folder
-from tests.test_plans import final_plan
+from tests.test_plans import final_plan, planned
 from tests.test_search import SEARCHES, index_of, ranked_by_hand, skewed_texts
 from tests.test_streams import edge_call
 
@@ -165,3 +171,47 @@ def test_more_keys_are_checked_in_more_tasks(small_tasks, busy_dir):
 
 def test_a_larger_forum_is_audited_in_more_tasks(small_tasks, busy_dir):
     assert_right_in_small_tasks(small_tasks, "integrity_audit", busy_dir)
+
+
+@pytest.fixture(scope="module")
+def splittable_dir(busy_dir, tmp_path_factory):
+    """The busy forum with each table in one file of many row groups."""
+    folder = tmp_path_factory.mktemp("splittable")
+    for table in Path(busy_dir).iterdir():
+        pq.write_table(pq.read_table(table), folder / table.name, row_group_size=TASK_ROWS // 2)
+    return str(folder)
+
+
+def work_of_right_job(spark, name: str, data_dir: str):
+    with work_done(spark) as work:
+        result = JOBS[name](spark, data_dir).toArrow()
+    assert_matches_sql(result, name, data_dir)
+    return work
+
+
+def test_receipts_read_large_files_in_small_splits(small_tasks, splittable_dir):
+    work = work_of_right_job(small_tasks, "save_outcomes", splittable_dir)
+    assert 0 < work["most_sent"] < 4 * TASK_ROWS
+
+
+def test_receipts_shuffle_no_text(cluster_like, tmp_path):
+    bodies = [Random(it).randbytes(5000).hex() for it in range(200)]
+    calls = [(seq, None, seq % 9 or None, "Why?", it, 1) for seq, it in enumerate([*bodies, None])]
+    logs = {log.name: [] for log in feeds.SAVE_LOGS} | {"question_saves": calls + calls[:20]}
+    work = work_of_right_job(cluster_like, "save_outcomes", write_folder(tmp_path, GARDEN | logs))
+    assert 0 < work["shuffled_bytes"] < sum(map(len, bodies)) / 10
+
+
+def test_calls_meet_the_stored_ids_without_sorting_them(cluster_like, busy_dir):
+    calls = feeds.read_save_calls(cluster_like, busy_dir, feeds.SAVE_LOGS)
+    plan = planned(saves.resolve_saves(Forum.read(cluster_like, busy_dir), calls))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_saving_into_a_frame_gives_a_larger_table_more_tasks(small_tasks, busy_dir):
+    likes = Forum.read(small_tasks, busy_dir).likes
+    calls = likes.selectExpr("id AS seq", "id", "user_id + 1 AS user_id", "question_id")
+    with work_done(small_tasks) as work:
+        saved = rows_of(saves.save(likes, calls, LIKES))
+    assert saved == [(it, it + 1, it) for it in range(1, 10 * TASK_ROWS)]
+    assert 0 < work["busiest"] < 4 * TASK_ROWS
