@@ -34,7 +34,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored keys that name no row."""
-    return constraints.check_foreign_keys(Forum.read(spark, data_dir))
+    return constraints.check_foreign_keys(Forum.read_sized(spark, data_dir))
 
 
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes ``violations``, a row per offence, and ``audit_summary``.
     """
-    forum = Forum.read(spark, data_dir)
+    forum = Forum.read_sized(spark, data_dir)
     with writing_to(spark, out_dir) as store:
         found = stage(constraints.violations(forum))
         summary = constraints.summarize_violations(forum, found)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.values import by_table, missing_columns
 from forumlake.plans.combining import union_all, union_labelled
-from forumlake.plans.joins import skew_join
-from forumlake.plans.sizing import sized, total_rows
+from forumlake.plans.joins import hashed, skew_join
+from forumlake.plans.sizing import moved, sized, sized_session, total_rows
 from forumlake.plans.staging import stage
 from forumlake.schema import REPLIES, Field, Table
 from forumlake.sources.forum import Forum
@@ -44,19 +44,24 @@ def check_primary_key(incoming: DataFrame, stored: DataFrame | None = None) -> D
 
 
 def check_foreign_keys(forum: Forum) -> DataFrame:
-    """List every non-null key that names no row of its target table."""
+    """List every non-null key that names no row of its target table.
+
+    A task holds only its share of the target's ids, however many rows name one of them.
+    """
+    tables = list(forum.values())
+    session = sized_session(tables[0].sparkSession, total_rows(tables))
 
     def broken(table: Table, field: Field) -> DataFrame:
         keys = _findings(forum[table], table, field).select(
             "table_name", "column_name", "id", F.col(field.name).alias("missing_id")
         )
-        targets = forum.ids(forum.table(field.refers_to), "missing_id")
+        targets = hashed(forum.ids(forum.table(field.refers_to), "missing_id"), session)
         return skew_join(keys.dropna(subset="missing_id"), targets, "missing_id", "left_anti")
 
     found = union_all(
         broken(table, field) for table in forum for field in table.values if field.refers_to
     )
-    return sized(found, total_rows(forum.values()))
+    return moved(found, session)
 
 
 def check_lengths(forum: Forum) -> DataFrame:
@@ -74,10 +79,11 @@ def check_lengths(forum: Forum) -> DataFrame:
 
 def check_same_question(forum: Forum) -> DataFrame:
     """List the replies whose parent belongs to another question."""
-    parents = forum.replies.select(
+    replies = sized(forum.replies)
+    parents = replies.select(
         F.col("id").alias("parent_id"), F.col("question_id").alias("parent_question_id")
     )
-    strays = skew_join(forum.replies, parents, "parent_id").where(
+    strays = skew_join(replies, hashed(parents, replies.sparkSession), "parent_id").where(
         F.col("question_id") != F.col("parent_question_id")
     )
     found = _findings(strays, REPLIES, REPLIES.field("parent_id"))

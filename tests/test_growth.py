@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forumlake import LIKES, Forum
 from forumlake.jobs.catalog import JOBS
 from forumlake.learning.holdout import hit_report
-from forumlake.operators import saves, search, threads
+from forumlake.operators import constraints, saves, search, threads
 from forumlake.plans import overlap, sizing
 from forumlake.plans.staging import stage
 from forumlake.sources import feeds
@@ -215,3 +215,23 @@ def test_saving_into_a_frame_gives_a_larger_table_more_tasks(small_tasks, busy_d
         saved = rows_of(saves.save(likes, calls, LIKES))
     assert saved == [(it, it + 1, it) for it in range(1, 10 * TASK_ROWS)]
     assert 0 < work["busiest"] < 4 * TASK_ROWS
+
+
+@pytest.mark.parametrize("name", ["integrity_audit", "check_foreign_keys"])
+def test_checks_read_large_files_in_small_splits(small_tasks, splittable_dir, name):
+    assert 0 < work_of_right_job(small_tasks, name, splittable_dir)["most_sent"] < 4 * TASK_ROWS
+
+
+def test_the_rows_of_a_hot_key_are_checked_without_being_held(cluster_like, tmp_path):
+    hot = {
+        "question_likes": [*((it, 1, 1) for it in range(100, 3000)), (3000, 1, 77)],
+        "replies": [*((it, "", 1, 1, 1) for it in range(100, 3000)), (3000, "", 1, 2, 1)],
+    }
+    write_folder(tmp_path, GARDEN)
+    found = constraints.violations(Forum.read(cluster_like, write_folder(tmp_path, hot)))
+    plan = final_plan(found)
+    assert "Sort" not in plan and "BuildLeft" not in plan
+    assert rows_of(found) == [
+        ("foreign_key", "question_likes", "question_id", 3000),
+        ("same_question", "replies", "parent_id", 3000),
+    ]
