@@ -28,6 +28,9 @@ _TRIAL_ORDERS = 8
 
 _MAX_SHORT_RANK = 0xFFFF
 
+# A band spans ranks that differ by up to one part in this many. All 64-bit ranks fit 44,000 bands.
+_BAND_FINENESS = 1000
+
 _SIDES = ["item", "size", "heavy", "other", "other_size", "other_heavy"]
 
 
@@ -62,7 +65,8 @@ def nearest_sets(
     ranked = stage(number_rows(sizes.where(F.col("size") >= min_shared), largest_first, "rank"))
     light = skew_join(rated.where(~is_heavy), ranked, "item")
     counted = _light_overlaps(light, totals["sets"], _num_pairs(pairs_up_to, limit), min_shared)
-    contenders = _contenders(counted.where(F.col("heavy") == 0), count)
+    bands = _bands(counted.where(F.col("shared") >= min_shared), ranked, count)
+    contenders = _contenders(counted.where(F.col("heavy") == 0), bands, count)
     if totals["heavy"]:
         ends = F.greatest("rank", "other_rank"), F.least("rank", "other_rank")
         once = contenders.select(*ends, "shared")
@@ -174,14 +178,49 @@ def _light_overlaps(light: DataFrame, num_sets: int, num_pairs: int, min_shared:
     return stage(counted, reader=light.sparkSession)
 
 
-def _contenders(counted: DataFrame, count: int) -> DataFrame:
+def _band(rank: str) -> Column:
+    return F.floor(_BAND_FINENESS * F.log(rank))
+
+
+def _with_bands(pairs: DataFrame, bands: DataFrame) -> DataFrame:
+    """Describe both sides of pairs of ranks by their bands, without moving the pairs."""
+    banded = pairs.withColumns({"band": _band("rank"), "other_band": _band("other_rank")})
+    return banded.join(F.broadcast(bands), "band").join(F.broadcast(_as_other(bands)), "other_band")
+
+
+def _bands(related: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """Sum up neighbouring ranks by their ``least`` and ``most`` members, and by a ``floor``.
+
+    Every set of a band has ``count`` partners that are at least as similar as the floor, which is
+    null if some set has fewer. Only the larger partners are tried: they were counted in the set's
+    own task and lie together, so hardly more than ``count`` rows of a set are shuffled.
+    """
+    band, sets = _band("rank").alias("band"), F.count("*").alias("sets")
+    sizes = stage(
+        ranked.groupBy(band).agg(sets, F.min("size").alias("least"), F.max("size").alias("most"))
+    )
+    at_least = F.expr("shared / (most + other_most - shared) AS floor")
+    scored = _with_bands(related, sizes).select("rank", at_least)
+    best = top_per_group(scored, ["rank"], [F.desc("floor")], count)
+    last_place = best.where(F.col("place") == count)
+    floors = last_place.groupBy(band).agg(sets, F.min("floor").alias("floor"))
+    return stage(sizes.join(floors, ["band", "sets"], "left"))
+
+
+def _contenders(counted: DataFrame, bands: DataFrame, count: int) -> DataFrame:
     """List for each ``rank`` the partners that could place, given pairs with their whole overlap.
 
+    Partners that cannot reach the floor of the set's band are dropped before any shuffle.
     Among partners that share equally many members, the smallest are the most similar, and then the
     lower id wins. Those have the last ranks, so no size is needed to tell.
     """
     ends = "array(struct(rank, other_rank), struct(other_rank AS rank, rank AS other_rank))"
-    partners = counted.selectExpr(f"inline({ends})", "shared")
+    at_most = F.expr("shared / greatest(least + other_least - shared, shared)")
+    partners = (
+        _with_bands(counted.selectExpr(f"inline({ends})", "shared"), bands)
+        .where(at_most >= F.zeroifnull("floor"))
+        .select("rank", "other_rank", "shared")
+    )
     return top_per_group(partners, ["rank", "shared"], [F.desc("other_rank")], count).drop("place")
 
 
