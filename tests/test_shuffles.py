@@ -6,9 +6,15 @@ from random import Random
 
 import pytest
 
-from forumlake.plans import overlap
+from forumlake import FOLLOWS, LIKES, Forum
+from forumlake.operators import metrics
+from forumlake.plans import overlap, sizing
+from forumlake.plans.joins import skew_join
+from forumlake.plans.reducing import reduced_join
 from tests.support import frame, rows_of, work_done
 
+NUM_EDGES = 40_000
+
 
 def nearest_by_hand(sets, count: int, min_shared: int) -> list[tuple]:
     expected = []
@@ -53,3 +59,45 @@ def test_wide_bands_lose_no_partner_and_no_tie(
     memberships = memberships_of(spark, sets, (None, 1), (1, None), (None, None))
     found = overlap.nearest_sets(memberships, 3, min_shared, max_light_degree)
     assert rows_of(found) == nearest_by_hand(sets, 3, min_shared)
+
+
+def forum_of(spark, user_id: str = "id % 1009", question_id: str = "id % 1013") -> Forum:
+    """A thousand users, questions and replies, and many edges whose ends follow from their id."""
+    ends = [f"{user_id} AS user_id", f"{question_id} AS question_id"]
+    edges = spark.range(NUM_EDGES, numPartitions=4).selectExpr("id", *ends)
+    numbers = [f"id AS {it}" for it in ("author_id", "parent_id", "user_id", "question_id")]
+    texts = [f"'' AS {it}" for it in ("fname", "lname", "title", "body")]
+    others = spark.range(1000, numPartitions=1).selectExpr("id", *numbers, *texts)
+    return Forum(lambda it: (edges if it in (LIKES, FOLLOWS) else others).select(it.columns))
+
+
+def test_likes_are_collapsed_without_a_shuffle_of_their_own(cluster_like):
+    with work_done(cluster_like) as work:
+        found = rows_of(metrics.liked_pairs(forum_of(cluster_like)))
+    pairs = [(it % 1009, it % 1013, it, 1) for it in range(NUM_EDGES)]
+    assert found == sorted(it for it in pairs if max(it[:2]) < 1000)
+    assert work["shuffled"] < 2.2 * NUM_EDGES
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_reduced_join_keeps_nulls_repeated_ids_and_empty_sides(cluster_like, how):
+    ends = [(it % 7 or None, it % 300) for it in range(3000)] + [(1, 7), (2, None)] * 500
+    ends += [(3, -(2**63))] * 500
+    likes = frame(cluster_like, LIKES.name, [(at // 2, *it) for at, it in enumerate(ends)])
+    ids = [None, -(2**63), 7, 8, *range(250)]
+    known = frame(cluster_like, "question_id BIGINT, at BIGINT", zip(ids, range(len(ids))))
+    for rows, lookup in [(likes, known), (likes.limit(0), known), (likes, known.limit(0))]:
+        found = reduced_join(rows, metrics.collapse_repeats, lookup, "question_id", how)
+        expected = skew_join(metrics.collapse_repeats(rows), lookup, "question_id", how)
+        assert found.columns == expected.columns and rows_of(found) == rows_of(expected)
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_reduced_join_keeps_its_tasks_small_on_a_hot_key(cluster_like, monkeypatch, hot_key):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 4000)
+    forum = forum_of(cluster_like, f"if(id % 5 = 0, {hot_key}, id % 1009)", "id")
+    users = forum.users.selectExpr("id AS user_id")
+    with work_done(cluster_like) as work:
+        found = reduced_join(forum.likes, metrics.collapse_repeats, users, "user_id", "left")
+        assert len(rows_of(found)) == NUM_EDGES
+    assert 0 < work["busiest"] < 4000
