@@ -6,7 +6,8 @@ likes may be stored repeatedly and give a row each time.
 
 ``ids`` narrows the starting rows. Every table on the way is then filtered where it is read: the
 edges by those ids, and the targets by the ids that the remaining edges name. So the rows that move
-follow the size of the answer, not that of the tables.
+follow the size of the answer, not that of the tables. Only targets that are small beside both the
+ids and the edges are joined whole, which spares a second pass over the edges.
 """
 
 from __future__ import annotations
@@ -15,10 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.lookups import Ids, measured, narrowed, with_ids
-from forumlake.plans.joins import skew_join
+from forumlake.plans.joins import estimated_bytes, skew_join
 from forumlake.plans.keys import referenced
 from forumlake.sources.forum import Forum
 
+# Targets that are joined whole take at most this per id asked for. Only the cost depends on it.
+_TARGET_BYTES_PER_ID = 256
+# About how many bytes can be scanned for the cost of shuffling and sorting one.
+_SCANNED_PER_SHUFFLED = 10
+
 
 def followers_of_question(forum: Forum, question_ids: Ids) -> DataFrame:
     """List the users who follow each given question, which need not exist."""
@@ -121,7 +127,9 @@ def _through(
 def _across_from(ids: Ids, edges: DataFrame, near: str, far: str, targets: DataFrame) -> DataFrame:
     """Do :func:`_across` for the edges whose ``near`` end is among ``ids``."""
     keys = measured(edges.sparkSession, [] if ids is None else ids)
-    needed = referenced(targets, "id", keys.thin(edges, near).select(far))
+    second_pass = estimated_bytes(edges) // _SCANNED_PER_SHUFFLED
+    whole_bytes = min(keys.count * _TARGET_BYTES_PER_ID, second_pass)
+    needed = referenced(targets, "id", keys.thin(edges, near).select(far), whole_bytes)
     return _across(keys.select(edges, near), near, far, needed)
 
 

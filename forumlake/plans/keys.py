@@ -166,16 +166,20 @@ def integer_keys(spark: SparkSession, values: Iterable[int | None] | DataFrame)
     return StagedKeys(keys, broadcast_limit(spark))
 
 
-def referenced(rows: DataFrame, column: str, references: DataFrame) -> DataFrame:
+def referenced(
+    rows: DataFrame, column: str, references: DataFrame, whole_bytes: int = 0
+) -> DataFrame:
     """Ready a table for a join with ``references``, one column of ids, to its unique ``column``.
 
     Hardly any but the rows referred to go on. If they measure small they are marked for broadcast,
     so that the other side of the join stays in place too. A table that is small as a whole is not
-    worth the look.
+    worth the look, nor is one of up to ``whole_bytes``, which the join may move as it is.
     """
     limit = broadcast_limit(rows.sparkSession)
     if estimated_bytes(rows) <= limit:
         return F.broadcast(rows)
+    if estimated_bytes(rows) <= whole_bytes:
+        return rows
     keys = StagedKeys(references, limit).listed_if_few()
     # An exact selection would share its shuffle with the join, whose hot keys then stay unsplit.
     needed = keys.thin(rows, column)

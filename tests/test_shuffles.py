@@ -6,12 +6,12 @@ from random import Random
 
 import pytest
 
-from forumlake import FOLLOWS, LIKES, Forum
-from forumlake.operators import metrics
+from forumlake import FOLLOWS, LIKES, USERS, Forum
+from forumlake.operators import metrics, relations
 from forumlake.plans import overlap, sizing
 from forumlake.plans.joins import skew_join
 from forumlake.plans.reducing import reduced_join
-from tests.support import frame, rows_of, work_done
+from tests.support import frame, rows_of, work_done, write_folder
 
 NUM_EDGES = 40_000
 
@@ -101,3 +101,34 @@ def test_a_reduced_join_keeps_its_tasks_small_on_a_hot_key(cluster_like, monkeyp
         found = reduced_join(forum.likes, metrics.collapse_repeats, users, "user_id", "left")
         assert len(rows_of(found)) == NUM_EDGES
     assert 0 < work["busiest"] < 4000
+
+
+LIKED = {
+    USERS.name: [*((it, "Ari", None) for it in range(500)), (7, "Bo", ""), (None, "Cam", "")],
+    LIKES.name: [
+        *((it, it % 509 or None, it % 20_011 or None) for it in range(NUM_EDGES)),
+        *[(1, 7, 1)] * 3,
+    ],
+}
+
+
+def work_of_right_likers(spark, folder, asked: range):
+    forum = Forum.read(spark, write_folder(folder, LIKED))
+    with work_done(spark) as work:
+        found = rows_of(relations.likers_of_question(forum, [None, *asked, *asked]))
+    likes = forum.likes.where(forum.likes.question_id.between(asked[0], asked[-1]))
+    expected = likes.selectExpr("question_id", "user_id AS id").join(forum.users, "id")
+    assert found and found == rows_of(expected, "question_id", *USERS.columns)
+    return work
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1k"])
+def test_a_broad_lookup_reads_the_likes_once(cluster_like, tmp_path, broadcast_limit):
+    cluster_like.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", broadcast_limit)
+    work = work_of_right_likers(cluster_like, tmp_path, range(12_000))
+    assert work["read"] < 2 * NUM_EDGES
+
+
+def test_a_narrow_lookup_still_leaves_the_other_users_in_place(cluster_like, tmp_path):
+    work = work_of_right_likers(cluster_like, tmp_path, range(5))
+    assert work["shuffled"] < len(LIKED[USERS.name]) / 5
