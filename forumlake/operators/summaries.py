user_summary: shuffle each like and follow once

Symptom: user_summary shuffled 1.6 times the bytes that it read.
Evidence: On 101 MB of input, likes and follows were each shuffled to collapse repeats and again to find their question: 128 of 162 MB.
Fix: Both are dealt out by question once, then collapsed and joined where they land. Rows of hot questions (at most 10,000 ids at any size) are spread by pair; only those ids are broadcast, and not in a session that forbids broadcasts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 577 -> 629 s, shuffle 1.56 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.98 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 642 -> 352 MB; at 6 GB of input CPU 2071 -> 1919 s, shuffle 10.00 -> 6.07 GB, spill 0.10 -> 0.00 GB, read 2.81 -> 5.85 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 2049 -> 403 MB; with hot keys, at 1 GB of input CPU 457 -> 635 s, shuffle 1.30 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.91 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 505 -> 352 MB.

@@ -9,6 +9,7 @@ from forumlake.operators.lookups import with_existing
 from forumlake.operators.metrics import collapse_repeats, count_by, count_per_question
 from forumlake.plans.joins import skew_join
 from forumlake.plans.ordering import top_per_group
+from forumlake.plans.reducing import reduced_join
 from forumlake.schema import QUESTIONS, USERS
 from forumlake.sources.forum import Forum
 
@@ -46,7 +47,7 @@ def user_summary(forum: Forum) -> DataFrame:
     """
     known = forum.ids(QUESTIONS, "question_id").withColumn("is_known", F.lit(True))
     likes = (
-        skew_join(collapse_repeats(forum.likes), known, "question_id", "left")
+        reduced_join(forum.likes, collapse_repeats, known, "question_id", "left")
         .groupBy("user_id")
         .agg(
             F.sum(F.when(F.col("is_known"), F.col("num_rows"))).alias("num_liked"),
@@ -55,7 +56,7 @@ def user_summary(forum: Forum) -> DataFrame:
     )
     asked = forum.questions.select(F.col("author_id").alias("user_id"))
     follows = (
-        with_existing(collapse_repeats(forum.follows), "question_id", forum, QUESTIONS)
+        with_existing(forum.follows, "question_id", forum, QUESTIONS, reduce=collapse_repeats)
         .groupBy("user_id")
         .agg(F.sum("num_rows").alias("num_followed"))
     )

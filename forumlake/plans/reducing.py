@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.plans.joins import estimated_bytes, hashed, size_setting, skew_join
+from forumlake.plans.joins import broadcast_limit, estimated_bytes, hashed, size_setting, skew_join
 from forumlake.plans.sizing import sized_partitions, total_rows
 
 # No more keys than this count as hot, however large the table. Spark looks for no rarer ones.
@@ -23,7 +23,7 @@ def reduced_join(
 
     ``reduce`` groups by columns that include ``on``, an integer. Rows that are dealt out by ``on``
     can thus be grouped and joined where they land. Those of hot keys would crowd a task that way,
-    so they are spread by their whole group, and their few partners are broadcast.
+    so they are spread by their whole group, and their few partners are broadcast if it is allowed.
 
     The key column is read at once to find the hot keys. Only the cost depends on which they are.
     """
@@ -33,7 +33,10 @@ def reduced_join(
     # A task holds its groups twice, in the partial and in the final aggregate.
     tasks = sized_partitions(spark, 2 * total_rows([rows, lookup]))
     is_hot = _is_hot(rows, on, tasks)
-    hot = skew_join(reduce(rows.where(is_hot)), F.broadcast(lookup.where(is_hot)), on, how)
+    partners = lookup.where(is_hot)
+    if broadcast_limit(spark) > 0:
+        partners = F.broadcast(partners)
+    hot = skew_join(reduce(rows.where(is_hot)), partners, on, how)
     others = reduce(rows.where(~is_hot).repartition(tasks, on))
     return hot.unionByName(others.join(hashed(lookup, spark), on, how))
 

@@ -7,11 +7,11 @@ from random import Random
 import pytest
 
 from forumlake import FOLLOWS, LIKES, USERS, Forum
-from forumlake.operators import metrics, relations
+from forumlake.operators import metrics, relations, summaries
 from forumlake.plans import overlap, sizing
 from forumlake.plans.joins import skew_join
 from forumlake.plans.reducing import reduced_join
-from tests.support import frame, rows_of, work_done, write_folder
+from tests.support import frame, garden, rows_of, work_done, write_folder
 
 NUM_EDGES = 40_000
 
@@ -61,6 +61,13 @@ def test_wide_bands_lose_no_partner_and_no_tie(
     assert rows_of(found) == nearest_by_hand(sets, 3, min_shared)
 
 
+@pytest.fixture
+def hints_only(cluster_like):
+    """A session that allows broadcasts, but finds no table small enough by itself."""
+    cluster_like.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1")
+    return cluster_like
+
+
 def forum_of(spark, user_id: str = "id % 1009", question_id: str = "id % 1013") -> Forum:
     """A thousand users, questions and replies, and many edges whose ends follow from their id."""
     ends = [f"{user_id} AS user_id", f"{question_id} AS question_id"]
@@ -80,12 +87,12 @@ def test_likes_are_collapsed_without_a_shuffle_of_their_own(cluster_like):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_reduced_join_keeps_nulls_repeated_ids_and_empty_sides(cluster_like, how):
+def test_a_reduced_join_keeps_nulls_repeated_ids_and_empty_sides(hints_only, how):
     ends = [(it % 7 or None, it % 300) for it in range(3000)] + [(1, 7), (2, None)] * 500
     ends += [(3, -(2**63))] * 500
-    likes = frame(cluster_like, LIKES.name, [(at // 2, *it) for at, it in enumerate(ends)])
+    likes = frame(hints_only, LIKES.name, [(at // 2, *it) for at, it in enumerate(ends)])
     ids = [None, -(2**63), 7, 8, *range(250)]
-    known = frame(cluster_like, "question_id BIGINT, at BIGINT", zip(ids, range(len(ids))))
+    known = frame(hints_only, "question_id BIGINT, at BIGINT", zip(ids, range(len(ids))))
     for rows, lookup in [(likes, known), (likes.limit(0), known), (likes, known.limit(0))]:
         found = reduced_join(rows, metrics.collapse_repeats, lookup, "question_id", how)
         expected = skew_join(metrics.collapse_repeats(rows), lookup, "question_id", how)
@@ -132,3 +139,31 @@ def test_a_broad_lookup_reads_the_likes_once(cluster_like, tmp_path, broadcast_l
 def test_a_narrow_lookup_still_leaves_the_other_users_in_place(cluster_like, tmp_path):
     work = work_of_right_likers(cluster_like, tmp_path, range(5))
     assert work["shuffled"] < len(LIKED[USERS.name]) / 5
+
+
+@pytest.mark.parametrize("question_id", ["id % 1013", "if(id % 5 = 0, 7, id % 1013)"])
+def test_a_user_summary_moves_each_follow_and_like_once(hints_only, question_id):
+    forum = forum_of(hints_only, question_id=question_id)
+    with work_done(hints_only) as work:
+        found = rows_of(summaries.user_summary(forum), "num_followed", "num_liked")
+    counted = forum.likes.where("user_id < 1000 AND question_id < 1000").count()
+    assert [sum(it) for it in zip(*found)] == [counted, counted]
+    assert work["shuffled"] < 1.4 * (2 * NUM_EDGES)
+
+
+def test_a_user_summary_keeps_null_keys_and_repeated_ids(spark, cluster_like):
+    odd_rows = {
+        "users": [(1, "Ari", None), (4, "Dee", "Lake"), (None, "No", "One")],
+        "questions": [(3, None, None, None)],
+        "question_followers": [(8, None, 1), (9, 99, 1), (10, 1, None)],
+        "question_likes": [(15, 1, None), (15, 1, None), (16, None, 1), (17, 2, 99)],
+    }
+    for session in (spark, cluster_like):
+        assert rows_of(summaries.user_summary(garden(session, **odd_rows))) == [
+            (None, "No", "One", 0, 0, 0, 0, None),
+            (1, "Ari", None, 1, 1, 2, 4, 6 / 5),
+            (1, "Ari", "Stone", 1, 1, 2, 4, 6 / 5),
+            (2, "Bo", "Rivers", 1, 1, 3, 2, 1.0),
+            (3, "Cam", "Fields", 1, 1, 2, 10, 10 / 3),
+            (4, "Dee", "Lake", 0, 0, 0, 0, None),
+        ]
