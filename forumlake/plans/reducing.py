user_summary: keep hot keys spread where broadcasts are forbidden

Symptom: In a session without broadcasts, the collapsed rows of a hot key met in one task.
Evidence: The test with 8,000 of 40,000 rows on one key, which allows 4,000 rows a task, failed.
Fix: Such a session now salts the join of the hot rows; related_questions and recommend_questions share the helper. The notes record the measurements so far.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 577 -> 629 s, shuffle 1.56 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.98 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 642 -> 352 MB; at 6 GB of input CPU 2071 -> 1919 s, shuffle 10.00 -> 6.07 GB, spill 0.10 -> 0.00 GB, read 2.81 -> 5.85 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 2049 -> 403 MB; with hot keys, at 1 GB of input CPU 457 -> 635 s, shuffle 1.30 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.91 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 505 -> 352 MB.

@@ -23,7 +23,7 @@ def reduced_join(
 
     ``reduce`` groups by columns that include ``on``, an integer. Rows that are dealt out by ``on``
     can thus be grouped and joined where they land. Those of hot keys would crowd a task that way,
-    so they are spread by their whole group, and their few partners are broadcast if it is allowed.
+    so they are spread by their whole group, and their few partners are sent to every task.
 
     The key column is read at once to find the hot keys. Only the cost depends on which they are.
     """
@@ -33,14 +33,20 @@ def reduced_join(
     # A task holds its groups twice, in the partial and in the final aggregate.
     tasks = sized_partitions(spark, 2 * total_rows([rows, lookup]))
     is_hot = _is_hot(rows, on, tasks)
-    partners = lookup.where(is_hot)
-    if broadcast_limit(spark) > 0:
-        partners = F.broadcast(partners)
-    hot = skew_join(reduce(rows.where(is_hot)), partners, on, how)
+    hot = _join_hot(reduce(rows.where(is_hot)), lookup.where(is_hot), on, how, tasks)
     others = reduce(rows.where(~is_hot).repartition(tasks, on))
     return hot.unionByName(others.join(hashed(lookup, spark), on, how))
 
 
+def _join_hot(groups: DataFrame, partners: DataFrame, on: str, how: str, tasks: int) -> DataFrame:
+    """Broadcast the few ``partners``, or salt the join in a session that forbids broadcasts."""
+    if broadcast_limit(groups.sparkSession) > 0:
+        return skew_join(groups, F.broadcast(partners), on, how)
+    salted = groups.withColumn("_salt", F.pmod(F.xxhash64(*groups.columns), F.lit(tasks)))
+    copied = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return skew_join(salted, copied, [on, "_salt"], how).drop("_salt")
+
+
 def _is_hot(rows: DataFrame, key: str, tasks: int) -> Column:
     """True for null, for every key with over a quarter of a task's rows, and for a few others."""
     (frequent,) = rows.freqItems([key], 1 / min(4 * tasks, MAX_HOT_KEYS)).first()
